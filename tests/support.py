@@ -25,6 +25,45 @@ def day(number: int) -> datetime.date:
     return datetime.date(2023, 8, 6) + datetime.timedelta(days=number)
 
 
+def game(game_id: int, home: str, away: str, fthg: int | None, ftag: int | None, **others) -> dict:
+    """A game_statistics or fixtures row, numbered and dated by its id."""
+    schedule = {"game_id": game_id, "game_number": game_id, "game_date": day(game_id), "played": True}
+    return schedule | {"home_team": home, "away_team": away, "fthg": fthg, "ftag": ftag} | others
+
+
+def open_game(game_id: int, home: str, away: str, **others) -> dict:
+    """An unplayed fixture."""
+    return game(game_id, home, away, None, None) | {"played": False} | others
+
+
+def as_reports(games: Iterable[dict], first_id: int = 1) -> list[dict]:
+    """One report on each game, issued in the given order."""
+    return [row | {"report_id": report_id} for report_id, row in enumerate(games, first_id)]
+
+
+def team_row(team: str, match_day: int, **others) -> dict:
+    """A team_games row; a draw unless ``res`` is given."""
+    return {"team": team, "match_day": match_day, "game_number": match_day, "res": 1} | others
+
+
+def team_rows_of(games: Iterable[dict]) -> list[dict]:
+    """The consistent team_games rows of one league-season's games, given in order."""
+    rows, last = [], {}
+    for row in games:
+        home, away = (row["home_team"], row["fthg"]), (row["away_team"], row["ftag"])
+        for (team, gs), (_, gc) in ((home, away), (away, home)):
+            res = 3 if gs > gc else 1 if gs == gc else 0
+            last[team] = [sum(pair) for pair in zip(last.get(team, [0] * 4), [1, res, gs, gc])]
+            match_day, pts, gscum, gccum = last[team]
+            totals = {"pts": pts, "gscum": gscum, "gccum": gccum, "gd": gscum - gccum}
+            rows.append(team_row(team, match_day, game_number=row["game_number"], res=res, gs=gs, gc=gc) | totals)
+    return rows
+
+
+# A league that is small enough to work out by hand.
+THREE_TEAMS = [game(1, "A", "B", 5, 0), game(2, "B", "O'C", 1, 1), game(3, "O'C", "A", 4, 0)]
+
+
 def to_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows of the named table under its declared schema."""
     return pa.Table.from_pylist([DEFAULTS | row for row in rows], to_arrow_schema(SCHEMAS[name]))

@@ -254,7 +254,7 @@ def forecast_model_tuning(
         .distinct()
     )
     timeline = results.unionByName(open_games, allowMissingColumns=True)
-    timeline = _with_weighted_records(timeline, half_lives).checkpoint()
+    timeline = _with_weighted_records(timeline, half_lives, current_season).checkpoint()
 
     defaults = {"half_life_days": half_lives[0], "shrinkage": shrinkages[0], "low_score_rho": rhos[0]}
     setting = F.struct(*defaults)
@@ -309,16 +309,16 @@ def forecast_model_tuning(
     )
 
 
-def _with_weighted_records(timeline: DataFrame, half_lives: Sequence[int]) -> DataFrame:
+def _with_weighted_records(timeline: DataFrame, half_lives: Sequence[int], current_season: str) -> DataFrame:
     """Add ``records``: per half-life, the weighted games and goals before each game's date.
 
     There is one record for the league, one for the home team at home and one for the away team
     away. Rather than fading old games, weights grow with the date, which turns the decay into
     plain running sums. Dividing by the weight of the league's latest date puts them back in games.
     """
-    timeline = timeline.withColumn("day", F.unix_date("game_date"))
+    timeline = timeline.withColumn("day", F.datediff("game_date", F.lit(f"{current_season}-01-01")))
     earlier = Window.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    # The bound on the exponent keeps a wild date from overflowing a double.
+    # A double would overflow much beyond 900 half-lives from this season, so weights level off there.
     weights = {
         days: F.pow(2.0, F.greatest(F.least(F.col("day") / days, F.lit(900)), F.lit(-900)))
         for days in half_lives

@@ -308,10 +308,9 @@ def team_style_clusters(spark: SparkSession, data_dir: str, output_dir: str | No
         .checkpoint()
     )
 
-    team_count, *scales = teams.agg(
-        F.count("*"), *[F.struct(F.avg(name), F.stddev_pop(name)) for name in means]
-    ).first()
-    if team_count == 0:
+    scales = teams.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in means]).first()
+    if not any(spread for _, spread in scales):
+        # Spark's k-means needs two different points.
         styled = teams.withColumn("style", F.lit(0))
     else:
         standardised = [

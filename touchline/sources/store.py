@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pandas as pd
 import pyarrow
@@ -128,7 +128,8 @@ def load_files(spark: SparkSession, pattern: str, dataset: str) -> LoadedDataset
         for batch in batches:
             findings = []
             for uri in batch.uri:
-                file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+                arrow_uri = re.sub("^s3a:", "s3:", quote(uri, safe="%/:@"))
+                file_system, path = pyarrow.fs.FileSystem.from_uri(arrow_uri)
                 try:
                     with pyarrow.parquet.ParquetFile(path, filesystem=file_system) as file:
                         for _ in file.iter_batches(use_threads=False):
