@@ -15,7 +15,7 @@ LEAGUES = ["north", "North ", "*"]
 SEASONS = ["1999", "2021", "2023", "2024"]
 
 # U+FF26 sorts before U+1D405 by code point, but after it in UTF-16.
-TEAMS = ["Ash", "ash", "Ash ", 'O\'Cliff, "the Reds"', "Café", "Café", "ＦC", "\U0001d405C", ""]
+TEAMS = ["Ash", "ash", "Ash ", 'O\'Cliff, "the Reds"', "Café", "Cafe\u0301", "ＦC", "\U0001d405C", ""]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:

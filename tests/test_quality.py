@@ -1,4 +1,9 @@
-from tests.support import THREE_TEAMS, game, lookup, open_game, team_row, team_rows_of, write_tables
+import unicodedata
+from collections import Counter
+
+import pytest
+
+from tests.support import THREE_TEAMS, game, lookup, open_game, run_sql, team_row, team_rows_of, write_tables
 from touchline.operators import quality
 
 
@@ -33,6 +38,29 @@ def test_every_kind_of_disagreement(spark, tmp_path):
     }
 
 
+def test_slips_in_case_blanks_and_unicode_form_are_variants_but_a_missing_accent_is_not(spark, tmp_path):
+    spellings = ["Café", "Café", "CAFÉ", "Café ", "Cafe\u0301", "Cafe"]
+    rows = [team_row(team, match_day) for match_day, team in enumerate(spellings)]
+    data = write_tables(tmp_path, team_games=[*rows, team_row("café", 1, league="south")])
+
+    variants = lookup(quality.team_name_variants(spark, data), "variant", "team", "team_rows")
+    assert variants == dict.fromkeys(["CAFÉ", "Café ", "Cafe\u0301"], ("Café", 2))
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
+def test_variants_are_the_names_that_normalise_alike(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    rows = Counter(tuple(row.values()) for row in run_sql("SELECT league, team FROM team_games", data).to_pylist())
+    commonest, expected = {}, {}
+    for league, name in sorted(rows, key=lambda key: (-rows[key], key)):
+        team = commonest.setdefault((league, unicodedata.normalize("NFKC", name).strip().lower()), name)
+        if team != name:
+            expected[league, name] = (team, rows[league, name])
+
+    assert expected
+    assert lookup(quality.team_name_variants(spark, data), ["league", "variant"], "team", "variant_rows") == expected
+
+
 def test_a_fixture_needs_a_forecast_of_its_own_way_round(spark, tmp_path):
     data = write_tables(
         tmp_path,

@@ -5,9 +5,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import NAN, assert_same_rows, day, lookup, to_table, write_tables
+from tests.support import NAN, assert_same_rows, day, lookup, team_row, to_table, write_tables
+from touchline.operators.fixtures import fixture_card
 from touchline.sources import folders, store
-from touchline.sources.schemas import DATASETS, TEAM_GAMES, DatasetError, check_tables
+from touchline.sources.schemas import (
+    DATASETS,
+    PREVIOUS_FOUR_COLUMNS,
+    STRENGTHS,
+    TEAM_GAMES,
+    VENUE_AVERAGES,
+    DatasetError,
+    check_tables,
+)
 
 
 def write_part(path: Path, table: pa.Table) -> None:
@@ -76,6 +85,35 @@ def test_older_layouts_are_brought_to_the_declared_one(spark, tmp_path):
     }
 
 
+def test_league_folders_become_a_data_folder(spark, tmp_path):
+    pairing = {"homeTeam": "A", "awayTeam": "B"}
+    averages = dict.fromkeys([name.upper() for name in VENUE_AVERAGES + PREVIOUS_FOUR_COLUMNS], NAN)
+    result = pairing | averages | {"season": "2023", "gameNumber": 1, "date": "2023-05-01", "FTHG": 1, "FTAG": 0}
+    chances = dict.fromkeys([*STRENGTHS, "loose", "draw", "bothScore", ">2.5", ">3.5"], 1.0)
+    files = {
+        "team_games.parquet": to_table("team_games", [team_row("A", 1)]).drop_columns("league"),
+        "game_statistics/2023.parquet": pa.Table.from_pylist([result, result]),
+        "fixtures.parquet": pa.Table.from_pylist(
+            [pairing | {"date": "2023-05-01", "played": True}, pairing | {"date": None, "played": False}]
+        ),
+        "poisson_probabilities.parquet": pa.Table.from_pylist([pairing | chances | {"win": win} for win in (60, 40)]),
+    }
+    for league in ("north", "over 35+"):
+        for name, table in files.items():
+            write_part(tmp_path / "store" / league / name, table)
+
+    store.import_league_folders(spark, f"{tmp_path}/store", f"{tmp_path}/out")
+    data = folders.current_version(spark, f"{tmp_path}/out")
+
+    check_tables(spark, data, DATASETS)
+    games = lookup(spark.read.parquet(f"{data}/game_statistics.parquet"), "game_id", "league", "season")
+    schedule = lookup(spark.read.parquet(f"{data}/fixtures.parquet"), "game_id", "league", "season")
+    assert sorted(games.values()) == [("north", "2023"), ("over 35+", "2023")]
+    assert sorted(dict(schedule.items() - games.items()).values()) == [("north", "2024"), ("over 35+", "2024")]
+    cards = lookup(fixture_card(spark, data), "league", "home_ranking", "win")
+    assert cards == {"north": (1, 60.0), "over 35+": (1, 60.0)}
+
+
 def test_compaction_keeps_values_splits_seasons_and_has_nothing_left_to_remove(spark, tmp_path, messy_dir):
     store.compact_datasets(spark, messy_dir, str(tmp_path))
     release = folders.current_version(spark, str(tmp_path))

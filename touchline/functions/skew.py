@@ -23,7 +23,9 @@ JOIN_SALTS = 64
 MAX_BROADCAST_KEYS = 200_000
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, **means: str
+) -> DataFrame:
     """Add ``row_number()`` over ``group`` and ``order`` as the bigint column ``name``.
 
     A global sort cuts the rows into slices of equal size, so a large group spans many tasks.
@@ -31,7 +33,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     says how far to shift those positions. The sort picks its slice borders by sampling, so it
     is checkpointed: both of its readers, and any retried task, must see the same slices.
 
-    ``group`` columns must not be null. The sort runs when this function is called.
+    That table can carry group means at no extra cost: each keyword names a new column and the
+    column to average. ``group`` columns must not be null. The sort runs when this is called.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     sliced = (
@@ -39,15 +42,23 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
         .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
         .checkpoint()
     )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
-    shifts = (
-        sliced.groupBy(*group, "_slice")
-        .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last_position"))
-        .select(*group, "_slice", (rows_so_far - F.col("_last_position")).alias("_shift"))
+    pieces = sliced.groupBy(*group, "_slice").agg(
+        F.count("*").alias("_rows"),
+        F.max("_position").alias("_last_position"),
+        *[F.struct(F.sum(value).alias("sum"), F.count(value).alias("n")).alias(mean) for mean, value in means.items()],
     )
-    return sliced.join(shifts, [*group, "_slice"]).select(
-        *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
+    whole_group = Window.partitionBy(*group)
+    shifts = pieces.select(
+        *group,
+        "_slice",
+        (F.sum("_rows").over(whole_group.orderBy("_slice")) - F.col("_last_position")).alias("_shift"),
+        *[
+            F.try_divide(F.sum(f"{mean}.sum").over(whole_group), F.sum(f"{mean}.n").over(whole_group)).alias(mean)
+            for mean in means
+        ],
     )
+    number = F.col("_position") + F.col("_shift")
+    return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, *means, number.alias(name))
 
 
 def with_group_totals(
@@ -84,9 +95,20 @@ def with_group_totals(
     return salted.join(pieces, [*group, "_salt"]).select(*rows.columns, *totals)
 
 
-def split_by_group_size(
-    rows: DataFrame, group: Sequence[str], max_rows: int
-) -> tuple[DataFrame, DataFrame | None]:
+def counted_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Store and count the distinct values of ``key``, to pick their rows out of a larger table.
+
+    Up to ``MAX_BROADCAST_KEYS`` they are marked for broadcast, so a semi or anti join filters
+    the larger table in its scan. Beyond that the join shuffles. Because the keys are stored,
+    Spark then shuffles both sides, which is what lets adaptive execution split a hot key; it
+    can't when one side comes straight from an aggregate on that key.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    keys = rows.select(*key).distinct().checkpoint()
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def split_by_group_size(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of groups that one task can hold from those of larger groups.
 
     The second result is None when no group has more than ``max_rows`` rows. ``rows`` is
@@ -94,11 +116,8 @@ def split_by_group_size(
     """
     ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.checkpoint()
-    oversized = rows.groupBy(*group).count().where(F.col("count") > max_rows).select(*group)
-    oversized_count = oversized.count()
-    if oversized_count == 0:
+    oversized = rows.groupBy(*group).count().where(F.col("count") > max_rows)
+    if oversized.isEmpty():
         return rows, None
-    oversized = oversized.checkpoint()
-    if oversized_count <= MAX_BROADCAST_KEYS:
-        oversized = F.broadcast(oversized)
+    oversized = counted_keys(oversized, group)
     return rows.join(oversized, list(group), "left_anti"), rows.join(oversized, list(group), "left_semi")

@@ -127,10 +127,8 @@ def goals_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = listed_team_averages(team_games).unpivot(
         TEAM_SEASON, ["scored_per_game", "conceded_per_game"], "metric", "metric_value"
     )
-    chart = [*LEAGUE_SEASON, "metric"]
-    bars = number_rows(bars, chart, [F.desc_nulls_last("metric_value"), "team"], "place")
-    bars = with_group_totals(bars, chart, "team", league_mean=("mean", "metric_value"))
-    return bars.select(*TEAM_SEASON, "metric", "metric_value", "league_mean", "place")
+    highest_first = [F.desc_nulls_last("metric_value"), "team"]
+    return number_rows(bars, [*LEAGUE_SEASON, "metric"], highest_first, "place", league_mean="metric_value")
 
 
 def venue_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,10 +143,8 @@ def venue_average(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(latest_venue_averages(games), TEAM_SEASON, "left")
         .unpivot(TEAM_SEASON, VENUE_AVERAGES, "metric", "metric_value")
     )
-    chart = [*LEAGUE_SEASON, "metric"]
-    bars = number_rows(bars, chart, [F.desc_nulls_last("metric_value"), "team"], "place")
-    bars = with_group_totals(bars, chart, "team", league_mean=("mean", "metric_value"))
-    return bars.select(*TEAM_SEASON, "metric", "metric_value", "league_mean", "place")
+    highest_first = [F.desc_nulls_last("metric_value"), "team"]
+    return number_rows(bars, [*LEAGUE_SEASON, "metric"], highest_first, "place", league_mean="metric_value")
 
 
 def venue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,8 +214,8 @@ def league_page(team_games: DataFrame, games: DataFrame) -> DataFrame:
     charts = ["scored_per_game", "conceded_per_game", "scored_home", "conceded_home"]
     carried = [*TEAM_SEASON, "scored_away", "conceded_away"]
     bars = teams.unpivot(carried, charts, "chart", "value")
-    bars = number_rows(bars, [*LEAGUE_SEASON, "chart"], [F.desc_nulls_last("value"), "team"], "place")
-    bars = with_group_totals(bars, [*LEAGUE_SEASON, "chart"], "team", league_mean=("mean", "value"))
+    highest_first = [F.desc_nulls_last("value"), "team"]
+    bars = number_rows(bars, [*LEAGUE_SEASON, "chart"], highest_first, "place", league_mean="value")
 
     in_chart = {chart: F.col("chart") == chart for chart in charts}
     page = bars.groupBy(*carried).agg(

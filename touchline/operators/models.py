@@ -1,9 +1,9 @@
 """Learned models: match outcomes, goal markets, expected goals and playing styles.
 
 The three predicting jobs keep their model in ``<output_dir>/model`` and train only if none is
-there or ``retrain`` is set. Every run logs its error on the predicted games and adds it to
-``<output_dir>/scores``. Both are versioned folders (see ``touchline.sources.folders``). Without
-an ``output_dir`` a job works in a new folder on the session's shared storage.
+there or ``retrain`` is set. Every run writes ``<output_dir>/predictions``, and logs their error
+and adds it to ``<output_dir>/scores``. All are versioned folders (see ``touchline.sources.folders``).
+Without an ``output_dir`` a job works in a new folder on the session's shared storage.
 """
 
 import logging
@@ -92,7 +92,8 @@ def outcome_model(
 
     version = None if retrain else current_version(spark, f"{output_dir}/model")
     if version is None:
-        training = labelled.where(F.col("season") < current_season)
+        ensure_checkpoint_dir(spark)
+        training = labelled.where(F.col("season") < current_season).select("features", "label").checkpoint()
         if training.isEmpty():
             return spark.createDataFrame(
                 [], "game_id long, outcome string, p_home double, p_draw double, p_away double"
@@ -105,21 +106,22 @@ def outcome_model(
         model = LogisticRegressionModel.load(f"{version}/outcome")
 
     spread = 1 - len(OUTCOMES) * LEAST_PROBABILITY
-    chances = F.transform(vector_to_array("probability"), lambda chance: LEAST_PROBABILITY + spread * chance)
+    chances = vector_to_array("probability")
     predicted = model.transform(labelled.where(F.col("season") == current_season)).select(
-        "game_id", "label", chances.alias("chances")
+        "game_id",
+        F.get(F.lit(OUTCOMES), F.col("label")).alias("outcome"),
+        *[(LEAST_PROBABILITY + spread * chances[index]).alias(f"p_{name}") for index, name in enumerate(OUTCOMES)],
     )
+    predictions_dir = next_version(spark, f"{output_dir}/predictions")
+    predicted.write.parquet(predictions_dir)
+    predicted = spark.read.parquet(predictions_dir)
 
     scores_dir = next_version(spark, f"{output_dir}/scores")
-    log_loss = F.avg(-F.log(F.get("chances", F.col("label"))))
-    predicted.agg(F.count("*").alias("games"), log_loss.alias("log_loss")).write.parquet(scores_dir)
+    chance_of_outcome = F.coalesce(*[F.when(F.col("outcome") == name, F.col(f"p_{name}")) for name in OUTCOMES])
+    scores = predicted.agg(F.count("*").alias("games"), F.avg(-F.log(chance_of_outcome)).alias("log_loss"))
+    scores.write.parquet(scores_dir)
     logger.info("Outcome model on season %s: %s", current_season, spark.read.parquet(scores_dir).first())
-
-    return predicted.select(
-        "game_id",
-        F.get(F.lit(OUTCOMES), F.col("label")).alias("outcome"),
-        *[F.col("chances")[index].alias(f"p_{outcome}") for index, outcome in enumerate(OUTCOMES)],
-    )
+    return predicted
 
 
 def goal_market_model(
@@ -169,7 +171,9 @@ def goal_market_model(
     ]
     # The models are separate, but four goals can never be likelier than three.
     predicted = predicted.withColumn("over_3_5", F.least("over_3_5", "over_2_5"))
-    predicted = predicted.select("game_id", F.inline(F.array(*bets)))
+    predictions_dir = next_version(spark, f"{output_dir}/predictions")
+    predicted.select("game_id", F.inline(F.array(*bets))).write.parquet(predictions_dir)
+    predicted = spark.read.parquet(predictions_dir)
 
     scores_dir = next_version(spark, f"{output_dir}/scores")
     chance_of_outcome = F.when(F.col("happened"), F.col("probability")).otherwise(1 - F.col("probability"))
@@ -277,6 +281,9 @@ def expected_goals_model(
         "fthg",
         "ftag",
     )
+    predictions_dir = next_version(spark, f"{output_dir}/predictions")
+    predicted.write.parquet(predictions_dir)
+    predicted = spark.read.parquet(predictions_dir)
 
     scores_dir = next_version(spark, f"{output_dir}/scores")
     home_miss, away_miss = F.col("home_expected") - F.col("fthg"), F.col("away_expected") - F.col("ftag")

@@ -85,6 +85,27 @@ def reconcile_game_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find team names that are probably misspellings of another in their league.
+
+    Every job matches names exactly, so a slip in case, outer blanks or Unicode form shows up in
+    the tables as one more team. One row per such ``variant``, with the spelling that team_games
+    uses most and the rows of both. Names that differ in an accent are taken for different teams.
+    """
+    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+
+    commonest_first = Window.partitionBy("league", F.collate(F.trim("variant"), "UNICODE_CI")).orderBy(
+        F.desc("variant_rows"), "variant"
+    )
+    return (
+        team_games.groupBy("league", F.col("team").alias("variant"))
+        .agg(F.count("*").alias("variant_rows"))
+        .withColumn("team", F.first("variant").over(commonest_first))
+        .withColumn("team_rows", F.first("variant_rows").over(commonest_first))
+        .where(F.col("variant") != F.col("team"))
+    )
+
+
 def fixture_readiness(spark: SparkSession, data_dir: str, current_season: str = CURRENT_SEASON) -> DataFrame:
     """Show which unplayed fixtures lack the data that the fixture page needs.
 

@@ -21,6 +21,7 @@ from touchline.functions.football import (
 )
 from touchline.functions.skew import JOIN_SALTS, number_rows, with_group_totals
 from touchline.operators.leagues import latest_venue_averages, listed_team_averages
+from touchline.sources.folders import ensure_checkpoint_dir
 from touchline.sources.schemas import (
     CHART_REQUESTS,
     GAME_STATISTICS,
@@ -383,8 +384,8 @@ def approx_metric_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rows_chosen_by(requests: DataFrame, team_rows: DataFrame) -> DataFrame:
-    """Repeat each of ``team_rows`` for every request that chooses its league, season and team.
+def chosen_teams(requests: DataFrame, teams: DataFrame) -> DataFrame:
+    """Repeat each row of ``teams``, which has one per team and season, for every request that chooses it.
 
     Adds ``request_id`` and ``stat``. A request's season is the part of its label after the
     slash, and its teams are a set in which "All" stands for everyone. Requests that can't be
@@ -402,10 +403,9 @@ def rows_chosen_by(requests: DataFrame, team_rows: DataFrame) -> DataFrame:
     salts = requests.where(wants_all).select(
         *request, F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))).alias("salt")
     )
-    salted_rows = team_rows.withColumn("salt", F.pmod(F.hash("team"), F.lit(JOIN_SALTS)))
-    return team_rows.join(names, TEAM_SEASON).unionByName(
-        salted_rows.join(salts, [*LEAGUE_SEASON, "salt"]).drop("salt")
-    )
+    salted_teams = teams.withColumn("salt", F.pmod(F.hash("team"), F.lit(JOIN_SALTS)))
+    everyone = salted_teams.join(salts, [*LEAGUE_SEASON, "salt"]).drop("salt")
+    return teams.join(names, TEAM_SEASON).unionByName(everyone)
 
 
 def compare_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,10 +413,11 @@ def compare_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = spark.read.schema(CHART_REQUESTS).parquet(f"{data_dir}/chart_requests.parquet")
     team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
 
-    match_days = team_games.select(*TEAM_SEASON, "match_day", *SERIES_LABELS.values()).distinct()
     stat = F.col("stat")
+    chosen = chosen_teams(requests.where(stat.isin(*SERIES_LABELS)), team_games.select(*TEAM_SEASON).distinct())
+    match_days = team_games.select(*TEAM_SEASON, "match_day", *SERIES_LABELS.values()).distinct()
     value = F.coalesce(*[F.when(stat == label, F.col(column)) for label, column in SERIES_LABELS.items()])
-    return rows_chosen_by(requests.where(stat.isin(*SERIES_LABELS)), match_days).select(
+    return match_days.join(chosen, TEAM_SEASON).select(
         "request_id",
         *LEAGUE_SEASON,
         "stat",
@@ -432,10 +433,11 @@ def either_side_games(spark: SparkSession, data_dir: str) -> DataFrame:
     games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
 
     game = ["game_id", "game_number", "game_date", "home_team", "away_team", "fthg", "ftag"]
-    sides = team_sides(games.select(*LEAGUE_SEASON, *game).distinct())
+    chosen = chosen_teams(requests, team_sides(games).select(*TEAM_SEASON).distinct())
+    sides = team_sides(games.select(*LEAGUE_SEASON, *game).distinct()).join(chosen, TEAM_SEASON)
     at_home = F.col("venue") == "home"
     chosen_side = F.when(F.every(at_home), "home").when(F.every(~at_home), "away").otherwise("both")
-    return rows_chosen_by(requests, sides).groupBy("request_id", *game).agg(chosen_side.alias("chosen_side"))
+    return sides.groupBy("request_id", *game).agg(chosen_side.alias("chosen_side"))
 
 
 def resolve_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,13 +449,14 @@ def resolve_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
     games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
 
-    teams = listed_team_averages(team_games).join(latest_venue_averages(games), TEAM_SEASON, "left")
+    ensure_checkpoint_dir(spark)
+    teams = listed_team_averages(team_games).join(latest_venue_averages(games), TEAM_SEASON, "left").checkpoint()
     means = {f"league_{column}": ("mean", column) for column in AVERAGE_LABELS.values()}
     teams = with_group_totals(teams, LEAGUE_SEASON, "team", **means)
 
     asks_for = [(F.col("stat") == label, column) for label, column in AVERAGE_LABELS.items()]
     value = F.coalesce(*[F.when(asked, F.col(column)) for asked, column in asks_for])
     mean = F.coalesce(*[F.when(asked, F.col(f"league_{column}")) for asked, column in asks_for])
-    return rows_chosen_by(requests.where(F.col("stat").isin(*AVERAGE_LABELS)), teams).select(
+    return chosen_teams(requests.where(F.col("stat").isin(*AVERAGE_LABELS)), teams).select(
         "request_id", "stat", "team", value.alias("metric_value"), mean.alias("league_mean")
     )

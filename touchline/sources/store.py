@@ -1,4 +1,4 @@
-"""Load the datasets from a store of many Parquet files, and compact what redelivery leaves behind.
+"""Load or import the datasets from a store of many Parquet files, and compact them.
 
 A store collects files from many deliveries. Some are damaged and they don't all share one layout,
 so executors inspect every file first. The files of each layout are then read by Spark's own
@@ -31,8 +31,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from touchline.functions.football import PAIRING
-from touchline.sources.folders import find_paths, mark_complete, next_version, scratch_folder
+from touchline.functions.football import CURRENT_SEASON, PAIRING
+from touchline.sources.folders import ensure_checkpoint_dir, find_paths, mark_complete, next_version, scratch_folder
 from touchline.sources.schemas import DATASETS, DatasetError, check_tables
 
 logger = logging.getLogger(__name__)
@@ -112,10 +112,73 @@ def load_mixed_layouts(spark: SparkSession, folder: str, dataset: str = "game_st
     return load_files(spark, folder, dataset).rows.replace(float("nan"), None)
 
 
-def load_files(spark: SparkSession, pattern: str, dataset: str) -> LoadedDataset:
+def import_league_folders(
+    spark: SparkSession, root: str, output_dir: str | None = None, current_season: str = CURRENT_SEASON
+) -> DataFrame:
+    """Turn a store with a folder per league, as a single-league dashboard keeps it, into a data folder.
+
+    Paths run ``<root>/<league>/<dataset>...`` or ``<root>/league=<league>/dataset=<dataset>/...``.
+    The files may use the older column names. They have no league column and no ids, and their
+    fixtures no season. The league comes from the folder, and every distinct game gets an id. A
+    played fixture takes the id and season of its game; any other distinct fixture gets a new id
+    in the current season. Forecast ids rise in stored order, so a pairing's first row stays first.
+
+    The datasets become a new release of ``output_dir``. Returns their rows per league as read back.
+    """
+    release = next_version(spark, output_dir or scratch_folder(spark, "import_league_folders"))
+    ensure_checkpoint_dir(spark)
+
+    # A file's path is a URI, and the value in a league=... folder is escaped once more.
+    full_root = min(find_paths(spark, root), default=root)
+    root_depth = len(re.split("/+", full_root.rstrip("/")))
+    folder = F.url_decode(F.regexp_replace(F.split("file_path", "/+")[root_depth], r"\+", "%2B"))
+    escaped_value = F.regexp_replace(F.regexp_replace(folder, "^league=", ""), r"\+", "%2B")
+    league = F.when(folder.startswith("league="), F.url_decode(escaped_value)).otherwise(folder)
+
+    datasets = {}
+    for name in DATASETS:
+        loaded = load_files(spark, f"{root}/*/{{{name},dataset={name}}}*", name, with_position=True)
+        derived = ["league", "game_id", "forecast_id", *(["season"] if name == "fixtures" else [])]
+        absent = [column for column in loaded.absent_columns if column not in derived]
+        if absent:
+            raise DatasetError(f"{name}: no file has {', '.join(absent)}")
+        datasets[name] = loaded.rows.drop(*derived).withColumn("league", league)
+
+    # These ids depend on how rows fall into partitions, so they are checkpointed before use.
+    # Games take the even ones, which leaves the odd ones for fixtures without a game.
+    unique_id = F.monotonically_increasing_id()
+    meeting = [*PAIRING, "game_date"]
+    games = datasets["game_statistics"].drop("file_path", "row_index").distinct()
+    games = datasets["game_statistics"] = games.withColumn("game_id", 2 * unique_id).checkpoint()
+
+    first_games = games.groupBy(*meeting, F.lit(True).alias("played")).agg(
+        F.min("game_id").alias("game_id"), F.min_by("season", "game_id").alias("season")
+    )
+    fixtures = datasets["fixtures"].select(*meeting, "played").distinct()
+    datasets["fixtures"] = (
+        fixtures.withColumn("new_id", 2 * unique_id + 1)
+        .checkpoint()
+        .join(first_games, fixtures.columns, "left")
+        .withColumn("game_id", F.coalesce("game_id", "new_id"))
+        .fillna(current_season, ["season"])
+    )
+    forecasts = datasets["poisson_probabilities"].orderBy("file_path", "row_index")
+    datasets["poisson_probabilities"] = forecasts.withColumn("forecast_id", unique_id).checkpoint()
+
+    row_counts = []
+    for name, schema in DATASETS.items():
+        datasets[name].select(*schema.names).write.parquet(f"{release}/{name}.parquet")
+        written = spark.read.schema(schema).parquet(f"{release}/{name}.parquet")
+        row_counts.append(written.groupBy(F.lit(name).alias("dataset"), "league").agg(F.count("*").alias("row_count")))
+    mark_complete(spark, release)
+    return reduce(DataFrame.unionByName, row_counts)
+
+
+def load_files(spark: SparkSession, pattern: str, dataset: str, with_position: bool = False) -> LoadedDataset:
     """Read the Parquet files at or below a glob pattern as rows of the named dataset.
 
-    As everywhere in Spark, names that start with "_" or "." are hidden.
+    As everywhere in Spark, names that start with "_" or "." are hidden. ``with_position`` adds
+    each row's ``file_path`` and ``row_index``.
     """
     declared = DATASETS[dataset]
     if not find_paths(spark, pattern):
@@ -158,7 +221,8 @@ def load_files(spark: SparkSession, pattern: str, dataset: str) -> LoadedDataset
 
     rows, columns_seen = spark.createDataFrame([], declared).limit(0), set()
     for (_, season), paths in paths_by_layout.items():
-        part = conform(spark.read.parquet(*paths), dataset, declared)
+        position = ["_metadata.file_path", "_metadata.row_index"] if with_position else []
+        part = conform(spark.read.parquet(*paths).select("*", *position), dataset, declared)
         if season is not None and "season" not in part.columns:
             part = part.withColumn("season", F.lit(season))
         columns_seen.update(part.columns)

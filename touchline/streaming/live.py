@@ -1,16 +1,19 @@
 """Tables that are kept current as Parquet files arrive.
 
-Every job reads the files in ``source_dir`` that it hasn't seen, ``files_per_batch`` at a time,
+Every job reads the files in ``source_dir`` that it hasn't seen, ``batch_files`` at a time,
 stops when it has caught up, and returns its table as read back. Its progress and state live in
 ``<output_dir>/checkpoint`` and its table in ``<output_dir>/table``, so the next call, or one
 after a crash, carries on from there.
 
 Rows come in any order, and copies and corrections months late, so no job sets a watermark and
-state is never dropped. On a cluster, keep that state in RocksDB, as ``python -m touchline`` does.
+state is never dropped. It would outgrow any heap, so the jobs that have state switch the session
+to RocksDB, which keeps it on disk.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -30,15 +33,26 @@ from touchline.functions.football import (
     points_for,
     standing_reports,
 )
-from touchline.functions.skew import number_rows
+from touchline.functions.skew import counted_keys, number_rows
 from touchline.operators.leagues import league_figures
 from touchline.sources.folders import complete_versions, next_version
 from touchline.sources.schemas import GAME_STATISTICS, PROBABILITIES, REPORTS, TEAM_GAMES
 
-FILES_PER_BATCH = 1000
+BATCH_FILES = 1000
 CHANGES_PER_SNAPSHOT = 16
 PERIOD_WEEKS = 4
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting rows costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per join and partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 @dataclass
 class LiveTable:
@@ -66,9 +80,10 @@ class LiveTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match ``only``, a table of some of the key columns."""
         stored_schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        rows = self.spark.read.schema(stored_schema).parquet(*self._versions_to_read())
-        if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "left_semi")
+        versions = self._versions_to_read()
+        rows = self.spark.read.schema(stored_schema).parquet(*versions)
+        if only is not None and versions:
+            rows = rows.join(counted_keys(only, only.columns), only.columns, "left_semi")
         values = [name for name in self.schema.names if name not in self.key]
         latest = rows.groupBy(*self.key).agg(*[F.max_by(name, "batch_id").alias(name) for name in values])
         return latest.select(*self.schema.names)
@@ -79,19 +94,31 @@ class LiveTable:
         return [version for version in versions if version >= snapshot]
 
 
+def first_arrivals(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Pass on each row of a stream once, where rows that agree on ``key`` are exact copies.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so a row that is delivered over and over
+    would flood one task. Each Arrow batch is therefore cut to its distinct rows first.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema).dropDuplicates(key)
+
+
 def stream_dataset_ingest(
-    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source_dir: str, output_dir: str, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Append arriving team_games rows to one table, each exactly once however often it is delivered."""
-    team_games = (
-        spark.readStream.schema(TEAM_GAMES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    for setting, value in STATE_ON_DISK.items():
+        spark.conf.set(setting, value)
+    team_games = spark.readStream.schema(TEAM_GAMES).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
-    first_arrivals = team_games.dropDuplicates([*TEAM_SEASON, "match_day"]).replace(float("nan"), None, ["form"])
+    new_rows = first_arrivals(team_games.replace(float("nan"), None, ["form"]), [*TEAM_SEASON, "match_day"])
     query = (
-        first_arrivals.writeStream.format("parquet")
+        new_rows.writeStream.format("parquet")
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start(f"{output_dir}/table")
@@ -101,14 +128,12 @@ def stream_dataset_ingest(
 
 
 def stream_results_upsert(
-    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source_dir: str, output_dir: str, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep every game's standing report; an older report that arrives later changes nothing."""
-    reports = (
-        spark.readStream.schema(REPORTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    for setting, value in STATE_ON_DISK.items():
+        spark.conf.set(setting, value)
+    reports = spark.readStream.schema(REPORTS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
     standing = standing_reports(reports).drop("verdict")
     table = LiveTable(spark, f"{output_dir}/table", ["game_id"], standing.schema)
@@ -124,17 +149,15 @@ def stream_results_upsert(
 
 
 def stream_league_summary(
-    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source_dir: str, output_dir: str, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep every league-season's outcome shares and goals per game, counting each game once."""
-    games = (
-        spark.readStream.schema(GAME_STATISTICS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    for setting, value in STATE_ON_DISK.items():
+        spark.conf.set(setting, value)
+    games = spark.readStream.schema(GAME_STATISTICS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
-    first_arrivals = games.select("game_id", *LEAGUE_SEASON, "fthg", "ftag").dropDuplicates(["game_id"])
-    figures = league_figures(first_arrivals).drop("home_goals_per_game", "away_goals_per_game")
+    new_games = first_arrivals(games.select("game_id", *LEAGUE_SEASON, "fthg", "ftag"), ["game_id"])
+    figures = league_figures(new_games).drop("home_goals_per_game", "away_goals_per_game")
     table = LiveTable(spark, f"{output_dir}/table", LEAGUE_SEASON, figures.schema)
     query = (
         figures.writeStream.outputMode("update")
@@ -148,26 +171,23 @@ def stream_league_summary(
 
 
 def stream_weekly_goal_shares(
-    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source_dir: str, output_dir: str, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep every league's goal-market rates over four-week periods that start on each Monday.
 
     Periods are worked out on dates, not timestamps, so the session's time zone plays no part.
     A late game revises the four periods it falls in.
     """
-    games = (
-        spark.readStream.schema(GAME_STATISTICS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    for setting, value in STATE_ON_DISK.items():
+        spark.conf.set(setting, value)
+    games = spark.readStream.schema(GAME_STATISTICS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
+    results = games.where(has_result()).select("game_id", "league", "game_date", "fthg", "ftag")
     monday = F.trunc("game_date", "week")
     period_starts = F.array(*[F.date_sub(monday, 7 * weeks) for weeks in range(PERIOD_WEEKS)])
     came_true = market_outcomes("fthg", "ftag")
     shares = (
-        games.where(has_result())
-        .select("game_id", "league", "game_date", "fthg", "ftag")
-        .dropDuplicates(["game_id"])
+        first_arrivals(results, ["game_id"])
         .withColumn("period_start", F.explode(period_starts))
         .groupBy("league", "period_start")
         .agg(
@@ -189,18 +209,14 @@ def stream_weekly_goal_shares(
 
 
 def stream_recent_form(
-    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source_dir: str, output_dir: str, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep every team's record over its last four match days.
 
     The table stores those games beside their summary and is the job's only state. A batch is
     merged with the stored games of the teams it names, so a late row displaces only an older one.
     """
-    team_games = (
-        spark.readStream.schema(TEAM_GAMES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    team_games = spark.readStream.schema(TEAM_GAMES).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
     game = ["match_day", "res", "gs", "gc"]
 
     res = F.col("res")
@@ -247,17 +263,13 @@ def stream_recent_form(
 
 
 def stream_head_to_head(
-    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source_dir: str, output_dir: str, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep every pair's record over its last six meetings; ``team_a`` is the first by code point.
 
     As in ``stream_recent_form``, the table stores those meetings and is the job's only state.
     """
-    games = (
-        spark.readStream.schema(GAME_STATISTICS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    games = spark.readStream.schema(GAME_STATISTICS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
     pair = ["league", "team_a", "team_b"]
 
     a_is_home = F.col("home_team") < F.col("away_team")
@@ -312,27 +324,21 @@ def stream_game_details(
     games_dir: str,
     team_games_dir: str,
     output_dir: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Append each game's full record once its own row and both its team rows have arrived.
 
     Either stream may run ahead by any amount; rows wait in the joins' state for their partners.
     """
-    games = (
-        spark.readStream.schema(GAME_STATISTICS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(games_dir)
-    )
-    team_games = (
-        spark.readStream.schema(TEAM_GAMES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(team_games_dir)
-    )
+    for setting, value in STATE_ON_DISK.items():
+        spark.conf.set(setting, value)
+    games = spark.readStream.schema(GAME_STATISTICS).option("maxFilesPerTrigger", batch_files).parquet(games_dir)
+    team_games = spark.readStream.schema(TEAM_GAMES).option("maxFilesPerTrigger", batch_files).parquet(team_games_dir)
     game_key, figures = [*LEAGUE_SEASON, "game_number"], ["match_day", "pts", "st", "c"]
 
-    team_rows = team_games.select(*game_key, "team", *figures).dropDuplicates([*TEAM_SEASON, "match_day"])
-    details = games.select("game_id", *game_key, "game_date", "home_team", "away_team", "fthg", "ftag")
-    details = details.dropDuplicates(["game_id"])
+    games = games.select("game_id", *game_key, "game_date", "home_team", "away_team", "fthg", "ftag")
+    team_rows = first_arrivals(team_games.select(*game_key, "team", *figures), [*TEAM_SEASON, "match_day"])
+    details = first_arrivals(games, ["game_id"])
     for side in ("home", "away"):
         side_rows = team_rows.withColumnsRenamed({name: f"{side}_{name}" for name in ["team", *figures]})
         details = details.join(side_rows, [*game_key, f"{side}_team"])
@@ -357,7 +363,7 @@ def stream_game_details(
 
 
 def stream_standings(
-    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source_dir: str, output_dir: str, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Live league tables from the raw feed, where corrections and annulments take back results.
 
@@ -366,11 +372,9 @@ def stream_standings(
     goals for the ones it no longer counts for. The league-seasons it touches are then summed
     and ranked again from the ledger.
     """
-    reports = (
-        spark.readStream.schema(REPORTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    for setting, value in STATE_ON_DISK.items():
+        spark.conf.set(setting, value)
+    reports = spark.readStream.schema(REPORTS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
     home = F.struct(*LEAGUE_SEASON, F.col("home_team").alias("team"))
     away = F.struct(*LEAGUE_SEASON, F.col("away_team").alias("team"))
@@ -435,7 +439,7 @@ def stream_forecast_scores(
     source_dir: str,
     data_dir: str,
     output_dir: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Keep each league's mean Brier score of the forecasts in ``data_dir`` as results come in.
 
@@ -443,11 +447,9 @@ def stream_forecast_scores(
     game's line under every league it was ever reported for, so a correction or an annulment
     takes the earlier score back.
     """
-    updates = (
-        spark.readStream.schema(REPORTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    for setting, value in STATE_ON_DISK.items():
+        spark.conf.set(setting, value)
+    updates = spark.readStream.schema(REPORTS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
     games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
     probabilities = spark.read.schema(PROBABILITIES).parquet(f"{data_dir}/poisson_probabilities.parquet")
 
