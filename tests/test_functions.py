@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, lookup
+from touchline.functions import skew
 from touchline.functions.poisson import with_market_chances
 from touchline.functions.skew import number_rows, split_by_group_size, with_group_totals
 
@@ -23,8 +24,9 @@ def lopsided(spark):
 def test_number_rows_equals_a_window_when_groups_span_many_slices(lopsided, spread_out):
     order = [F.desc_nulls_last("points"), "team"]
     by_window = F.row_number().over(Window.partitionBy("league").orderBy(*order)).cast("long")
+    expected = lopsided.withColumns({"mean": F.avg("points").over(Window.partitionBy("league")), "place": by_window})
 
-    assert_same_rows(number_rows(lopsided, ["league"], order, "place"), lopsided.withColumn("place", by_window))
+    assert_same_rows(number_rows(lopsided, ["league"], order, "place", mean="points"), expected)
 
 
 def test_number_rows_of_nothing_is_nothing(lopsided):
@@ -48,6 +50,16 @@ def test_group_totals_equal_window_aggregates(lopsided, spread_out):
     )
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(102, True), (101, False)])
+def test_keys_are_broadcast_only_up_to_the_limit(lopsided, spread_out, monkeypatch, capsys, limit, is_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    matching = lopsided.join(skew.counted_keys(lopsided, ["league"]), "league", "left_semi")
+
+    matching.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert matching.count() == 6000
+
+
 def test_split_by_group_size_keeps_groups_whole(lopsided):
     small, large = split_by_group_size(lopsided, ["league"], 2999)
     assert_same_rows(large, lopsided.where(F.col("league") == "hot"))

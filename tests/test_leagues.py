@@ -78,6 +78,21 @@ def test_seasons_are_compared_across_a_gap(spark, tmp_path):
     }
 
 
+def test_a_constant_figure_has_no_effect_however_its_rows_are_split(spark, tmp_path, spread_out):
+    # x / n * n isn't always x in doubles, so merging the partitions' moments can leave a tiny variance.
+    rows = [
+        team_row("A", match_day, league=f"league {corners}", gs=match_day % 3, st=2 * (match_day % 3), c=corners)
+        for corners in range(1, 41)
+        for match_day in range(390)
+    ]
+    effects = leagues.shot_and_corner_effect(spark, write_tables(tmp_path, team_games=rows)).collect()
+
+    assert len(effects) == 80
+    for effect in effects:
+        expected = (None, None) if effect.metric == "corners" else pytest.approx((0.5, 1.0))
+        assert (effect.slope, effect.correlation) == expected
+
+
 @pytest.mark.parametrize("tables", ["messy", "sf0.1"])
 def test_coverage_estimates_are_close_to_the_true_counts(spark, data_root, messy_dir, tables):
     data = messy_dir if tables == "messy" else str(data_root / tables)

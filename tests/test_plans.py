@@ -66,7 +66,7 @@ def test_publishing_replaces_the_last_release_only_once_it_is_whole(spark, tmp_p
     totals = publish.publish_datasets(spark, data, out).collect()
     release = current_version(spark, out)
     assert totals == [("north", "2024", 8, 2, 3, 6, 11, 8, 1)]
-    published = load_datasets(spark, release)["team_games"].rows
+    published = load_datasets(spark, out)["team_games"].rows
     expected = {(row["team"], row["match_day"]): ("2024", row["pts"]) for row in team_rows_of(THREE_TEAMS)}
     assert lookup(published, ["team", "match_day"], "season", "pts") == expected
     reasons = lookup(spark.read.parquet(f"{release}/quarantine.parquet"), "game_id", "reason")

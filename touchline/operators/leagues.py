@@ -368,13 +368,15 @@ def shot_and_corner_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot([*LEAGUE_SEASON, "gs"], ["shots_on_target", "corners"], "metric", "units")
         .where(F.col("units") >= 0)
     )
+    # Merging partial moments can leave a constant with a tiny variance, so its extremes decide.
     covariance = F.covar_pop("units", "gs")
+    variance = {figure: F.when(F.min(figure) < F.max(figure), F.var_pop(figure)) for figure in ("units", "gs")}
     effects = observations.groupBy(*LEAGUE_SEASON, "metric").agg(
         F.count("*").alias("team_rows"),
         F.avg("units").alias("metric_mean"),
         F.try_divide(F.sum("gs"), F.sum("units")).alias("goals_per_unit"),
-        F.try_divide(covariance, F.var_pop("units")).alias("slope"),
-        F.try_divide(covariance, F.sqrt(F.var_pop("units") * F.var_pop("gs"))).alias("correlation"),
+        (covariance / variance["units"]).alias("slope"),
+        (covariance / F.sqrt(variance["units"] * variance["gs"])).alias("correlation"),
     )
     return effects.withColumns(
         {

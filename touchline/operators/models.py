@@ -315,13 +315,15 @@ def team_style_clusters(spark: SparkSession, data_dir: str, output_dir: str | No
         .checkpoint()
     )
 
-    scales = teams.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in means]).first()
+    scales = teams.agg(
+        *[F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in means]
+    ).first()
     if not any(spread for _, spread in scales):
         # Spark's k-means needs two different points.
         styled = teams.withColumn("style", F.lit(0))
     else:
         standardised = [
-            (F.col(name) - centre) / spread if spread > 0 else F.lit(0.0)
+            (F.col(name) - centre) / spread if spread else F.lit(0.0)
             for name, (centre, spread) in zip(means, scales)
         ]
         points = teams.withColumn("features", array_to_vector(F.array(*standardised)))

@@ -221,8 +221,8 @@ def publish_datasets(
 
     They are written, with a quarantine of the results that aren't usable, as a new release of
     ``output_dir``. It replaces the previous release for readers in one step, once everything is
-    there: ``current_version(spark, output_dir)`` then names it, and it serves as the root for
-    ``load_datasets`` or as any job's data folder.
+    there. ``load_datasets(spark, output_dir)`` then loads it, and ``current_version(spark,
+    output_dir)`` names it as a data folder for any job.
 
     Returns totals per league and season, read back from the release.
     """

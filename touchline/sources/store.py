@@ -32,7 +32,14 @@ from pyspark.sql.types import (
 )
 
 from touchline.functions.football import CURRENT_SEASON, PAIRING
-from touchline.sources.folders import ensure_checkpoint_dir, find_paths, mark_complete, next_version, scratch_folder
+from touchline.sources.folders import (
+    current_version,
+    ensure_checkpoint_dir,
+    find_paths,
+    mark_complete,
+    next_version,
+    scratch_folder,
+)
 from touchline.sources.schemas import DATASETS, DatasetError, check_tables
 
 logger = logging.getLogger(__name__)
@@ -78,7 +85,9 @@ def load_datasets(spark: SparkSession, root: str, skip_unreadable: bool = True)
     A dataset is every file ending in ".parquet" whose path below the root starts with its name.
     Repeated rows stay. Unreadable files are logged and skipped, or with ``skip_unreadable`` off
     fail the load. A dataset with no readable file, or without one of its columns, always fails.
+    If ``root`` holds releases, as ``publish_datasets`` writes them, the current one is loaded.
     """
+    root = current_version(spark, root) or root
     datasets = {}
     for name in DATASETS:
         dataset = load_files(spark, f"{root}/{name}*", name)

@@ -35,7 +35,7 @@ from touchline.functions.football import (
 )
 from touchline.functions.skew import counted_keys, number_rows
 from touchline.operators.leagues import league_figures
-from touchline.sources.folders import complete_versions, next_version
+from touchline.sources.folders import complete_versions, current_version, next_version
 from touchline.sources.schemas import GAME_STATISTICS, PROBABILITIES, REPORTS, TEAM_GAMES
 
 BATCH_FILES = 1000
@@ -49,8 +49,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting rows costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One store per join and partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -220,6 +218,11 @@ def stream_recent_form(
     game = ["match_day", "res", "gs", "gc"]
 
     res = F.col("res")
+    latest_games = F.sort_array(F.collect_list(F.struct(*game)), asc=False)
+    letters = F.transform(
+        latest_games["res"],
+        lambda code: F.when(code == WIN, "W").when(code == DRAW, "D").when(code == LOSS, "L").otherwise("?"),
+    )
     record = [
         F.max("match_day").alias("last_match_day"),
         F.count("*").alias("games"),
@@ -228,13 +231,9 @@ def stream_recent_form(
         F.count_if(res == LOSS).alias("losses"),
         F.zeroifnull(F.sum("gs")).alias("scored"),
         F.zeroifnull(F.sum("gc")).alias("conceded"),
+        F.array_join(letters, "").alias("run_text"),
+        latest_games.alias("latest_games"),
     ]
-    latest_games = F.sort_array(F.collect_list(F.struct(*game)), asc=False)
-    letters = F.transform(
-        latest_games["res"],
-        lambda code: F.when(code == WIN, "W").when(code == DRAW, "D").when(code == LOSS, "L").otherwise("?"),
-    )
-    record += [F.array_join(letters, "").alias("run_text"), latest_games.alias("latest_games")]
     schema = team_games.groupBy(*TEAM_SEASON).agg(*record).schema
     table = LiveTable(spark, f"{output_dir}/table", TEAM_SEASON, schema)
     newest_first = Window.partitionBy(*TEAM_SEASON).orderBy(F.desc("match_day"))
@@ -242,12 +241,15 @@ def stream_recent_form(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         stored = table.read(only=batch.select(*TEAM_SEASON)).select(*TEAM_SEASON, F.inline("latest_games"))
         changed = (
-            stored.unionByName(batch)
-            .distinct()
+            stored.withColumn("known", F.lit(True))
+            .unionByName(batch.withColumn("known", F.lit(False)))
+            .groupBy(*batch.columns)
+            .agg(F.bool_or("known").alias("known"))
             .withColumn("age", F.row_number().over(newest_first))
             .where(F.col("age") <= RECENT_GAMES)
             .groupBy(*TEAM_SEASON)
-            .agg(*record)
+            .agg(*record, F.every("known").alias("unchanged"))
+            .where(~F.col("unchanged"))
         )
         table.upsert(changed, batch_id)
 
@@ -300,12 +302,15 @@ def stream_head_to_head(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         stored = table.read(only=batch.select(*pair)).select(*pair, F.inline("latest_games"))
         changed = (
-            stored.unionByName(batch)
-            .distinct()
+            stored.withColumn("known", F.lit(True))
+            .unionByName(batch.withColumn("known", F.lit(False)))
+            .groupBy(*batch.columns)
+            .agg(F.bool_or("known").alias("known"))
             .withColumn("age", F.row_number().over(newest_first))
             .where(F.col("age") <= MEETINGS_SHOWN)
             .groupBy(*pair)
-            .agg(*record)
+            .agg(*record, F.every("known").alias("unchanged"))
+            .where(~F.col("unchanged"))
         )
         table.upsert(changed, batch_id)
 
@@ -328,38 +333,58 @@ def stream_game_details(
 ) -> DataFrame:
     """Append each game's full record once its own row and both its team rows have arrived.
 
-    Either stream may run ahead by any amount; rows wait in the joins' state for their partners.
+    Either stream may run ahead by any amount, so every row has to be kept for its partners. A
+    stream-stream join would hold each several times over in its state. Here rows wait as Parquet
+    in ``<output_dir>/arrivals``, and a batch joins those that share a game number with it. A
+    record belongs to the batch that brought the last of its three rows. The table has a version
+    per batch and is the union of them.
     """
-    for setting, value in STATE_ON_DISK.items():
-        spark.conf.set(setting, value)
     games = spark.readStream.schema(GAME_STATISTICS).option("maxFilesPerTrigger", batch_files).parquet(games_dir)
     team_games = spark.readStream.schema(TEAM_GAMES).option("maxFilesPerTrigger", batch_files).parquet(team_games_dir)
-    game_key, figures = [*LEAGUE_SEASON, "game_number"], ["match_day", "pts", "st", "c"]
-
-    games = games.select("game_id", *game_key, "game_date", "home_team", "away_team", "fthg", "ftag")
-    team_rows = first_arrivals(team_games.select(*game_key, "team", *figures), [*TEAM_SEASON, "match_day"])
-    details = first_arrivals(games, ["game_id"])
-    for side in ("home", "away"):
-        side_rows = team_rows.withColumnsRenamed({name: f"{side}_{name}" for name in ["team", *figures]})
-        details = details.join(side_rows, [*game_key, f"{side}_team"])
-    details = details.select(
-        "game_id",
-        "home_match_day",
-        "away_match_day",
-        "game_date",
-        "fthg",
-        "ftag",
-        *[f"{side}_{figure}" for figure in ("pts", "st", "c") for side in ("home", "away")],
+    arrivals_dir, table_dir = f"{output_dir}/arrivals", f"{output_dir}/table"
+    game_key, figures = [*LEAGUE_SEASON, "game_number"], ["team", "match_day", "pts", "st", "c"]
+    schema = StructType.fromDDL(
+        "game_id long, home_match_day long, away_match_day long, game_date date, fthg int, ftag int, "
+        "home_pts long, away_pts long, home_st int, away_st int, home_c int, away_c int"
     )
 
+    def append_records(batch: DataFrame, batch_id: int) -> None:
+        if (current_version(spark, table_dir) or "").endswith(f"-batch{batch_id}"):
+            return
+        batch_dir = next_version(spark, arrivals_dir)
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        stamped.write.parquet(batch_dir)
+
+        touched = counted_keys(spark.read.schema(stamped.schema).parquet(batch_dir), game_key)
+        rows = (
+            spark.read.schema(stamped.schema)
+            .parquet(*complete_versions(spark, arrivals_dir))
+            .join(touched, game_key, "left_semi")
+        )
+        records = (
+            rows.where(F.col("game_id").isNotNull())
+            .groupBy("game_id", *game_key, "game_date", "home_team", "away_team", "fthg", "ftag")
+            .agg(F.min("batch_id").alias("arrived"))
+        )
+        team_rows = (
+            rows.where(F.col("game_id").isNull()).groupBy(*game_key, *figures).agg(F.min("batch_id").alias("arrived"))
+        )
+        for side in ("home", "away"):
+            side_rows = team_rows.withColumnsRenamed({name: f"{side}_{name}" for name in [*figures, "arrived"]})
+            records = records.join(side_rows, [*game_key, f"{side}_team"])
+        completed = records.where(F.greatest("arrived", "home_arrived", "away_arrived") == batch_id)
+        completed.select(*schema.names).write.parquet(f"{next_version(spark, table_dir)}-batch{batch_id}")
+
     query = (
-        details.writeStream.format("parquet")
+        games.select("game_id", *game_key, "game_date", "home_team", "away_team", "fthg", "ftag")
+        .unionByName(team_games.select(*game_key, *figures), allowMissingColumns=True)
+        .writeStream.foreachBatch(append_records)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start(f"{output_dir}/table")
+        .start()
     )
     query.awaitTermination()
-    return spark.read.schema(details.schema).parquet(f"{output_dir}/table")
+    return spark.read.schema(schema).parquet(*complete_versions(spark, table_dir))
 
 
 def stream_standings(
