@@ -61,7 +61,7 @@ def test_variants_are_the_names_that_normalise_alike(spark, request, tables):
     assert lookup(quality.team_name_variants(spark, data), ["league", "variant"], "team", "variant_rows") == expected
 
 
-def test_a_fixture_needs_a_forecast_of_its_own_way_round(spark, tmp_path):
+def test_a_fixture_needs_a_forecast_with_the_same_home_team(spark, tmp_path):
     data = write_tables(
         tmp_path,
         fixtures=[open_game(4, "B", "A"), open_game(5, "A", "B")],

@@ -85,6 +85,13 @@ def test_older_layouts_are_brought_to_the_declared_one(spark, tmp_path):
     }
 
 
+def test_a_fraction_is_not_cut_to_a_whole_number(spark, tmp_path):
+    write_part(tmp_path / "a.parquet", pa.table({"FTHG": [2.5]}))
+
+    with pytest.raises(Exception, match="game_statistics: FTHG holds a fraction"):
+        store.load_mixed_layouts(spark, str(tmp_path)).collect()
+
+
 def test_league_folders_become_a_data_folder(spark, tmp_path):
     pairing = {"homeTeam": "A", "awayTeam": "B"}
     averages = dict.fromkeys([name.upper() for name in VENUE_AVERAGES + PREVIOUS_FOUR_COLUMNS], NAN)

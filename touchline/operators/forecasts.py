@@ -20,7 +20,7 @@ from touchline.functions.football import (
     has_result,
     market_outcomes,
 )
-from touchline.functions.poisson import goal_weights, with_market_chances
+from touchline.functions.poisson import MAX_GOALS, goal_weights, with_market_chances
 from touchline.functions.skew import JOIN_SALTS
 from touchline.sources.folders import ensure_checkpoint_dir
 from touchline.sources.schemas import FIXTURES, FORECAST_MARKETS, GAME_STATISTICS, PROBABILITIES, STRENGTHS
@@ -97,29 +97,28 @@ def correct_score_forecast(
     usable = F.forall(F.array(*STRENGTHS), lambda strength: (strength > 0) & (strength < float("inf")))
     home_mean = F.col("ht_att_strength") * F.col("at_def_strength") * F.col("league_home")
     away_mean = F.col("at_att_strength") * F.col("ht_def_strength") * F.col("league_away")
-    home_weights, away_weights = goal_weights(F.col("home_mean")), goal_weights(F.col("away_mean"))
+    goal_counts = F.lit(list(range(MAX_GOALS + 1)))
     pairings = (
         probabilities.groupBy(*PAIRING)
         .agg(*[F.min_by(strength, "forecast_id").alias(strength) for strength in STRENGTHS])
         .where(usable)
         .withColumn("salt", F.pmod(F.hash("home_team", "away_team"), F.lit(JOIN_SALTS)))
         .join(league_means, ["league", "salt"])
-        .withColumns({"home_mean": home_mean, "away_mean": away_mean})
         .select(
             *PAIRING,
-            F.array(*home_weights).alias("home_weights"),
-            F.array(*away_weights).alias("away_weights"),
-            (sum(home_weights) * sum(away_weights)).alias("grid_weight"),
+            F.transform(goal_counts, lambda goals: home_mean**goals / F.factorial(goals)).alias("home_weights"),
+            F.transform(goal_counts, lambda goals: away_mean**goals / F.factorial(goals)).alias("away_weights"),
         )
+        .withColumn("home_total", F.aggregate("home_weights", F.lit(0.0), lambda total, weight: total + weight))
+        .withColumn("away_total", F.aggregate("away_weights", F.lit(0.0), lambda total, weight: total + weight))
     )
 
-    likeliest_first = Window.partitionBy(*PAIRING).orderBy(
-        F.round("chance", 9).desc(), "home_goals", "away_goals"
-    )
+    home_chance, away_chance = F.col("home_weight") / F.col("home_total"), F.col("away_weight") / F.col("away_total")
+    likeliest_first = Window.partitionBy(*PAIRING).orderBy(F.round("chance", 9).desc(), "home_goals", "away_goals")
     return (
         pairings.select("*", F.posexplode("home_weights").alias("home_goals", "home_weight"))
         .select("*", F.posexplode("away_weights").alias("away_goals", "away_weight"))
-        .withColumn("chance", 100 * F.col("home_weight") * F.col("away_weight") / F.col("grid_weight"))
+        .withColumn("chance", 100 * home_chance * away_chance)
         .withColumn("place", F.row_number().over(likeliest_first))
         .where(F.col("place") <= score_count)
         .select(*PAIRING, F.col("place").cast("long"), "home_goals", "away_goals", "chance")

@@ -16,6 +16,7 @@ from touchline.functions.football import (
     TEAM_SEASON,
     WIN,
     has_result,
+    points_for,
     team_sides,
 )
 from touchline.functions.skew import number_rows, with_group_totals
@@ -76,7 +77,8 @@ def standings_by_match_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("pts").alias("points"),
         F.col("gd").alias("difference"),
         F.col("gscum").alias("scored"),
-    ).distinct()
+    )
+    totals = totals.distinct().withColumn("next_day", F.lead("match_day").over(team_history))
     totals = with_group_totals(totals, LEAGUE_SEASON, "team", league_days=("set", "match_day"))
 
     # A row stands for every match day of the league up to the team's next row.
@@ -84,7 +86,7 @@ def standings_by_match_day(spark: SparkSession, data_dir: str) -> DataFrame:
     days_covered = F.when(next_day - 1 == own_day, F.array(own_day)).otherwise(
         F.filter("league_days", lambda day: (day >= own_day) & (next_day.isNull() | (day < next_day)))
     )
-    carried = totals.withColumn("next_day", F.lead("match_day").over(team_history)).select(
+    carried = totals.select(
         *TEAM_SEASON, F.explode(days_covered).alias("match_day"), "points", "difference", "scored"
     )
 
@@ -133,25 +135,23 @@ def standings_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
     results = games.where(has_result()).select(*RESULT_COLUMNS).distinct()
-    sides = team_sides(results).withColumn("difference", F.col("scored") - F.col("conceded"))
-
-    totals = sides.groupBy(*TEAM_SEASON).agg(
-        F.sum("points").alias("points"),
-        F.sum("difference").alias("difference"),
-        F.sum("scored").alias("scored"),
-    )
 
-    # Each team's record against opponents by their points total. The line that matches its own
-    # total is its mutual record, so level teams never have to be paired up.
-    opponents = totals.select(*LEAGUE_SEASON, F.col("team").alias("opponent"), "points")
-    by_opponent_points = (
-        sides.withColumnRenamed("points", "game_points")
-        .join(opponents, [*LEAGUE_SEASON, "opponent"])
-        .groupBy(*TEAM_SEASON, "points")
-        .agg(F.sum("game_points").alias("mutual_points"), F.sum("difference").alias("mutual_difference"))
-    )
-    records = totals.join(by_opponent_points, [*TEAM_SEASON, "points"], "left").fillna(
-        0, ["mutual_points", "mutual_difference"]
+    # Every game learns both teams' season totals, so level teams never have to be paired up.
+    scored, conceded = F.col("scored"), F.col("conceded")
+    opponent_total = F.sum(points_for(conceded, scored)).over(Window.partitionBy(*LEAGUE_SEASON, "opponent"))
+    is_mutual = F.col("total") == F.col("opponent_total")
+    records = (
+        team_sides(results)
+        .withColumn("opponent_total", opponent_total)
+        .withColumn("total", F.sum("points").over(Window.partitionBy(*TEAM_SEASON)))
+        .groupBy(*TEAM_SEASON)
+        .agg(
+            F.sum("points").alias("points"),
+            F.sum(F.when(is_mutual, F.col("points")).otherwise(0)).alias("mutual_points"),
+            F.sum(F.when(is_mutual, scored - conceded).otherwise(0)).alias("mutual_difference"),
+            F.sum(scored - conceded).alias("difference"),
+            F.sum(scored).alias("scored"),
+        )
     )
 
     tie_breaks = ["mutual_points", "mutual_difference", "difference", "scored"]

@@ -47,7 +47,7 @@ SIDE_AVERAGES = {
 
 
 def validate_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every report of both raw feeds and quarantine the unusable ones.
+    """Give every report of both raw feeds a verdict and quarantine the unusable ones.
 
     Each report is written once, whole, with its verdict, to one of three tables in a new
     version of ``output_dir``: ``destination=clean`` for accepted and open reports,

@@ -256,6 +256,8 @@ def conform(rows: DataFrame, dataset: str, declared: StructType) -> DataFrame:
         if isinstance(have, FractionalType) and isinstance(want, IntegralType):
             # Writers without nullable integers store them as floats, with NaN for null.
             column = F.nanvl(column, F.lit(None))
+            fraction_found = F.raise_error(f"{dataset}: {stored.name} holds a fraction")
+            column = F.when(column % 1 != 0, fraction_found).otherwise(column)
         columns.append(column.cast(want).alias(field.name))
     return rows.select(*columns)
 
