@@ -26,7 +26,7 @@ def test_number_rows_equals_a_window_when_groups_span_many_slices(lopsided, spre
     by_window = F.row_number().over(Window.partitionBy("league").orderBy(*order)).cast("long")
     expected = lopsided.withColumns({"mean": F.avg("points").over(Window.partitionBy("league")), "place": by_window})
 
-    assert_same_rows(number_rows(lopsided, ["league"], order, "place", mean="points"), expected)
+    assert_same_rows(number_rows(lopsided, ["league"], order, "place", mean=("mean", "points")), expected)
 
 
 def test_number_rows_of_nothing_is_nothing(lopsided):
@@ -40,14 +40,10 @@ def test_group_totals_equal_window_aggregates(lopsided, spread_out):
         "min": F.min("points").over(league),
         "max": F.max("points").over(league),
         "mean": F.avg("points").over(league),
-        "set": F.sort_array(F.collect_set("points").over(league)),
     }
     totals = with_group_totals(lopsided, ["league"], "team", **{name: (name, "points") for name in by_window})
 
-    assert_same_rows(
-        totals.withColumn("set", F.to_json("set")),
-        lopsided.withColumns(by_window).withColumn("set", F.to_json("set")),
-    )
+    assert_same_rows(totals, lopsided.withColumns(by_window))
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(102, True), (101, False)])

@@ -22,9 +22,12 @@ JOIN_SALTS = 64
 # A table of keys is broadcast only after a count has shown it to be no longer than this.
 MAX_BROADCAST_KEYS = 200_000
 
+# An aggregate ("sum", "min", "max" or "mean") and what it is taken of.
+Total = tuple[str, Column | str]
+
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, **means: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, **totals: Total
 ) -> DataFrame:
     """Add ``row_number()`` over ``group`` and ``order`` as the bigint column ``name``.
 
@@ -33,8 +36,8 @@ def number_rows(
     says how far to shift those positions. The sort picks its slice borders by sampling, so it
     is checkpointed: both of its readers, and any retried task, must see the same slices.
 
-    That table can carry group means at no extra cost: each keyword names a new column and the
-    column to average. ``group`` columns must not be null. The sort runs when this is called.
+    Keywords add group totals, as in ``with_group_totals``, at no extra cost. ``group`` columns
+    must not be null. The sort runs when this function is called.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     sliced = (
@@ -42,57 +45,46 @@ def number_rows(
         .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
         .checkpoint()
     )
-    pieces = sliced.groupBy(*group, "_slice").agg(
-        F.count("*").alias("_rows"),
-        F.max("_position").alias("_last_position"),
-        *[F.struct(F.sum(value).alias("sum"), F.count(value).alias("n")).alias(mean) for mean, value in means.items()],
-    )
-    whole_group = Window.partitionBy(*group)
-    shifts = pieces.select(
-        *group,
-        "_slice",
-        (F.sum("_rows").over(whole_group.orderBy("_slice")) - F.col("_last_position")).alias("_shift"),
-        *[
-            F.try_divide(F.sum(f"{mean}.sum").over(whole_group), F.sum(f"{mean}.n").over(whole_group)).alias(mean)
-            for mean in means
-        ],
+    per_piece, per_group = _in_two_steps(totals, group)
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
+    shifts = (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last_position"), *per_piece)
+        .select(*group, "_slice", (rows_so_far - F.col("_last_position")).alias("_shift"), *per_group)
     )
     number = F.col("_position") + F.col("_shift")
-    return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, *means, number.alias(name))
+    return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, *totals, number.alias(name))
 
 
-def with_group_totals(
-    rows: DataFrame, group: Sequence[str], salt_by: str, **totals: tuple[str, Column | str]
-) -> DataFrame:
+def with_group_totals(rows: DataFrame, group: Sequence[str], salt_by: str, **totals: Total) -> DataFrame:
     """Repeat aggregates of each whole group on its rows, as an unordered window would.
 
-    Each keyword names a new column and gives (aggregate, input), where the aggregate is "sum",
-    "min", "max", "mean" or "set" (the sorted distinct values, for inputs that have few). A hash
-    of ``salt_by`` cuts each group into at most ``GROUP_SALTS`` pieces. Only the pieces' partial
+    Each keyword names a new column, as in ``league_mean=("mean", "goals")``. A hash of
+    ``salt_by`` cuts each group into at most ``GROUP_SALTS`` pieces. Only the pieces' partial
     results meet in one task, and the totals are joined back piece by piece.
 
     ``group`` columns must not be null.
     """
-    whole_group = Window.partitionBy(*group)
+    per_piece, per_group = _in_two_steps(totals, group)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(GROUP_SALTS)))
+    pieces = salted.groupBy(*group, "_salt").agg(*per_piece).select(*group, "_salt", *per_group)
+    return salted.join(pieces, [*group, "_salt"]).select(*rows.columns, *totals)
+
+
+def _in_two_steps(totals: dict[str, Total], group: Sequence[str]) -> tuple[list[Column], list[Column]]:
+    """Split totals into aggregates over a piece of a group and windows that merge the pieces."""
+    pieces = Window.partitionBy(*group)
     self_merging = {"sum": F.sum, "min": F.min, "max": F.max}
-    partials, combined = [], []
+    per_piece, per_group = [], []
     for name, (aggregate, value) in totals.items():
-        if aggregate in self_merging:
-            partials.append(self_merging[aggregate](value).alias(name))
-            total = self_merging[aggregate](name).over(whole_group)
-        elif aggregate == "mean":
-            partials += [F.sum(value).alias(name), F.count(value).alias(f"{name}_count")]
-            total = F.try_divide(F.sum(name).over(whole_group), F.sum(f"{name}_count").over(whole_group))
-        elif aggregate == "set":
-            partials.append(F.collect_set(value).alias(name))
-            total = F.sort_array(F.array_distinct(F.flatten(F.collect_set(name).over(whole_group))))
+        if aggregate == "mean":
+            per_piece += [F.sum(value).alias(name), F.count(value).alias(f"{name}_count")]
+            total = F.try_divide(F.sum(name).over(pieces), F.sum(f"{name}_count").over(pieces))
         else:
-            raise ValueError(f"Unknown aggregate {aggregate!r} for column {name}")
-        combined.append(total.alias(name))
-
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(GROUP_SALTS)))
-    pieces = salted.groupBy(*group, "_salt").agg(*partials).select(*group, "_salt", *combined)
-    return salted.join(pieces, [*group, "_salt"]).select(*rows.columns, *totals)
+            per_piece.append(self_merging[aggregate](value).alias(name))
+            total = self_merging[aggregate](name).over(pieces)
+        per_group.append(total.alias(name))
+    return per_piece, per_group
 
 
 def counted_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from touchline.functions.football import (
     has_result,
     team_sides,
 )
-from touchline.functions.skew import number_rows, with_group_totals
+from touchline.functions.skew import JOIN_SALTS, number_rows
 from touchline.sources.schemas import GAME_STATISTICS, TEAM_GAMES, VENUE_AVERAGES
 
 # 2 ** 14 buckets per sketch give distinct counts a standard error below 1%.
@@ -128,7 +128,7 @@ def goals_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
         TEAM_SEASON, ["scored_per_game", "conceded_per_game"], "metric", "metric_value"
     )
     highest_first = [F.desc_nulls_last("metric_value"), "team"]
-    return number_rows(bars, [*LEAGUE_SEASON, "metric"], highest_first, "place", league_mean="metric_value")
+    return number_rows(bars, [*LEAGUE_SEASON, "metric"], highest_first, "place", league_mean=("mean", "metric_value"))
 
 
 def venue_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def venue_average(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot(TEAM_SEASON, VENUE_AVERAGES, "metric", "metric_value")
     )
     highest_first = [F.desc_nulls_last("metric_value"), "team"]
-    return number_rows(bars, [*LEAGUE_SEASON, "metric"], highest_first, "place", league_mean="metric_value")
+    return number_rows(bars, [*LEAGUE_SEASON, "metric"], highest_first, "place", league_mean=("mean", "metric_value"))
 
 
 def venue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def league_page(team_games: DataFrame, games: DataFrame) -> DataFrame:
     carried = [*TEAM_SEASON, "scored_away", "conceded_away"]
     bars = teams.unpivot(carried, charts, "chart", "value")
     highest_first = [F.desc_nulls_last("value"), "team"]
-    bars = number_rows(bars, [*LEAGUE_SEASON, "chart"], highest_first, "place", league_mean="value")
+    bars = number_rows(bars, [*LEAGUE_SEASON, "chart"], highest_first, "place", league_mean=("mean", "value"))
 
     in_chart = {chart: F.col("chart") == chart for chart in charts}
     page = bars.groupBy(*carried).agg(
@@ -324,22 +324,25 @@ def season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*TEAM_SEASON)
         .agg(F.avg("res").alias("points"), F.avg("gs").alias("scored"))
     )
-    records = with_group_totals(records, ["league"], "team", seasons=("set", "season"))
+    in_order = Window.partitionBy("league").orderBy("season")
+    neighbours = (
+        team_games.select(*LEAGUE_SEASON)
+        .distinct()
+        .withColumns({"before": F.lag("season").over(in_order), "after": F.lead("season").over(in_order)})
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+    )
 
     # Each record takes part in two comparisons: its own season's and the following one's.
-    index = (F.array_position("seasons", F.col("season")) - 1).cast("int")
     comparisons = [
-        F.struct(
-            F.get("seasons", index + ahead).alias("season"),
-            F.get("seasons", index + ahead - 1).alias("previous_season"),
-            F.lit(ahead == 0).alias("is_current"),
-        )
-        for ahead in (0, 1)
+        F.struct(F.col(season).alias("season"), F.col(earlier).alias("previous_season"), F.lit(own).alias("is_current"))
+        for season, earlier, own in (("season", "before", True), ("after", "season", False))
     ]
     current, previous = F.col("is_current"), ~F.col("is_current")
     movement = F.when(F.every(current), "joined").when(F.every(previous), "left").otherwise("stayed")
     return (
-        records.select("league", "team", "points", "scored", F.inline(F.array(*comparisons)))
+        records.withColumn("salt", F.pmod(F.hash("team"), F.lit(JOIN_SALTS)))
+        .join(neighbours, [*LEAGUE_SEASON, "salt"])
+        .select("league", "team", "points", "scored", F.inline(F.array(*comparisons)))
         .where(F.col("season").isNotNull() & F.col("previous_season").isNotNull())
         .groupBy(*TEAM_SEASON, "previous_season")
         .agg(

@@ -69,36 +69,36 @@ def standings_by_match_day(spark: SparkSession, data_dir: str) -> DataFrame:
     A team without a row for one of its league's match days keeps its previous totals.
     """
     team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    team_history = Window.partitionBy(*TEAM_SEASON).orderBy("match_day")
-
-    totals = team_games.select(
-        *TEAM_SEASON,
-        "match_day",
-        F.col("pts").alias("points"),
-        F.col("gd").alias("difference"),
-        F.col("gscum").alias("scored"),
-    )
-    totals = totals.distinct().withColumn("next_day", F.lead("match_day").over(team_history))
-    totals = with_group_totals(totals, LEAGUE_SEASON, "team", league_days=("set", "match_day"))
 
-    # A row stands for every match day of the league up to the team's next row.
-    own_day, next_day = F.col("match_day"), F.col("next_day")
-    days_covered = F.when(next_day - 1 == own_day, F.array(own_day)).otherwise(
-        F.filter("league_days", lambda day: (day >= own_day) & (next_day.isNull() | (day < next_day)))
+    # A league's match days may have gaps. Numbered as steps, the days between two rows are a range.
+    league_days = Window.partitionBy(*LEAGUE_SEASON)
+    calendar = (
+        team_games.select(*LEAGUE_SEASON, "match_day")
+        .distinct()
+        .withColumn("step", F.row_number().over(league_days.orderBy("match_day")))
+        .withColumn("last_step", F.max("step").over(league_days))
     )
-    carried = totals.select(
-        *TEAM_SEASON, F.explode(days_covered).alias("match_day"), "points", "difference", "scored"
+
+    # A row stands for every step up to the team's next row.
+    team_history = Window.partitionBy(*TEAM_SEASON).orderBy("step")
+    figures = ["points", "difference", "scored"]
+    carried = (
+        team_games.withColumnsRenamed({"pts": "points", "gd": "difference", "gscum": "scored"})
+        .select(*TEAM_SEASON, "match_day", *figures)
+        .distinct()
+        .join(calendar, [*LEAGUE_SEASON, "match_day"])
+        .withColumn("until", F.coalesce(F.lead("step").over(team_history) - 1, "last_step"))
+        .select(*TEAM_SEASON, "match_day", *figures, F.explode(F.sequence("step", "until")).alias("step"))
     )
 
-    order = [*map(F.desc_nulls_last, ["points", "difference", "scored"]), "team"]
-    return number_rows(carried, [*LEAGUE_SEASON, "match_day"], order, "ranking").select(
+    # Some team has a row of its own at every step, so the step's match day is the greatest in it.
+    order = [*map(F.desc_nulls_last, figures), "team"]
+    return number_rows(carried, [*LEAGUE_SEASON, "step"], order, "ranking", table_day=("max", "match_day")).select(
         *LEAGUE_SEASON,
-        "match_day",
+        F.col("table_day").alias("match_day"),
         "team",
         "ranking",
-        "points",
-        "difference",
-        "scored",
+        *figures,
         (F.lag("ranking").over(team_history) - F.col("ranking")).alias("places_gained"),
     )
 
