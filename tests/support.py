@@ -80,6 +80,8 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a data folder, whose tables are views under their names."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, which can lead this optimizer to drop a test for it.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in SCHEMAS:
             path = Path(data_dir.removeprefix("file:"), f"{name}.parquet")
             if path.exists():

@@ -235,6 +235,15 @@ def test_scheduled_updates_end_where_publishing_from_scratch_does(spark, tmp_pat
         assert_same_rows(*(spark.read.parquet(f"{release}/{page}.parquet") for release in (updated, pages)))
 
 
+def test_a_new_current_season_refreshes_the_pages_of_unchanged_leagues(spark, tmp_path):
+    data = write_tables(tmp_path, team_games=team_rows_of(THREE_TEAMS), fixtures=[open_game(4, "A", "B")])
+
+    for season, points in (("2024", 3), ("2025", None)):
+        dashboard.scheduled_update(spark, data, f"{tmp_path}/out", season)
+        cards = spark.read.parquet(f"{current_version(spark, f'{tmp_path}/out')}/fixture_card.parquet")
+        assert lookup(cards, "game_id", "home_points") == {4: points}
+
+
 def test_a_scheduled_update_keeps_the_key_rules_of_messy_datasets(spark, tmp_path, messy_dir):
     dashboard.scheduled_update(spark, messy_dir, str(tmp_path))
     release = current_version(spark, str(tmp_path))

@@ -59,12 +59,18 @@ class LiveTable:
     Every batch adds a version holding only the rows it changed, which is also what downstream
     consumers follow. Readers take each key's row of the latest batch, so a batch that is
     replayed after a crash does no harm. A full snapshot now and then keeps reads short.
+
+    A consumer needs no ``schema``: ``LiveTable(spark, folder, key).read()`` takes it from the files.
     """
 
     spark: SparkSession
     folder: str
     key: list[str]
-    schema: StructType
+    schema: StructType | None = None
+
+    def __post_init__(self) -> None:
+        if self.schema is None:
+            self.schema = self.spark.read.parquet(*self._versions_to_read()).drop("batch_id").schema
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as written."""
@@ -395,7 +401,7 @@ def stream_standings(
     The state holds each game's standing report and every team that any of its reports named.
     A change rewrites the game's line for all those teams in ``<output_dir>/ledger``, without
     goals for the ones it no longer counts for. The league-seasons it touches are then summed
-    and ranked again from the ledger.
+    and ranked again from the ledger. A team left without games stays stored with 0 of them.
     """
     for setting, value in STATE_ON_DISK.items():
         spark.conf.set(setting, value)
@@ -493,11 +499,6 @@ def stream_forecast_scores(
     )
 
     outcomes, came_true = ["win", "draw", "loose"], market_outcomes("fthg", "ftag")
-    forecasts = (
-        probabilities.groupBy(*PAIRING)
-        .agg(*[F.min_by(outcome, "forecast_id").alias(outcome) for outcome in outcomes])
-        .where(F.col("win").between(0, 100) & F.col("draw").between(0, 100) & F.col("loose").between(0, 100))
-    )
     brier = sum((F.col(outcome) / 100 - came_true[outcome].cast("int")) ** 2 for outcome in outcomes)
     ledger_schema = StructType.fromDDL("league string, game_id long, has_result boolean, brier double")
     table_schema = StructType.fromDDL("league string, new_results long, scored_results long, mean_brier double")
@@ -505,12 +506,22 @@ def stream_forecast_scores(
     table = LiveTable(spark, f"{output_dir}/table", ["league"], table_schema)
 
     def update_scores(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        published = games.join(counted_keys(batch, ["game_id"]), "game_id", "left_semi").select("game_id")
+        forecasts = (
+            probabilities.join(counted_keys(batch, PAIRING), PAIRING, "left_semi")
+            .groupBy(*PAIRING)
+            .agg(*[F.min_by(outcome, "forecast_id").alias(outcome) for outcome in outcomes])
+            .where(F.col("win").between(0, 100) & F.col("draw").between(0, 100) & F.col("loose").between(0, 100))
+        )
         lines = (
-            batch.join(games.select("game_id").distinct(), "game_id", "left_anti")
+            batch.join(published.distinct(), "game_id", "left_anti")
             .join(forecasts, PAIRING, "left")
             .withColumns({"has_result": F.col("fthg").isNotNull(), "brier": brier})
         )
         written = ledger.upsert(lines, batch_id)
+        batch.unpersist()
+
         leagues = (
             ledger.read(only=written.select("league"))
             .groupBy("league")
