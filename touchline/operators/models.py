@@ -203,58 +203,17 @@ def expected_goals_model(
     games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
     fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet")
     updates = spark.read.schema(REPORTS).parquet(f"{data_dir}/result_updates.parquet")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))
 
     version = None if retrain else current_version(spark, f"{output_dir}/model")
     if version is None:
         version = next_version(spark, f"{output_dir}/model")
-        seasons_ago = F.greatest(int(current_season) - F.col("season").try_cast("long"), F.lit(0))
-        weight = F.col("weight")
-        results = (
-            games.where(has_result())
-            .select("game_id", "season", *PAIRING, "fthg", "ftag")
-            .distinct()
-            .withColumn("weight", F.pow(SEASON_DECAY, seasons_ago))
-        )
-        home_weight = F.when(F.col("venue") == "home", weight).otherwise(0.0)
-        ensure_checkpoint_dir(spark)
-        records = (
-            team_sides(results)
-            .groupBy("league", "team")
-            .agg(
-                F.sum(home_weight).alias("home_games"),
-                F.sum(weight - home_weight).alias("away_games"),
-                F.sum(home_weight * F.col("scored")).alias("scored_at_home"),
-                F.sum(home_weight * F.col("conceded")).alias("conceded_at_home"),
-                F.sum(weight * F.col("scored")).alias("scored"),
-                F.sum(weight * F.col("conceded")).alias("conceded"),
-            )
-            .checkpoint()
-        )
-
-        league_games = F.sum("home_games") + 1
-        leagues = records.groupBy("league").agg(
-            ((F.sum("scored_at_home") + TYPICAL_HOME_GOALS) / league_games).alias("home_base"),
-            ((F.sum("conceded_at_home") + TYPICAL_AWAY_GOALS) / league_games).alias("away_base"),
-        )
+        leagues, teams = _learn_goal_rates(games, current_season)
         leagues.write.parquet(f"{version}/leagues")
-
-        par_scored = F.col("home_games") * F.col("home_base") + F.col("away_games") * F.col("away_base")
-        par_conceded = F.col("home_games") * F.col("away_base") + F.col("away_games") * F.col("home_base")
-        teams = (
-            records.withColumn("salt", F.pmod(F.hash("team"), F.lit(JOIN_SALTS)))
-            .join(leagues.withColumn("salt", every_salt), ["league", "salt"])
-            .select(
-                "league",
-                "team",
-                ((F.col("scored") + PRIOR_GOALS) / (par_scored + PRIOR_GOALS)).alias("attack"),
-                ((F.col("conceded") + PRIOR_GOALS) / (par_conceded + PRIOR_GOALS)).alias("defence"),
-            )
-        )
         teams.write.parquet(f"{version}/teams")
         mark_complete(spark, version)
 
     leagues, teams = spark.read.parquet(f"{version}/leagues"), spark.read.parquet(f"{version}/teams")
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))
     open_games = (
         fixtures.where((F.col("season") == current_season) & ~F.col("played"))
         .select("game_id", *PAIRING)
@@ -293,6 +252,54 @@ def expected_goals_model(
     return predicted
 
 
+def _learn_goal_rates(games: DataFrame, current_season: str) -> tuple[DataFrame, DataFrame]:
+    """Each league's weighted mean goals by venue, and each team's attack and defence against them."""
+    seasons_ago = F.greatest(int(current_season) - F.col("season").try_cast("long"), F.lit(0))
+    weight = F.col("weight")
+    results = (
+        games.where(has_result())
+        .select("game_id", "season", *PAIRING, "fthg", "ftag")
+        .distinct()
+        .withColumn("weight", F.pow(SEASON_DECAY, seasons_ago))
+    )
+    home_weight = F.when(F.col("venue") == "home", weight).otherwise(0.0)
+    ensure_checkpoint_dir(games.sparkSession)
+    records = (
+        team_sides(results)
+        .groupBy("league", "team")
+        .agg(
+            F.sum(home_weight).alias("home_games"),
+            F.sum(weight - home_weight).alias("away_games"),
+            F.sum(home_weight * F.col("scored")).alias("scored_at_home"),
+            F.sum(home_weight * F.col("conceded")).alias("conceded_at_home"),
+            F.sum(weight * F.col("scored")).alias("scored"),
+            F.sum(weight * F.col("conceded")).alias("conceded"),
+        )
+        .checkpoint()
+    )
+
+    league_games = F.sum("home_games") + 1
+    leagues = records.groupBy("league").agg(
+        ((F.sum("scored_at_home") + TYPICAL_HOME_GOALS) / league_games).alias("home_base"),
+        ((F.sum("conceded_at_home") + TYPICAL_AWAY_GOALS) / league_games).alias("away_base"),
+    )
+
+    par_scored = F.col("home_games") * F.col("home_base") + F.col("away_games") * F.col("away_base")
+    par_conceded = F.col("home_games") * F.col("away_base") + F.col("away_games") * F.col("home_base")
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))
+    teams = (
+        records.withColumn("salt", F.pmod(F.hash("team"), F.lit(JOIN_SALTS)))
+        .join(leagues.withColumn("salt", every_salt), ["league", "salt"])
+        .select(
+            "league",
+            "team",
+            ((F.col("scored") + PRIOR_GOALS) / (par_scored + PRIOR_GOALS)).alias("attack"),
+            ((F.col("conceded") + PRIOR_GOALS) / (par_conceded + PRIOR_GOALS)).alias("defence"),
+        )
+    )
+    return leagues, teams
+
+
 def team_style_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group team-seasons into playing styles by their mean goals, shots on target and corners.
 
