@@ -358,7 +358,7 @@ def stream_game_details(
         if (current_version(spark, table_dir) or "").endswith(f"-batch{batch_id}"):
             return
         batch_dir = next_version(spark, arrivals_dir)
-        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        stamped = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
         stamped.write.parquet(batch_dir)
 
         touched = counted_keys(spark.read.schema(stamped.schema).parquet(batch_dir), game_key)
