@@ -22,6 +22,10 @@ JOIN_SALTS = 64
 # A table of keys is broadcast only after a count has shown it to be no longer than this.
 MAX_BROADCAST_KEYS = 200_000
 
+# salted_join gives a key one salt for every so many of its rows, and salts so many keys at most.
+ROWS_PER_SALT = 200
+MAX_SALTED_KEYS = 10_000
+
 # An aggregate ("sum", "min", "max" or "mean") and what it is taken of.
 Total = tuple[str, Column | str]
 
@@ -87,6 +91,69 @@ def _in_two_steps(totals: dict[str, Total], group: Sequence[str]) -> tuple[list[
     return per_piece, per_group
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join of ``rows``, where a key may be very common, to ``lookup``, where none is.
+
+    The rows of the ``MAX_SALTED_KEYS`` commonest keys are dealt over several tasks by a hash of
+    ``salt_by``, and only those keys' lookup rows are repeated. That short list is all that is
+    broadcast, and any other key holds less than 1 / ``MAX_SALTED_KEYS`` of the rows.
+    """
+    key = list(key)
+    common = F.broadcast(
+        rows.groupBy(*key)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), *key)
+        .limit(MAX_SALTED_KEYS)
+    )
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(GROUP_SALTS))
+    dealt = rows.join(common, key, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
+    repeated = lookup.join(common, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+
+
+def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Label the nodes of an undirected graph with the least node that they can reach.
+
+    ``links`` has the columns ``node`` and ``other``, and ``within`` names columns that tell
+    separate graphs apart. The result has ``node`` and ``component`` for every node but the least
+    of each component, which is its own label.
+
+    Alternating large-star and small-star steps (Kiveris et al., 2014) shorten every chain by a
+    factor each time, until each component is a star around its least node. Between steps a link
+    points from a node to a lesser one. The steps run when this function is called.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    node, other, least = F.col("node"), F.col("other"), F.col("least")
+    links = (
+        links.select(*within, F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
+        .where(other < node)
+        .distinct()
+        .checkpoint()
+    )
+    while True:
+        both_ways = links.unionByName(links.select(*within, other.alias("node"), node.alias("other")))
+        ends = both_ways.groupBy(*within, "node").agg(F.min(other).alias("least"), F.count("*").alias("degree"))
+        if ends.where((least < node) & (F.col("degree") > 1)).count() == 0:
+            return links.withColumnRenamed("other", "component")
+
+        large_stars = (
+            with_group_totals(both_ways, [*within, "node"], "other", least=("min", F.least(node, other)))
+            .where(other > node)
+            .select(*within, other.alias("node"), least.alias("other"))
+            .checkpoint()
+        )
+        links = (
+            with_group_totals(large_stars, [*within, "node"], "other", least=("min", other))
+            .select(*within, F.explode(F.array(node, other)).alias("node"), least.alias("other"))
+            .where(other < node)
+            .distinct()
+            .checkpoint()
+        )
+
+
 def counted_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Store and count the distinct values of ``key``, to pick their rows out of a larger table.
 

@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_DIGITS = 8
@@ -28,12 +28,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="touchline-"))
     return context.getCheckpointDir()
 
 
+def checkpoint_and_free(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows, and have Spark drop the shuffle files that produced them straight away.
+
+    Left alone, those files stay on the executors' disks until the next garbage collection, so a
+    job of several heavy steps would need room for all of them at once.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        # A DataFrame reads the setting when it is made, hence the new one.
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def scratch_folder(spark: SparkSession, job: str) -> str:
     """Name a new folder on shared storage, for a run that was given no output folder."""
     return f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
