@@ -30,9 +30,9 @@ BUCKETS = 1 << 22
 MIN_EVIDENCE = 15.0
 
 DIMENSIONS = 8
-STEPS = 400
-LEARNING_RATE = 0.2
-WEIGHT_DECAY = 0.01
+STEPS = 200
+LEARNING_RATE = 0.5
+WEIGHT_DECAY = 0.003
 
 
 @dataclass(frozen=True)
