@@ -5,8 +5,10 @@ calendar keeps short, but a league can have any number of teams and one league c
 share of all rows. Whatever ranks or averages across a league goes through this module.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,18 +123,27 @@ def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFr
     separate graphs apart. The result has ``node`` and ``component`` for every node but the least
     of each component, which is its own label.
 
-    Alternating large-star and small-star steps (Kiveris et al., 2014) shorten every chain by a
+    Each batch of links is first contracted to stars, which settles most small components. Then
+    alternating large-star and small-star steps (Kiveris et al., 2014) shorten every chain by a
     factor each time, until each component is a star around its least node. Between steps a link
     points from a node to a lesser one. The steps run when this function is called.
     """
+
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = batch.melt(list(within), value_name="end").groupby([*within, "end"])
+            nodes, pairs = ends.size().index.to_frame(index=False), ends.ngroup().to_numpy().reshape(2, -1)
+            roots = np.arange(len(nodes))
+            while (roots[pairs[0]] != roots[pairs[1]]).any():
+                np.minimum.at(roots, roots[pairs].max(axis=0), roots[pairs].min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield nodes.assign(other=nodes["end"].to_numpy()[roots]).rename(columns={"end": "node"})
+
     ensure_checkpoint_dir(links.sparkSession)
     node, other, least = F.col("node"), F.col("other"), F.col("least")
-    links = (
-        links.select(*within, F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
-        .where(other < node)
-        .distinct()
-        .checkpoint()
-    )
+    links = links.select(*within, node, other).distinct().sortWithinPartitions(*within, "node")
+    links = links.mapInPandas(contract, links.schema).where(other < node).distinct().checkpoint()
     while True:
         both_ways = links.unionByName(links.select(*within, other.alias("node"), node.alias("other")))
         ends = both_ways.groupBy(*within, "node").agg(F.min(other).alias("least"), F.count("*").alias("degree"))
