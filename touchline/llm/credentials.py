@@ -144,16 +144,16 @@ def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 def _findings(text: str) -> Iterator[dict]:
     """The matches of the fixed patterns, then the other literals that reach a sensitive name."""
-    spans = set()
+    spans, has_operator = set(), any(character in text for character in ":=>")
     for kind, (pattern, min_length) in PATTERNS.items():
-        for match in pattern.finditer(text):
+        for match in pattern.finditer(text) if has_operator or kind != "assign" else []:
             start, end = match.span(pattern.groups)
             if end - start >= min_length:
                 spans.add((start, end))
                 yield {"kind": kind, "start": start, "end": end, "weight": 1.0}
 
     # A value only flows into later assignments, so one pass backwards hands every target to its sources.
-    assignments = _parse_assignments(text)
+    assignments = _parse_assignments(text) if has_operator else []
     for assignment in reversed(assignments):
         words = "_".join(NAME_WORD.findall(assignment.name)).lower()
         weight = next((weight for pattern, weight in NAME_WEIGHTS if pattern.search(words)), 0.0)

@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.skew import counted_keys, salted_join
+from touchline.functions.skew import counted_keys, salted_join, with_group_totals
 from touchline.llm.corpus import DOCUMENTS, document_key
 from touchline.sources.folders import checkpoint_and_free
 
@@ -59,7 +59,7 @@ def contaminated_passages(
     if shingle_words < 1 or not 0 < min_similarity <= 1 or radius < 0:
         raise ValueError("shingle_words and min_similarity (up to 1) must be positive, and radius not negative.")
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")
-    items, vocabulary = _weigh_items(benchmark.select("item_id", words), shingle_words)
+    items = _weigh_items(benchmark.select("item_id", words), shingle_words)
     texts = documents.select(document_key().alias("key"), "text")
 
     # A match must share min_similarity² of the item's squared weight, which takes so many shingles at least.
@@ -78,19 +78,18 @@ def contaminated_passages(
         .select("key", "n_words", "starts", words)
         .withColumn("start_word", F.explode("starts"))
         .select("key", "n_words", "start_word", F.slice("words", F.col("start_word") + 1, "n_words").alias("words"))
+        .withColumn("window", F.monotonically_increasing_id())
     )
-    windows = checkpoint_and_free(windows)
+    windows = checkpoint_and_free(_with_fingerprints(windows))
 
-    # A leaked passage recurs in many documents, and is fingerprinted and verified once.
-    passages = checkpoint_and_free(_with_fingerprints(windows.select("n_words", "words").distinct()))
-    candidates = _within_radius(passages, _with_fingerprints(items.select("item", "n_words", "words")), radius)
-    matches = _with_similarity(candidates, items, vocabulary, shingle_words).where(F.col("similarity") >= min_similarity)
+    candidates = _within_radius(windows, items, radius).join(windows, "window")
     best = F.min_by(
-        F.struct("similarity", "distance", "start_word", F.size("words").alias("n_words")),
+        F.struct("similarity", "distance", "start_word", "n_words"),
         F.struct(-F.col("similarity"), "start_word", "item"),
     )
     return (
-        salted_join(windows, matches, ["n_words", "words"], "key")
+        _with_similarity(candidates, items, shingle_words)
+        .where(F.col("similarity") >= min_similarity)
         .groupBy("key", "item_id")
         .agg(best.alias("best"))
         .select("key.doc_id", "key", "item_id", "best.*")
@@ -103,24 +102,24 @@ def _shingles(shingle_words: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("words", start, shingle_words), " ")))
 
 
-def _weigh_items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
-    """Number the usable items and weigh their shingles. A ``mass`` is a squared weight, or a sum of them.
+def _weigh_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """The usable items, each with a number, a fingerprint, its shingles' ``masses`` and their sum.
 
-    Returns the items with their shingles' ``masses``, and every shingle with its ``mass``.
+    A mass is a squared weight.
     """
-    items = checkpoint_and_free(
+    items = (
         benchmark.where(F.size("words") >= shingle_words)
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words")})
     )
     uses = items.select("item", F.explode(_shingles(shingle_words)).alias("shingle"))
-    vocabulary = uses.groupBy("shingle").agg((1 / F.count("*")).alias("mass")).checkpoint()
-    weighed = (
-        uses.join(vocabulary, "shingle")
+    mass = 1 / F.col("n_items")
+    masses = (
+        with_group_totals(uses, ["shingle"], "item", n_items=("sum", F.lit(1)))
         .groupBy("item")
-        .agg(F.map_from_entries(F.collect_list(F.struct("shingle", "mass"))).alias("masses"), F.sum("mass").alias("mass"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("shingle", mass))).alias("masses"), F.sum(mass).alias("mass"))
     )
-    return items.join(weighed, "item").checkpoint(), vocabulary
+    return checkpoint_and_free(_with_fingerprints(items.join(masses, "item")))
 
 
 def _promising_starts(documents: DataFrame, screen: DataFrame, shingle_words: int) -> DataFrame:
@@ -172,11 +171,11 @@ def _with_fingerprints(passages: DataFrame) -> DataFrame:
     return passages.withColumn("hashes", hashes).withColumn("fingerprint", fingerprint).drop("hashes")
 
 
-def _within_radius(passages: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Pair passages with all items of their length whose fingerprint differs in at most ``radius`` bits.
+def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """Pair each ``window`` with every ``item`` of its length whose fingerprint differs in at most ``radius`` bits.
 
     Fingerprints that close differ in at most ``radius // len(BLOCK_BITS)`` bits of some block. So an
-    item is indexed under every such variation of each of its blocks, and a passage looks up its own.
+    item is indexed under every such variation of each of its blocks, and a window looks up its own.
     """
     masks, variations, shift = [], [], 0
     for width in BLOCK_BITS:
@@ -189,36 +188,39 @@ def _within_radius(passages: DataFrame, items: DataFrame, radius: int) -> DataFr
     mask, fingerprint = F.col("mask"), F.col("fingerprint")
     index = (
         items.select("item", "n_words", "fingerprint")
-        .checkpoint()
         .select("*", F.inline(F.array(*variations)))
         .withColumn("flip", F.explode("flips"))
         .withColumn("block", fingerprint.bitwiseXOR(F.col("flip")).bitwiseAND(mask))
         .select("item", "n_words", "mask", "block", fingerprint.alias("item_fingerprint"))
     )
-    probes = passages.withColumn("mask", F.explode(F.lit(masks))).withColumn("block", fingerprint.bitwiseAND(mask))
+    probes = windows.withColumn("mask", F.explode(F.lit(masks))).withColumn("block", fingerprint.bitwiseAND(mask))
+    distance = F.bit_count(fingerprint.bitwiseXOR(F.col("item_fingerprint")))
     return (
-        salted_join(probes, index, ["n_words", "mask", "block"], "words")
-        .select("n_words", "words", "item", F.bit_count(fingerprint.bitwiseXOR(F.col("item_fingerprint"))).alias("distance"))
-        .where(F.col("distance") <= radius)
-        .distinct()
+        salted_join(probes, index, ["n_words", "mask", "block"], "window")
+        .where(distance <= radius)
+        .groupBy("window")
+        .agg(F.collect_set(F.struct("item", distance.alias("distance"))).alias("near"))
+        .select("window", F.inline("near"))
     )
 
 
-def _with_similarity(candidates: DataFrame, items: DataFrame, vocabulary: DataFrame, shingle_words: int) -> DataFrame:
-    """Add ``item_id`` and the cosine of the passage's and the item's weighted shingles, to twelve places."""
-    candidates = checkpoint_and_free(candidates.withColumn("candidate", F.monotonically_increasing_id()))
-    uses = candidates.select("candidate", F.explode(_shingles(shingle_words)).alias("shingle"))
-    passage_masses = (
-        salted_join(uses, vocabulary, ["shingle"], "candidate", "left")
-        .groupBy("candidate")
-        .agg(F.sum(F.coalesce("mass", F.lit(1.0))).alias("passage_mass"))
-    )
-    common = F.aggregate(
-        _shingles(shingle_words), F.lit(0.0), lambda mass, shingle: mass + F.zeroifnull(F.try_element_at("masses", shingle))
+def _with_similarity(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+    """Work out the cosine of each window's and item's weighted shingles, to twelve places.
+
+    Both joins have a plain shuffle on either side, so adaptive execution splits a much leaked item.
+    """
+    vocabulary = items.select(F.explode("masses").alias("shingle", "shingle_mass")).distinct()
+    shingles = F.transform(
+        _shingles(shingle_words),
+        lambda shingle: F.struct(shingle.alias("shingle"), F.map_contains_key("masses", shingle).alias("is_common")),
     )
-    similarity = F.round(common / F.sqrt(F.col("mass") * F.col("passage_mass")), 12)
+    candidate = ["key", "item", "item_id", "mass", "distance", "start_word"]
+    common_mass = F.sum(F.when(F.col("is_common"), F.col("shingle_mass")))
+    window_mass = F.sum(F.coalesce("shingle_mass", F.lit(1.0)))
     return (
-        salted_join(candidates, items.select("item", "item_id", "masses", "mass"), ["item"], "candidate")
-        .join(passage_masses, "candidate")
-        .select("n_words", "words", "item", "item_id", "distance", similarity.alias("similarity"))
+        candidates.join(items.select("item", "item_id", "masses", "mass"), "item")
+        .select(*candidate, F.size("words").alias("n_words"), F.inline(shingles))
+        .join(vocabulary, "shingle", "left")
+        .groupBy(*candidate, "n_words")
+        .agg(F.round(common_mass / F.sqrt(F.col("mass") * window_mass), 12).alias("similarity"))
     )

@@ -3,9 +3,9 @@
 Each batch adds an immutable snapshot to a store. A snapshot holds the texts that were new in it,
 in buckets by digest, and one binary fuse filter for each bucket (Graf and Lemire, 2022). The
 filters take under 3 bytes a text and miss nothing, so a batch's digests are screened against
-them and only the buckets of the positives are read. Equality is then decided on the bytes, as it
-is for equal digests within the batch, so neither a false positive nor a hash collision can merge
-two texts.
+them and only the buckets of the positives are read. A positive is then compared with the stored
+text byte for byte, so neither a false positive nor equal digests can merge two texts. Duplicates
+within the batch are grouped separately, by the SHA-256 of their text.
 
 Texts are equal if they are identical without their ASCII white space. A null text is empty.
 """
@@ -16,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.skew import counted_keys, salted_join, with_group_totals
@@ -25,11 +25,7 @@ from touchline.sources.folders import checkpoint_and_free, complete_versions, ma
 
 WHITE_SPACE = " \t\n\v\f\r"
 
-# What names a distinct text: the snapshot that stores it, its digest, and its number among that
-# snapshot's texts of the same digest.
-TEXT_ID = ["snapshot", "digest", "variant"]
-
-TEXTS = "snapshot int, digest long, variant int, content string"
+TEXTS = "snapshot int, digest long, content string"
 FILTERS = "snapshot int, n_buckets long, bucket long, seed long, segment_length long, fingerprints binary"
 
 # About how many texts share a bucket and its filter, and how many digests one task screens against it.
@@ -54,7 +50,9 @@ def deduplicate_batches(spark: SparkSession, batches: Iterable[DataFrame], store
         add_snapshot(batch, store_dir)
     members = spark.read.parquet(*(f"{folder}/members" for folder in complete_versions(spark, store_dir)))
     preference = F.struct((-F.col("n_chars")).alias("shortness"), "key")
-    groups = with_group_totals(members, TEXT_ID, "key", keeper=("min", preference), group_size=("sum", F.lit(1)))
+    groups = with_group_totals(
+        members, ["snapshot", "text_sha256"], "key", keeper=("min", preference), group_size=("sum", F.lit(1))
+    )
     return groups.select(
         "key.doc_id",
         F.col("keeper.key.doc_id").alias("keep_id"),
@@ -65,7 +63,7 @@ def deduplicate_batches(spark: SparkSession, batches: Iterable[DataFrame], store
 
 
 def add_snapshot(batch: DataFrame, store_dir: str, digest_bits: int = 64) -> None:
-    """Store a batch: its ``members`` with their texts' ids, the new ``texts``, and their ``filters``.
+    """Store a batch: its ``members`` with the snapshot that has their text, its new ``texts``, and their ``filters``.
 
     Readers see the snapshot only once all three are written, so a stopped run can be repeated.
     ``digest_bits`` must be the same for a whole store. Fewer cost more byte checks and nothing else.
@@ -82,45 +80,52 @@ def add_snapshot(batch: DataFrame, store_dir: str, digest_bits: int = 64) -> Non
         {"digest": F.shiftrightunsigned(F.xxhash64("content"), 64 - digest_bits), "text_sha256": F.sha2("content", 256)}
     )
     arrivals = checkpoint_and_free(rows.drop("content"))
-    digests = arrivals.groupBy("digest").count().checkpoint()
-    n_digests = digests.count()
-
-    # Only a digest that passes a filter or recurs in the batch can belong to a duplicate.
-    positives = _screen(digests, n_digests, earlier).checkpoint()
-    suspects = counted_keys(digests.where(F.col("count") > 1).select("digest").union(positives.select("digest")), ["digest"])
-    doubtful = checkpoint_and_free(rows.join(suspects, "digest", "left_semi"))
-    buckets = [f"{earlier[number]}/texts/bucket={bucket}" for number, bucket in positives.drop("digest").distinct().collect()]
-    stored = spark.read.schema(TEXTS).parquet(*buckets).join(counted_keys(positives, ["digest"]), "digest", "left_semi")
-    new_variant = F.row_number().over(Window.partitionBy("digest").orderBy("content"))
-    identified = checkpoint_and_free(
-        doubtful.select("digest", "content")
-        .distinct()
-        .join(stored, ["digest", "content"], "left")
-        .withColumns({"snapshot": F.coalesce("snapshot", snapshot), "variant": F.coalesce("variant", new_variant)})
-    )
+    n_rows = arrivals.count()
 
-    only_text = {"snapshot": snapshot, "variant": F.lit(1)}
-    members = salted_join(doubtful, identified.withColumnRenamed("content", "identified"), ["digest"], "key")
-    members = members.where(F.col("content") == F.col("identified")).drop("content", "identified")
-    members = members.unionByName(arrivals.join(suspects, "digest", "left_anti").withColumns(only_text))
-    members.write.parquet(f"{folder}/members")
+    members = arrivals.withColumn("snapshot", snapshot)
+    new_texts = rows.select("text_sha256", "digest", "content").dropDuplicates(["text_sha256"])
+    if earlier:
+        known = _known_texts(rows, _screen(arrivals.select("digest").distinct(), n_rows, earlier), earlier)
+        members = salted_join(arrivals, known, ["text_sha256"], "key", "left").fillna(len(earlier), ["snapshot"])
+        new_texts = new_texts.join(known, "text_sha256", "left_anti")
+    members.select("key", "n_chars", "snapshot", "text_sha256").write.parquet(f"{folder}/members")
 
-    n_buckets = max(math.ceil(n_digests / BUCKET_TEXTS), 4 * spark.sparkContext.defaultParallelism)
+    n_buckets = max(math.ceil(n_rows / BUCKET_TEXTS), 4 * spark.sparkContext.defaultParallelism)
     bucket = F.pmod("digest", F.lit(n_buckets)).alias("bucket")
-    new_texts = rows.join(suspects, "digest", "left_anti").withColumns(only_text).select(*identified.columns)
-    new_texts = new_texts.union(identified.where(F.col("snapshot") == snapshot)).select(*TEXT_ID, "content", bucket)
-    new_texts.repartition("bucket").write.parquet(f"{folder}/texts", partitionBy="bucket", compression="zstd")
+    new_texts = new_texts.select(snapshot.alias("snapshot"), "digest", "content", bucket).repartition("bucket")
+    new_texts.write.parquet(f"{folder}/texts", partitionBy="bucket", compression="zstd")
 
     def filter_of(digests: pa.Table) -> pa.Table:
         seed, segment_length, fingerprints = build_fuse_filter(np.unique(digests["digest"].to_numpy()))
-        place = {"snapshot": pa.array([len(earlier)], pa.int32()), "n_buckets": [n_buckets], "bucket": digests["bucket"][:1]}
-        return pa.table(place | {"seed": [seed], "segment_length": [segment_length], "fingerprints": [fingerprints.tobytes()]})
+        return pa.table(
+            {
+                "snapshot": pa.array([len(earlier)], pa.int32()),
+                "n_buckets": [n_buckets],
+                "bucket": digests["bucket"][:1],
+                "seed": [seed],
+                "segment_length": [segment_length],
+                "fingerprints": [fingerprints.tobytes()],
+            }
+        )
 
     new_digests = spark.read.schema(TEXTS).parquet(f"{folder}/texts").select("digest", bucket)
     new_digests.groupBy("bucket").applyInArrow(filter_of, FILTERS).write.parquet(f"{folder}/filters")
     mark_complete(spark, folder)
 
 
+def _known_texts(rows: DataFrame, positives: DataFrame, snapshots: list[str]) -> DataFrame:
+    """Check the positives against the bytes in their buckets: the ``text_sha256`` and ``snapshot`` of the true ones."""
+    positives = checkpoint_and_free(positives)
+    digests = counted_keys(positives, ["digest"])
+    buckets = positives.select("snapshot", "bucket").distinct().collect()
+    folders = [f"{snapshots[snapshot]}/texts/bucket={bucket}" for snapshot, bucket in buckets]
+    stored = rows.sparkSession.read.schema(TEXTS).parquet(*folders).join(digests, "digest", "left_semi")
+    suspects = rows.join(digests, "digest", "left_semi").select("digest", "content").distinct()
+    return checkpoint_and_free(
+        suspects.join(stored, ["digest", "content"]).select(F.sha2("content", 256).alias("text_sha256"), "snapshot")
+    )
+
+
 def _screen(digests: DataFrame, n_digests: int, snapshots: list[str]) -> DataFrame:
     """The ``snapshot``, ``bucket`` and ``digest`` of every stored filter that may hold one of the digests."""
     filters = digests.sparkSession.read.schema(FILTERS).parquet(*(f"{folder}/filters" for folder in snapshots))
@@ -128,20 +133,23 @@ def _screen(digests: DataFrame, n_digests: int, snapshots: list[str]) -> DataFra
     layouts = F.array(*(F.struct(F.lit(number), F.lit(n_buckets)) for number, n_buckets in layouts))
 
     def test(probes: pa.Table, found: pa.Table) -> pa.Table:
-        probes = probes.select(["snapshot", "bucket", "digest"])
+        passes = np.zeros(len(probes), bool)
         for stored in found.to_pylist():
             fingerprints = np.frombuffer(stored["fingerprints"], "<u2")
-            return probes.filter(fuse_contains(probes["digest"].to_numpy(), stored["seed"], stored["segment_length"], fingerprints))
-        return probes[:0]
+            passes |= fuse_contains(probes["digest"].to_numpy(), stored["seed"], stored["segment_length"], fingerprints)
+        return probes.select(["snapshot", "bucket", "digest"]).filter(passes)
 
     # A large batch is screened against a small snapshot's filter in several pieces.
     n_pieces = F.greatest(F.ceil(n_digests / PROBES_PER_TASK / F.col("n_buckets")), F.lit(1))
-    probes = digests.select("digest", F.inline(layouts.cast("array<struct<snapshot: int, n_buckets: long>>"))).withColumns(
-        {"bucket": F.pmod("digest", "n_buckets"), "piece": F.pmod(F.xxhash64("digest"), n_pieces)}
+    probes = (
+        digests.select("digest", F.inline(layouts.cast("array<struct<snapshot: int, n_buckets: long>>")))
+        .withColumn("bucket", F.pmod("digest", "n_buckets"))
+        .withColumn("piece", F.pmod(F.xxhash64("digest"), n_pieces))
     )
     filters = filters.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
     task = ["snapshot", "bucket", "piece"]
-    return probes.groupBy(*task).cogroup(filters.groupBy(*task)).applyInArrow(test, "snapshot int, bucket long, digest long")
+    meetings = probes.groupBy(*task).cogroup(filters.groupBy(*task))
+    return meetings.applyInArrow(test, "snapshot int, bucket long, digest long")
 
 
 def build_fuse_filter(digests: np.ndarray) -> tuple[int, int, np.ndarray]:

@@ -53,12 +53,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_language(documents, prototypes).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def keep_identified(documents: DataFrame, min_score: float = 0.05) -> DataFrame:
+def keep_identified(documents: DataFrame, min_score: float = 0.02) -> DataFrame:
     """Drop the documents that have no letter, or are like none of the languages in ``lang``.
 
-    Unrelated profiles have a cosine of 0, give or take 1 / sqrt(``DIMENSIONS``), and the default
-    ``min_score`` is a little over twice that. If no document has a label there is nothing to
-    compare with, and only those without a letter go.
+    Unrelated profiles have a cosine of 0, give or take 1 / sqrt(``DIMENSIONS``). The default
+    ``min_score`` is about that, as a real text of one word may score little more. If no document
+    has a label there is nothing to compare with, and only those without a letter go.
     """
     prototypes = learn_prototypes(documents)
     if not prototypes.languages:

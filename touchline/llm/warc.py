@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.skew import GROUP_SALTS, salted_join
+from touchline.functions.skew import GROUP_SALTS, salted_join, with_group_totals
 from touchline.sources.folders import checkpoint_and_free, find_paths, promote, scratch_folder
 
 RECORD_START = "WARC/1."
@@ -249,36 +249,36 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     into rows numbered by ``part``, with the main record in part 0.
     """
     record_id = F.coalesce("record_id", F.sha2(F.to_json(F.struct("*")), 256))
-    records = checkpoint_and_free(records.select(record_id.alias("record_id"), F.struct("*").alias("record")))
+    records = records.select(record_id.alias("record_id"), F.struct("*").alias("record"))
+    records = checkpoint_and_free(records.dropDuplicates(["record_id"]))
     is_main = F.coalesce(F.col("record.record_type").isin(MAIN_TYPES), F.lit(False))
     links = records.select("record_id", F.explode("record.concurrent_to").alias("other"))
     links = links.union(links.select("other", "record_id"))
 
-    placed = reached = records.where(is_main).select("record_id", F.col("record_id").alias("capture_id")).distinct()
+    # Only ids travel here. Each round places the records that are one link from a placed one, and
+    # the usual archive needs a single round. Adaptive execution splits a much linked id.
+    placed = records.select("record_id", F.when(is_main, F.col("record_id")).alias("capture_id"))
     while True:
-        links = checkpoint_and_free(links.join(reached, "record_id", "left_anti"))
-        if links.isEmpty() or reached.isEmpty():
-            break
-        reached = checkpoint_and_free(
-            salted_join(links, reached.withColumnRenamed("record_id", "other"), ["other"], "record_id")
+        offers = (
+            links.join(placed.dropna().withColumnRenamed("record_id", "other"), "other")
             .groupBy("record_id")
-            .agg(F.min("capture_id").alias("capture_id"))
+            .agg(F.min("capture_id").alias("offer"))
         )
-        placed = placed.unionByName(reached)
+        offered = checkpoint_and_free(placed.join(offers, "record_id", "left"))
+        n_waiting, n_reached = offered.where(F.col("capture_id").isNull()).agg(F.count("*"), F.count("offer")).first()
+        placed = offered.select("record_id", F.coalesce("capture_id", "offer").alias("capture_id"))
+        if n_reached in (0, n_waiting):
+            break
 
-    crowded = (
-        placed.groupBy("capture_id")
-        .agg(F.ceil(F.count("*") / RECORDS_PER_ROW).alias("parts"))
-        .where(F.col("parts") > 1)
-    )
-    placed = salted_join(placed, crowded, ["capture_id"], "record_id", "left")
-    part = F.when(is_main, 0).otherwise(F.pmod(F.xxhash64("record_id"), F.coalesce("parts", F.lit(1))))
+    placed = placed.withColumn("capture_id", F.coalesce("capture_id", "record_id"))
+    placed = with_group_totals(placed, ["capture_id"], "record_id", n_records=("sum", F.lit(1)))
+    n_parts = F.ceil(F.col("n_records") / RECORDS_PER_ROW)
+    part = F.when(is_main, 0).otherwise(F.pmod(F.xxhash64("record_id"), n_parts))
     record, record_type = F.col("record"), F.col("record.record_type")
     is_other = ~is_main & ~F.coalesce(record_type.isin("request", "metadata"), F.lit(False))
     return (
-        records.dropDuplicates(["record_id"])
-        .join(placed, "record_id", "left")
-        .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"), part.alias("part"))
+        records.join(placed, "record_id")
+        .groupBy("capture_id", part.alias("part"))
         .agg(
             F.first(F.when(is_main, record), ignorenulls=True).alias("main"),
             F.sort_array(F.collect_list(F.when(record_type == "request", record))).alias("requests"),
