@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -24,8 +23,10 @@ DOCUMENTS = StructType(
 # A word is a run of anything but the six ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# About how much text a task holds in memory at a time.
+# About how much text a task holds in memory at a time, and how much of it NumPy works on at once
+# so that its arrays stay in the processor's cache.
 BLOCK_BYTES = 4 << 20
+SLICE_BYTES = 128 << 10
 
 # Gives each feature of some texts: the index of its text, and its 64-bit hash.
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -53,33 +54,46 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - (np.cumsum(counts) - counts)[runs]
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words of the texts in one dictionary-encoded array, and how many each text has."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    is_word = pc.not_equal(pieces.flatten(), "")
-    owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-    return pieces.flatten().filter(is_word).dictionary_encode(), np.bincount(owners, minlength=len(texts))
+def slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
+    """Cut an array into runs of whole texts of about ``slice_bytes`` each."""
+    numbers = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // slice_bytes
+    borders = [*np.unique(numbers, return_index=True)[1].tolist(), len(texts)]
+    return [slice(start, stop) for start, stop in zip(borders, borders[1:])]
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all words of the texts, and how many words each text has."""
-    words, lengths = split_words(texts)
-    spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    return hashes[words.indices.to_numpy()], lengths
+    """The 64-bit hashes of all words of some non-null texts, and how many words each text has."""
+    padded = b" ".join([b"", *texts.cast(pa.binary()).to_numpy(zero_copy_only=False), b" " * 7])
+    octets = np.frombuffer(padded, np.uint8)
+    is_blank = (octets == ord(" ")) | (octets >= ord("\t")) & (octets <= ord("\r"))
+    starts, ends = (np.flatnonzero(is_blank[1:] != is_blank[:-1]) + 1).reshape(-1, 2).T
+    text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+    lengths = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+    # Words are taken in eight bytes at a time; a shift drops the bytes beyond a word's end.
+    eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    words, bytes_left = np.arange(len(starts)), ends - starts
+    hashes = scramble(bytes_left.astype(np.uint64))
+    while len(words):
+        surplus_bits = 8 * np.maximum(8 - bytes_left, 0).astype(np.uint64)
+        hashes[words] = scramble(hashes[words] + (eight_bytes_at[starts] << surplus_bits))
+        longer = np.flatnonzero(bytes_left > 8)
+        words, starts, bytes_left = words[longer], starts[longer] + 8, bytes_left[longer] - 8
+    return hashes, lengths
 
 
 def map_with_feature_counts(
     texts: DataFrame,
+    total_bytes: int,
     features: Features,
     finish: Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Show each distinct text how often its features occur among all distinct texts.
 
-    ``texts`` has a non-null ``text`` and its ``digest``. ``finish`` gets a block of distinct texts
-    and three parallel arrays (each feature's row in the block, its hash and its count), and
-    returns rows of ``schema``.
+    ``texts`` has a non-null ``text`` and its ``digest``, and about ``total_bytes`` of text in all.
+    ``finish`` gets a block of distinct texts and three parallel arrays (each feature's row in the
+    block, its hash and its count), and returns rows of ``schema``.
 
     A corpus has about as many shingles as words, and a shuffle of one row for each would be many
     times its size. So the texts are dealt into blocks, every block sends its own counts to the
@@ -89,7 +103,6 @@ def map_with_feature_counts(
     A shard tells features apart by 32 bits of their hash. So a count can be too high, rarely, but
     it is never too low and it is the same for every occurrence of a feature.
     """
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(math.ceil(total_bytes / BLOCK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
     n_shards = math.ceil(n_blocks / 2)
 
@@ -100,25 +113,32 @@ def map_with_feature_counts(
             seen.update(rows)
             yield batch.take(pa.array(rows.values(), pa.int32()))
 
-    def counters_of(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> 32) % n_shards << 32) | (hashes & 0xFFFFFFFF)
+    def features_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each feature's row, its hash, and its counter: the shard's number followed by 32 bits."""
+        column, parts = block["text"].combine_chunks(), []
+        for rows in slices(column, SLICE_BYTES):
+            owners, hashes = features(column[rows])
+            parts.append((owners + rows.start, hashes, (hashes >> 32) * n_shards >> 32 << 32 | hashes & 0xFFFFFFFF))
+        return tuple(np.concatenate(arrays) for arrays in zip(*parts))
 
     def count_block(block: pa.Table) -> pa.Table:
-        _, hashes = features(block["text"].combine_chunks())
-        counters, counts = np.unique(counters_of(hashes), return_counts=True)
+        counters, counts = np.unique(features_of(block)[2], return_counts=True)
         return _pack(block["block"][0], counters >> 32, counters, counts)
 
     def total_shard(messages: pa.Table) -> pa.Table:
         senders, cells, counts = _unpack(messages)
-        _, places = np.unique(cells, return_inverse=True)
-        totals = np.bincount(places, counts)[places]
-        repeated = totals > 1
+        # Sorting each cell together with its position is several times faster than an argsort.
+        tagged = np.sort(cells.astype(np.int64) << 31 | np.arange(len(cells)))
+        order, runs = tagged & 2**31 - 1, np.cumsum(np.diff(tagged >> 31, prepend=0) != 0)
+        totals = np.empty(len(cells))
+        totals[order] = np.bincount(runs, counts[order])[runs]
+        repeated = np.flatnonzero(totals > 1)
         return _pack(messages["receiver"][0], senders[repeated], cells[repeated], totals[repeated])
 
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        owners, hashes = features(block["text"].combine_chunks())
+        owners, hashes, counters = features_of(block)
         shards, cells, totals = _unpack(answers)
-        places = pc.index_in(counters_of(hashes), pa.array(shards.astype(np.uint64) << 32 | cells))
+        places = pc.index_in(counters, pa.array(shards.astype(np.uint64) << 32 | cells))
         counts = np.append(totals, 1)[places.fill_null(len(totals)).to_numpy()]
         return finish(block.drop_columns("block"), owners, hashes, counts)
 
@@ -138,12 +158,12 @@ def map_with_feature_counts(
 
 def _pack(sender: pa.Scalar, receivers: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.Table:
     """Make one message for each of the sorted ``receivers``, holding its cells and their counts."""
-    addresses, sizes = np.unique(receivers, return_counts=True)
-    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    runs = pc.run_end_encode(receivers.astype(np.int32))
+    addresses, offsets = runs.values, np.append(0, runs.run_ends).astype(np.int32)
     return pa.table(
         {
             "sender": pa.repeat(sender, len(addresses)),
-            "receiver": addresses.astype(np.int32),
+            "receiver": addresses,
             "cells": pa.ListArray.from_arrays(offsets, cells.astype(np.int32)),
             "counts": pa.ListArray.from_arrays(offsets, np.minimum(counts, 2**31 - 1).astype(np.int32)),
         }

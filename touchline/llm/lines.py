@@ -72,8 +72,9 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8)
         .select(F.struct("key", "line_number").alias("place"), "text")
         .withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
     )
-    neighbours = _lines_with_shared_variants(lines, max_edits, min_words)
-    places = lines.drop("text").checkpoint()
+    places = checkpoint_and_free(lines.select("place", "digest", F.octet_length("text").alias("bytes")))
+    total_bytes = places.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+    neighbours = _lines_with_shared_variants(lines, total_bytes, max_edits, min_words)
     firsts = checkpoint_and_free(
         places.groupBy("digest")
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
@@ -120,7 +121,7 @@ def _deletion_variants(lines: pa.Array, max_edits: int, min_words: int) -> tuple
     return tuple(np.concatenate(parts) for parts in zip(*variants))
 
 
-def _lines_with_shared_variants(lines: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+def _lines_with_shared_variants(lines: DataFrame, total_bytes: int, max_edits: int, min_words: int) -> DataFrame:
     """The distinct lines that have a variant in common with another, each with those ``variants``.
 
     Most variants occur once and could join nothing, so they never become rows.
@@ -144,7 +145,7 @@ def _lines_with_shared_variants(lines: DataFrame, max_edits: int, min_words: int
         return block.append_column("variants", pa.ListArray.from_arrays(offsets, variants))
 
     schema = "digest binary, text string, variants array<struct<variant: long, gaps: array<int>>>"
-    return checkpoint_and_free(map_with_feature_counts(lines, distinct_variants, keep_shared, schema))
+    return checkpoint_and_free(map_with_feature_counts(lines, total_bytes, distinct_variants, keep_shared, schema))
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
