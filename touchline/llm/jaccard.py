@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.skew import connected_components, number_rows, salted_join, with_group_totals
+from touchline.functions.skew import connected_components, salted_join, with_group_totals
 from touchline.llm.corpus import DOCUMENTS, document_key, expand, hash_words, map_with_feature_counts, scramble
 from touchline.sources.folders import checkpoint_and_free
 
@@ -43,9 +43,9 @@ def find_near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the first document of every group of near duplicates, and a repeated row once."""
-    kept = near_duplicate_groups(documents, shingle_words, percent).where(F.col("kept")).select("key")
+    kept = near_duplicate_groups(documents, shingle_words, percent).where(F.col("kept")).select("key").distinct()
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(kept.distinct(), "key").select("row.*")
+    return rows.dropDuplicates(["key"]).join(kept, "key").select("row.*")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -61,31 +61,17 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     """
     members, texts = _sign_texts(documents, shingle_words, percent)
     linkable = texts.where(F.col("text").isNotNull())
+    stars = checkpoint_and_free(_gather_around_centres(linkable, shingle_words, percent))
+    bridges = _links_between_components(stars, shingle_words, percent, all_links=False)
+    components = connected_components(bridges.select("node", "other").union(stars.select("node", "component")))
 
-    stars = connected_components(_links_to_centres(linkable, shingle_words, percent))
-    grouped = linkable.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    bridges = _links_between_components(checkpoint_and_free(grouped), shingle_words, percent, all_links=False)
-    merged = connected_components(bridges).toDF("component", "merged")
-
-    components = (
-        members.groupBy("digest")
-        .agg(F.min("key").alias("first_copy"))
-        .join(texts.select("digest", "node", "size"), "digest")
-        .join(stars, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .checkpoint()
+    labelled = (
+        texts.join(components, "node", "left")
+        .select("digest", "size", F.coalesce("component", "node").alias("component"))
     )
-    firsts = (
-        components.groupBy("component")
-        .agg(F.min("first_copy").alias("first_copy"))
-        .join(merged, "component", "left")
-        .withColumn("merged", F.coalesce("merged", "component"))
-    )
-    firsts = with_group_totals(firsts, ["merged"], "component", first=("min", "first_copy"))
-    components = salted_join(components, firsts.select("component", "first"), ["component"], "node")
-
+    members = checkpoint_and_free(salted_join(members, labelled, ["digest"], "key"))
     first = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("key"))
-    return salted_join(members, components, ["digest"], "key").select(
+    return with_group_totals(members, ["component"], "key", first=("min", "key")).select(
         "key.doc_id",
         "key",
         F.col("size").alias("n_shingles"),
@@ -116,9 +102,9 @@ def _sign_texts(documents: DataFrame, shingle_words: int, percent: int) -> tuple
     """Reduce documents to their distinct texts, and give those their signatures.
 
     The members are each row's ``key`` and the ``digest`` of its text. A text has a number
-    (``node``), its ``size`` in shingles and how many of those are ``shared`` with any other text.
-    Only if these are enough for a link does it keep its ``text`` and get signatures: ``indexed``
-    to be found by larger partners, and further ``probes`` to find smaller ones.
+    (``node``), its ``size`` in shingles, their mean ``rarity``, and how many of them are ``shared``
+    with any other text. Only if these are enough for a link does it keep its ``text`` and get
+    signatures: ``indexed`` to be found by larger partners, and further ``probes`` to find smaller ones.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent between 1 and 100.")
@@ -137,6 +123,7 @@ def _sign_texts(documents: DataFrame, shingle_words: int, percent: int) -> tuple
                 "digest": block["digest"],
                 "size": sizes,
                 "shared": shared,
+                "rarity": np.bincount(owners, 1 / counts, len(block)) / np.maximum(sizes, 1),
                 "text": pc.if_else(linkable, block["text"], None),
                 "indexed": pa.array(indexed, pa.list_(pa.int64())),
                 "probes": pa.array(probes, pa.list_(pa.int64())),
@@ -145,19 +132,20 @@ def _sign_texts(documents: DataFrame, shingle_words: int, percent: int) -> tuple
 
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(document_key().alias("key"), F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text"))
+    members = checkpoint_and_free(rows.select("key", "digest", F.octet_length("text").alias("bytes")))
     texts = map_with_feature_counts(
         rows,
+        members.agg(F.zeroifnull(F.sum("bytes"))).first()[0],
         lambda block: _hash_shingles(block, shingle_words),
         sign_block,
-        "digest binary, size long, shared long, text string, indexed array<long>, probes array<long>",
+        "digest binary, size long, shared long, rarity double, text string, indexed array<long>, probes array<long>",
     )
-    texts = checkpoint_and_free(texts.withColumn("node", F.monotonically_increasing_id()))
-    return rows.drop("text").checkpoint(), texts
+    return members.drop("bytes"), checkpoint_and_free(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _hash_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles, text by text, beside the index of that text."""
-    words, lengths = hash_words(texts)
+    words, lengths = hash_words(pc.ascii_lower(texts))
     owners, positions = expand(lengths)
     words_left = lengths[owners] - positions
     hashes = np.zeros(len(words), np.uint64)
@@ -236,12 +224,11 @@ def _postings(texts: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _links_to_centres(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Verify each text against the centre of each of its signatures.
+def _gather_around_centres(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Add a first ``component``: the most central text that a text is verified to link with, or itself.
 
-    The centre is the indexed text with the fewest shingles of its own, as the original of a
-    group of copies would be. In case that is an outsider, a crowded signature also offers an
-    arbitrary text.
+    The centre of a signature is its text of least rarity, as the original of a group of copies
+    would be. In case that is an outsider, a crowded signature also offers an arbitrary text.
     """
 
     @F.pandas_udf("boolean")
@@ -252,29 +239,36 @@ def _links_to_centres(texts: DataFrame, shingle_words: int, percent: int) -> Dat
 
         return pd.Series(map(is_similar, texts, others), dtype=bool)
 
-    postings = _postings(texts, "node", "size", "shared")
-    text = F.struct((F.col("size") - F.col("shared")).alias("own"), "node", "size", "shared")
-    centres = (
-        postings.where(F.col("is_indexed"))
-        .groupBy("signature")
-        .agg(F.array(F.min(text), F.when(F.count("*") > CLASS_LIMITS[0], F.min_by(text, "node"))).alias("centres"))
-        .select("signature", F.explode(F.array_compact("centres")).alias("centre"))
+    own = F.struct("rarity", "node", "size", "shared")
+    indexed = F.when(F.col("is_indexed"), own)
+    postings = with_group_totals(
+        _postings(texts, "rarity", "node", "size", "shared"),
+        ["signature"],
+        "node",
+        central=("min", indexed),
+        arbitrary=("min", F.when(F.col("is_indexed"), F.struct("node", own.alias("text")))),
+        crowd=("sum", F.lit(1)),
+    )
+    offers = F.array(
+        F.when(F.col("central") < own, F.col("central")),
+        F.when(F.col("crowd") > CLASS_LIMITS[0], F.col("arbitrary.text")),
     )
     most_overlap = F.least("shared", "centre.shared")
     pairs = checkpoint_and_free(
-        salted_join(postings, centres, ["signature"], "node")
-        .where(F.col("node") != F.col("centre.node"))
+        postings.withColumn("centre", F.explode(offers))
         .where((100 + percent) * most_overlap >= percent * (F.col("size") + F.col("centre.size")))
-        .select("node", F.col("centre.node").alias("other"))
+        .select("node", F.col("centre.node").alias("centre"), "centre.rarity")
         .distinct()
     )
-    centre_texts = texts.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
-    return checkpoint_and_free(
-        salted_join(pairs, centre_texts, ["other"], "node")
+    centre_texts = texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text"))
+    centres = (
+        salted_join(pairs, centre_texts, ["centre"], "node")
         .join(texts.select("node", "text"), "node")
-        .where(are_similar("text", "other_text"))
-        .select("node", "other")
+        .where(are_similar("text", "centre_text"))
+        .groupBy("node")
+        .agg(F.min_by("centre", F.struct("rarity", "centre")).alias("component"))
     )
+    return texts.join(centres, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _links_between_components(texts: DataFrame, shingle_words: int, percent: int, all_links: bool) -> DataFrame:
@@ -284,15 +278,16 @@ def _links_between_components(texts: DataFrame, shingle_words: int, percent: int
     other and cut into chunks, and a task compares two chunks that have a signature in common,
     unless both lie wholly in the same component.
     """
-    postings = _postings(texts, "node", "component")
-    contested = (
-        postings.groupBy("signature")
-        .agg(F.min("component").alias("anchor"), F.max("component").alias("last"), F.max("is_indexed").alias("found"))
-        .where(F.col("found") & (F.col("anchor") != F.col("last")))
-        .select("signature", "anchor")
+    postings = with_group_totals(
+        _postings(texts, "node", "component"),
+        ["signature"],
+        "node",
+        anchor=("min", "component"),
+        last=("max", "component"),
+        has_indexed=("max", "is_indexed"),
     )
-    in_doubt = checkpoint_and_free(
-        salted_join(postings, contested, ["signature"], "node")
+    in_doubt = (
+        postings.where(F.col("has_indexed") & (F.col("anchor") != F.col("last")))
         .groupBy("node")
         .agg(
             F.min("anchor").alias("anchor"),
@@ -302,25 +297,24 @@ def _links_between_components(texts: DataFrame, shingle_words: int, percent: int
         .join(texts.select("node", "component", "size", "shared", "text"), "node")
         .withColumn("band", F.length(F.bin("size")))
     )
-    chunk_length = F.least(F.ceil(CHUNK_SHINGLES / F.pow(2, "band")), F.lit(CHUNK_TEXTS))
-    chunked = checkpoint_and_free(
-        number_rows(in_doubt, ["band"], ["anchor", "component", "node"], "number").withColumn(
-            "chunk", F.floor(F.col("number") / chunk_length) * 64 + F.col("band")
-        )
+    # The sort picks its borders by sampling, so positions are stored before anything depends on them.
+    in_order = checkpoint_and_free(
+        in_doubt.orderBy("band", "anchor", "component", "node").withColumn("position", F.monotonically_increasing_id())
     )
-    member = F.struct("node", "component", "size", "shared", "text", "indexed", "probes")
-    chunks = chunked.groupBy("chunk").agg(F.collect_list(member).alias("texts"))
 
     # All chunks that lie within one component are one side, and a mixed chunk is a side of its own.
+    chunk_length = F.least(F.ceil(CHUNK_SHINGLES / F.pow(2, "band")), F.lit(CHUNK_TEXTS))
     is_pure = F.min("component") == F.max("component")
-    sides = chunked.groupBy("chunk").agg(F.when(is_pure, F.min("component")).otherwise(-F.col("chunk")).alias("side"))
-    entries = (
-        _postings(chunked, "chunk")
-        .groupBy("chunk", "signature")
-        .agg(F.max("is_indexed").alias("is_indexed"))
-        .join(sides, "chunk")
-        .checkpoint()
+    chunks = checkpoint_and_free(
+        in_order.groupBy("band", F.floor(F.col("position") / chunk_length)).agg(
+            F.min("position").alias("chunk"),
+            F.when(is_pure, F.min("component")).otherwise(-1 - F.min("position")).alias("side"),
+            F.collect_list(F.struct("node", "component", "size", "shared", "text", "indexed", "probes")).alias("texts"),
+        )
     )
+    signatures = {name: F.array_distinct(F.flatten(f"texts.{name}")) for name in ("indexed", "probes")}
+    entries = _postings(chunks.withColumns(signatures), "chunk", "side")
+    chunks = chunks.select("chunk", "texts")
     index = entries.where(F.col("is_indexed")).select(
         "signature", F.col("side").alias("indexed_side"), F.col("chunk").alias("indexed_chunk")
     )

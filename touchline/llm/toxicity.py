@@ -20,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import BLOCK_BYTES, DOCUMENTS, expand, scramble, split_words
+from touchline.llm.corpus import BLOCK_BYTES, DOCUMENTS, SLICE_BYTES, expand, slices
 from touchline.sources.folders import checkpoint_and_free
 
 NGRAM_LENGTHS = range(3, 7)
-BUCKETS = 1 << 22
+BUCKET_BITS = 22
+BUCKETS = 1 << BUCKET_BITS
 
 # The G statistic that an n-gram needs to get a vector; chance reaches 15 once in 10,000 times.
 MIN_EVIDENCE = 15.0
@@ -91,7 +92,7 @@ def train_model(
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch["text"], BLOCK_BYTES // 8):
+            for block in slices(batch["text"], SLICE_BYTES):
                 rows, found, shares = _ngram_shares(batch["text"][block], buckets)
                 offsets = np.searchsorted(rows, np.arange(block.stop - block.start + 1))
                 columns = pa.ListArray.from_arrays(offsets, np.searchsorted(buckets, found).astype(np.int32))
@@ -119,8 +120,8 @@ def predict_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
         bucket_odds = np.zeros(BUCKETS, np.float32)
         bucket_odds[model.buckets] = model.vectors @ (model.weights[:, 1] - model.weights[:, 0])
         log_odds = np.full(len(texts), model.bias[1] - model.bias[0])
-        for block in _blocks(texts, BLOCK_BYTES):
-            words, lengths = split_words(texts[block])
+        for block in slices(texts, BLOCK_BYTES // 4):
+            words, lengths = _split_words(texts[block])
             spellings, buckets = _subwords(words.dictionary)
             word_odds = np.bincount(spellings, bucket_odds[buckets], len(words.dictionary))[words.indices.to_numpy()]
             log_odds[block] += np.bincount(expand(lengths)[0], word_odds, len(lengths)) / np.maximum(lengths, 1)
@@ -129,11 +130,12 @@ def predict_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
     return documents.withColumn("score", probability("text"))
 
 
-def _blocks(texts: pa.Array, block_bytes: int) -> list[slice]:
-    """Cut an array into runs of whole texts of about ``block_bytes`` each."""
-    numbers = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // block_bytes
-    borders = [*np.unique(numbers, return_index=True)[1].tolist(), len(texts)]
-    return [slice(start, stop) for start, stop in zip(borders, borders[1:])]
+def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts in one dictionary-encoded array, and how many each text has."""
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    is_word = pc.not_equal(pieces.flatten(), "")
+    owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+    return pieces.flatten().dictionary_encode().filter(is_word), np.bincount(owners, minlength=len(texts))
 
 
 def _subwords(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,20 +146,21 @@ def _subwords(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     marked = pc.binary_join_element_wise("<", pc.utf8_trim(pc.utf8_lower(spellings), string.punctuation), ">", "")
     codes = np.frombuffer("".join(marked.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.uint32)
     lengths = pc.utf8_length(marked).to_numpy()
-    owners, positions = expand(lengths)
+    chars_left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes))
 
-    hashes, buckets = np.zeros(len(codes), np.uint64), []
+    hashes, buckets = np.zeros(len(codes), np.uint32), []
     for length in range(1, NGRAM_LENGTHS.stop):
-        hashes = scramble(hashes + np.roll(codes, 1 - length))
+        hashes = (hashes ^ hashes >> 15 ^ np.roll(codes, 1 - length)) * 0x9E3779B1
         if length in NGRAM_LENGTHS:
-            buckets.append((hashes & BUCKETS - 1).astype(np.int32))
-    fits = (lengths[owners] - positions)[:, None] >= np.array(NGRAM_LENGTHS)
-    return np.repeat(owners, fits.sum(axis=1)), np.column_stack(buckets)[fits]
+            buckets.append(hashes >> 32 - BUCKET_BITS)
+    fits = np.column_stack([chars_left >= length for length in NGRAM_LENGTHS])
+    per_word = sum(np.maximum(lengths - length + 1, 0) for length in NGRAM_LENGTHS)
+    return np.repeat(np.arange(len(lengths)), per_word), np.column_stack(buckets)[fits].astype(np.int32)
 
 
 def _ngram_shares(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text and bucket in it: the text's index, the bucket, and its occurrences per word."""
-    words, lengths = split_words(texts)
+    words, lengths = _split_words(texts)
     spellings, buckets = _subwords(words.dictionary)
     if only is not None:
         wanted = np.isin(buckets, only, kind="table")
@@ -180,7 +183,7 @@ def _telling_buckets(examples: DataFrame, max_ngrams: int) -> np.ndarray:
         counts = np.zeros((2, BUCKETS), np.int32)
         for batch in batches:
             toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(int)
-            for block in _blocks(batch["text"], BLOCK_BYTES // 8):
+            for block in slices(batch["text"], SLICE_BYTES):
                 rows, buckets, _ = _ngram_shares(batch["text"][block])
                 np.add.at(counts.ravel(), toxic[block][rows] * BUCKETS + buckets, np.int32(1))
         seen = np.flatnonzero(counts.any(axis=0))
