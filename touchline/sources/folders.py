@@ -11,6 +11,7 @@ Paths go through Hadoop's file system API, so they can be on any storage Spark c
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,16 @@ def checkpoint_and_free(rows: DataFrame) -> DataFrame:
         spark.conf.set(setting, before)
 
 
+def checkpoint_iteration(rows: DataFrame) -> DataFrame:
+    """Checkpoint one pass of a loop, and forget the planner's estimate of its size.
+
+    A checkpoint keeps that estimate, and a join's is the product of its sides'. So in a loop that
+    joins its state to itself the number doubles in length every pass, until planning takes hours.
+    """
+    spark, stored = rows.sparkSession, checkpoint_and_free(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+
 def scratch_folder(spark: SparkSession, job: str) -> str:
     """Name a new folder on shared storage, for a run that was given no output folder."""
     return f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
@@ -68,6 +79,18 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def list_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and modification time of every file at or below a glob pattern, hidden ones too."""
+    file_system, path = _locate(spark, pattern)
+    waiting = list(file_system.globStatus(path) or [])
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            waiting += file_system.listStatus(status.getPath())
+        else:
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether the job that wrote a folder ran to its end."""
     file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
@@ -117,8 +140,16 @@ def open_release(spark: SparkSession, output_dir: str, inputs: list[str], *setti
 
 
 def promote(spark: SparkSession, draft: str, folder: str) -> None:
-    """Give a fully written draft its final name, in one rename."""
+    """Give a fully written draft, a folder or a file, its final name in one rename."""
     file_system, source = _locate(spark, draft)
     _, target = _locate(spark, folder)
+    file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"Could not rename {draft} to {folder}")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file to a path that isn't taken, on the same storage or another."""
+    configuration = spark._jsc.hadoopConfiguration()
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, False, configuration)
