@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.skew import GROUP_SALTS, salted_join, with_group_totals
-from touchline.sources.folders import checkpoint_and_free, find_paths, promote, scratch_folder
+from touchline.sources.folders import checkpoint_and_free, checkpoint_iteration, find_paths, promote, scratch_folder
 
 RECORD_START = "WARC/1."
 BLANK_LINE = b"\r\n\r\n"
@@ -264,7 +264,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             .groupBy("record_id")
             .agg(F.min("capture_id").alias("offer"))
         )
-        offered = checkpoint_and_free(placed.join(offers, "record_id", "left"))
+        offered = checkpoint_iteration(placed.join(offers, "record_id", "left"))
         n_waiting, n_reached = offered.where(F.col("capture_id").isNull()).agg(F.count("*"), F.count("offer")).first()
         placed = offered.select("record_id", F.coalesce("capture_id", "offer").alias("capture_id"))
         if n_reached in (0, n_waiting):
