@@ -12,6 +12,7 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,24 +36,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def checkpoint_and_free(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows, and have Spark drop the shuffle files that produced them straight away.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query that is made and run inside, as soon as it ends.
 
     Left alone, those files stay on the executors' disks until the next garbage collection, so a
     job of several heavy steps would need room for all of them at once.
     """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)
     spark.conf.set(setting, True)
     try:
-        # A DataFrame reads the setting when it is made, hence the new one.
-        return rows.select("*").checkpoint()
+        yield
     finally:
         spark.conf.set(setting, before)
 
 
+def checkpoint_and_free(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows in the shared folder, and drop the shuffle files that produced them."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    with freeing_shuffles(rows.sparkSession):
+        # A DataFrame reads the setting when it is made, hence the new one.
+        return rows.select("*").checkpoint()
+
+
 def checkpoint_iteration(rows: DataFrame) -> DataFrame:
     """Checkpoint one pass of a loop, and forget the planner's estimate of its size.
 
