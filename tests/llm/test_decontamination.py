@@ -86,11 +86,13 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark):
     }
 
 
-def test_a_leak_at_the_end_of_a_very_long_text_drops_it(spark):
+def test_a_leak_drops_a_text_even_at_its_very_end_or_as_one_long_line(spark):
     rng = random.Random(0)
-    start, item = " ".join(prose(rng, 200_000)), " ".join(prose(rng, 15))
-    documents = documents_of(spark, [(1, f"{start} {item}"), (2, start), *ODD_ROWS])
+    start, item, long_line, short_line = (" ".join(prose(rng, n_words)) for n_words in (200_000, 15, 10, 9))
+    clean = [(2, start), (3, f"only {short_line}"), *ODD_ROWS]
+    documents = documents_of(spark, [(1, f"{start} {item}"), (4, f"only {long_line}"), *clean])
 
-    kept = decontamination.drop_contaminated(documents, spark.createDataFrame([(1, item)], BENCHMARK))
+    benchmark = spark.createDataFrame([(1, item), (2, f"{long_line}\n{short_line}")], BENCHMARK)
+    kept = decontamination.drop_contaminated(documents, benchmark)
     assert kept.columns == documents.columns
-    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter([(2, start), *ODD_ROWS])
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(clean)

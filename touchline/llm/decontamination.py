@@ -44,13 +44,21 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def contaminated_passages(
-    documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8, radius: int = 14
+    documents: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = 5,
+    min_similarity: float = 0.8,
+    radius: int = 14,
+    min_line_words: int = 10,
 ) -> DataFrame:
     """One row for each document and item that match, describing the most similar window.
 
     The columns are ``doc_id``, the ``document_key`` as ``key``, ``item_id``, ``similarity``, the
     ``distance`` of the fingerprints, and the window's ``start_word`` (from 0) and ``n_words``. Ties
-    go to the earliest window. A document shorter than an item is one window.
+    go to the longest window, then the earliest. A document shorter than an item is one window.
+
+    Each line of an item with at least ``min_line_words`` words is also looked for on its own, since
+    earlier cleaning, such as line deduplication, may have taken the item's other lines out.
 
     A shingle that n items have weighs 1 / sqrt(n), and one that none has weighs 1, so a prompt that
     many items share counts for little. An item shorter than a shingle is no evidence of a leak
@@ -59,7 +67,14 @@ def contaminated_passages(
     if shingle_words < 1 or not 0 < min_similarity <= 1 or radius < 0:
         raise ValueError("shingle_words and min_similarity (up to 1) must be positive, and radius not negative.")
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")
-    items = _weigh_items(benchmark.select("item_id", words), shingle_words)
+    whole_and_lines = F.posexplode(F.array_prepend(F.split("text", "\n"), F.col("text"))).alias("line", "text")
+    passages = (
+        benchmark.select("item_id", whole_and_lines)
+        .groupBy("item_id", words)
+        .agg(F.bool_or(F.col("line") == 0).alias("is_whole"))
+        .where((F.size("words") >= shingle_words) & (F.col("is_whole") | (F.size("words") >= min_line_words)))
+    )
+    items = _weigh_items(passages, shingle_words)
     texts = documents.select(document_key().alias("key"), "text")
 
     # A match must share min_similarity² of the item's squared weight, which takes so many shingles at least.
@@ -85,7 +100,7 @@ def contaminated_passages(
     candidates = _within_radius(windows, items, radius).join(windows, "window")
     best = F.min_by(
         F.struct("similarity", "distance", "start_word", "n_words"),
-        F.struct(-F.col("similarity"), "start_word", "item"),
+        F.struct(-F.col("similarity"), -F.col("n_words"), "start_word", "distance"),
     )
     return (
         _with_similarity(candidates, items, shingle_words)
@@ -102,20 +117,16 @@ def _shingles(shingle_words: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("words", start, shingle_words), " ")))
 
 
-def _weigh_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The usable items, each with a number, a fingerprint, its shingles' ``masses`` and their sum.
+def _weigh_items(passages: DataFrame, shingle_words: int) -> DataFrame:
+    """Give each item or line a number as ``item``, a fingerprint, its shingles' ``masses`` and their sum.
 
     A mass is a squared weight.
     """
-    items = (
-        benchmark.where(F.size("words") >= shingle_words)
-        .distinct()
-        .withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words")})
-    )
-    uses = items.select("item", F.explode(_shingles(shingle_words)).alias("shingle"))
+    items = passages.withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words")})
+    uses = items.select("item", "is_whole", F.explode(_shingles(shingle_words)).alias("shingle"))
     mass = 1 / F.col("n_items")
     masses = (
-        with_group_totals(uses, ["shingle"], "item", n_items=("sum", F.lit(1)))
+        with_group_totals(uses, ["shingle"], "item", n_items=("sum", F.col("is_whole").cast("int")))
         .groupBy("item")
         .agg(F.map_from_entries(F.collect_list(F.struct("shingle", mass))).alias("masses"), F.sum(mass).alias("mass"))
     )
