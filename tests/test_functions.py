@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, lookup
 from touchline.functions import skew
 from touchline.functions.poisson import with_market_chances
-from touchline.functions.skew import number_rows, split_by_group_size, with_group_totals
+from touchline.functions.skew import connected_components, number_rows, salted_join, with_group_totals
 
 
 @pytest.fixture
@@ -56,13 +57,24 @@ def test_keys_are_broadcast_only_up_to_the_limit(lopsided, spread_out, monkeypat
     assert matching.count() == 6000
 
 
-def test_split_by_group_size_keeps_groups_whole(lopsided):
-    small, large = split_by_group_size(lopsided, ["league"], 2999)
-    assert_same_rows(large, lopsided.where(F.col("league") == "hot"))
-    assert_same_rows(small, lopsided.where(F.col("league") != "hot"))
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, lopsided, spread_out, how):
+    notes = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4), ("none", 5)], "league string, note int")
+    joined = salted_join(lopsided, notes, ["league"], "team", how)
 
-    small, large = split_by_group_size(lopsided, ["league"], 3000)
-    assert (small.count(), large) == (6000, None)
+    assert_same_rows(joined, lopsided.join(notes, "league", how))
+    assert joined.where(F.col("note") == 1).select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_components_of_long_chains_in_separate_graphs(spark, spread_out):
+    nodes = random.Random(0).sample(range(2**60), 900)
+    chains = [("one", nodes[:500]), ("one", nodes[500:]), ("two", nodes[400:600])]
+    links = [(graph, *pair) for graph, chain in chains for pair in zip(chain, chain[1:])] + [("two", 1, 1)]
+
+    found = connected_components(spark.createDataFrame(links, "graph string, node long, other long"), ["graph"])
+    assert lookup(found, ["graph", "node"], "component") == {
+        (graph, node): min(chain) for graph, chain in chains for node in sorted(chain)[1:]
+    }
 
 
 @pytest.mark.parametrize("rho", [0.0, -0.05])

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.sources.folders import ensure_checkpoint_dir
+from touchline.sources.folders import checkpoint_iteration, ensure_checkpoint_dir
 
 # The most pieces that with_group_totals cuts one group into.
 GROUP_SALTS = 1024
@@ -150,18 +150,16 @@ def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFr
         if ends.where((least < node) & (F.col("degree") > 1)).count() == 0:
             return links.withColumnRenamed("other", "component")
 
-        large_stars = (
+        large_stars = checkpoint_iteration(
             with_group_totals(both_ways, [*within, "node"], "other", least=("min", F.least(node, other)))
             .where(other > node)
             .select(*within, other.alias("node"), least.alias("other"))
-            .checkpoint()
         )
-        links = (
+        links = checkpoint_iteration(
             with_group_totals(large_stars, [*within, "node"], "other", least=("min", other))
             .select(*within, F.explode(F.array(node, other)).alias("node"), least.alias("other"))
             .where(other < node)
             .distinct()
-            .checkpoint()
         )
 
 
@@ -176,18 +174,3 @@ def counted_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     ensure_checkpoint_dir(rows.sparkSession)
     keys = rows.select(*key).distinct().checkpoint()
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
-
-
-def split_by_group_size(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of groups that one task can hold from those of larger groups.
-
-    The second result is None when no group has more than ``max_rows`` rows. ``rows`` is
-    checkpointed and counted when this function is called.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint()
-    oversized = rows.groupBy(*group).count().where(F.col("count") > max_rows)
-    if oversized.isEmpty():
-        return rows, None
-    oversized = counted_keys(oversized, group)
-    return rows.join(oversized, list(group), "left_anti"), rows.join(oversized, list(group), "left_semi")
