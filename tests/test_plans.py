@@ -18,6 +18,7 @@ from tests.support import (
     team_rows_of,
     write_tables,
 )
+from touchline.functions.football import TEAM_SEASON
 from touchline.operators import betting, fixtures, leagues, quality, teams
 from touchline.plans import dashboard, publish, updates
 from touchline.sources.folders import complete_versions, current_version
@@ -106,6 +107,37 @@ def test_an_update_applied_again_after_a_crash_changes_nothing(spark, tmp_path,
     assert_same_rows(job(spark, messy_dir, str(tmp_path)), once)
 
 
+@pytest.mark.parametrize("job", [updates.merge_results, updates.update_fixtures, updates.restate_team_games])
+def test_two_feeds_in_either_order_end_like_one(spark, tmp_path, job):
+    games = [*THREE_TEAMS, game(4, "D", "E", 0, 0), game(5, "E", "D", 0, 0)]
+    stored = {"team_games": team_rows_of(games), "game_statistics": games, "fixtures": games}
+    # The newer feed takes back a correction, annuls one, spoils one, and reports an announced game.
+    older = [*(row | {"fthg": 7} for row in games[:4]), open_game(9, "b", "A")]
+    newer = [games[0], games[1] | {"played": False}, games[2] | {"ftag": -1}, games[4] | {"ftag": 2}, game(9, "B", "A", 2, 2)]
+    older, newer = as_reports(older), as_reports(newer, 100)
+
+    combined = job(spark, write_tables(tmp_path / "both", **stored, result_updates=older + newer)).toArrow()
+    feeds = [write_tables(tmp_path / name, **stored, result_updates=feed) for name, feed in (("a", older), ("b", newer))]
+    for number, (first, second) in enumerate(permutations(feeds)):
+        job(spark, first, f"{tmp_path}/out{number}")
+        assert_same_rows(job(spark, second, f"{tmp_path}/out{number}"), combined)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows_written"),
+    [
+        (updates.merge_results, "games", 1),
+        (updates.update_fixtures, "fixtures", 1),
+        (updates.restate_team_games, "restated_team_games", 4),
+    ],
+)
+def test_a_feed_of_one_game_writes_only_what_it_touches(spark, tmp_path, job, table, rows_written):
+    stored = {"team_games": team_rows_of(THREE_TEAMS), "game_statistics": THREE_TEAMS, "fixtures": THREE_TEAMS}
+    job(spark, write_tables(tmp_path, **stored, result_updates=as_reports([game(1, "A", "B", 1, 1)])), f"{tmp_path}/out")
+
+    assert spark.read.parquet(current_version(spark, f"{tmp_path}/out/{table}")).count() == rows_written
+
+
 def test_later_feeds_carry_on_from_rows_appended_earlier(spark, tmp_path):
     stored = {"team_games": team_rows_of(THREE_TEAMS), "game_statistics": THREE_TEAMS}
     feed = as_reports([game(8, "A", "B", 1, 0), game(9, "B", "A", 2, 2)])
@@ -134,7 +166,7 @@ def test_restating_keeps_deductions_and_leaves_other_teams_as_stored(spark, tmp_
         ("A", 1): (1, 1, 1, 0, True),
         ("A", 2): (0, -9, 1, -4, False),
     }
-    table = spark.read.parquet(current_version(spark, f"{tmp_path}/out/restated_team_games")).drop("corrected")
+    table = updates.read_updated(spark, f"{tmp_path}/out/restated_team_games", TEAM_SEASON).drop("corrected")
     others = F.col("team") != "A"
     assert_same_rows(table.where(others), spark.read.parquet(f"{data}/team_games.parquet").where(others))
 
@@ -218,7 +250,16 @@ def test_scheduled_updates_end_where_publishing_from_scratch_does(spark, tmp_pat
     tuesday = write_tables(tmp_path / "tuesday", result_updates=[late_report, *first_feed[1:], *second_feed])
     dashboard.scheduled_update(spark, tuesday, out)
     dashboard.scheduled_update(spark, tuesday, out)
-    _, updated = complete_versions(spark, out)
+    _, partial = complete_versions(spark, out)
+    tables = [*DATASETS, *dashboard.PAGE_TABLES]
+    for name in tables:
+        assert {row.league for row in spark.read.parquet(f"{partial}/{name}.parquet").collect()} == {"north"}
+
+    put_together = {name: dashboard.read_release(spark, out, name) for name in tables}
+    dashboard.scheduled_update(spark, tuesday, out, whole_every=2)
+    updated = current_version(spark, out)
+    for name in tables:
+        assert_same_rows(spark.read.parquet(f"{updated}/{name}.parquet"), put_together[name])
 
     # Updates leave stored forms alone and don't close the gap in numbering that an annulment leaves.
     rebuilt = published("everything", [*history, late_report, *first_feed, *second_feed])
@@ -235,6 +276,28 @@ def test_scheduled_updates_end_where_publishing_from_scratch_does(spark, tmp_pat
         assert_same_rows(*(spark.read.parquet(f"{release}/{page}.parquet") for release in (updated, pages)))
 
 
+def test_a_scheduled_update_keeps_games_and_fixtures_in_step(spark, tmp_path):
+    schedule = [*THREE_TEAMS, open_game(4, "B", "A"), open_game(5, "A", "O'C"), open_game(6, "B", "B")]
+    turned_about, misspelled = game(1, "B", "A", 1, 2, hst=7), game(4, "b ", "A", 3, 0)
+    rejected, now_named = game(5, "A", "O'C", 1, 0, game_date=None), game(6, "B", "O'C", 0, 0)
+    data = write_tables(
+        tmp_path,
+        team_games=team_rows_of(THREE_TEAMS),
+        game_statistics=THREE_TEAMS,
+        fixtures=schedule,
+        result_updates=as_reports([turned_about, misspelled, rejected, now_named]),
+    )
+    dashboard.scheduled_update(spark, data, f"{tmp_path}/out")
+    updated = {name: dashboard.read_release(spark, f"{tmp_path}/out", name) for name in DATASETS}
+
+    games = lookup(updated["game_statistics"], "game_id", "home_team", "fthg", "ftag")
+    assert (games[1], games[4]) == (("A", 2, 1), ("B", 3, 0))
+    assert lookup(updated["team_games"], ["team", "game_number"], "gs", "st")["B", 1] == (1, 7)
+    assert lookup(updated["fixtures"], "game_id", "game_date", "played")[5] == (day(5), False)
+    problems = quality.audit_schedule(spark, current_version(spark, f"{tmp_path}/out"))
+    assert lookup(problems, "game_id", "problem") == {5: "overdue"}
+
+
 def test_a_new_current_season_refreshes_the_pages_of_unchanged_leagues(spark, tmp_path):
     data = write_tables(tmp_path, team_games=team_rows_of(THREE_TEAMS), fixtures=[open_game(4, "A", "B")])
 
@@ -258,5 +321,6 @@ def test_a_scheduled_update_keeps_the_key_rules_of_messy_datasets(spark, tmp_pat
         rows = spark.read.parquet(f"{release}/{name}.parquet").distinct()
         assert rows.dropna(subset=key + required).select(key).distinct().count() == rows.count() > 0
     games = spark.read.parquet(f"{release}/game_statistics.parquet").distinct()
-    scores = ["game_id", "game_date", "fthg", "ftag"]
+    # Where a report has the teams the other way round, merge_results stores it so and this job turns it about.
+    scores = ["game_id", "game_date", F.least("fthg", "ftag"), F.greatest("fthg", "ftag")]
     assert_same_rows(games.select(scores), updates.merge_results(spark, messy_dir).select(scores))
