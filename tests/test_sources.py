@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -5,14 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import NAN, assert_same_rows, day, lookup, team_row, to_table, write_tables
+from tests.support import NAN, assert_same_rows, day, game, lookup, open_game, team_row, to_table, write_tables
 from touchline.operators.fixtures import fixture_card
 from touchline.sources import folders, store
 from touchline.sources.schemas import (
     DATASETS,
     PREVIOUS_FOUR_COLUMNS,
     STRENGTHS,
-    TEAM_GAMES,
     VENUE_AVERAGES,
     DatasetError,
     check_tables,
@@ -29,7 +29,10 @@ def test_a_store_loads_whole_despite_clutter_and_damage(spark, tmp_path, caplog)
     for name, table in tables.items():
         write_part(tmp_path / name / "first.parquet", table[:40])
         write_part(tmp_path / name / "week [2], 100%" / "é" / "second.parquet", table[40:90])
-        write_part(tmp_path / f"{name}_late.parquet", table[90:])
+        write_part(tmp_path / f"{name}_late.parquet", table[90:100])
+        write_part(tmp_path / name / "_late" / "third.parquet", table[100:110])
+        write_part(tmp_path / name / ".hidden.parquet", table[110:])
+        write_part(tmp_path / name / "_temporary" / "0" / "unfinished.parquet", table[:40])
         write_part(tmp_path / name / "no rows.parquet", table[:0])
         write_part(tmp_path / name / "first.parquet.bak", table[:40])
         # Deliberately damaged files: no bytes, cut short, and garbage behind a sound footer.
@@ -43,10 +46,36 @@ def test_a_store_loads_whole_despite_clutter_and_damage(spark, tmp_path, caplog)
         assert {Path(path).stem for path in dataset.skipped_files} == {"zero", "short", "rotten"}
         for path, error in dataset.skipped_files.items():
             assert f"{path} of {name}: {error}" in caplog.text
+    assert caplog.text.count("unfinished.parquet, which is unfinished") == len(tables)
     with pytest.raises(DatasetError, match="team_games: 3 unreadable"):
         store.load_datasets(spark, str(tmp_path), skip_unreadable=False)
 
 
+def test_a_file_is_decoded_again_only_when_it_has_changed(spark, tmp_path):
+    file = tmp_path / "store" / "a.parquet"
+    write_part(file, to_table("fixtures", [open_game(1, "A", "B")]))
+
+    def is_sound():
+        (verdict,) = store.inspect_files(spark, f"{tmp_path}/store", f"{tmp_path}/verdicts").collect()
+        return verdict.error is None
+
+    assert is_sound()
+    # Deliberate damage that keeps the size and the time, and so shows whether the file is read.
+    status = file.stat()
+    file.write_bytes(bytes(status.st_size))
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert is_sound()
+    os.utime(file, (status.st_atime, status.st_mtime + 5))
+    assert not is_sound()
+
+
+def test_a_file_that_cannot_be_reached_is_not_taken_for_damaged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "list_files", lambda *_: [(f"file:{tmp_path}/out-of-reach.parquet", 10, 0)])
+
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        store.inspect_files(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize(
     ("content", "message"),
     [
@@ -121,13 +150,68 @@ def test_league_folders_become_a_data_folder(spark, tmp_path):
     assert cards == {"north": (1, 60.0), "over 35+": (1, 60.0)}
 
 
+def test_imported_fixtures_get_their_own_games_and_seasons(spark, tmp_path):
+    last_year = {"season": "2023"}
+    games = [
+        game(-300, "A", "B", 1, 0, **last_year),
+        game(-200, "B", "A", 0, 0, **last_year),
+        game(-199, "B", "A", 2, 2, game_date=day(-200), **last_year),
+        game(1, "A", "B", 3, 0),
+    ]
+    called_off, upcoming = open_game(-250, "A", "C", **last_year), open_game(9, "C", "A")
+    tables = {"game_statistics": games, "fixtures": [*games, called_off, upcoming]}
+    for name in DATASETS:
+        table = to_table(name, tables.get(name, []))
+        absent = {"league", "game_id", *(["season"] if name == "fixtures" else [])} & set(table.column_names)
+        write_part(tmp_path / "store" / "north" / f"{name}.parquet", table.drop_columns(list(absent)))
+
+    store.import_league_folders(spark, f"{tmp_path}/store", f"{tmp_path}/out")
+    data = folders.current_version(spark, f"{tmp_path}/out")
+    schedule = spark.read.parquet(f"{data}/fixtures.parquet")
+    assert_same_rows(schedule.drop("game_id"), to_table("fixtures", tables["fixtures"]).drop_columns("game_id"))
+    played = spark.read.parquet(f"{data}/game_statistics.parquet").select("game_id", "game_date")
+    assert_same_rows(schedule.where(schedule.played).select(played.columns), played)
+    assert schedule.select("game_id").distinct().count() == 6
+
+
+def test_an_export_replaces_the_last_and_imports_back_with_its_ids_and_seasons(spark, tmp_path, messy_dir, spread_out):
+    root = tmp_path / "store"
+    schedule = [open_game(number, "A", "B", league=league) for number, league in enumerate(["", "_a/b: 5%+", "north"])]
+    earlier = store.export_league_folders(spark, write_tables(tmp_path / "earlier", fixtures=schedule), str(root))
+    first_ids = lookup(earlier.where(earlier.dataset == "fixtures"), "league", "first_id")
+    assert first_ids == {row["league"]: row["game_id"] for row in schedule}
+    assert pq.read_table(root / "north" / "team_games").shape == (0, 14)
+
+    store.export_league_folders(spark, messy_dir, str(root))
+    files = sorted((root / "north" / "fixtures").glob("*.parquet"))
+    stored = pa.concat_tables(map(pq.read_table, files))
+    assert len(files) > 1 and stored.schema.field("season").type == pa.string()
+    assert stored == stored.sort_by([(name, "ascending") for name in ("date", "homeTeam", "awayTeam", "game_id")])
+
+    store.import_league_folders(spark, str(root), f"{tmp_path}/out")
+    data = folders.current_version(spark, f"{tmp_path}/out")
+    for name in DATASETS:
+        assert_same_rows(*(spark.read.parquet(f"{folder}/{name}.parquet").distinct() for folder in (data, messy_dir)))
+
+
+def test_empty_datasets_and_odd_seasons_compact_twice(spark, tmp_path):
+    rows = [team_row("A", 1, season=season) for season in ("", "02024", "2023/24 *")]
+    data = write_tables(tmp_path, team_games=rows)
+    for _ in range(2):
+        store.compact_datasets(spark, data, f"{tmp_path}/out")
+        data = folders.current_version(spark, f"{tmp_path}/out")
+
+    assert all(spark.read.parquet(f"{data}/{name}.parquet").schema == schema for name, schema in DATASETS.items())
+    assert_same_rows(spark.read.parquet(f"{data}/team_games.parquet"), to_table("team_games", rows))
+
+
 def test_compaction_keeps_values_splits_seasons_and_has_nothing_left_to_remove(spark, tmp_path, messy_dir):
     store.compact_datasets(spark, messy_dir, str(tmp_path))
     release = folders.current_version(spark, str(tmp_path))
 
     original = spark.read.parquet(f"{messy_dir}/team_games.parquet").distinct()
     assert_same_rows(store.load_datasets(spark, release)["team_games"].rows, original)
-    one_season = spark.read.schema(TEAM_GAMES).parquet(f"{release}/team_games.parquet/season=2024")
+    one_season = spark.read.parquet(f"{release}/team_games.parquet/season-2024-*")
     assert one_season.count() == original.where(original.season == "2024").count()
 
     again = store.compact_datasets(spark, release, str(tmp_path))

@@ -1,12 +1,14 @@
-"""Load or import the datasets from a store of many Parquet files, and compact them.
+"""Load, import, export and compact the datasets of a store of many Parquet files.
 
 A store collects files from many deliveries. Some are damaged and they don't all share one layout,
 so executors inspect every file first. The files of each layout are then read by Spark's own
 Parquet scan and brought to the declared schema.
 """
 
+import hashlib
 import logging
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +19,7 @@ import pandas as pd
 import pyarrow
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -31,13 +33,18 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from touchline.functions.football import CURRENT_SEASON, PAIRING
+from touchline.functions.football import CURRENT_SEASON, LEAGUE_SEASON, PAIRING
+from touchline.functions.skew import salted_join
 from touchline.sources.folders import (
+    complete_versions,
+    copy_file,
     current_version,
     ensure_checkpoint_dir,
     find_paths,
+    list_files,
     mark_complete,
     next_version,
+    promote,
     scratch_folder,
 )
 from touchline.sources.schemas import DATASETS, DatasetError, check_tables
@@ -54,6 +61,32 @@ OLDER_NAMES = {
     ">3.5": "over_3_5",
 }
 
+# How a single-league dashboard spells the columns. It has any other in upper case.
+DASHBOARD_NAMES = {
+    **{name: name for name in ("game_id", "forecast_id", "season", "team", "played", "win", "loose", "draw")},
+    "game_number": "gameNumber",
+    "match_day": "matchDay",
+    "game_date": "date",
+    "home_team": "homeTeam",
+    "away_team": "awayTeam",
+    "avg_goal_shh": "avgGoalSHH",
+    "avg_goal_chh": "avgGoalCHH",
+    "avg_goal_saa": "avgGoalSAA",
+    "avg_goal_caa": "avgGoalCAA",
+    "ht_att_strength": "hTAttStrength",
+    "ht_def_strength": "hTDefStrength",
+    "at_att_strength": "aTAttStrength",
+    "at_def_strength": "aTDefStrength",
+    "both_score": "bothScore",
+    "over_2_5": ">2.5",
+    "over_3_5": ">3.5",
+}
+
+# The folders in which Spark and this library keep output that isn't finished.
+UNFINISHED = re.compile("/(_temporary|_draft-[^/]*|[.]spark-staging-[^/]*)/")
+
+FILE_VERDICTS = "path string, size long, modified long, layout string, error string"
+
 # Which stored types may be converted to which declared types.
 CONVERSIONS = [
     (NumericType, NumericType),
@@ -79,18 +112,21 @@ class LoadedDataset:
     absent_columns: list[str]
 
 
-def load_datasets(spark: SparkSession, root: str, skip_unreadable: bool = True) -> dict[str, LoadedDataset]:
+def load_datasets(
+    spark: SparkSession, root: str, skip_unreadable: bool = True, verdicts_dir: str | None = None
+) -> dict[str, LoadedDataset]:
     """Load the four dashboard datasets from the store at ``root``.
 
     A dataset is every file ending in ".parquet" whose path below the root starts with its name.
     Repeated rows stay. Unreadable files are logged and skipped, or with ``skip_unreadable`` off
     fail the load. A dataset with no readable file, or without one of its columns, always fails.
     If ``root`` holds releases, as ``publish_datasets`` writes them, the current one is loaded.
+    A store that is loaded again and again should be given a ``verdicts_dir``; see ``inspect_files``.
     """
     root = current_version(spark, root) or root
     datasets = {}
     for name in DATASETS:
-        dataset = load_files(spark, f"{root}/{name}*", name)
+        dataset = load_files(spark, f"{root}/{name}*", name, verdicts_dir)
         if dataset.skipped_files and not skip_unreadable:
             raise DatasetError(f"{name}: {len(dataset.skipped_files)} unreadable files")
         if dataset.absent_columns:
@@ -99,7 +135,7 @@ def load_datasets(spark: SparkSession, root: str, skip_unreadable: bool = True)
     return datasets
 
 
-def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
+def dataset_inventory(spark: SparkSession, root: str, verdicts_dir: str | None = None) -> DataFrame:
     """Load a store and count, per dataset and league, its rows, distinct rows and skipped files."""
     counts = [
         dataset.rows.groupBy(*DATASETS[name].names)
@@ -107,72 +143,69 @@ def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(F.lit(name).alias("dataset"), "league")
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .withColumn("skipped_files", F.lit(len(dataset.skipped_files)).cast("long"))
-        for name, dataset in load_datasets(spark, root).items()
+        for name, dataset in load_datasets(spark, root, verdicts_dir=verdicts_dir).items()
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
-def load_mixed_layouts(spark: SparkSession, folder: str, dataset: str = "game_statistics") -> DataFrame:
+def load_mixed_layouts(
+    spark: SparkSession, folder: str, dataset: str = "game_statistics", verdicts_dir: str | None = None
+) -> DataFrame:
     """Read a folder whose files differ in column names, column sets and types into one table.
 
     The declared columns come first, then any that only some files add. A column that a file
     lacks is null for its rows, and NaN becomes null.
     """
-    return load_files(spark, folder, dataset).rows.replace(float("nan"), None)
+    return load_files(spark, folder, dataset, verdicts_dir).rows.replace(float("nan"), None)
 
 
 def import_league_folders(
-    spark: SparkSession, root: str, output_dir: str | None = None, current_season: str = CURRENT_SEASON
+    spark: SparkSession,
+    root: str,
+    output_dir: str | None = None,
+    current_season: str = CURRENT_SEASON,
+    verdicts_dir: str | None = None,
 ) -> DataFrame:
     """Turn a store with a folder per league, as a single-league dashboard keeps it, into a data folder.
 
     Paths run ``<root>/<league>/<dataset>...`` or ``<root>/league=<league>/dataset=<dataset>/...``.
-    The files may use the older column names. They have no league column and no ids, and their
-    fixtures no season. The league comes from the folder, and every distinct game gets an id. A
-    played fixture takes the id and season of its game; any other distinct fixture gets a new id
-    in the current season. Forecast ids rise in stored order, so a pairing's first row stays first.
+    The files may use the older column names, and the league comes from the folder. Stored ids and
+    seasons are kept, and missing ones are supplied:
+
+    - Every distinct game gets an id above all stored ones.
+    - A played fixture takes the id and season of its game. If its teams played several games
+      that day, it stands for them all and each gets a fixture.
+    - Any other distinct fixture gets a new id, and the season whose games lie nearest to its date.
+      If it has no date, or one after all its league's games, that is ``current_season``.
+    - Forecast ids rise in stored order, so a pairing's first row stays first.
 
     The datasets become a new release of ``output_dir``. Returns their rows per league as read back.
     """
     release = next_version(spark, output_dir or scratch_folder(spark, "import_league_folders"))
     ensure_checkpoint_dir(spark)
 
-    # A file's path is a URI, and the value in a league=... folder is escaped once more.
+    # A file's path is a URI, and a league's name is escaped once more in that of its folder.
     full_root = min(find_paths(spark, root), default=root)
     root_depth = len(re.split("/+", full_root.rstrip("/")))
     folder = F.url_decode(F.regexp_replace(F.split("file_path", "/+")[root_depth], r"\+", "%2B"))
     escaped_value = F.regexp_replace(F.regexp_replace(folder, "^league=", ""), r"\+", "%2B")
-    league = F.when(folder.startswith("league="), F.url_decode(escaped_value)).otherwise(folder)
+    league = F.when(folder == "%", "").otherwise(F.coalesce(F.try_url_decode(escaped_value), folder))
 
     datasets = {}
     for name in DATASETS:
-        loaded = load_files(spark, f"{root}/*/{{{name},dataset={name}}}*", name, with_position=True)
-        derived = ["league", "game_id", "forecast_id", *(["season"] if name == "fixtures" else [])]
-        absent = [column for column in loaded.absent_columns if column not in derived]
+        loaded = load_files(spark, f"{root}/*/{{{name},dataset={name}}}*", name, verdicts_dir, with_position=True)
+        optional = ["league", "game_id", "forecast_id", *(["season"] if name == "fixtures" else [])]
+        absent = [column for column in loaded.absent_columns if column not in optional]
         if absent:
             raise DatasetError(f"{name}: no file has {', '.join(absent)}")
-        datasets[name] = loaded.rows.drop(*derived).withColumn("league", league)
+        datasets[name] = loaded.rows.withColumn("league", league)
 
-    # These ids depend on how rows fall into partitions, so they are checkpointed before use.
-    # Games take the even ones, which leaves the odd ones for fixtures without a game.
-    unique_id = F.monotonically_increasing_id()
-    meeting = [*PAIRING, "game_date"]
-    games = datasets["game_statistics"].drop("file_path", "row_index").distinct()
-    games = datasets["game_statistics"] = games.withColumn("game_id", 2 * unique_id).checkpoint()
-
-    first_games = games.groupBy(*meeting, F.lit(True).alias("played")).agg(
-        F.min("game_id").alias("game_id"), F.min_by("season", "game_id").alias("season")
-    )
-    fixtures = datasets["fixtures"].select(*meeting, "played").distinct()
-    datasets["fixtures"] = (
-        fixtures.withColumn("new_id", 2 * unique_id + 1)
-        .checkpoint()
-        .join(first_games, fixtures.columns, "left")
-        .withColumn("game_id", F.coalesce("game_id", "new_id"))
-        .fillna(current_season, ["season"])
-    )
-    forecasts = datasets["poisson_probabilities"].orderBy("file_path", "row_index")
-    datasets["poisson_probabilities"] = forecasts.withColumn("forecast_id", unique_id).checkpoint()
+    games, fixtures = (datasets[name].select(*DATASETS[name].names) for name in ("game_statistics", "fixtures"))
+    datasets["game_statistics"], datasets["fixtures"] = _identify_games(games, fixtures, current_season)
+    forecasts = datasets["poisson_probabilities"]
+    new_id = forecasts.agg(F.zeroifnull(F.max("forecast_id"))).first()[0] + 1 + F.monotonically_increasing_id()
+    forecasts = forecasts.orderBy("file_path", "row_index").withColumn("forecast_id", F.coalesce("forecast_id", new_id))
+    datasets["poisson_probabilities"] = forecasts.checkpoint()
 
     row_counts = []
     for name, schema in DATASETS.items():
@@ -183,57 +216,215 @@ def import_league_folders(
     return reduce(DataFrame.unionByName, row_counts)
 
 
-def load_files(spark: SparkSession, pattern: str, dataset: str, with_position: bool = False) -> LoadedDataset:
+def _identify_games(games: DataFrame, fixtures: DataFrame, current_season: str) -> tuple[DataFrame, DataFrame]:
+    """Supply the missing ids of distinct games and fixtures, and the fixtures' missing seasons."""
+    # New ids depend on how rows fall into partitions, so they are checkpointed before use.
+    # Games take every second one, which leaves the others for fixtures without a game.
+    last_id = games.select("game_id").union(fixtures.select("game_id")).agg(F.zeroifnull(F.max("game_id"))).first()[0]
+    new_id = last_id + 1 + 2 * F.monotonically_increasing_id()
+    meeting, has_id = [*PAIRING, "game_date", "played"], F.col("game_id").isNotNull()
+    games, fixtures = games.distinct().withColumn("played", F.lit(True)), fixtures.distinct()
+
+    # A game without an id takes that of its fixture, if it has one to spare.
+    in_turn = Window.partitionBy(*meeting).orderBy("game_id", "season")
+    spare_ids = (
+        fixtures.where(has_id)
+        .join(games.where(has_id), "game_id", "left_anti")
+        .select(*meeting, F.row_number().over(in_turn).alias("turn"), F.col("game_id").alias("fixture_id"))
+    )
+    games = (
+        games.withColumn("turn", F.row_number().over(in_turn))
+        .join(spare_ids, [*meeting, "turn"], "left")
+        .withColumn("game_id", F.coalesce("game_id", "fixture_id", new_id))
+        .checkpoint()
+    )
+
+    unclaimed = games.join(fixtures.where(has_id), "game_id", "left_anti")
+    matched = (
+        fixtures.where(~has_id)
+        .groupBy(*meeting, F.when(~F.col("played").eqNullSafe(True), F.col("season")).alias("unplayed_season"))
+        .agg(F.max("season").alias("stored_season"))
+        .join(unclaimed.select(*meeting, "game_id", "season"), meeting, "left")
+        .withColumns({"game_id": F.coalesce("game_id", new_id + 1), "season": F.coalesce("stored_season", "season")})
+        .select(*fixtures.columns)
+    )
+    fixtures = fixtures.where(has_id).union(matched).checkpoint()
+
+    calendars = (
+        games.groupBy(*LEAGUE_SEASON)
+        .agg(F.min("game_date").alias("first"), F.max("game_date").alias("last"))
+        .dropna()
+        .groupBy("league")
+        .agg(F.collect_list(F.struct("season", "first", "last")).alias("spans"), F.max("last").alias("last_date"))
+    )
+
+    def distance(span: Column) -> Column:
+        days = F.greatest(F.datediff(span["first"], "game_date"), F.datediff("game_date", span["last"]))
+        return F.struct(days.alias("days"), span["season"].alias("season"))
+
+    nearest = F.when(F.col("game_date") <= F.col("last_date"), F.array_min(F.transform("spans", distance))["season"])
+    fixtures = salted_join(fixtures, calendars, ["league"], "game_id", "left")
+    return games, fixtures.withColumn("season", F.coalesce("season", nearest, F.lit(current_season)))
+
+
+def export_league_folders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Deliver the datasets as a single-league dashboard reads them, in ``<root>/<league>/<dataset>``.
+
+    Columns get the dashboard's names. It relies on the stored order, so in order of file name
+    fixtures go by date (undated last), teams and id, and forecasts by id. A dataset without rows
+    gets a file with its columns. What a folder's name can't hold of a league's is percent-encoded.
+
+    All files are written to a hidden draft first. Each dataset folder of an earlier export is then
+    moved to ``<root>/_replaced``, for the storage's retention rules to expire, and the new one
+    takes its place in one rename.
+
+    Returns, as read back, each folder's rows and sorted column names, and as ``first_id`` the
+    first open fixture or the first forecast that the dashboard will see.
+    """
+    check_tables(spark, data_dir, DATASETS)
+    root, run = root or scratch_folder(spark, "export_league_folders"), uuid.uuid4().hex
+    datasets = {name: spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet") for name in DATASETS}
+    orders = {
+        "fixtures": [F.asc_nulls_last("game_date"), "home_team", "away_team", "game_id"],
+        "poisson_probabilities": ["forecast_id"],
+    }
+
+    # One short row per league comes back, since each has folders of its own to be named.
+    leagues = reduce(DataFrame.union, [rows.select("league") for rows in datasets.values()]).distinct()
+    leagues = leagues.withColumn("key", F.md5("league")).toPandas()
+    leagues["folder"] = [re.sub(r"[%/:\x00-\x1f]|^[._]|^$", _percent_encode, league) for league in leagues["league"]]
+
+    for name, rows in datasets.items():
+        draft = f"{root}/_draft-{run}/{name}"
+        stored = [F.col(column).alias(DASHBOARD_NAMES.get(column, column.upper())) for column in rows.drop("league").columns]
+        in_order = rows.withColumn("key", F.md5("league")).orderBy("key", *orders.get(name, SORT_ORDERS[name]))
+        in_order.select("key", *stored).write.parquet(draft, partitionBy="key")
+        rows.select(*stored).limit(0).write.parquet(f"{draft}/empty")
+        (empty_file,) = find_paths(spark, f"{draft}/empty/*.parquet")
+        for key in set(leagues["key"]) - {path.rpartition("=")[2] for path in find_paths(spark, f"{draft}/key=*")}:
+            copy_file(spark, empty_file, f"{draft}/key={key}/part-00000.parquet")
+
+    summaries, folders = [], spark.createDataFrame(leagues[["league", "folder"]], "league string, folder string")
+    for name in DATASETS:
+        keys = dict(zip(leagues["folder"], leagues["key"]))
+        earlier = {path.split("/")[-2] for path in find_paths(spark, f"{root}/[^_]*/{name}")}
+        for folder in sorted(earlier | keys.keys()):
+            if folder in earlier:
+                promote(spark, f"{root}/{folder}/{name}", f"{root}/_replaced/{run}/{folder}/{name}")
+            if folder in keys:
+                promote(spark, f"{root}/_draft-{run}/{name}/key={keys[folder]}", f"{root}/{folder}/{name}")
+
+        written = spark.read.parquet(f"{root}/[^_]*/{name}" if keys else f"{root}/_draft-{run}/{name}/empty")
+        shown_id = {"fixtures": F.when(~F.col("played"), F.col("game_id")), "poisson_probabilities": F.col("forecast_id")}
+        shown_id = shown_id.get(name, F.lit(None).cast("long"))
+        position = F.when(shown_id.isNotNull(), F.struct("file_name", "row_index"))
+        folder = F.url_decode(F.regexp_replace(F.element_at(F.split("file_path", "/"), -3), r"\+", "%2B"))
+        counts = (
+            written.select("*", "_metadata.file_path", "_metadata.file_name", "_metadata.row_index")
+            .groupBy(folder.alias("folder"))
+            .agg(F.count("*").alias("row_count"), F.min_by(shown_id, position).alias("first_id"))
+        )
+        summaries.append(
+            folders.join(counts, "folder", "left").select(
+                "league",
+                F.lit(name).alias("dataset"),
+                F.zeroifnull("row_count").alias("row_count"),
+                F.lit(",".join(sorted(written.columns))).alias("header"),
+                "first_id",
+            )
+        )
+    return reduce(DataFrame.union, summaries)
+
+
+def _percent_encode(match: re.Match) -> str:
+    """Encode one ASCII character. An empty name becomes a lone percent sign."""
+    return f"%{match[0].encode().hex().upper()}"
+
+
+def inspect_files(spark: SparkSession, pattern: str, verdicts_dir: str | None = None) -> DataFrame:
+    """Give each Parquet file at or below a glob pattern the hash of its ``layout``, or else its ``error``.
+
+    Executors decode every page, which finds damage behind a sound footer, so that a file loads
+    whole or not at all. With a ``verdicts_dir`` the findings are kept, and a file is decoded again
+    only if its size or time has changed. Unfinished output is logged and left out.
+    """
+    files = []
+    for path, size, modified in list_files(spark, pattern):
+        if path.endswith(".parquet") and UNFINISHED.search(path):
+            logger.warning("Leaving out %s, which is unfinished output", path)
+        elif path.endswith(".parquet"):
+            files.append((path, size, modified))
+    files = pd.DataFrame(files, columns=["path", "size", "modified"])
+    files = spark.createDataFrame(files, "path string, size long, modified long")
+
+    def decode(path: str) -> tuple[str | None, str | None]:
+        file_system, name = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(path, safe="/:@")))
+        for _ in range(2):
+            try:
+                with pyarrow.parquet.ParquetFile(name, filesystem=file_system) as file:
+                    for _ in file.iter_batches(use_threads=False):
+                        pass
+                    return hashlib.sha256(str(file.schema_arrow.remove_metadata()).encode()).hexdigest()[:16], None
+            except (pyarrow.ArrowException, OSError) as error:
+                # Damage and trouble with the storage raise the same errors. It is damage only if the
+                # bytes can be read and decoding fails again; otherwise the task fails and is retried.
+                message = f"{type(error).__name__}: {error}"
+                with file_system.open_input_stream(name, compression=None) as stream:
+                    while stream.read(1 << 20):
+                        pass
+        return None, message
+
+    def decode_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.join(pd.DataFrame(map(decode, batch["path"]), batch.index, ["layout", "error"]))
+
+    if verdicts_dir is None:
+        return files.mapInPandas(decode_all, FILE_VERDICTS)
+    known = spark.read.schema(FILE_VERDICTS).parquet(*complete_versions(spark, verdicts_dir))
+    unseen = files.join(known, files.columns, "left_anti").repartition(spark.sparkContext.defaultParallelism, "path")
+    if not unseen.isEmpty():
+        unseen.mapInPandas(decode_all, FILE_VERDICTS).write.parquet(next_version(spark, verdicts_dir))
+    known = spark.read.schema(FILE_VERDICTS).parquet(*complete_versions(spark, verdicts_dir))
+    return known.join(files, files.columns, "left_semi").dropDuplicates(["path"])
+
+
+def load_files(
+    spark: SparkSession, pattern: str, dataset: str, verdicts_dir: str | None = None, with_position: bool = False
+) -> LoadedDataset:
     """Read the Parquet files at or below a glob pattern as rows of the named dataset.
 
-    As everywhere in Spark, names that start with "_" or "." are hidden. ``with_position`` adds
-    each row's ``file_path`` and ``row_index``.
+    ``with_position`` adds each row's ``file_path``, as a URI, and ``row_index``.
     """
     declared = DATASETS[dataset]
     if not find_paths(spark, pattern):
         raise DatasetError(f"{dataset}: nothing at {pattern}")
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    uris = pd.DataFrame({"uri": listing.load(pattern).inputFiles()}, dtype="object")
-
-    def inspect_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Decoding every page finds damage behind a sound footer, so a file loads whole or not at all.
-        for batch in batches:
-            findings = []
-            for uri in batch.uri:
-                arrow_uri = re.sub("^s3a:", "s3:", quote(uri, safe="%/:@"))
-                file_system, path = pyarrow.fs.FileSystem.from_uri(arrow_uri)
-                try:
-                    with pyarrow.parquet.ParquetFile(path, filesystem=file_system) as file:
-                        for _ in file.iter_batches(use_threads=False):
-                            pass
-                        findings.append((uri, str(file.schema_arrow.remove_metadata()), None))
-                except (pyarrow.ArrowException, OSError) as error:
-                    findings.append((uri, None, f"{type(error).__name__}: {error}"))
-            yield pd.DataFrame(findings, columns=["uri", "layout", "error"])
 
     # One short row per file comes back, which is no more than Spark's own file listing holds.
-    inspected = spark.createDataFrame(uris, "uri string").mapInPandas(
-        inspect_files, "uri string, layout string, error string"
-    )
+    verdicts = inspect_files(spark, pattern, verdicts_dir).select("path", "layout", "error")
     skipped_files, paths_by_layout = {}, defaultdict(list)
-    for uri, layout, error in sorted(inspected.collect()):
-        path = unquote(uri)
+    for path, layout, error in sorted(verdicts.collect()):
         if error:
             logger.error("Skipping %s of %s: %s", path, dataset, error)
             skipped_files[path] = error
-        else:
-            season_folder = re.search("/season=([^/]*)/", path)
-            season = season_folder and unquote(season_folder[1])
-            paths_by_layout[layout, season].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+            continue
+        season_folder = re.search("/season=([^/]*)/", path)
+        season, hidden_path = season_folder and unquote(season_folder[1]), None
+        if path.rpartition("/")[2].startswith(("_", ".")):
+            # Spark passes over a file of such a name even when asked for it, so it reads a copy.
+            hidden_path, path = path, f"{scratch_folder(spark, 'hidden')}/copy.parquet"
+            copy_file(spark, hidden_path, path)
+        paths_by_layout[layout, season, hidden_path].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
     if not paths_by_layout:
         raise DatasetError(f"{dataset}: no readable Parquet file at {pattern}")
 
     rows, columns_seen = spark.createDataFrame([], declared).limit(0), set()
-    for (_, season), paths in paths_by_layout.items():
+    for (_, season, hidden_path), paths in paths_by_layout.items():
         position = ["_metadata.file_path", "_metadata.row_index"] if with_position else []
         part = conform(spark.read.parquet(*paths).select("*", *position), dataset, declared)
         if season is not None and "season" not in part.columns:
             part = part.withColumn("season", F.lit(season))
+        if hidden_path and with_position:
+            part = part.withColumn("file_path", F.lit(quote(hidden_path, safe="/:@=")))
         columns_seen.update(part.columns)
         rows = rows.unionByName(part, allowMissingColumns=True)
     return LoadedDataset(rows, skipped_files, [name for name in declared.names if name not in columns_seen])
@@ -263,8 +454,10 @@ def conform(rows: DataFrame, dataset: str, declared: StructType) -> DataFrame:
 
 
 def compact_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the four datasets without repeated rows, in sorted files with a folder per season.
+    """Rewrite the four datasets without repeated rows, in sorted files that each hold one season.
 
+    The schemas stay as they are. A filter on ``season`` skips the other seasons' files by their
+    statistics, and a file's name starts with its season, as in ``season-2024-part-...``.
     Of a pairing's forecasts only the first is kept. The result is a new release in
     ``output_dir``, which any job can take as its data folder; the input and earlier releases
     stay as they are. Returns the rows before and after, per dataset and league.
@@ -281,12 +474,19 @@ def compact_datasets(spark: SparkSession, data_dir: str, output_dir: str | None
         else:
             kept = rows.distinct()
 
-        writer = kept.select(*schema.names).orderBy(*SORT_ORDERS[name]).write
+        kept, folder = kept.select(*schema.names), f"{release}/{name}.parquet"
         if "season" in schema.names:
-            writer = writer.partitionBy("season")
-        writer.parquet(f"{release}/{name}.parquet")
+            # Spark splits files by folder, and a reader would see such folders as one more column.
+            draft = f"{release}/_draft-{name}"
+            by_season = kept.withColumn("prefix", F.concat(F.lit("season-"), F.url_encode("season")))
+            by_season.orderBy("prefix", *SORT_ORDERS[name]).write.parquet(draft, partitionBy="prefix")
+            kept.limit(0).write.parquet(folder)
+            for file in find_paths(spark, f"{draft}/prefix=*/*.parquet"):
+                promote(spark, file, f"{folder}/{file.rpartition('/prefix=')[2].replace('/', '-')}")
+        else:
+            kept.orderBy(*SORT_ORDERS[name]).write.parquet(folder)
 
-        compacted = spark.read.schema(schema).parquet(f"{release}/{name}.parquet")
+        compacted = spark.read.parquet(folder)
         tallies += [
             table.select(F.lit(name).alias("dataset"), "league", F.lit(stage).alias("stage"))
             for stage, table in (("before", rows), ("after", compacted))
