@@ -99,3 +99,10 @@ def test_a_league_without_history_gets_the_default_settings(spark, tmp_path):
 
     assert (row.half_life_days, row.shrinkage, row.low_score_rho) == (365, 8.0, 0.0)
     assert (row.replayed_games, row.home_mean, row.away_mean) == pytest.approx((0, 1.5, 1.2))
+
+
+def test_a_half_life_too_short_for_the_history_is_refused(spark, tmp_path):
+    games = [game(-4000, "A", "B", 1, 0, season="2013"), game(1, "B", "A", 1, 0)]
+
+    with pytest.raises(Exception, match="half-life of 4 days is too short"):
+        forecasts.forecast_model_tuning(spark, write_tables(tmp_path, game_statistics=games), half_lives=[4])

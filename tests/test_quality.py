@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import THREE_TEAMS, game, lookup, open_game, run_sql, team_row, team_rows_of, write_tables
+from tests.support import THREE_TEAMS, day, game, lookup, open_game, run_sql, team_row, team_rows_of, write_tables
 from touchline.operators import quality
 
 
@@ -72,3 +72,30 @@ def test_a_fixture_needs_a_forecast_with_the_same_home_team(spark, tmp_path):
 
     readiness = lookup(quality.fixture_readiness(spark, data), "game_id", "have_met", "forecasts", "ready")
     assert readiness == {4: (True, 1, True), 5: (True, 0, False)}
+
+
+def test_every_problem_of_a_schedule_is_named(spark, tmp_path):
+    games = [game(number, "A", "B", 1, 0) for number in (1, 2, 3, 10)]
+    schedule = [
+        games[1] | {"played": False},
+        games[2] | {"game_date": None, "played": None},
+        games[3],
+        game(4, "A", "B", 1, 0),
+        open_game(5, "C", "C"),
+        open_game(6, "D", "A", game_date=day(10)),
+        open_game(11, "A", "B"),
+    ]
+    problems = quality.audit_schedule(spark, write_tables(tmp_path, fixtures=2 * schedule, game_statistics=2 * games))
+
+    assert sorted(row[:2] for row in problems.collect()) == [
+        (1, "no_fixture"),
+        (2, "still_open"),
+        (3, "details_differ"),
+        (3, "no_flag"),
+        (3, "undated"),
+        (4, "no_game"),
+        (5, "overdue"),
+        (5, "same_team"),
+        (6, "double_booked"),
+        (10, "double_booked"),
+    ]

@@ -28,7 +28,9 @@ def plans_of(spark, monkeypatch, capsys):
     return plans
 
 
-@pytest.mark.parametrize("page", [leagues.league_overview, teams.team_overview])
+@pytest.mark.parametrize(
+    "page", [leagues.league_overview, teams.team_overview, standings.standings, standings.standings_latest]
+)
 def test_a_chosen_league_and_season_reach_every_scan(spark, messy_dir, plans_of, page):
     plan = plans_of(page(spark, messy_dir, "north", "2022/2023"))
 
@@ -39,6 +41,17 @@ def test_a_chosen_league_and_season_reach_every_scan(spark, messy_dir, plans_of,
     assert not any("hpkgs" in line for line in schemas)
 
 
+@pytest.mark.parametrize("page", [fixtures.fixture_card, betting.betting_overview])
+def test_a_chosen_league_and_the_current_season_reach_every_scan(spark, messy_dir, plans_of, page):
+    plan = plans_of(page(spark, messy_dir, league="north"))
+
+    filters = [line for line in plan if line.startswith("PushedFilters")]
+    schemas = [line for line in plan if line.startswith("ReadSchema")]
+    assert len(filters) == len(schemas) > 0
+    assert all("EqualTo(league,north)" in line for line in filters)
+    assert all("EqualTo(season,2024)" in line for line, schema in zip(filters, schemas) if "season:" in schema)
+
+
 @pytest.mark.parametrize(
     "job", [fixtures.next_fixtures, fixtures.head_to_head_games, teams.recent_form, betting.weekly_suggestions]
 )

@@ -1,4 +1,4 @@
-"""Every job that has a SQL statement beside it returns exactly that statement's rows."""
+"""Every football job that has a SQL statement beside it returns exactly that statement's rows."""
 
 import importlib
 import pkgutil
@@ -9,7 +9,8 @@ import pytest
 import touchline
 from tests.support import assert_same_rows, run_sql
 
-SQL_FILES = sorted(Path(touchline.__file__).parent.glob("*/sql/*.sql"))
+LIBRARY = Path(touchline.__file__).parent
+SQL_FILES = [file for package in ("operators", "plans", "sources") for file in sorted(LIBRARY.glob(f"{package}/sql/*"))]
 
 
 def job_beside(sql_file):

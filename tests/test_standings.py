@@ -1,3 +1,8 @@
+import math
+from collections import defaultdict
+from itertools import permutations, product
+
+import numpy as np
 import pytest
 
 from tests.support import THREE_TEAMS, game, lookup, open_game, team_row, team_rows_of, write_tables
@@ -91,3 +96,46 @@ def test_projection_uses_forecasts_where_it_can_and_pace_elsewhere(spark, tmp_pa
     assert projected == pytest.approx({"A": 3 + 1.8 + 1.5, "B": 1 + 0.9, "O'C": 4 + 2.0})
     run_ins = lookup(standings.remaining_schedule(spark, data), "team", "opponent_points_per_game", "place")
     assert run_ins == {"B": (1.5, 1), "O'C": (1.5, 2), "A": (1.25, 3)}
+
+
+def test_simulated_chances_are_close_to_those_of_every_possible_ending(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(standings, "SIMULATED_TEAMS", 2)
+    points = {"A": 6, "B": 5, "C": 3, "D": 3, "E": None}
+    # The first game has a forecast. The others follow the season's one home win, plus one of each outcome.
+    odds = {("B", "A"): (0.75, 0, 0.25), ("C", "D"): (0.5, 0.25, 0.25), ("E", "A"): (0.5, 0.25, 0.25)}
+    schedule = [open_game(number, *pair) for number, pair in enumerate([*odds, ("A", "unlisted"), ("A", "A")], -2)]
+    forecasts = [
+        schedule[0] | {"forecast_id": 1, "win": 30.0, "draw": 0.0, "loose": 10.0},
+        schedule[0] | {"forecast_id": 2, "win": 0.0, "draw": 0.0, "loose": 100.0},
+        schedule[1] | {"forecast_id": 3, "win": 100.0, "draw": None, "loose": 0.0},
+    ]
+    data = write_tables(
+        tmp_path,
+        team_games=[team_row(team, 1, pts=pts) for team, pts in points.items()],
+        game_statistics=2 * [game(9, "A", "B", 1, 0)],
+        fixtures=2 * schedule,
+        poisson_probabilities=forecasts,
+    )
+
+    expected = defaultdict(float)
+    for outcomes, lots in product(product(range(3), repeat=3), permutations(points)):
+        final = {team: pts or 0 for team, pts in points.items()}
+        for (home, away), outcome in zip(odds, outcomes):
+            final[home] += (3, 1, 0)[outcome]
+            final[away] += (0, 1, 3)[outcome]
+        chance = math.prod(chances[outcome] for chances, outcome in zip(odds.values(), outcomes)) / 120
+        for place, team in enumerate(sorted(lots, key=final.get, reverse=True), 1):
+            expected[team] += chance * np.array([100 * (place == 1), 100 * (place <= 4), 100 * (place >= 3), place])
+
+    found = {row.team: row for row in standings.season_simulation(spark, data).collect()}
+    assert {team: row.games_left for team, row in found.items()} == {"A": 2, "B": 1, "C": 1, "D": 1, "E": 1}
+    for team, row in found.items():
+        assert row[4:7] == pytest.approx(expected[team][:3], abs=2)
+        assert row.mean_finish == pytest.approx(expected[team][3], abs=0.05)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
+def test_each_league_has_one_champion(spark, request, tables):
+    chances = standings.season_simulation(spark, request.getfixturevalue(tables)).groupBy("league").sum("title_chance")
+
+    assert {round(total, 6) for _, total in chances.collect()} == {100}

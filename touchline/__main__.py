@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import betting, fixtures, forecasts, leagues, models, quality, ratings, standings, teams
-from touchline.plans import dashboard, publish, updates
+from touchline.plans import dashboard, publish, repair, updates
 from touchline.sources import store
 from touchline.streaming import live
 
 ANALYSES = [leagues, standings, teams, fixtures, betting, forecasts, ratings, models, quality]
-UPKEEP = [store, publish, updates, dashboard, live]
+UPKEEP = [store, publish, updates, repair, dashboard, live]
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -21,7 +21,7 @@ from touchline.functions.football import (
     market_outcomes,
 )
 from touchline.functions.poisson import MAX_GOALS, goal_weights, with_market_chances
-from touchline.functions.skew import JOIN_SALTS
+from touchline.functions.skew import salted_join
 from touchline.sources.folders import ensure_checkpoint_dir
 from touchline.sources.schemas import FIXTURES, FORECAST_MARKETS, GAME_STATISTICS, PROBABILITIES, STRENGTHS
 
@@ -35,6 +35,9 @@ HALF_LIVES_IN_DAYS = (365, 90, 1460)
 SHRINKAGES_IN_GAMES = (8.0, 3.0, 20.0)
 LOW_SCORE_RHOS = (0.0, -0.05, -0.12)
 
+# A double can't hold the weight of a game much further than so many half-lives from the current season.
+MAX_HALF_LIVES = 900
+
 
 def scoreline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed scorelines against those that independent Poisson goals would give.
@@ -153,20 +156,18 @@ def replay_forecasts(results: DataFrame, period: Column) -> DataFrame:
         )
         .where(F.least("league_home", "league_away") > 0)
     )
-    expected = (
+    records = (
         results.withColumn("home_scores", F.avg("fthg").over(home_before))
         .withColumn("home_concedes", F.avg("ftag").over(home_before))
         .withColumn("away_scores", F.avg("ftag").over(away_before))
         .withColumn("away_concedes", F.avg("fthg").over(away_before))
-        .where(F.col("home_scores").isNotNull() & F.col("away_scores").isNotNull())
-        .join(league_means, [*LEAGUE_SEASON, "period"])
-        .select(
-            *results.columns,
-            (F.col("home_scores") * F.col("away_concedes") / F.col("league_home")).alias("home_mean"),
-            (F.col("away_scores") * F.col("home_concedes") / F.col("league_away")).alias("away_mean"),
-        )
     )
-    return with_market_chances(expected)
+    expected = salted_join(records, league_means, [*LEAGUE_SEASON, "period"], "game_id").select(
+        *results.columns,
+        (F.col("home_scores") * F.col("away_concedes") / F.col("league_home")).alias("home_mean"),
+        (F.col("away_scores") * F.col("home_concedes") / F.col("league_away")).alias("away_mean"),
+    )
+    return with_market_chances(expected.where(F.col("home_mean").isNotNull()))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +239,8 @@ def forecast_model_tuning(
     games, this season's included.
 
     One row per open fixture of the current season, with its league's settings, their deviance
-    beside that of the default settings, the expected goals, and a percentage per market.
+    beside that of the default settings, the expected goals, and a percentage per market. A
+    half-life so short that a game lies over ``MAX_HALF_LIVES`` from this season is an error.
     """
     games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
     fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet")
@@ -284,14 +286,9 @@ def forecast_model_tuning(
             F.min("deviance").alias("deviance"),
             F.max(F.when(setting == default_setting, F.col("deviance"))).alias("default_deviance"),
         )
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
     )
 
-    to_forecast = (
-        timeline.where(home.isNull())
-        .withColumn("salt", F.pmod(F.hash("game_id"), F.lit(JOIN_SALTS)))
-        .join(winners, ["league", "salt"], "left")
-    )
+    to_forecast = salted_join(timeline.where(home.isNull()), winners, ["league"], "game_id", "left")
     chosen = _under_every_setting(to_forecast, shrinkages, rhos).where(
         setting == F.coalesce("best", default_setting)
     )
@@ -317,9 +314,10 @@ def _with_weighted_records(timeline: DataFrame, half_lives: Sequence[int], curre
     """
     timeline = timeline.withColumn("day", F.datediff("game_date", F.lit(f"{current_season}-01-01")))
     earlier = Window.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    # A double would overflow much beyond 900 half-lives from this season, so weights level off there.
     weights = {
-        days: F.pow(2.0, F.greatest(F.least(F.col("day") / days, F.lit(900)), F.lit(-900)))
+        days: F.when(F.abs("day") <= MAX_HALF_LIVES * days, F.pow(2.0, F.col("day") / days)).when(
+            F.col("games") > 0, F.raise_error(f"A half-life of {days} days is too short for so long a history")
+        )
         for days in half_lives
     }
     figures = ["games", "fthg", "ftag"]
@@ -356,11 +354,9 @@ def _with_weighted_records(timeline: DataFrame, half_lives: Sequence[int], curre
         )
         for days in half_lives
     ]
-    return (
-        timeline.withColumns(running_sums["home"])
-        .withColumns(running_sums["away"])
-        .join(league_days, ["league", "day"])
-        .select("game_id", "season", *PAIRING, "fthg", "ftag", F.array(*records).alias("records"))
+    timeline = timeline.withColumns(running_sums["home"]).withColumns(running_sums["away"])
+    return salted_join(timeline, league_days, ["league", "day"], "game_id").select(
+        "game_id", "season", *PAIRING, "fthg", "ftag", F.array(*records).alias("records")
     )
 
 

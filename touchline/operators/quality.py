@@ -11,6 +11,7 @@ from touchline.functions.football import (
     points_for,
     team_sides,
 )
+from touchline.functions.skew import salted_join
 from touchline.sources.schemas import FIXTURES, GAME_STATISTICS, PROBABILITIES, TEAM_GAMES
 
 
@@ -157,3 +158,46 @@ def fixture_readiness(spark: SparkSession, data_dir: str, current_season: str =
         .fillna(0, ["forecasts"])
         .select("game_id", "league", *flags, "have_met", "forecasts", ready.alias("ready"))
     )
+
+
+def audit_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fixtures that would mislead the next-fixtures page, one row per game and problem.
+
+    A fixture is "overdue" if it is still open although its league has since played a later game,
+    and "double_booked" if one of its teams has another fixture on the same day. The other
+    problems are disagreements with the played games, or missing values.
+    """
+    fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet").distinct()
+    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    details = F.struct(*LEAGUE_SEASON, "game_date", "home_team", "away_team")
+
+    last_dates = games.groupBy("league").agg(F.max("game_date").alias("last_date"))
+    double_booked = (
+        fixtures.where(F.col("game_date").isNotNull())
+        .withColumn("team", F.explode(F.array_distinct(F.array("home_team", "away_team"))))
+        .withColumn("bookings", F.count("*").over(Window.partitionBy("league", "game_date", "team")))
+        .where(F.col("bookings") > 1)
+        .select("game_id", F.lit("double_booked").alias("problem"), *LEAGUE_SEASON)
+        .distinct()
+    )
+
+    fixture, game, played = F.col("fixture"), F.col("game"), F.col("played")
+    problems = {
+        "no_fixture": fixture.isNull(),
+        "no_game": played & game.isNull(),
+        "still_open": ~played & game.isNotNull(),
+        "no_flag": fixture.isNotNull() & played.isNull(),
+        "details_differ": fixture != game,
+        "same_team": fixture["home_team"] == fixture["away_team"],
+        "undated": fixture.isNotNull() & fixture["game_date"].isNull(),
+        "overdue": ~played & game.isNull() & (fixture["game_date"] < F.col("last_date")),
+    }
+    found = F.array_compact(F.array(*[F.when(applies, problem) for problem, applies in problems.items()]))
+    return (
+        salted_join(fixtures, last_dates, ["league"], "game_id", "left")
+        .select("game_id", "played", "last_date", details.alias("fixture"))
+        .join(games.select("game_id", details.alias("game")).distinct(), "game_id", "full")
+        .withColumn("named", F.coalesce(fixture, game))
+        .select("game_id", F.explode(found).alias("problem"), "named.league", "named.season")
+        .unionByName(double_booked)
+    )

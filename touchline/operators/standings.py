@@ -4,6 +4,10 @@ Every table covers all leagues at once. Rankings run from 1 without gaps or ties
 compared by code point, settles whatever the figures leave level.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,23 +20,37 @@ from touchline.functions.football import (
     TEAM_SEASON,
     WIN,
     has_result,
+    market_outcomes,
     points_for,
     team_sides,
 )
-from touchline.functions.skew import number_rows, with_group_totals
+from touchline.functions.skew import number_rows, salted_join, with_group_totals
+from touchline.sources.folders import ensure_checkpoint_dir
 from touchline.sources.schemas import FIXTURES, GAME_STATISTICS, PROBABILITIES, TEAM_GAMES
 
 RESULT_COLUMNS = ["game_id", "league", "season", "home_team", "away_team", "fthg", "ftag"]
 
+# How often season_simulation plays a season out, which makes a chance's standard error half a
+# percentage point at most, and about how many teams one task simulates.
+SIMULATIONS = 10_000
+SIMULATED_TEAMS = 250
+
 
-def standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings(
+    spark: SparkSession, data_dir: str, league: str | None = None, season_label: str | None = None
+) -> DataFrame:
     """League tables as the dashboard ranks them, by each team's season maxima.
 
     Points, goal difference and the goals scored and conceded in a single game are each taken
     at their own highest, so a points deduction doesn't lower a team. ``standings_latest`` is
-    the conventional table.
+    the conventional table. Choosing a ``league`` or a ``season_label`` such as "2023/2024" reads
+    only its rows.
     """
     team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    if league is not None:
+        team_games = team_games.where(F.col("league") == league)
+    if season_label is not None:
+        team_games = team_games.where(F.col("season") == season_label.split("/")[-1])
 
     maxima = team_games.groupBy(*TEAM_SEASON).agg(
         F.max("pts").alias("max_pts"),
@@ -45,9 +63,15 @@ def standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*TEAM_SEASON, "ranking", *figures)
 
 
-def standings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_latest(
+    spark: SparkSession, data_dir: str, league: str | None = None, season_label: str | None = None
+) -> DataFrame:
     """Conventional league tables, from the running totals of each team's latest match day."""
     team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    if league is not None:
+        team_games = team_games.where(F.col("league") == league)
+    if season_label is not None:
+        team_games = team_games.where(F.col("season") == season_label.split("/")[-1])
 
     latest = team_games.groupBy(*TEAM_SEASON).agg(
         F.max("match_day").alias("match_day"),
@@ -82,11 +106,13 @@ def standings_by_match_day(spark: SparkSession, data_dir: str) -> DataFrame:
     # A row stands for every step up to the team's next row.
     team_history = Window.partitionBy(*TEAM_SEASON).orderBy("step")
     figures = ["points", "difference", "scored"]
-    carried = (
+    totals = (
         team_games.withColumnsRenamed({"pts": "points", "gd": "difference", "gscum": "scored"})
         .select(*TEAM_SEASON, "match_day", *figures)
         .distinct()
-        .join(calendar, [*LEAGUE_SEASON, "match_day"])
+    )
+    carried = (
+        salted_join(totals, calendar, [*LEAGUE_SEASON, "match_day"], "team")
         .withColumn("until", F.coalesce(F.lead("step").over(team_history) - 1, "last_step"))
         .select(*TEAM_SEASON, "match_day", *figures, F.explode(F.sequence("step", "until")).alias("step"))
     )
@@ -270,7 +296,7 @@ def title_race(spark: SparkSession, data_dir: str, current_season: str = CURRENT
     )
 
     state = F.when(F.col("worst_finish") == 1, "won").when(F.col("best_finish") > 1, "out").otherwise("open")
-    return teams.join(bounds, ["league", "points", "max_points"]).select(
+    return salted_join(teams, bounds, ["league", "points", "max_points"], "team").select(
         *teams.columns, "best_finish", "worst_finish", state.alias("title_state")
     )
 
@@ -331,3 +357,117 @@ def season_projection(spark: SparkSession, data_dir: str, current_season: str =
     # Ranking at six decimals keeps the order in which doubles were added from deciding a tie.
     order = [F.round("projected_points", 6).desc(), "team"]
     return number_rows(projected, ["league"], order, "projected_ranking")
+
+
+def season_simulation(
+    spark: SparkSession, data_dir: str, current_season: str = CURRENT_SEASON, simulations: int = SIMULATIONS
+) -> DataFrame:
+    """Every team's chances of the title, the top four and the bottom three, and its mean finish.
+
+    The open games between the season's teams are played out many times. A game follows its
+    pairing's first stored forecast if that is usable, and otherwise the outcomes of the league's
+    season so far, with one of each added. Teams that end level share their places equally.
+
+    A game's random numbers follow from its id, so its two teams see the same results without
+    being in the same task. A league is simulated in pieces, which exchange only how many of
+    their teams ended on each total in each simulation.
+    """
+    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet")
+    probabilities = spark.read.schema(PROBABILITIES).parquet(f"{data_dir}/poisson_probabilities.parquet")
+    this_season, outcomes = F.col("season") == current_season, ["win", "draw", "loose"]
+    ensure_checkpoint_dir(spark)
+
+    teams = (
+        team_games.where(this_season)
+        .groupBy("league", "team")
+        .agg(F.zeroifnull(F.max_by("pts", F.when(F.col("pts").isNotNull(), F.col("match_day")))).alias("points"))
+    )
+    forecasts = (
+        probabilities.groupBy(*PAIRING)
+        .agg(F.min_by(F.array(*outcomes), "forecast_id").alias("forecast"))
+        .where(F.forall("forecast", lambda percent: percent.between(0, 100)) & (F.array_max("forecast") > 0))
+    )
+    came_true = market_outcomes("fthg", "ftag")
+    so_far = (
+        games.where(this_season)
+        .select(*RESULT_COLUMNS)
+        .distinct()
+        .groupBy("league")
+        .agg(F.array(*[1.0 + F.count_if(came_true[outcome]) for outcome in outcomes]).alias("so_far"))
+    )
+    open_games = (
+        fixtures.where(this_season & ~F.col("played") & (F.col("home_team") != F.col("away_team")))
+        .select("game_id", *PAIRING)
+        .distinct()
+        .join(teams.withColumnRenamed("team", "home_team"), ["league", "home_team"], "left_semi")
+        .join(teams.withColumnRenamed("team", "away_team"), ["league", "away_team"], "left_semi")
+        .join(forecasts, PAIRING, "left")
+        .checkpoint()
+    )
+    odds = F.coalesce("forecast", "so_far", F.lit([1.0, 1.0, 1.0])).alias("odds")
+    run_ins = (
+        team_sides(salted_join(open_games, so_far, ["league"], "game_id", "left"))
+        .groupBy("league", "team")
+        .agg(F.collect_list(F.struct("game_id", "venue", odds)).alias("run_in"))
+    )
+    teams = teams.join(run_ins, ["league", "team"], "left")
+    teams = (
+        with_group_totals(teams, ["league"], "team", n_teams=("sum", F.lit(1)))
+        .withColumn("piece", F.pmod(F.xxhash64("team"), F.ceil(F.col("n_teams") / SIMULATED_TEAMS)))
+        .withColumn("games_left", F.zeroifnull(F.array_size("run_in")).cast("long"))
+        .checkpoint()
+    )
+
+    def final_points(piece: pa.Table) -> np.ndarray:
+        """One row per team and one column per simulation."""
+        points = np.repeat(piece["points"].to_numpy()[:, None], simulations, axis=1)
+        for team_points, run_in in zip(points, piece["run_in"].to_pylist()):
+            for game in run_in or []:
+                draws = np.random.default_rng(game["game_id"] % 2**64).random(simulations) * sum(game["odds"])
+                home_wins, away_wins = draws < game["odds"][0], draws >= sum(game["odds"][:2])
+                wins = home_wins if game["venue"] == "home" else away_wins
+                team_points += WIN * wins + DRAW * ~(home_wins | away_wins)
+        return points
+
+    def count_totals(piece: pa.Table) -> pa.Table:
+        points = final_points(piece)
+        totals = np.unique(points)
+        cells = np.searchsorted(totals, points) * simulations + np.arange(simulations)
+        counts = np.bincount(cells.ravel(), minlength=len(totals) * simulations).reshape(-1, simulations)
+        return pa.table({"league": pa.repeat(piece["league"][0], len(totals)), "total": totals, "teams": list(counts)})
+
+    def add_pieces(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum(batch["teams"].flatten().to_numpy().reshape(-1, simulations).sum(axis=0) for batch in batches)
+        yield pa.record_batch({"league": [key[0]], "total": [key[1]], "teams": [counts]})
+
+    def place_teams(piece: pa.Table, league: pa.Table) -> pa.Table:
+        league = league.sort_by("total")
+        counts = np.stack(league["teams"].to_numpy())
+        rows = np.searchsorted(league["total"].to_numpy(), final_points(piece))
+        level = np.take_along_axis(counts, rows, axis=0)
+        below = np.take_along_axis(counts.cumsum(axis=0), rows, axis=0) - level
+        above = counts.sum(axis=0) - below - level
+        return pa.table(
+            {
+                **{name: piece[name] for name in ("league", "team", "points", "games_left")},
+                "title_chance": 100 * ((1 - above) / level).clip(0, 1).mean(axis=1),
+                "top_four_chance": 100 * ((4 - above) / level).clip(0, 1).mean(axis=1),
+                "bottom_three_chance": 100 * ((3 - below) / level).clip(0, 1).mean(axis=1),
+                "mean_finish": (above + (level + 1) / 2).mean(axis=1),
+            }
+        )
+
+    pieces, tally = teams.groupBy("league", "piece"), "league string, total long, teams array<long>"
+    tallies = (
+        pieces.applyInArrow(count_totals, tally)
+        .groupBy("league", "total")
+        .applyInArrow(add_pieces, tally)
+        .join(teams.select("league", "piece").distinct(), "league")
+    )
+    return pieces.cogroup(tallies.groupBy("league", "piece")).applyInArrow(
+        place_teams,
+        "league string, team string, points long, games_left long, "
+        "title_chance double, top_four_chance double, bottom_three_chance double, mean_finish double",
+    )

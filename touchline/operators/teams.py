@@ -19,7 +19,7 @@ from touchline.functions.football import (
     market_outcomes,
     team_sides,
 )
-from touchline.functions.skew import JOIN_SALTS, number_rows, with_group_totals
+from touchline.functions.skew import JOIN_SALTS, counted_keys, number_rows, with_group_totals
 from touchline.operators.leagues import latest_venue_averages, listed_team_averages
 from touchline.sources.folders import ensure_checkpoint_dir
 from touchline.sources.schemas import (
@@ -251,16 +251,29 @@ def metric_series(
 
 
 def rolling_venue_series(
-    spark: SparkSession, data_dir: str, stats: Sequence[str] = tuple(ROLLING_LABELS)
+    spark: SparkSession,
+    data_dir: str,
+    stats: Sequence[str] = tuple(ROLLING_LABELS),
+    season_label: str | None = None,
+    teams: Sequence[str] = (ALL_TEAMS,),
 ) -> DataFrame:
-    """Every team's previous-four averages as one series over its home and away games.
+    """The previous-four averages of the named teams or of all, in one season or in all."""
+    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    if season_label is not None:
+        games = games.where(F.col("season") == season_label.split("/")[-1])
+    if ALL_TEAMS not in teams:
+        games = games.where(F.col("home_team").isin(list(teams)) | F.col("away_team").isin(list(teams)))
+
+    series = previous_four_series(games, [ROLLING_LABELS[stat] for stat in stats])
+    return series if ALL_TEAMS in teams else series.where(F.col("team").isin(list(teams)))
+
+
+def previous_four_series(games: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Every team's previous-four averages as one series per metric over its home and away games.
 
     The averages exist from a team's fifth game, so each series is numbered 5, 6, 7, ... over
     its known values. A repeated row gives a point each time.
     """
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
-    metrics = [ROLLING_LABELS[stat] for stat in stats]
-
     # Copies travel through the window as one row with a count, so no number of them overloads it.
     counted = (
         games.replace(float("nan"), None, PREVIOUS_FOUR_COLUMNS)
@@ -285,7 +298,7 @@ def rolling_venue_series(
     last_copy = F.least(first_copy + COPIES_PER_PIECE, copies) - 1
     sides = (
         sides.withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_PIECE))))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "game_id", "first_copy")
+        .repartition(int(games.sparkSession.conf.get("spark.sql.shuffle.partitions")), "game_id", "first_copy")
         .withColumn("copy", F.explode(F.sequence(first_copy, last_copy)))
     )
     points = [
@@ -387,15 +400,14 @@ def approx_metric_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def chosen_teams(requests: DataFrame, teams: DataFrame) -> DataFrame:
     """Repeat each row of ``teams``, which has one per team and season, for every request that chooses it.
 
-    Adds ``request_id`` and ``stat``. A request's season is the part of its label after the
-    slash, and its teams are a set in which "All" stands for everyone. Requests that can't be
+    Adds ``request_id`` and ``stat``. A request needs a ``season``, the part of its label after
+    the slash. Its teams are a set in which "All" stands for everyone. Requests that can't be
     understood choose nothing.
 
     Named teams are matched on the name. An "All" request has only its league and season to match
     on, which would send a large league to one task, so it is sent to each of several salts of
     the team name instead.
     """
-    requests = requests.withColumn("season", F.get(F.split("season_label", "/"), 1))
     request = ["request_id", "stat", *LEAGUE_SEASON]
     wants_all = F.array_contains("teams", ALL_TEAMS).eqNullSafe(True)
 
@@ -414,7 +426,9 @@ def compare_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
 
     stat = F.col("stat")
-    chosen = chosen_teams(requests.where(stat.isin(*SERIES_LABELS)), team_games.select(*TEAM_SEASON).distinct())
+    requests = requests.where(stat.isin(*SERIES_LABELS)).withColumn("season", F.get(F.split("season_label", "/"), 1))
+    team_games = team_games.join(counted_keys(requests, LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
+    chosen = chosen_teams(requests, team_games.select(*TEAM_SEASON).distinct())
     match_days = team_games.select(*TEAM_SEASON, "match_day", *SERIES_LABELS.values()).distinct()
     value = F.coalesce(*[F.when(stat == label, F.col(column)) for label, column in SERIES_LABELS.items()])
     return match_days.join(chosen, TEAM_SEASON).select(
@@ -427,11 +441,43 @@ def compare_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_rolling_averages(
+    spark: SparkSession,
+    data_dir: str,
+    league: str | None = None,
+    season_label: str | None = None,
+    teams: Sequence[str] = (ALL_TEAMS,),
+) -> DataFrame:
+    """For every request, the chosen teams' four previous-four averages through the chosen season.
+
+    Given a ``league`` and a ``season_label``, it answers that choice of ``teams`` instead, as request 0.
+    """
+    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    if (league is None) != (season_label is None):
+        raise ValueError("Give both a league and a season_label, or neither.")
+    if league is None:
+        requests = spark.read.schema(CHART_REQUESTS).parquet(f"{data_dir}/chart_requests.parquet")
+    else:
+        requests = spark.createDataFrame([(0, league, season_label, None, list(teams))], CHART_REQUESTS)
+        games = games.where(F.col("league") == league)
+
+    requests = requests.withColumn("season", F.get(F.split("season_label", "/"), 1))
+    games = games.join(counted_keys(requests, LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
+    chosen = chosen_teams(requests, team_sides(games).select(*TEAM_SEASON).distinct())
+    return (
+        previous_four_series(games, list(PREVIOUS_FOUR))
+        .join(chosen, TEAM_SEASON)
+        .select("request_id", "team", "metric", "match_day", "game_id", "metric_value")
+    )
+
+
 def either_side_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, the season's games in which a chosen team plays at home or away."""
     requests = spark.read.schema(CHART_REQUESTS).parquet(f"{data_dir}/chart_requests.parquet")
     games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
 
+    requests = requests.withColumn("season", F.get(F.split("season_label", "/"), 1))
+    games = games.join(counted_keys(requests, LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
     game = ["game_id", "game_number", "game_date", "home_team", "away_team", "fthg", "ftag"]
     chosen = chosen_teams(requests, team_sides(games).select(*TEAM_SEASON).distinct())
     sides = team_sides(games.select(*LEAGUE_SEASON, *game).distinct()).join(chosen, TEAM_SEASON)
@@ -457,6 +503,7 @@ def resolve_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     asks_for = [(F.col("stat") == label, column) for label, column in AVERAGE_LABELS.items()]
     value = F.coalesce(*[F.when(asked, F.col(column)) for asked, column in asks_for])
     mean = F.coalesce(*[F.when(asked, F.col(f"league_{column}")) for asked, column in asks_for])
+    requests = requests.withColumn("season", F.get(F.split("season_label", "/"), 1))
     return chosen_teams(requests.where(F.col("stat").isin(*AVERAGE_LABELS)), teams).select(
         "request_id", "stat", "team", value.alias("metric_value"), mean.alias("league_mean")
     )
