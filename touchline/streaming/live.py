@@ -6,15 +6,17 @@ stops when it has caught up, and returns its table as read back. Its progress an
 after a crash, carries on from there.
 
 Rows come in any order, and copies and corrections months late, so no job sets a watermark and
-state is never dropped. It would outgrow any heap, so the jobs that have state switch the session
-to RocksDB, which keeps it on disk.
+state is never dropped. It would outgrow any heap, so the jobs that have state keep it on disk,
+in RocksDB.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -35,11 +37,18 @@ from touchline.functions.football import (
 )
 from touchline.functions.skew import counted_keys, number_rows
 from touchline.operators.leagues import league_figures
-from touchline.sources.folders import complete_versions, current_version, next_version
+from touchline.sources.folders import (
+    complete_versions,
+    current_version,
+    ensure_checkpoint_dir,
+    find_paths,
+    next_version,
+)
 from touchline.sources.schemas import GAME_STATISTICS, PROBABILITIES, REPORTS, TEAM_GAMES
 
 BATCH_FILES = 1000
 CHANGES_PER_SNAPSHOT = 16
+TABLE_PARTS = 64
 PERIOD_WEEKS = 4
 
 STATE_ON_DISK = {
@@ -52,13 +61,36 @@ STATE_ON_DISK = {
 }
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give the queries started inside a RocksDB state store, and then put the session's settings back.
+
+    A query takes a copy of the settings when it starts.
+    """
+    before = {setting: spark.conf.get(setting, None) for setting in STATE_ON_DISK}
+    try:
+        for setting, value in STATE_ON_DISK.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
 @dataclass
 class LiveTable:
     """A keyed Parquet table that takes upserts without being rewritten for each of them.
 
     Every batch adds a version holding only the rows it changed, which is also what downstream
     consumers follow. Readers take each key's row of the latest batch, so a batch that is
-    replayed after a crash does no harm. A full snapshot now and then keeps reads short.
+    replayed after a crash does no harm.
+
+    A hash of the key column ``split_by`` deals the rows into parts. A lookup reads only the parts
+    that its keys fall in, so a batch of this season's games doesn't scan earlier seasons, and a
+    part that has piled up changes is compacted into a snapshot on its own.
 
     A consumer needs no ``schema``: ``LiveTable(spark, folder, key).read()`` takes it from the files.
     """
@@ -67,36 +99,60 @@ class LiveTable:
     folder: str
     key: list[str]
     schema: StructType | None = None
+    split_by: str | None = None
 
     def __post_init__(self) -> None:
         if self.schema is None:
-            self.schema = self.spark.read.parquet(*self._versions_to_read()).drop("batch_id").schema
+            first_version = complete_versions(self.spark, self.folder)[0]
+            self.schema = self.spark.read.parquet(first_version).schema
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as written."""
-        stamp = F.lit(batch_id).cast("long").alias("batch_id")
+        if current_version(self.spark, self.folder) is None:
+            self.spark.createDataFrame([], self.schema).limit(0).write.parquet(
+                f"{next_version(self.spark, self.folder)}-schema"
+            )
+        stored = [*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"), self._part()]
         version = f"{next_version(self.spark, self.folder)}-changes"
-        changes.select(*self.schema.names, stamp).write.parquet(version)
-        if len(self._versions_to_read()) > CHANGES_PER_SNAPSHOT:
-            self.read().select("*", stamp).write.parquet(f"{next_version(self.spark, self.folder)}-snapshot")
-        return self.spark.read.schema(self.schema).parquet(version)
+        changes.select(*stored).hint("rebalance", "part").write.parquet(version, partitionBy="part")
+
+        crowded = [folder for part in self._folders().values() if len(part) > CHANGES_PER_SNAPSHOT for folder in part]
+        if crowded:
+            snapshot = self._latest(self._scan(crowded)).select(*stored).hint("rebalance", "part")
+            snapshot.write.parquet(f"{next_version(self.spark, self.folder)}-snapshot", partitionBy="part")
+        return self._scan(find_paths(self.spark, f"{version}/part=*")).drop("batch_id")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match ``only``, a table of some of the key columns."""
-        stored_schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        versions = self._versions_to_read()
-        rows = self.spark.read.schema(stored_schema).parquet(*versions)
-        if only is not None and versions:
-            rows = rows.join(counted_keys(only, only.columns), only.columns, "left_semi")
+        """The current rows, or just those that match ``only``, a table of key columns that has ``split_by``."""
+        parts = self._folders()
+        if only is None or not parts:
+            return self._latest(self._scan([folder for part in parts.values() for folder in part]))
+        keys = counted_keys(only, only.columns)
+        folders = [folder for (part,) in keys.select(self._part()).distinct().collect() for folder in parts[part]]
+        return self._latest(self._scan(folders).join(keys, only.columns, "left_semi"))
+
+    def _part(self) -> Column:
+        part = F.pmod(F.hash(self.split_by), F.lit(TABLE_PARTS)) if self.split_by else F.lit(0)
+        return part.alias("part")
+
+    def _folders(self) -> dict[int, list[str]]:
+        """Each part's finished folders, from its last snapshot on."""
+        finished, parts = set(complete_versions(self.spark, self.folder)), defaultdict(list)
+        for folder in find_paths(self.spark, f"{self.folder}/v*/part=*"):
+            version, _, part = folder.rpartition("/part=")
+            if version in finished:
+                parts[int(part)] = [folder] if version.endswith("-snapshot") else [*parts[int(part)], folder]
+        return parts
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]
         latest = rows.groupBy(*self.key).agg(*[F.max_by(name, "batch_id").alias(name) for name in values])
         return latest.select(*self.schema.names)
 
-    def _versions_to_read(self) -> list[str]:
-        versions = complete_versions(self.spark, self.folder)
-        snapshot = max((version for version in versions if version.endswith("-snapshot")), default="")
-        return [version for version in versions if version >= snapshot]
-
 
 def first_arrivals(rows: DataFrame, key: list[str]) -> DataFrame:
     """Pass on each row of a stream once, where rows that agree on ``key`` are exact copies.
@@ -116,17 +172,16 @@ def stream_dataset_ingest(
     spark: SparkSession, source_dir: str, output_dir: str, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Append arriving team_games rows to one table, each exactly once however often it is delivered."""
-    for setting, value in STATE_ON_DISK.items():
-        spark.conf.set(setting, value)
     team_games = spark.readStream.schema(TEAM_GAMES).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
     new_rows = first_arrivals(team_games.replace(float("nan"), None, ["form"]), [*TEAM_SEASON, "match_day"])
-    query = (
-        new_rows.writeStream.format("parquet")
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{output_dir}/table")
-    )
+    with state_on_disk(spark):
+        query = (
+            new_rows.writeStream.format("parquet")
+            .option("checkpointLocation", f"{output_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start(f"{output_dir}/table")
+        )
     query.awaitTermination()
     return spark.read.schema(TEAM_GAMES).parquet(f"{output_dir}/table")
 
@@ -135,19 +190,18 @@ def stream_results_upsert(
     spark: SparkSession, source_dir: str, output_dir: str, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep every game's standing report; an older report that arrives later changes nothing."""
-    for setting, value in STATE_ON_DISK.items():
-        spark.conf.set(setting, value)
     reports = spark.readStream.schema(REPORTS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
     standing = standing_reports(reports).drop("verdict")
     table = LiveTable(spark, f"{output_dir}/table", ["game_id"], standing.schema)
-    query = (
-        standing.writeStream.outputMode("update")
-        .foreachBatch(table.upsert)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        query = (
+            standing.writeStream.outputMode("update")
+            .foreachBatch(table.upsert)
+            .option("checkpointLocation", f"{output_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return table.read()
 
@@ -156,20 +210,19 @@ def stream_league_summary(
     spark: SparkSession, source_dir: str, output_dir: str, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep every league-season's outcome shares and goals per game, counting each game once."""
-    for setting, value in STATE_ON_DISK.items():
-        spark.conf.set(setting, value)
     games = spark.readStream.schema(GAME_STATISTICS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
     new_games = first_arrivals(games.select("game_id", *LEAGUE_SEASON, "fthg", "ftag"), ["game_id"])
     figures = league_figures(new_games).drop("home_goals_per_game", "away_goals_per_game")
     table = LiveTable(spark, f"{output_dir}/table", LEAGUE_SEASON, figures.schema)
-    query = (
-        figures.writeStream.outputMode("update")
-        .foreachBatch(table.upsert)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        query = (
+            figures.writeStream.outputMode("update")
+            .foreachBatch(table.upsert)
+            .option("checkpointLocation", f"{output_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return table.read()
 
@@ -182,8 +235,6 @@ def stream_weekly_goal_shares(
     Periods are worked out on dates, not timestamps, so the session's time zone plays no part.
     A late game revises the four periods it falls in.
     """
-    for setting, value in STATE_ON_DISK.items():
-        spark.conf.set(setting, value)
     games = spark.readStream.schema(GAME_STATISTICS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
     results = games.where(has_result()).select("game_id", "league", "game_date", "fthg", "ftag")
@@ -201,13 +252,14 @@ def stream_weekly_goal_shares(
         )
     )
     table = LiveTable(spark, f"{output_dir}/table", ["league", "period_start"], shares.schema)
-    query = (
-        shares.writeStream.outputMode("update")
-        .foreachBatch(table.upsert)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        query = (
+            shares.writeStream.outputMode("update")
+            .foreachBatch(table.upsert)
+            .option("checkpointLocation", f"{output_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return table.read()
 
@@ -241,7 +293,7 @@ def stream_recent_form(
         latest_games.alias("latest_games"),
     ]
     schema = team_games.groupBy(*TEAM_SEASON).agg(*record).schema
-    table = LiveTable(spark, f"{output_dir}/table", TEAM_SEASON, schema)
+    table = LiveTable(spark, f"{output_dir}/table", TEAM_SEASON, schema, split_by="season")
     newest_first = Window.partitionBy(*TEAM_SEASON).orderBy(F.desc("match_day"))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -302,7 +354,8 @@ def stream_head_to_head(
         F.max("game_date").alias("last_date"),
         F.collect_list(F.struct("game_date", "game_id", a_goals, b_goals)).alias("latest_games"),
     ]
-    table = LiveTable(spark, f"{output_dir}/table", pair, meetings.groupBy(*pair).agg(*record).schema)
+    schema = meetings.groupBy(*pair).agg(*record).schema
+    table = LiveTable(spark, f"{output_dir}/table", pair, schema, split_by="league")
     newest_first = Window.partitionBy(*pair).orderBy(F.desc("game_date"), F.desc("game_id"))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -340,41 +393,42 @@ def stream_game_details(
     """Append each game's full record once its own row and both its team rows have arrived.
 
     Either stream may run ahead by any amount, so every row has to be kept for its partners. A
-    stream-stream join would hold each several times over in its state. Here rows wait as Parquet
-    in ``<output_dir>/arrivals``, and a batch joins those that share a game number with it. A
+    stream-stream join would hold each several times over in its state. Here rows wait in the live
+    table ``<output_dir>/arrivals``, and a batch joins those that share a game number with it. A
     record belongs to the batch that brought the last of its three rows. The table has a version
     per batch and is the union of them.
     """
     games = spark.readStream.schema(GAME_STATISTICS).option("maxFilesPerTrigger", batch_files).parquet(games_dir)
     team_games = spark.readStream.schema(TEAM_GAMES).option("maxFilesPerTrigger", batch_files).parquet(team_games_dir)
-    arrivals_dir, table_dir = f"{output_dir}/arrivals", f"{output_dir}/table"
+    table_dir = f"{output_dir}/table"
     game_key, figures = [*LEAGUE_SEASON, "game_number"], ["team", "match_day", "pts", "st", "c"]
     schema = StructType.fromDDL(
         "game_id long, home_match_day long, away_match_day long, game_date date, fthg int, ftag int, "
         "home_pts long, away_pts long, home_st int, away_st int, home_c int, away_c int"
     )
 
+    incoming = games.select("game_id", *game_key, "game_date", "home_team", "away_team", "fthg", "ftag").unionByName(
+        team_games.select(*game_key, *figures), allowMissingColumns=True
+    )
+    arrivals_schema = StructType([*incoming.schema, StructField("arrived", LongType())])
+    arrivals_key = [*game_key, "game_id", "team", "match_day"]
+    arrivals = LiveTable(spark, f"{output_dir}/arrivals", arrivals_key, arrivals_schema, split_by="season")
+    ensure_checkpoint_dir(spark)
+
     def append_records(batch: DataFrame, batch_id: int) -> None:
         if (current_version(spark, table_dir) or "").endswith(f"-batch{batch_id}"):
             return
-        batch_dir = next_version(spark, arrivals_dir)
-        stamped = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
-        stamped.write.parquet(batch_dir)
-
-        touched = counted_keys(spark.read.schema(stamped.schema).parquet(batch_dir), game_key)
         rows = (
-            spark.read.schema(stamped.schema)
-            .parquet(*complete_versions(spark, arrivals_dir))
-            .join(touched, game_key, "left_semi")
-        )
-        records = (
-            rows.where(F.col("game_id").isNotNull())
-            .groupBy("game_id", *game_key, "game_date", "home_team", "away_team", "fthg", "ftag")
-            .agg(F.min("batch_id").alias("arrived"))
-        )
-        team_rows = (
-            rows.where(F.col("game_id").isNull()).groupBy(*game_key, *figures).agg(F.min("batch_id").alias("arrived"))
+            arrivals.read(only=batch.select(*game_key))
+            .unionByName(batch.withColumn("arrived", F.lit(batch_id)))
+            .groupBy(*batch.columns)
+            .agg(F.min("arrived").alias("arrived"))
+            .checkpoint()
         )
+        arrivals.upsert(rows.where(F.col("arrived") == batch_id), batch_id)
+
+        records = rows.where(F.col("game_id").isNotNull()).drop(*figures)
+        team_rows = rows.where(F.col("game_id").isNull()).select(*game_key, *figures, "arrived")
         for side in ("home", "away"):
             side_rows = team_rows.withColumnsRenamed({name: f"{side}_{name}" for name in [*figures, "arrived"]})
             records = records.join(side_rows, [*game_key, f"{side}_team"])
@@ -382,9 +436,7 @@ def stream_game_details(
         completed.select(*schema.names).write.parquet(f"{next_version(spark, table_dir)}-batch{batch_id}")
 
     query = (
-        games.select("game_id", *game_key, "game_date", "home_team", "away_team", "fthg", "ftag")
-        .unionByName(team_games.select(*game_key, *figures), allowMissingColumns=True)
-        .writeStream.foreachBatch(append_records)
+        incoming.writeStream.foreachBatch(append_records)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -403,8 +455,6 @@ def stream_standings(
     goals for the ones it no longer counts for. The league-seasons it touches are then summed
     and ranked again from the ledger. A team left without games stays stored with 0 of them.
     """
-    for setting, value in STATE_ON_DISK.items():
-        spark.conf.set(setting, value)
     reports = spark.readStream.schema(REPORTS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
     home = F.struct(*LEAGUE_SEASON, F.col("home_team").alias("team"))
@@ -440,10 +490,9 @@ def stream_standings(
     # A team whose games were all taken back has null points, which ranks it behind the others.
     order = [F.desc_nulls_last("points"), F.desc(scored - conceded), F.desc(scored), "team"]
     figures = [StructField(name, LongType()) for name in ["ranking", *record]]
-    ledger = LiveTable(spark, f"{output_dir}/ledger", [*TEAM_SEASON, "game_id"], lines.schema)
-    table = LiveTable(
-        spark, f"{output_dir}/table", TEAM_SEASON, StructType([*lines.select(*TEAM_SEASON).schema, *figures])
-    )
+    ledger = LiveTable(spark, f"{output_dir}/ledger", [*TEAM_SEASON, "game_id"], lines.schema, split_by="season")
+    table_schema = StructType([*lines.select(*TEAM_SEASON).schema, *figures])
+    table = LiveTable(spark, f"{output_dir}/table", TEAM_SEASON, table_schema, split_by="season")
 
     def update_tables(batch: DataFrame, batch_id: int) -> None:
         written = ledger.upsert(batch, batch_id)
@@ -454,13 +503,14 @@ def stream_standings(
         )
         table.upsert(number_rows(teams, LEAGUE_SEASON, order, "ranking"), batch_id)
 
-    query = (
-        lines.writeStream.outputMode("update")
-        .foreachBatch(update_tables)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        query = (
+            lines.writeStream.outputMode("update")
+            .foreachBatch(update_tables)
+            .option("checkpointLocation", f"{output_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return table.read().where(F.col("games") > 0)
 
@@ -478,8 +528,6 @@ def stream_forecast_scores(
     game's line under every league it was ever reported for, so a correction or an annulment
     takes the earlier score back.
     """
-    for setting, value in STATE_ON_DISK.items():
-        spark.conf.set(setting, value)
     updates = spark.readStream.schema(REPORTS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
     games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
     probabilities = spark.read.schema(PROBABILITIES).parquet(f"{data_dir}/poisson_probabilities.parquet")
@@ -502,7 +550,7 @@ def stream_forecast_scores(
     brier = sum((F.col(outcome) / 100 - came_true[outcome].cast("int")) ** 2 for outcome in outcomes)
     ledger_schema = StructType.fromDDL("league string, game_id long, has_result boolean, brier double")
     table_schema = StructType.fromDDL("league string, new_results long, scored_results long, mean_brier double")
-    ledger = LiveTable(spark, f"{output_dir}/ledger", ["league", "game_id"], ledger_schema)
+    ledger = LiveTable(spark, f"{output_dir}/ledger", ["league", "game_id"], ledger_schema, split_by="league")
     table = LiveTable(spark, f"{output_dir}/table", ["league"], table_schema)
 
     def update_scores(batch: DataFrame, batch_id: int) -> None:
@@ -533,12 +581,13 @@ def stream_forecast_scores(
         )
         table.upsert(leagues, batch_id)
 
-    query = (
-        results.writeStream.outputMode("update")
-        .foreachBatch(update_scores)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        query = (
+            results.writeStream.outputMode("update")
+            .foreachBatch(update_scores)
+            .option("checkpointLocation", f"{output_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return table.read().where(F.col("new_results") > 0)
