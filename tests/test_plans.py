@@ -113,11 +113,11 @@ def test_two_feeds_in_either_order_end_like_one(spark, tmp_path, job):
     stored = {"team_games": team_rows_of(games), "game_statistics": games, "fixtures": games}
     # The newer feed takes back a correction, annuls one, spoils one, and reports an announced game.
     older = [*(row | {"fthg": 7} for row in games[:4]), open_game(9, "b", "A")]
-    newer = [games[0], games[1] | {"played": False}, games[2] | {"ftag": -1}, games[4] | {"ftag": 2}, game(9, "B", "A", 2, 2)]
-    older, newer = as_reports(older), as_reports(newer, 100)
+    newer = [games[0], games[1] | {"played": False}, games[2] | {"ftag": -1}, games[4] | {"ftag": 2}]
+    older, newer = as_reports(older), as_reports([*newer, game(9, "B", "A", 2, 2)], 100)
 
     combined = job(spark, write_tables(tmp_path / "both", **stored, result_updates=older + newer)).toArrow()
-    feeds = [write_tables(tmp_path / name, **stored, result_updates=feed) for name, feed in (("a", older), ("b", newer))]
+    feeds = [write_tables(tmp_path / name, **stored, result_updates=feed) for name, feed in zip("ab", [older, newer])]
     for number, (first, second) in enumerate(permutations(feeds)):
         job(spark, first, f"{tmp_path}/out{number}")
         assert_same_rows(job(spark, second, f"{tmp_path}/out{number}"), combined)
@@ -133,7 +133,8 @@ def test_two_feeds_in_either_order_end_like_one(spark, tmp_path, job):
 )
 def test_a_feed_of_one_game_writes_only_what_it_touches(spark, tmp_path, job, table, rows_written):
     stored = {"team_games": team_rows_of(THREE_TEAMS), "game_statistics": THREE_TEAMS, "fixtures": THREE_TEAMS}
-    job(spark, write_tables(tmp_path, **stored, result_updates=as_reports([game(1, "A", "B", 1, 1)])), f"{tmp_path}/out")
+    data = write_tables(tmp_path, **stored, result_updates=as_reports([game(1, "A", "B", 1, 1)]))
+    job(spark, data, f"{tmp_path}/out")
 
     assert spark.read.parquet(current_version(spark, f"{tmp_path}/out/{table}")).count() == rows_written
 

@@ -61,7 +61,8 @@ def repair_one_season(rows, sides):
                 row[total] = last + row[figure]
         if row.get("gd") is None and None not in (row.get("gscum"), row.get("gccum")):
             row["gd"] = row["gscum"] - row["gccum"]
-        yield match_day, (*map(row.get, FIGURES), "filled" if row != stored and row["repair"] == "kept" else row["repair"])
+        is_filled = row != stored and row["repair"] == "kept"
+        yield match_day, (*map(row.get, FIGURES), "filled" if is_filled else row["repair"])
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
@@ -72,7 +73,8 @@ def test_repair_equals_going_through_each_season_in_turn(spark, request, tables)
         seasons[row["league"], row["season"], row["team"]].append(row)
     results = "SELECT DISTINCT * FROM game_statistics WHERE home_team <> away_team AND fthg >= 0 AND ftag >= 0"
     for row in run_sql(f"{results} ORDER BY game_number, game_id", data).to_pylist():
-        for team, gs, gc in ((row["home_team"], row["fthg"], row["ftag"]), (row["away_team"], row["ftag"], row["fthg"])):
+        score = row["fthg"], row["ftag"]
+        for team, (gs, gc) in ((row["home_team"], score), (row["away_team"], score[::-1])):
             side = {"game_number": row["game_number"], "gs": gs, "gc": gc, "res": 3 * (gs > gc) + (gs == gc)}
             sides[row["league"], row["season"], team].append(side)
 

@@ -26,15 +26,19 @@ AVERAGES = {1: (2, 0, 0, 2), 2: (1, 1, 1, 1), 3: (1, 1.5, 3, 0), 4: (1, 2, 1.5,
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
     superseded = [game(5, "A", "B", 0, 9), game(7, "B", "C", 4, 4)]
-    request = {"request_id": 1, "season_label": "2023/2024", "stat": "Average goals conceded at home", "teams": ["A", "C"]}
+    request = {"request_id": 1, "season_label": "2023/2024", "stat": "Average goals conceded at home"}
+    forecasts = [row | {"forecast_id": row["game_id"], "win": 5.125 * row["game_id"]} for row in OPEN_GAMES]
     return write_tables(
         tmp_path_factory.mktemp("season"),
         match_reports=as_reports([*superseded, *GAMES, *OPEN_GAMES]),
         team_games=[row | {"form": 1 + row["pts"] / 8} for row in team_rows_of(GAMES)],
         game_statistics=[row | dict(zip(VENUE_AVERAGES, AVERAGES[row["game_id"]])) for row in GAMES],
         fixtures=GAMES + OPEN_GAMES,
-        poisson_probabilities=[row | {"forecast_id": row["game_id"], "win": 5.125 * row["game_id"]} for row in OPEN_GAMES],
-        chart_requests=[request, request | {"request_id": 2, "stat": "Average goals scored", "teams": ["C"]}],
+        poisson_probabilities=forecasts,
+        chart_requests=[
+            request | {"teams": ["A", "C"]},
+            request | {"request_id": 2, "stat": "Average goals scored", "teams": ["C"]},
+        ],
     )
 
 
@@ -77,7 +81,8 @@ def test_match_day_denominator(spark, data):
 def test_betting_overview(spark, data):
     page = lookup(betting.betting_overview(spark, data), ["panel", "metric", "place"], "team", "opponent", "figure")
 
-    league = {"games": 5, "home_wins": 40, "draws": 20, "away_wins": 40, "goals": 2.6, "home_goals": 1.4, "away_goals": 1.2}
+    league = {"games": 5, "home_wins": 40, "draws": 20, "away_wins": 40}
+    league |= {"goals": 2.6, "home_goals": 1.4, "away_goals": 1.2}
     assert {metric: page["league", metric, 1][2] for metric in league} == league
     assert [page["teams", "over_2_5", place][::2] for place in (1, 2, 3)] == [("B", 16.7), ("C", 33.3), ("A", 50)]
     assert [page["teams", "both_score", place][::2] for place in (1, 2, 3)] == [("B", 16.7), ("C", 16.7), ("A", 33.3)]
@@ -86,12 +91,14 @@ def test_betting_overview(spark, data):
 
 def test_venue_average(spark, data):
     bars = leagues.venue_average(spark, data).where(F.col("metric") == "avg_goal_saa")
-    assert lookup(bars, "place", "team", "metric_value", "league_mean") == {1: ("C", 3, 1.5), 2: ("A", 1.5, 1.5), 3: ("B", 0, 1.5)}
+    bars = lookup(bars, "place", "team", "metric_value", "league_mean")
+    assert bars == {1: ("C", 3, 1.5), 2: ("A", 1.5, 1.5), 3: ("B", 0, 1.5)}
 
 
 def test_venue_comparison(spark, data):
     bars = leagues.venue_comparison(spark, data).where(F.col("metric") == "scored")
-    assert lookup(bars, "place", "team", "home_value", "away_value") == {1: ("A", 1.67, 1.5), 2: ("B", 1, 0), 3: ("C", 1, 3)}
+    bars = lookup(bars, "place", "team", "home_value", "away_value")
+    assert bars == {1: ("A", 1.67, 1.5), 2: ("B", 1, 0), 3: ("C", 1, 3)}
 
 
 def test_league_summary_rollup(spark, data):
@@ -105,7 +112,8 @@ def test_league_summary_rollup(spark, data):
 
 
 def test_home_away_tables(spark, data):
-    assert lookup(standings.home_away_tables(spark, data), ["venue", "ranking"], "team", "games", "scored", "points") == {
+    tables = standings.home_away_tables(spark, data)
+    assert lookup(tables, ["venue", "ranking"], "team", "games", "scored", "points") == {
         ("home", 1): ("A", 3, 5, 6),
         ("home", 2): ("B", 1, 1, 1),
         ("home", 3): ("C", 1, 1, 0),
@@ -121,7 +129,8 @@ def test_season_outcomes(spark, data):
 
 
 def test_team_season_summary(spark, data):
-    summary = lookup(teams.team_season_summary(spark, data), "team", "ranking", "points", "scored", "difference", "form")
+    summary = teams.team_season_summary(spark, data)
+    summary = lookup(summary, "team", "ranking", "points", "scored", "difference", "form")
     assert summary == {"A": (1, 10, 8, 3, 2.25), "C": (2, 3, 4, 2, 1.375), "B": (3, 1, 1, -5, 1.125)}
 
 
@@ -139,7 +148,8 @@ def test_fixture_team_profile(spark, data):
 
 
 def test_resolve_metric_requests(spark, data):
-    assert lookup(teams.resolve_metric_requests(spark, data), ["request_id", "team"], "metric_value", "league_mean") == {
+    answers = teams.resolve_metric_requests(spark, data)
+    assert lookup(answers, ["request_id", "team"], "metric_value", "league_mean") == {
         (1, "A"): pytest.approx((1, 4 / 3)),
         (1, "C"): pytest.approx((2, 4 / 3)),
         (2, "C"): pytest.approx((2, (1.6 + 1 / 3 + 2) / 3)),
@@ -168,7 +178,8 @@ def test_head_to_head(spark, data):
     b_against_a = (F.col("team") == "B") & (F.col("opponent") == "A")
 
     games = fixtures.head_to_head_games(spark, data).where(b_against_a)
-    assert lookup(games, "place", "scored", "conceded", "score") == {1: (0, 3, "3 - 0"), 2: (1, 1, "1 - 1"), 3: (0, 2, "2 - 0")}
+    games = lookup(games, "place", "scored", "conceded", "score")
+    assert games == {1: (0, 3, "3 - 0"), 2: (1, 1, "1 - 1"), 3: (0, 2, "2 - 0")}
     assert fixtures.head_to_head_summary(spark, data).where(b_against_a).first()[3:] == (3, 0, 1, 2, 0.333, 2, 1 / 6)
     bars = fixtures.head_to_head_points(spark, data).where(b_against_a).first()
     assert bars[3:] == (1 / 6, 7 / 6, 0, -1, -2, -0.333, -2, 2, 1, 0, 2, 0.333)

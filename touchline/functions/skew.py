@@ -2,7 +2,7 @@
 
 A window sends its whole partition to one task. That is fine for a team's season, which the
 calendar keeps short, but a league can have any number of teams and one league can hold a large
-share of all rows. Whatever ranks or averages across a league goes through this module.
+share of all rows. Whatever ranks, averages or joins across such a group goes through this module.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,13 +14,9 @@ from pyspark.sql import functions as F
 
 from touchline.sources.folders import checkpoint_iteration, ensure_checkpoint_dir
 
-# The most pieces that with_group_totals cuts one group into.
+# The most pieces that one group or key is cut into.
 GROUP_SALTS = 1024
 
-# How many tasks share a league's rows where a job joins one row per league to them. That row is
-# repeated once per salt for small leagues too, hence the lower number.
-JOIN_SALTS = 64
-
 # A table of keys is broadcast only after a count has shown it to be no longer than this.
 MAX_BROADCAST_KEYS = 200_000
 

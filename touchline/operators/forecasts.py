@@ -94,19 +94,19 @@ def correct_score_forecast(
         .groupBy("league")
         .agg(F.avg("fthg").alias("league_home"), F.avg("ftag").alias("league_away"))
         .where(F.least("league_home", "league_away") > 0)
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
     )
     # Spark orders NaN above infinity, so the upper bound rejects both.
     usable = F.forall(F.array(*STRENGTHS), lambda strength: (strength > 0) & (strength < float("inf")))
     home_mean = F.col("ht_att_strength") * F.col("at_def_strength") * F.col("league_home")
     away_mean = F.col("at_att_strength") * F.col("ht_def_strength") * F.col("league_away")
     goal_counts = F.lit(list(range(MAX_GOALS + 1)))
-    pairings = (
+    strengths = (
         probabilities.groupBy(*PAIRING)
         .agg(*[F.min_by(strength, "forecast_id").alias(strength) for strength in STRENGTHS])
         .where(usable)
-        .withColumn("salt", F.pmod(F.hash("home_team", "away_team"), F.lit(JOIN_SALTS)))
-        .join(league_means, ["league", "salt"])
+    )
+    pairings = (
+        salted_join(strengths, league_means, ["league"], F.struct(*PAIRING))
         .select(
             *PAIRING,
             F.transform(goal_counts, lambda goals: home_mean**goals / F.factorial(goals)).alias("home_weights"),

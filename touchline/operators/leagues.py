@@ -16,7 +16,7 @@ from touchline.functions.football import (
     has_result,
     team_sides,
 )
-from touchline.functions.skew import JOIN_SALTS, number_rows
+from touchline.functions.skew import number_rows, salted_join
 from touchline.sources.schemas import GAME_STATISTICS, TEAM_GAMES, VENUE_AVERAGES
 
 # 2 ** 14 buckets per sketch give distinct counts a standard error below 1%.
@@ -329,7 +329,6 @@ def season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
         team_games.select(*LEAGUE_SEASON)
         .distinct()
         .withColumns({"before": F.lag("season").over(in_order), "after": F.lead("season").over(in_order)})
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
     )
 
     # Each record takes part in two comparisons: its own season's and the following one's.
@@ -340,8 +339,7 @@ def season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
     current, previous = F.col("is_current"), ~F.col("is_current")
     movement = F.when(F.every(current), "joined").when(F.every(previous), "left").otherwise("stayed")
     return (
-        records.withColumn("salt", F.pmod(F.hash("team"), F.lit(JOIN_SALTS)))
-        .join(neighbours, [*LEAGUE_SEASON, "salt"])
+        salted_join(records, neighbours, LEAGUE_SEASON, "team")
         .select("league", "team", "points", "scored", F.inline(F.array(*comparisons)))
         .where(F.col("season").isNotNull() & F.col("previous_season").isNotNull())
         .groupBy(*TEAM_SEASON, "previous_season")

@@ -24,7 +24,7 @@ from touchline.functions.football import (
     market_outcomes,
     team_sides,
 )
-from touchline.functions.skew import JOIN_SALTS
+from touchline.functions.skew import salted_join
 from touchline.sources.folders import (
     current_version,
     ensure_checkpoint_dir,
@@ -213,15 +213,13 @@ def expected_goals_model(
         mark_complete(spark, version)
 
     leagues, teams = spark.read.parquet(f"{version}/leagues"), spark.read.parquet(f"{version}/teams")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))
     open_games = (
         fixtures.where((F.col("season") == current_season) & ~F.col("played"))
         .select("game_id", *PAIRING)
         .distinct()
-        .withColumn("salt", F.pmod(F.hash("game_id"), F.lit(JOIN_SALTS)))
-        .join(leagues.withColumn("salt", every_salt), ["league", "salt"], "left")
-        .fillna({"home_base": TYPICAL_HOME_GOALS, "away_base": TYPICAL_AWAY_GOALS})
     )
+    typical = {"home_base": TYPICAL_HOME_GOALS, "away_base": TYPICAL_AWAY_GOALS}
+    open_games = salted_join(open_games, leagues, ["league"], "game_id", "left").fillna(typical)
     for side in ("home", "away"):
         team = teams.withColumnsRenamed({name: f"{side}_{name}" for name in ("team", "attack", "defence")})
         open_games = open_games.join(team, ["league", f"{side}_team"], "left")
@@ -286,16 +284,11 @@ def _learn_goal_rates(games: DataFrame, current_season: str) -> tuple[DataFrame,
 
     par_scored = F.col("home_games") * F.col("home_base") + F.col("away_games") * F.col("away_base")
     par_conceded = F.col("home_games") * F.col("away_base") + F.col("away_games") * F.col("home_base")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))
-    teams = (
-        records.withColumn("salt", F.pmod(F.hash("team"), F.lit(JOIN_SALTS)))
-        .join(leagues.withColumn("salt", every_salt), ["league", "salt"])
-        .select(
-            "league",
-            "team",
-            ((F.col("scored") + PRIOR_GOALS) / (par_scored + PRIOR_GOALS)).alias("attack"),
-            ((F.col("conceded") + PRIOR_GOALS) / (par_conceded + PRIOR_GOALS)).alias("defence"),
-        )
+    teams = salted_join(records, leagues, ["league"], "team").select(
+        "league",
+        "team",
+        ((F.col("scored") + PRIOR_GOALS) / (par_scored + PRIOR_GOALS)).alias("attack"),
+        ((F.col("conceded") + PRIOR_GOALS) / (par_conceded + PRIOR_GOALS)).alias("defence"),
     )
     return leagues, teams
 

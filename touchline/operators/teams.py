@@ -19,7 +19,7 @@ from touchline.functions.football import (
     market_outcomes,
     team_sides,
 )
-from touchline.functions.skew import JOIN_SALTS, counted_keys, number_rows, with_group_totals
+from touchline.functions.skew import counted_keys, number_rows, salted_join, with_group_totals
 from touchline.operators.leagues import latest_venue_averages, listed_team_averages
 from touchline.sources.folders import ensure_checkpoint_dir
 from touchline.sources.schemas import (
@@ -405,18 +405,13 @@ def chosen_teams(requests: DataFrame, teams: DataFrame) -> DataFrame:
     understood choose nothing.
 
     Named teams are matched on the name. An "All" request has only its league and season to match
-    on, which would send a large league to one task, so it is sent to each of several salts of
-    the team name instead.
+    on, which would send a large league to one task, so that join is salted.
     """
     request = ["request_id", "stat", *LEAGUE_SEASON]
     wants_all = F.array_contains("teams", ALL_TEAMS).eqNullSafe(True)
 
     names = requests.where(~wants_all).select(*request, F.explode(F.array_distinct("teams")).alias("team"))
-    salts = requests.where(wants_all).select(
-        *request, F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))).alias("salt")
-    )
-    salted_teams = teams.withColumn("salt", F.pmod(F.hash("team"), F.lit(JOIN_SALTS)))
-    everyone = salted_teams.join(salts, [*LEAGUE_SEASON, "salt"]).drop("salt")
+    everyone = salted_join(teams, requests.where(wants_all).select(*request), LEAGUE_SEASON, "team")
     return teams.join(names, TEAM_SEASON).unionByName(everyone)
 
 
@@ -428,7 +423,7 @@ def compare_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     stat = F.col("stat")
     requests = requests.where(stat.isin(*SERIES_LABELS)).withColumn("season", F.get(F.split("season_label", "/"), 1))
     team_games = team_games.join(counted_keys(requests, LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
-    chosen = chosen_teams(requests, team_games.select(*TEAM_SEASON).distinct())
+    chosen = chosen_teams(requests, team_games.select(*TEAM_SEASON).distinct().checkpoint())
     match_days = team_games.select(*TEAM_SEASON, "match_day", *SERIES_LABELS.values()).distinct()
     value = F.coalesce(*[F.when(stat == label, F.col(column)) for label, column in SERIES_LABELS.items()])
     return match_days.join(chosen, TEAM_SEASON).select(
@@ -463,7 +458,7 @@ def compare_rolling_averages(
 
     requests = requests.withColumn("season", F.get(F.split("season_label", "/"), 1))
     games = games.join(counted_keys(requests, LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
-    chosen = chosen_teams(requests, team_sides(games).select(*TEAM_SEASON).distinct())
+    chosen = chosen_teams(requests, team_sides(games).select(*TEAM_SEASON).distinct().checkpoint())
     return (
         previous_four_series(games, list(PREVIOUS_FOUR))
         .join(chosen, TEAM_SEASON)
@@ -479,7 +474,7 @@ def either_side_games(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = requests.withColumn("season", F.get(F.split("season_label", "/"), 1))
     games = games.join(counted_keys(requests, LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
     game = ["game_id", "game_number", "game_date", "home_team", "away_team", "fthg", "ftag"]
-    chosen = chosen_teams(requests, team_sides(games).select(*TEAM_SEASON).distinct())
+    chosen = chosen_teams(requests, team_sides(games).select(*TEAM_SEASON).distinct().checkpoint())
     sides = team_sides(games.select(*LEAGUE_SEASON, *game).distinct()).join(chosen, TEAM_SEASON)
     at_home = F.col("venue") == "home"
     chosen_side = F.when(F.every(at_home), "home").when(F.every(~at_home), "away").otherwise("both")

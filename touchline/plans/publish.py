@@ -18,7 +18,7 @@ from touchline.functions.football import (
     team_sides,
 )
 from touchline.functions.poisson import with_market_chances
-from touchline.functions.skew import JOIN_SALTS, number_rows
+from touchline.functions.skew import number_rows, salted_join
 from touchline.operators.ratings import STARTING_FORM, replay_form
 from touchline.sources.folders import ensure_checkpoint_dir, mark_complete, next_version, scratch_folder
 from touchline.sources.schemas import (
@@ -182,11 +182,7 @@ def forecast_pairings(pairings: DataFrame, games: DataFrame) -> DataFrame:
     A strength is the team's mean goals at its venue over the league's mean there. It is null
     without a game at that venue or where the league's mean is 0, and then so are the percentages.
     """
-    leagues = (
-        games.groupBy("league")
-        .agg(F.avg("fthg").alias("league_home"), F.avg("ftag").alias("league_away"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    )
+    leagues = games.groupBy("league").agg(F.avg("fthg").alias("league_home"), F.avg("ftag").alias("league_away"))
     at_home = games.groupBy("league", "home_team").agg(
         F.avg("fthg").alias("home_scores"), F.avg("ftag").alias("home_concedes")
     )
@@ -194,8 +190,7 @@ def forecast_pairings(pairings: DataFrame, games: DataFrame) -> DataFrame:
         F.avg("ftag").alias("away_scores"), F.avg("fthg").alias("away_concedes")
     )
     expected = (
-        pairings.withColumn("salt", F.pmod(F.hash("home_team", "away_team"), F.lit(JOIN_SALTS)))
-        .join(leagues, ["league", "salt"], "left")
+        salted_join(pairings, leagues, ["league"], F.struct(*PAIRING), "left")
         .join(at_home, ["league", "home_team"], "left")
         .join(away, ["league", "away_team"], "left")
         .withColumns(

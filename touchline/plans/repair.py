@@ -44,14 +44,14 @@ def merge_team_name_variants(spark: SparkSession, data_dir: str, output_dir: str
         return composed.str.lower().str.strip(" ").str.replace(" +", " ", regex=True)
 
     def count_mentions(folder: str) -> DataFrame:
-        mentions = [
+        parts = [
             spark.read.schema(schema)
             .parquet(f"{folder}/{name}.parquet")
             .withColumn("team", F.explode(F.array(*[column for column in TEAM_COLUMNS if column in schema.names])))
             .select(F.lit(name).alias("dataset"), "league", "team")
             for name, schema in DATASETS.items()
         ]
-        return reduce(DataFrame.union, mentions).groupBy("dataset", "league", "team").agg(F.count("*").alias("mentions"))
+        return reduce(DataFrame.union, parts).groupBy("dataset", "league", "team").agg(F.count("*").alias("mentions"))
 
     before = count_mentions(data_dir).checkpoint()
     commonest_first = Window.partitionBy("league", "folded").orderBy(F.desc("mentions"), "team")

@@ -296,7 +296,8 @@ def export_league_folders(spark: SparkSession, data_dir: str, root: str | None =
 
     for name, rows in datasets.items():
         draft = f"{root}/_draft-{run}/{name}"
-        stored = [F.col(column).alias(DASHBOARD_NAMES.get(column, column.upper())) for column in rows.drop("league").columns]
+        columns = rows.drop("league").columns
+        stored = [F.col(column).alias(DASHBOARD_NAMES.get(column, column.upper())) for column in columns]
         in_order = rows.withColumn("key", F.md5("league")).orderBy("key", *orders.get(name, SORT_ORDERS[name]))
         in_order.select("key", *stored).write.parquet(draft, partitionBy="key")
         rows.select(*stored).limit(0).write.parquet(f"{draft}/empty")
@@ -305,8 +306,9 @@ def export_league_folders(spark: SparkSession, data_dir: str, root: str | None =
             copy_file(spark, empty_file, f"{draft}/key={key}/part-00000.parquet")
 
     summaries, folders = [], spark.createDataFrame(leagues[["league", "folder"]], "league string, folder string")
+    shown_ids = {"fixtures": F.when(~F.col("played"), F.col("game_id")), "poisson_probabilities": F.col("forecast_id")}
+    keys = dict(zip(leagues["folder"], leagues["key"]))
     for name in DATASETS:
-        keys = dict(zip(leagues["folder"], leagues["key"]))
         earlier = {path.split("/")[-2] for path in find_paths(spark, f"{root}/[^_]*/{name}")}
         for folder in sorted(earlier | keys.keys()):
             if folder in earlier:
@@ -315,8 +317,7 @@ def export_league_folders(spark: SparkSession, data_dir: str, root: str | None =
                 promote(spark, f"{root}/_draft-{run}/{name}/key={keys[folder]}", f"{root}/{folder}/{name}")
 
         written = spark.read.parquet(f"{root}/[^_]*/{name}" if keys else f"{root}/_draft-{run}/{name}/empty")
-        shown_id = {"fixtures": F.when(~F.col("played"), F.col("game_id")), "poisson_probabilities": F.col("forecast_id")}
-        shown_id = shown_id.get(name, F.lit(None).cast("long"))
+        shown_id = shown_ids.get(name, F.lit(None).cast("long"))
         position = F.when(shown_id.isNotNull(), F.struct("file_name", "row_index"))
         folder = F.url_decode(F.regexp_replace(F.element_at(F.split("file_path", "/"), -3), r"\+", "%2B"))
         counts = (
