@@ -125,7 +125,7 @@ def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFr
     points from a node to a lesser one. The steps run when this function is called.
     """
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ends = batch.melt(list(within), value_name="end").groupby([*within, "end"])
             nodes, pairs = ends.size().index.to_frame(index=False), ends.ngroup().to_numpy().reshape(2, -1)
@@ -139,7 +139,7 @@ def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFr
     ensure_checkpoint_dir(links.sparkSession)
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     links = links.select(*within, node, other).distinct().sortWithinPartitions(*within, "node")
-    links = links.mapInPandas(contract, links.schema).where(other < node).distinct().checkpoint()
+    links = links.mapInPandas(to_stars, links.schema).where(other < node).distinct().checkpoint()
     while True:
         both_ways = links.unionByName(links.select(*within, other.alias("node"), node.alias("other")))
         ends = both_ways.groupBy(*within, "node").agg(F.min(other).alias("least"), F.count("*").alias("degree"))
