@@ -46,7 +46,8 @@ def test_lines_go_as_when_each_is_compared_with_all_earlier_ones(spark, max_edit
         words = rng.choices([words, prose(rng, rng.randint(3, 9), vocabulary=3), []], [6, 3, 1])[0]
         return rng.choice("   \t").join(words)
 
-    rows = [(doc_id, "\n".join(line() for _ in range(rng.randint(1, 8)))) for doc_id in rng.sample(range(-50, 999), 120)]
+    doc_ids = rng.sample(range(-50, 999), 120)
+    rows = [(doc_id, "\n".join(line() for _ in range(rng.randint(1, 8)))) for doc_id in doc_ids]
     rows += [*ODD_ROWS, rows[0]]
 
     cleaned = lines.drop_repeated_lines(documents_of(spark, rows), max_edits, min_words=4)
@@ -55,12 +56,13 @@ def test_lines_go_as_when_each_is_compared_with_all_earlier_ones(spark, max_edit
     assert Counter(map(tuple, found)) == one_by_one(rows, max_edits, 4)
 
 
-def test_an_edit_at_the_end_of_a_very_long_line_is_seen(spark):
+def test_very_long_and_very_repetitive_lines_are_compared_whole(spark):
     start = " ".join(prose(random.Random(0), 100_000))
     rows = [(1, f"{start} one two"), (2, f"kept\n{start} one 2"), (3, f"{start} three four")]
+    rows += [(4, "la " * 50_000), (5, "la " * 20_000 + "di " + "la " * 29_999), (6, "la " * 50_001)]
 
     cleaned = lines.drop_repeated_lines(documents_of(spark, rows))
-    assert dict(cleaned.select("doc_id", "text").collect()) == dict(rows) | {2: "kept"}
+    assert dict(cleaned.select("doc_id", "text").collect()) == dict(rows) | {2: "kept", 5: "", 6: ""}
 
 
 def test_bounded_edit_check_agrees_with_the_full_distance():

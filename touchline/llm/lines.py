@@ -151,29 +151,36 @@ def _lines_with_shared_variants(lines: DataFrame, total_bytes: int, max_edits: i
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """The digests of the distinct lines that are within ``max_edits`` of one that comes ``first``.
 
-    Two lines with a common variant differ by the words in their gaps, so the gaps alone say how
-    many edits that takes. Of all the lines with the same variant and gaps, such as those filled
-    into one template, only the earliest is therefore needed as a partner.
+    Two lines with a common variant differ by one edit for each of their gaps, where a gap that both
+    have is a single replacement. So lines are joined on the variant and on each choice of gaps to
+    have in common. Of those that agree in all this and in their number of gaps, such as the lines
+    filled into one template, only the earliest is needed as a partner.
     """
 
     @F.pandas_udf("boolean")
     def are_close(texts: pd.Series, others: pd.Series) -> pd.Series:
-        pairs = zip(texts, others)
-        return pd.Series((within_edits(a.encode().split(), b.encode().split(), max_edits) for a, b in pairs), dtype=bool)
+        pairs = ((text.encode().split(), other.encode().split()) for text, other in zip(texts, others))
+        return pd.Series((within_edits(*pair, max_edits) for pair in pairs), dtype=bool)
 
     # Words missing at the same spot are numbered apart, so that the gaps can be handled as a set.
     gaps = F.col("gaps")
-    numbered = F.transform(gaps, lambda gap, index: gap.cast("long") * max_edits + index + 1 - F.array_position(gaps, gap))
-    postings = lines.select("digest", "first", F.inline("variants")).withColumn(
-        "gaps", F.filter(numbered, lambda gap: gap >= 0)
+    numbered = F.transform(gaps, lambda gap, index: gap * max_edits + index + 1 - F.array_position(gaps, gap))
+    choices = F.aggregate(
+        gaps,
+        F.array(F.array()).cast("array<array<long>>"),
+        lambda so_far, gap: F.concat(so_far, F.transform(so_far, lambda chosen: F.array_append(chosen, gap))),
     )
-    partners = (
-        postings.groupBy("variant", gaps.alias("partner_gaps"))
-        .agg(F.min(F.struct("first", "digest")).alias("partner"))
+    postings = (
+        lines.select("digest", "first", F.inline("variants"))
+        .withColumn("gaps", F.filter(numbered, lambda gap: gap >= 0))
+        .select("digest", "first", "variant", F.size(gaps).alias("n_gaps"), F.explode(choices).alias("common"))
     )
+    earliest = F.min(F.struct("first", "digest")).alias("partner")
+    partners = postings.groupBy("variant", "common", F.col("n_gaps").alias("partner_gaps")).agg(earliest)
+    n_edits = F.col("n_gaps") + F.col("partner_gaps") - F.size("common")
     pairs = checkpoint_and_free(
-        salted_join(postings, partners, ["variant"], "digest")
-        .where((F.col("partner.first") < F.col("first")) & (F.size(F.array_union(gaps, "partner_gaps")) <= max_edits))
+        salted_join(postings, partners, ["variant", "common"], "digest")
+        .where((F.col("partner.first") < F.col("first")) & (n_edits <= max_edits))
         .select("digest", F.col("partner.digest").alias("partner"))
         .distinct()
     )
