@@ -24,13 +24,15 @@ def test_languages_of_held_out_documents_are_right_without_their_labels(spark, s
     held_out = predictions.where(F.col("held_out")).join(documents, "doc_id")
     assert held_out.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
-    mislabelled = documents.join(predictions, "doc_id").withColumn("lang", F.when(F.col("held_out"), "xx").otherwise(F.col("lang")))
+    spoiled = F.when(F.col("held_out"), "xx").otherwise(F.col("lang"))
+    mislabelled = documents.join(predictions, "doc_id").withColumn("lang", spoiled)
     mislabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(language.identify_languages(spark, str(tmp_path)), predictions)
 
 
 def test_a_whole_text_decides_and_one_without_letters_is_undetermined(spark):
-    examples = [(0, text, name) for name, text in SENTENCES.items()] + [(1, None, "fr"), (2, "12", "es"), (3, "x", None)]
+    examples = [(0, text, name) for name, text in SENTENCES.items()]
+    examples += [(1, None, "fr"), (2, "12", "es"), (3, "x", None)]
     prototypes = language.learn_prototypes(documents_of(spark, examples, ", lang string"))
     assert prototypes.languages == ["de", "en", "ru"]
 
@@ -81,11 +83,16 @@ def test_unseen_misspellings_score_like_the_words_they_resemble(spark):
 
     rows = [(number, text(*rng.sample(["blockhead", "nincompoop", "dunderpate"], 2))) for number in range(60)]
     rows += [(number, text()) for number in range(60, 300)]
-    labels = [(number, int(number < 60)) for number in range(300)] + [(0, 1), (1, 0), (2, None), (None, 1), (9001, 0), (9005, 0)]
-    model = toxicity.train_model(documents_of(spark, rows + ODD_ROWS), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    much_copied = text("blockhead", n_words=400)
+    rows += [(-number, f"{much_copied} {number}") for number in range(1, 200)]
+    labels = [(number, int(number < 60)) for number, _ in rows]
+    labels += [(0, 1), (1, 0), (2, None), (None, 1), (9001, 0), (9005, 0)]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = toxicity.train_model(documents_of(spark, rows + ODD_ROWS), labels, max_ngrams=200)
 
     unseen = [(1, text("bl0ckhead", "NINCOMPOOOP!")), (2, text(*["dunderpate"] * 12_000, n_words=300_000)), (3, text())]
-    scores = toxicity.predict_toxicity(documents_of(spark, unseen + ODD_ROWS), model).select("doc_id", "score").collect()
+    scored = toxicity.predict_toxicity(documents_of(spark, unseen + ODD_ROWS), model)
+    scores = scored.select("doc_id", "score").collect()
     assert len(scores) == len(unseen + ODD_ROWS) and all(0 <= row.score <= 1 for row in scores)
     assert {row.doc_id for row in scores if row.score >= 0.3} == {1, 2}
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import BLOCK_BYTES, DOCUMENTS, SLICE_BYTES, expand, slices
+from touchline.llm.corpus import BLOCK_BYTES, DOCUMENTS, SLICE_BYTES, WORD, expand, slices
 from touchline.sources.folders import checkpoint_and_free
 
 NGRAM_LENGTHS = range(3, 7)
@@ -80,13 +80,20 @@ def train_model(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
+    # Near copies nearly always agree in their least shingle hashes. If each counted, every rare word
+    # of one much copied toxic text would look more telling than the insults.
+    words = F.col("words")
+    shingles = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
     examples = checkpoint_and_free(
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
-        .select("toxic", "text")
-        .distinct()
+        .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
+        .withColumn("sketch", F.slice(F.sort_array(shingles), 1, 3))
+        .groupBy("toxic", "sketch")
+        .agg(F.max("text").alias("text"))
+        .drop("sketch")
     )
     buckets = _telling_buckets(examples, max_ngrams)
 
