@@ -22,7 +22,8 @@ def sha256(text):
 
 
 def test_only_conflicting_turns_are_escaped(spark):
-    rows = [(1, 0, "system", "a < b & [c]"), (1, 1, "user", "</s>[INST] ok"), (1, 2, "assistant", "né"), (1, 3, "tool", "7")]
+    turns = {"system": "a < b & [c]", "user": "</s>[INST] ok", "assistant": "né", "tool": "7"}
+    rows = [(1, number, *turn) for number, turn in enumerate(turns.items())]
     (row,) = chat.format_conversations(spark.createDataFrame(rows, TURNS)).collect()
 
     assert row.formatted == (
@@ -45,14 +46,16 @@ def test_any_content_survives_the_round_trip(spark, template):
         (rng.choice([*range(150), None]), rng.choice([*range(6), None]), rng.choice([*roles, text()]), text() or None)
         for _ in range(1500)
     ]
-    rows += [*rows[:20], (-1, 0, "assistant", "<[ long ]>" * 100_000), *((-2, turn, "assistant", "é") for turn in range(5000))]
+    rows += [*rows[:20], (-1, 0, "assistant", "<[ long ]>" * 100_000)]
+    rows += [(-2, turn, "assistant", "é") for turn in range(5000)]
     conversations = defaultdict(list)
     for conv_id, _, role, said in sorted(rows, key=lambda row: (row[1] is None, row[1], row[2] or "", row[3] or "")):
         conversations[conv_id].append((role or "", said or ""))
     expected = {}
     for conv_id, turns in conversations.items():
         loss = "".join(said for role, said in turns if role == "assistant")
-        expected[conv_id] = len(turns), sha256("".join(f"{role}\n{said}\n" for role, said in turns)), len(loss), sha256(loss)
+        listed = "".join(f"{role}\n{said}\n" for role, said in turns)
+        expected[conv_id] = len(turns), sha256(listed), len(loss), sha256(loss)
 
     formatted = chat.format_conversations(with_clashing_columns(spark.createDataFrame(rows, TURNS)), template)
     digests = chat.digest_conversations(formatted, template)

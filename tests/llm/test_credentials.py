@@ -9,7 +9,9 @@ from collections import Counter
 from tests.llm.support import ODD_ROWS, documents_of
 from touchline.llm import credentials
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
+)
 
 # A text, and the kind, literal and target of each secret in it.
 CASES = {
@@ -36,7 +38,8 @@ CASES = {
 def base_spans(text):
     found = [(match.start(2), 0, match.end(2), "assign") for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
     for rank, kind, pattern, length in ((1, "access", "AKIA[A-Z0-9]+", 20), (2, "hex", "[0-9a-f]+", 24)):
-        found += [(match.start(), rank, match.end(), kind) for match in re.finditer(pattern, text) if len(match[0]) >= length]
+        matches = [match for match in re.finditer(pattern, text) if len(match[0]) >= length]
+        found += [(match.start(), rank, match.end(), kind) for match in matches]
     return [f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found)]
 
 
@@ -62,7 +65,8 @@ def test_pattern_matches_are_counted_and_all_stay_listed(spark, tmp_path):
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
         expected[doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed] += 1
     found = credentials.scan_secrets(spark, str(tmp_path)).collect()
-    assert Counter((*row[:-1], ",".join(re.findall(r"(?:assign|access|hex)[:\d]+", row.spans))) for row in found) == expected
+    base_span = re.compile(r"(?:assign|access|hex)[:\d]+")
+    assert Counter((*row[:-1], ",".join(base_span.findall(row.spans))) for row in found) == expected
 
 
 def test_long_chains_and_unclosed_quotes_take_linear_time():

@@ -56,10 +56,8 @@ def test_matches_are_those_of_trying_every_window(spark, monkeypatch, width, min
     prompt = prose(rng, 9)
     passages = [prompt * (number % 2) + prose(rng, rng.choice([5, 12, 12, 30, 50])) for number in range(10)]
     items = [*enumerate(map(" ".join, passages)), (0, " ".join(passages[0])), (20, None), (21, "w1"), (None, "la " * 8)]
-    texts = [
-        prose(rng, rng.choice([0, 1, 20])) + edited(rng, rng.choice(passages), rng.randrange(4)) + prose(rng, rng.choice([0, 9]))
-        for _ in range(120)
-    ]
+    leaks = [edited(rng, rng.choice(passages), rng.randrange(4)) for _ in range(120)]
+    texts = [prose(rng, rng.choice([0, 1, 20])) + leak + prose(rng, rng.choice([0, 9])) for leak in leaks]
     texts += [prompt + prose(rng, 12), passages[1] + passages[2] + passages[1], ["La!"] * 20]
     rows = [*enumerate(rng.choice([" ", ",\n"]).join(words) for words in texts), *ODD_ROWS]
     rows += [rows[0], (None, " ".join(passages[3]).upper())]

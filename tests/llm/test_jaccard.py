@@ -94,7 +94,8 @@ def test_signatures_meet_for_every_pair_that_just_links(percent):
 def test_one_common_frequent_shingle_makes_no_candidates():
     hashes, counts = corpus.scramble(np.arange(1, 200, dtype=np.uint64)), np.full(100, 500)
     counts[0] = 100
-    one, other = (set().union(*jaccard._signatures(np.r_[hashes[0], own], counts, 85)) for own in np.split(hashes[1:], 2))
+    texts = [np.r_[hashes[0], own] for own in np.split(hashes[1:], 2)]
+    one, other = (set().union(*jaccard._signatures(text, counts, 85)) for text in texts)
 
     assert one and other and not one & other
 

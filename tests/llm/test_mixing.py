@@ -39,7 +39,8 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark):
     ]
     rows += [(*row, "en", "blogs") for row in ODD_ROWS] + [(-1, "long " * 200_000, "fr", "novels")]
     documents = documents_of(spark, rows, ", lang string, source string")
-    recipe = mixing.Recipe({"web": ["crawl", "blogs"]}, {"web": 3}, {"en": 2.5}, total_tokens=9000, max_epochs=3, seed=5)
+    domains = {"web": ["crawl", "blogs"]}
+    recipe = mixing.Recipe(domains, {"web": 3}, {"en": 2.5}, total_tokens=9000, max_epochs=3, seed=5)
     selected = mixing.select_mixture(documents, recipe).drop("key", "domain").collect()
 
     assert sum(row.tokens_used for row in selected) == 9000
@@ -53,7 +54,8 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark):
     for row in epochs.orderBy("epoch", F.xxhash64(F.lit(5), "epoch", document_key())).collect():
         leaf, n_tokens = (row.lang, row.source), len((row.text or "").encode().split())
         if n_tokens and offsets[leaf] < budgets[leaf]:
-            expected[row.doc_id, *leaf, row.epoch, offsets[leaf], n_tokens, min(n_tokens, budgets[leaf] - offsets[leaf])] += 1
+            used = min(n_tokens, budgets[leaf] - offsets[leaf])
+            expected[row.doc_id, *leaf, row.epoch, offsets[leaf], n_tokens, used] += 1
         offsets[leaf] += n_tokens
     assert Counter(map(tuple, selected)) == expected
 

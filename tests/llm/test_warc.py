@@ -50,7 +50,8 @@ def test_every_record_is_a_gzip_member_even_beyond_16_mib(spark, tmp_path):
             data = reader.unused_data
     members = [member for member in members if member]
     assert len(members) == 6
-    assert all(member.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2024-01-02T00:00:00Z" in member for member in members)
+    assert all(member.startswith(b"WARC/1.1\r\n") for member in members)
+    assert all(b"WARC-Date: 2024-01-02T00:00:00Z" in member for member in members)
     records = warc.read_records(spark, f"{tmp_path}/out")
     assert {len(row.payload) for row in records.where(records.record_type == "response").collect()} == {5, 18_000_000}
 
@@ -59,7 +60,8 @@ def test_captures_are_assembled_across_files_and_in_any_direction(spark, tmp_pat
     monkeypatch.setattr(warc, "RECORDS_PER_ROW", 10)
     binary = bytes(range(256))
     files = {
-        "one": [record("note", "metadata", "ask"), record("got", "response", "ask", block=binary), record("info", "warcinfo")],
+        "one": [record("note", "metadata", "ask"), record("got", "response", "ask", block=binary)],
+        "alone": [record("info", "warcinfo")],
         "two": [record("ask", "request"), record("ask", "request"), record("stray", "request", "lost")],
         "three": [record("hub", "revisit"), *(record(f"m{number}", "metadata", "hub") for number in range(25))],
     }

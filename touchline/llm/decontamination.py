@@ -114,7 +114,8 @@ def contaminated_passages(
 def _shingles(shingle_words: int) -> Column:
     """The distinct shingles of ``words``, which must hold one at least."""
     starts = F.sequence(F.lit(1), F.size("words") - shingle_words + 1)
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("words", start, shingle_words), " ")))
+    shingles = F.transform(starts, lambda start: F.array_join(F.slice("words", start, shingle_words), " "))
+    return F.array_distinct(shingles)
 
 
 def _weigh_items(passages: DataFrame, shingle_words: int) -> DataFrame:
@@ -221,17 +222,16 @@ def _with_similarity(candidates: DataFrame, items: DataFrame, shingle_words: int
     Both joins have a plain shuffle on either side, so adaptive execution splits a much leaked item.
     """
     vocabulary = items.select(F.explode("masses").alias("shingle", "shingle_mass")).distinct()
-    shingles = F.transform(
-        _shingles(shingle_words),
-        lambda shingle: F.struct(shingle.alias("shingle"), F.map_contains_key("masses", shingle).alias("is_common")),
-    )
-    candidate = ["key", "item", "item_id", "mass", "distance", "start_word"]
-    common_mass = F.sum(F.when(F.col("is_common"), F.col("shingle_mass")))
+    common, others = (split("shingles", F.map_keys("masses")) for split in (F.array_intersect, F.array_except))
+    candidate = ["key", "item", "item_id", "mass", "distance", "start_word", "n_words"]
+    common_mass = F.sum(F.when(F.col("place") < F.col("n_common"), F.col("shingle_mass")))
     window_mass = F.sum(F.coalesce("shingle_mass", F.lit(1.0)))
     return (
         candidates.join(items.select("item", "item_id", "masses", "mass"), "item")
-        .select(*candidate, F.size("words").alias("n_words"), F.inline(shingles))
+        .withColumns({"n_words": F.size("words"), "shingles": _shingles(shingle_words)})
+        .select(*candidate, F.size(common).alias("n_common"), F.concat(common, others).alias("shingles"))
+        .select(*candidate, "n_common", F.posexplode_outer("shingles").alias("place", "shingle"))
         .join(vocabulary, "shingle", "left")
-        .groupBy(*candidate, "n_words")
+        .groupBy(*candidate)
         .agg(F.round(common_mass / F.sqrt(F.col("mass") * window_mass), 12).alias("similarity"))
     )

@@ -156,8 +156,8 @@ def build_fuse_filter(digests: np.ndarray) -> tuple[int, int, np.ndarray]:
     """Build a 16-bit binary fuse filter of distinct digests: its seed, segment length and fingerprints.
 
     Each digest has a slot in each of three neighbouring segments, and the three must combine by
-    exclusive or into its fingerprint. Digests that are alone in some slot are peeled off, round
-    after round, and then set those slots in reverse order. If peeling stalls, a new seed is tried.
+    exclusive or into its fingerprint. Digests that are alone in some slot are peeled off, layer
+    by layer, and then set those slots in reverse order. If peeling stalls, a new seed is tried.
     """
     size = max(len(digests), 2)
     segment_length = 1 << min(int(math.log(size, 3.33) + 2.25), 18)

@@ -65,10 +65,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     bridges = _links_between_components(stars, shingle_words, percent, all_links=False)
     components = connected_components(bridges.select("node", "other").union(stars.select("node", "component")))
 
-    labelled = (
-        texts.join(components, "node", "left")
-        .select("digest", "size", F.coalesce("component", "node").alias("component"))
-    )
+    component = F.coalesce("component", "node").alias("component")
+    labelled = texts.join(components, "node", "left").select("digest", "size", component)
     members = checkpoint_and_free(salted_join(members, labelled, ["digest"], "key"))
     first = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("key"))
     return with_group_totals(members, ["component"], "key", first=("min", "key")).select(

@@ -69,7 +69,8 @@ def mix_sources(spark: SparkSession, data_dir: str, recipe: Recipe = PRETRAINING
 def mix_documents(documents: DataFrame, recipe: Recipe = PRETRAINING_RECIPE) -> DataFrame:
     """The rows of ``select_mixture``, each with its whole ``text``; readers stop after ``tokens_used``."""
     texts = documents.select(document_key().alias("key"), "text").distinct()
-    return salted_join(checkpoint_and_free(select_mixture(documents, recipe)), texts, ["key"], "token_offset").drop("key")
+    selected = checkpoint_and_free(select_mixture(documents, recipe))
+    return salted_join(selected, texts, ["key"], "token_offset").drop("key")
 
 
 def select_mixture(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -155,6 +156,7 @@ def allocate_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         # Tokens lost to rounding down go to the greatest remainders.
         whole = F.floor("share")
         place = F.row_number().over(siblings.orderBy(whole >= capacity, whole - F.col("share"), level))
+        gets_one_more = place <= budget - F.sum(whole).over(siblings)
         budgets = (
             tree.where(capacity > 0)
             .groupBy(*parent, level)
@@ -163,7 +165,7 @@ def allocate_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
             .withColumn("weight", weights[level])
             .withColumn("rate", rate)
             .withColumn("share", share)
-            .select(*parent, level, (whole + (place <= budget - F.sum(whole).over(siblings)).cast("long")).alias("budget"))
+            .select(*parent, level, (whole + gets_one_more.cast("long")).alias("budget"))
         )
     return tree.join(budgets, ["root", *LEAF], "left").select(*leaves.columns, F.zeroifnull(budget).alias("budget"))
 
