@@ -464,9 +464,9 @@ def season_simulation(
         pieces.applyInArrow(count_totals, tally)
         .groupBy("league", "total")
         .applyInArrow(add_pieces, tally)
-        .join(teams.select("league", "piece").distinct(), "league")
+        .join(teams.select("league", F.col("piece").alias("for_piece")).distinct(), "league")
     )
-    return pieces.cogroup(tallies.groupBy("league", "piece")).applyInArrow(
+    return pieces.cogroup(tallies.groupBy("league", "for_piece")).applyInArrow(
         place_teams,
         "league string, team string, points long, games_left long, "
         "title_chance double, top_four_chance double, bottom_three_chance double, mean_finish double",
