@@ -8,6 +8,7 @@ storage that Spark reaches, and a retried task leaves no partial archive.
 
 import gzip
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -15,16 +16,38 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from touchline.functions.skew import GROUP_SALTS, salted_join, with_group_totals
-from touchline.sources.folders import checkpoint_and_free, checkpoint_iteration, find_paths, promote, scratch_folder
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from touchline.functions.skew import GROUP_SALTS, salted_join
+from touchline.sources.folders import (
+    checkpoint_and_free,
+    checkpoint_iteration,
+    find_paths,
+    freeing_shuffles,
+    promote,
+    scratch_folder,
+)
 
 RECORD_START = "WARC/1."
 BLANK_LINE = b"\r\n\r\n"
-CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
-HTTP_CONTENT = re.compile(rb"\r\ncontent-type:[ \t]*application/http", re.IGNORECASE)
+FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+RECORDS = pa.schema(
+    {
+        "archive": pa.string(),
+        "record_id": pa.string(),
+        "record_type": pa.string(),
+        "concurrent_to": pa.list_(pa.string()),
+        "refers_to": pa.string(),
+        "target_uri": pa.string(),
+        "date": pa.string(),
+        "head": pa.string(),
+        "http_head": pa.string(),
+        "payload": pa.binary(),
+    }
+)
+
 # The record types that hold what was fetched. A capture has one of them.
 MAIN_TYPES = ["response", "revisit", "resource"]
 
@@ -156,7 +179,8 @@ def write_archives(pages: DataFrame, archive_dir: str, captured_at: datetime, mi
         return records.map(member)
 
     records = captures.select(F.explode(F.array(request, main, metadata)).alias("record"))
-    records.select(compress("record").cast("string")).write.text(archive_dir, compression="none", lineSep="\0")
+    with freeing_shuffles(pages.sparkSession):
+        records.select(compress("record").cast("string")).write.text(archive_dir, compression="none", lineSep="\0")
     for part in find_paths(pages.sparkSession, f"{archive_dir}/part-*.txt"):
         promote(pages.sparkSession, part, part.removesuffix(".txt") + ".warc.gz")
 
@@ -168,7 +192,6 @@ def read_records(spark: SparkSession, archive_dir: str) -> DataFrame:
     Absent headers are null. Files are streamed, so their size does not matter. A file that is cut
     short or is no WARC file fails the job with its name.
     """
-    schema = pa.schema({"archive": pa.string(), "head": pa.string(), "http_head": pa.string(), "payload": pa.binary()})
 
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark cuts each file wherever RECORD_START occurs, and a gzip file's pieces arrive in
@@ -186,30 +209,15 @@ def read_records(spark: SparkSession, archive_dir: str) -> DataFrame:
                 if record := _split_record(pending, archive):
                     records.append(record)
                     pending = bytearray()
-            yield pa.RecordBatch.from_pylist(records, schema)
+            yield pa.RecordBatch.from_pylist(records, RECORDS)
         if pending:
             raise ValueError(f"{archive} is not a whole WARC file")
 
-    def header(name: str) -> Column:
-        return F.regexp_extract_all("head", F.lit(rf"\r\n(?i){name}:[ \t]*([^\r\n]*)"), 1)
-
     return (
         spark.read.text(archive_dir, lineSep=RECORD_START, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("archive"), F.col("value").cast("binary").alias("piece"))
-        .mapInArrow(frame, "archive string, head string, http_head string, payload binary")
-        .withColumn("head", F.regexp_replace("head", r"\r\n[ \t]+", " "))
-        .select(
-            "archive",
-            F.get(header("WARC-Record-ID"), 0).alias("record_id"),
-            F.get(header("WARC-Type"), 0).alias("record_type"),
-            header("WARC-Concurrent-To").alias("concurrent_to"),
-            F.get(header("WARC-Refers-To"), 0).alias("refers_to"),
-            F.get(header("WARC-Target-URI"), 0).alias("target_uri"),
-            F.get(header("WARC-Date"), 0).try_cast("timestamp").alias("date"),
-            "head",
-            "http_head",
-            "payload",
-        )
+        .mapInArrow(frame, from_arrow_schema(RECORDS))
+        .withColumn("date", F.col("date").try_cast("timestamp"))
     )
 
 
@@ -218,22 +226,37 @@ def _split_record(data: bytearray, archive: str) -> dict | None:
     head_end = data.find(BLANK_LINE)
     if head_end < 0:
         return None
-    length = CONTENT_LENGTH.search(data, 0, head_end)
-    if length is None:
+    head, fields = data[:head_end].decode(errors="replace"), defaultdict(list)
+    for line in FOLDED_LINE.sub(" ", head).split("\r\n")[1:]:
+        name, _, value = line.partition(":")
+        fields[name.lower()].append(value.strip())
+    first = {name: values[0] for name, values in fields.items()}
+
+    if not first.get("content-length", "").isdecimal():
         raise ValueError(f"{archive} has a record without a Content-Length")
     start = head_end + len(BLANK_LINE)
-    end = start + int(length[1])
+    end = start + int(first["content-length"])
     if len(data) < end:
         return None
     if data[end:].strip():
         raise ValueError(f"{archive} has a record with a wrong Content-Length")
 
-    http_head, payload = None, bytes(data[start:end])
-    if HTTP_CONTENT.search(data, 0, head_end):
+    http_head, payload = None, data[start:end]
+    if first.get("content-type", "").lower().startswith("application/http"):
         http_head, _, payload = payload.partition(BLANK_LINE)
         http_head = http_head.decode(errors="replace")
-    head = data[:head_end].decode(errors="replace")
-    return {"archive": archive, "head": head, "http_head": http_head, "payload": payload}
+    return {
+        "archive": archive,
+        "record_id": first.get("warc-record-id"),
+        "record_type": first.get("warc-type"),
+        "concurrent_to": fields["warc-concurrent-to"],
+        "refers_to": first.get("warc-refers-to"),
+        "target_uri": first.get("warc-target-uri"),
+        "date": first.get("warc-date"),
+        "head": head,
+        "http_head": http_head,
+        "payload": payload,
+    }
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -255,30 +278,29 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     links = records.select("record_id", F.explode("record.concurrent_to").alias("other"))
     links = links.union(links.select("other", "record_id"))
 
-    # Only ids travel here. Each round places the records that are one link from a placed one, and
-    # the usual archive needs a single round. Adaptive execution splits a much linked id.
-    placed = records.select("record_id", F.when(is_main, F.col("record_id")).alias("capture_id"))
+    # Only ids travel here. Each pass places the records that are one link from a placed one, and
+    # the usual archive needs a single pass. Adaptive execution splits a much linked id.
+    placed = records.where(is_main).select("record_id", F.col("record_id").alias("capture_id"))
+    waiting = records.where(~is_main).select("record_id")
     while True:
-        offers = (
-            links.join(placed.dropna().withColumnRenamed("record_id", "other"), "other")
-            .groupBy("record_id")
-            .agg(F.min("capture_id").alias("offer"))
+        offers = links.join(placed.withColumnRenamed("record_id", "other"), "other")
+        offered = checkpoint_iteration(
+            waiting.join(offers, "record_id", "left").groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
         )
-        offered = checkpoint_iteration(placed.join(offers, "record_id", "left"))
-        n_waiting, n_reached = offered.where(F.col("capture_id").isNull()).agg(F.count("*"), F.count("offer")).first()
-        placed = offered.select("record_id", F.coalesce("capture_id", "offer").alias("capture_id"))
+        n_waiting, n_reached = offered.agg(F.count("*"), F.count("capture_id")).first()
+        placed = placed.union(offered.dropna())
+        waiting = offered.where(F.col("capture_id").isNull()).select("record_id")
         if n_reached in (0, n_waiting):
             break
 
-    placed = placed.withColumn("capture_id", F.coalesce("capture_id", "record_id"))
-    placed = with_group_totals(placed, ["capture_id"], "record_id", n_records=("sum", F.lit(1)))
-    n_parts = F.ceil(F.col("n_records") / RECORDS_PER_ROW)
-    part = F.when(is_main, 0).otherwise(F.pmod(F.xxhash64("record_id"), n_parts))
+    crowded = placed.groupBy("capture_id").agg(F.ceil(F.count("*") / RECORDS_PER_ROW).alias("n_parts"))
+    placed = placed.join(checkpoint_and_free(crowded.where(F.col("n_parts") > 1)), "capture_id", "left")
+    part = F.when(is_main, 0).otherwise(F.zeroifnull(F.pmod(F.xxhash64("record_id"), "n_parts")))
     record, record_type = F.col("record"), F.col("record.record_type")
     is_other = ~is_main & ~F.coalesce(record_type.isin("request", "metadata"), F.lit(False))
     return (
-        records.join(placed, "record_id")
-        .groupBy("capture_id", part.alias("part"))
+        records.join(placed, "record_id", "left")
+        .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"), part.alias("part"))
         .agg(
             F.first(F.when(is_main, record), ignorenulls=True).alias("main"),
             F.sort_array(F.collect_list(F.when(record_type == "request", record))).alias("requests"),
