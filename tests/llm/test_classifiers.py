@@ -97,6 +97,18 @@ def test_unseen_misspellings_score_like_the_words_they_resemble(spark):
     assert {row.doc_id for row in scores if row.score >= 0.3} == {1, 2}
 
 
+def test_a_syllable_of_an_insult_does_not_make_a_short_text_toxic(spark):
+    rng = random.Random(0)
+    insults = [[rng.choice(["blockhead", "dunderpate"])] * 2 * (number < 60) for number in range(300)]
+    rows = [(number, " ".join(prose(rng, 60) + words), int(bool(words))) for number, words in enumerate(insults)]
+    examples = documents_of(spark, rows, ", toxic int")
+    model = toxicity.train_model(examples, examples)
+
+    short = ["down under", "go ahead", "a lock", "you dunderpate", "Blockhead!"]
+    scores = lookup(toxicity.predict_toxicity(documents_of(spark, enumerate(short)), model), "text", "score")
+    assert {text for text in short if scores[text] >= 0.3} == {"you dunderpate", "Blockhead!"}
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["no documents", "odd documents"])
 def test_held_out_labels_teach_nothing(spark, tmp_path, rows):
     documents = documents_of(spark, rows)

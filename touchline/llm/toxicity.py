@@ -7,6 +7,9 @@ of the word's n-grams, and so most of its vector.
 
 Only n-grams whose presence says something about the label get a vector; the others' is zero.
 A few words make a long text toxic, and the noise of a million idle vectors would drown them.
+For the same reason the vectors must be long, and an innocent word that shares a syllable with an
+insult could tip a short text. So the more evenly an n-gram is spread over both labels, the closer
+to zero its vector is held, and every bag is padded with a few neutral words.
 """
 
 import string
@@ -27,8 +30,16 @@ NGRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
 BUCKETS = 1 << BUCKET_BITS
 
-# The G statistic that an n-gram needs to get a vector; chance reaches 15 once in 10,000 times.
-MIN_EVIDENCE = 15.0
+# The G statistic that an n-gram needs to get a vector; chance reaches 7 less than once in 100 times.
+MIN_EVIDENCE = 7.0
+
+# An n-gram's contrast is the logarithm of how many times commoner it is under one label than under
+# the other. It needs the first of these to get a vector, which is damped below the second.
+MIN_CONTRAST = 1.0
+CLEAR_CONTRAST = 5.0
+
+# How many words with the zero vector are averaged in with those of every text.
+PADDING_WORDS = 30
 
 DIMENSIONS = 8
 STEPS = 200
@@ -95,7 +106,7 @@ def train_model(
         .agg(F.max("text").alias("text"))
         .drop("sketch")
     )
-    buckets = _telling_buckets(examples, max_ngrams)
+    buckets, contrasts = _telling_buckets(examples, max_ngrams)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +123,7 @@ def train_model(
         .toArrow()
         .sort_by("order")
     )
-    return _fit(bags, buckets)
+    return _fit(bags, buckets, (contrasts / CLEAR_CONTRAST) ** 2)
 
 
 def predict_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
@@ -131,7 +142,7 @@ def predict_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
             words, lengths = _split_words(texts[block])
             spellings, buckets = _subwords(words.dictionary)
             word_odds = np.bincount(spellings, bucket_odds[buckets], len(words.dictionary))[words.indices.to_numpy()]
-            log_odds[block] += np.bincount(expand(lengths)[0], word_odds, len(lengths)) / np.maximum(lengths, 1)
+            log_odds[block] += np.bincount(expand(lengths)[0], word_odds, len(lengths)) / (lengths + PADDING_WORDS)
         return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
     return documents.withColumn("score", probability("text"))
@@ -166,7 +177,7 @@ def _subwords(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ngram_shares(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text and bucket in it: the text's index, the bucket, and its occurrences per word."""
+    """For each text and bucket in it: the text's index, the bucket, and its occurrences per word of the bag."""
     words, lengths = _split_words(texts)
     spellings, buckets = _subwords(words.dictionary)
     if only is not None:
@@ -180,11 +191,11 @@ def _ngram_shares(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.n
     cells = rows[use] * BUCKETS + buckets[starts[used][use] + position]
     counts = pd.Series(repeats[use]).groupby(cells).sum()
     rows, buckets = np.divmod(counts.index.to_numpy(np.int64), BUCKETS)
-    return rows, buckets, counts.to_numpy() / lengths[rows]
+    return rows, buckets, counts.to_numpy() / (lengths[rows] + PADDING_WORDS)
 
 
-def _telling_buckets(examples: DataFrame, max_ngrams: int) -> np.ndarray:
-    """The buckets whose presence in a text depends most on its label, by the G-test, in rising order."""
+def _telling_buckets(examples: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted buckets whose presence in a text depends most on its label, by the G-test, and their contrasts."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int32)
@@ -202,21 +213,28 @@ def _telling_buckets(examples: DataFrame, max_ngrams: int) -> np.ndarray:
     n_toxic, n_clean = map(F.lit, examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first())
     toxic, clean = F.sum("toxic"), F.sum("clean")
     apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
+    contrast = F.abs(F.log((toxic + 0.5) / (n_toxic + 1)) - F.log((clean + 0.5) / (n_clean + 1)))
     telling = (
         examples.mapInArrow(count_texts, "bucket long, clean int, toxic int")
         .groupBy("bucket")
-        .agg((2 * (apart - log_likelihood(n_toxic, n_clean))).alias("evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .agg((2 * (apart - log_likelihood(n_toxic, n_clean))).alias("evidence"), contrast.alias("contrast"))
+        .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("contrast") >= MIN_CONTRAST))
         .orderBy(F.desc("evidence"), "bucket")
         .limit(max_ngrams)
+        .toArrow()
+        .sort_by("bucket")
     )
-    return np.sort(telling.toArrow()["bucket"].to_numpy())
+    return telling["bucket"].to_numpy(), telling["contrast"].to_numpy()
 
 
-def _fit(bags: pa.Table, buckets: np.ndarray) -> SubwordModel:
-    """Minimise the cross-entropy over the vectors and the softmax together, with full-batch Adam."""
+def _fit(bags: pa.Table, buckets: np.ndarray, scales: np.ndarray) -> SubwordModel:
+    """Minimise the cross-entropy over the vectors and the softmax together, with full-batch Adam.
+
+    Each vector is learned in units of its bucket's scale, so weight decay holds it harder the smaller that is.
+    """
     rows = pc.list_parent_indices(bags["columns"]).to_numpy()
-    columns, shares = pc.list_flatten(bags["columns"]).to_numpy(), pc.list_flatten(bags["shares"]).to_numpy()
+    columns = pc.list_flatten(bags["columns"]).to_numpy()
+    shares = pc.list_flatten(bags["shares"]).to_numpy() * scales[columns]
     targets = np.eye(2)[bags["toxic"].to_numpy().astype(int)]
 
     random = np.random.default_rng(0)
@@ -240,4 +258,4 @@ def _fit(bags: pa.Table, buckets: np.ndarray) -> SubwordModel:
             square += 0.01 * (gradient**2 - square)
             rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             values -= rate * mean / (np.sqrt(square) + 1e-12)
-    return SubwordModel(buckets, vectors, weights, bias)
+    return SubwordModel(buckets, vectors * scales[:, None], weights, bias)
