@@ -13,7 +13,7 @@ Words are runs of letters, marks and digits, in lower case. No Python runs on th
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.skew import counted_keys, salted_join, with_group_totals
@@ -80,7 +80,7 @@ def contaminated_passages(
     # A match must share min_similarity² of the item's squared weight, which takes so many shingles at least.
     needed = F.ceil(min_similarity**2 * F.col("mass") / F.array_max(F.map_values("masses")) - 1e-9)
     screen = checkpoint_and_free(
-        items.withColumn("needed", F.min(F.greatest(needed, F.lit(1))).over(Window.partitionBy("n_words")))
+        with_group_totals(items, ["n_words"], "item", needed=("min", F.greatest(needed, F.lit(1))))
         .select("n_words", F.col("needed").cast("int"), F.explode(F.map_keys("masses")).alias("shingle"))
         .select("n_words", "needed", F.xxhash64(F.split("shingle", " ")).alias("shingle_hash"))
         .distinct()
