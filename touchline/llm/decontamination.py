@@ -97,7 +97,7 @@ def contaminated_passages(
     )
     windows = checkpoint_and_free(_with_fingerprints(windows))
 
-    candidates = _within_radius(windows, items, radius).join(windows, "window")
+    candidates = checkpoint_and_free(_within_radius(windows, items, radius)).join(windows, "window")
     best = F.min_by(
         F.struct("similarity", "distance", "start_word", "n_words"),
         F.struct(-F.col("similarity"), -F.col("n_words"), "start_word", "distance"),
@@ -219,19 +219,25 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
 def _with_similarity(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
     """Work out the cosine of each window's and item's weighted shingles, to twelve places.
 
-    Both joins have a plain shuffle on either side, so adaptive execution splits a much leaked item.
+    The shingles that both have are weighed inside the row, and only the window's few others are
+    looked up. One item may have leaked into a large share of the corpus, so both joins are salted.
     """
+    in_window = F.map_from_arrays("shingles", F.array_repeat(F.lit(1), F.size("shingles")))
+    common = F.map_zip_with("masses", in_window, lambda _, mass, one: F.coalesce(mass * one, F.lit(0.0)))
+    candidate = ["key", "item", "item_id", "mass", "common_mass", "distance", "start_word", "n_words"]
+    compared = checkpoint_and_free(
+        salted_join(candidates, items.select("item", "item_id", "masses", "mass"), ["item"], "window")
+        .withColumns({"n_words": F.size("words"), "shingles": _shingles(shingle_words)})
+        .withColumn("common_mass", F.aggregate(F.map_values(common), F.lit(0.0), lambda total, mass: total + mass))
+        .select(*candidate, F.array_except("shingles", F.map_keys("masses")).alias("others"))
+    )
+
+    others = compared.select(*candidate, F.explode_outer("others").alias("shingle"))
     vocabulary = items.select(F.explode("masses").alias("shingle", "shingle_mass")).distinct()
-    common, others = (split("shingles", F.map_keys("masses")) for split in (F.array_intersect, F.array_except))
-    candidate = ["key", "item", "item_id", "mass", "distance", "start_word", "n_words"]
-    common_mass = F.sum(F.when(F.col("place") < F.col("n_common"), F.col("shingle_mass")))
-    window_mass = F.sum(F.coalesce("shingle_mass", F.lit(1.0)))
+    other_mass = F.when(F.col("shingle").isNull(), 0.0).otherwise(F.coalesce("shingle_mass", F.lit(1.0)))
+    window_mass = F.col("common_mass") + F.sum(other_mass)
     return (
-        candidates.join(items.select("item", "item_id", "masses", "mass"), "item")
-        .withColumns({"n_words": F.size("words"), "shingles": _shingles(shingle_words)})
-        .select(*candidate, F.size(common).alias("n_common"), F.concat(common, others).alias("shingles"))
-        .select(*candidate, "n_common", F.posexplode_outer("shingles").alias("place", "shingle"))
-        .join(vocabulary, "shingle", "left")
+        salted_join(others, vocabulary, ["shingle"], "key", "left")
         .groupBy(*candidate)
-        .agg(F.round(common_mass / F.sqrt(F.col("mass") * window_mass), 12).alias("similarity"))
+        .agg(F.round(F.col("common_mass") / F.sqrt(F.col("mass") * window_mass), 12).alias("similarity"))
     )
