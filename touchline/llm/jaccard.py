@@ -316,7 +316,7 @@ def _links_between_components(texts: DataFrame, shingle_words: int, percent: int
     index = entries.where(F.col("is_indexed")).select(
         "signature", F.col("side").alias("indexed_side"), F.col("chunk").alias("indexed_chunk")
     )
-    chunk_pairs = (
+    chunk_pairs = checkpoint_and_free(
         entries.join(index.drop("indexed_chunk").distinct(), "signature")
         .where((F.col("side") != F.col("indexed_side")) | (F.col("side") < 0))
         .join(index, ["signature", "indexed_side"])
@@ -331,11 +331,10 @@ def _links_between_components(texts: DataFrame, shingle_words: int, percent: int
                 links = _compare_chunks(probing.as_py(), indexed.as_py(), shingle_words, percent, all_links)
                 yield pa.RecordBatch.from_pylist(list(links), schema)
 
-    return (
-        chunk_pairs.join(chunks.toDF("indexed_chunk", "indexed_texts"), "indexed_chunk")
-        .join(chunks, "chunk")
-        .mapInArrow(compare, "node long, other long, similarity double")
-    )
+    # A text just outside a very large group meets every chunk of that group, on either side of the pair.
+    with_indexed = salted_join(chunk_pairs, chunks.toDF("indexed_chunk", "indexed_texts"), ["indexed_chunk"], "chunk")
+    with_both = salted_join(with_indexed, chunks, ["chunk"], "indexed_chunk")
+    return with_both.mapInArrow(compare, "node long, other long, similarity double")
 
 
 def _compare_chunks(
