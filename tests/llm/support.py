@@ -13,6 +13,7 @@ import touchline.llm
 
 # Names that the jobs use for columns of their own.
 CLASHING = ["key", "row", "digest", "node", "words", "lines", "score", "secrets", "count", "first", "n_exact", "_salt"]
+CLASHING += ["term", "rank", "n_words", "licenses", "base", "runs", "start", "length", "longest"]
 
 # A null id, a null, an empty and a blank text, a repeated row, and an id with two texts.
 ODD_ROWS = [
@@ -54,7 +55,7 @@ def documents_of(spark: SparkSession, rows: Iterable[tuple], more_columns: str =
 def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the corpus tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in ("documents", "pages", "conversations"):
+        for name in ("documents", "pages", "conversations", "benchmark"):
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = f"{path}/*.parquet" if path.is_dir() else path

@@ -1,6 +1,7 @@
-"""What the corpus jobs share: the documents table, word hashing, and counting features corpus-wide."""
+"""What the corpus jobs share: their tables, splitting and hashing words, and counting features corpus-wide."""
 
 import math
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,9 +21,14 @@ DOCUMENTS = StructType(
     ]
 )
 
+BENCHMARK = StructType([StructField("item_id", LongType()), StructField("text", StringType())])
+
 # A word is a run of anything but the six ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A term is a run of ASCII letters and digits and of any characters beyond ASCII.
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 # About how much text a task holds in memory at a time, and how much of it NumPy works on at once
 # so that its arrays stay in the processor's cache.
 BLOCK_BYTES = 4 << 20
@@ -61,6 +67,19 @@ def slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     return [slice(start, stop) for start, stop in zip(borders, borders[1:])]
 
 
+def split_words(texts: pa.Array, pattern: str = WORD) -> tuple[pa.Array, np.ndarray]:
+    """All matches of ``WORD`` or ``TERM`` in some texts as one array, and how many each text has. Null has none."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    joined = b" ".join([b"", *texts.to_numpy(zero_copy_only=False), b""])
+    in_word = np.frombuffer(joined.translate(bytes(bool(re.match(pattern, chr(code))) for code in range(256))), bool)
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
+
+    offsets, octets = np.append(0, np.cumsum(ends - starts)), np.frombuffer(joined, np.uint8)[in_word]
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(octets))
+    return words, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words of some non-null texts, and how many words each text has."""
     padded = b" ".join([b"", *texts.cast(pa.binary()).to_numpy(zero_copy_only=False), b" " * 7])
