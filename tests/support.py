@@ -119,3 +119,21 @@ def lookup(rows: DataFrame, key: str | Sequence[str], *values: str) -> dict:
         found[row_key] = row[values[0]] if len(values) == 1 else tuple(row[name] for name in values)
     assert len(found) == len(collected), f"{key} is not unique"
     return found
+
+
+def scans_of(result: DataFrame) -> list[tuple[int, int]]:
+    """Compute a result, and give the number of files and of rows that each file scan which ran has read."""
+
+    def scans(node) -> list[tuple[int, int]]:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return [tuple(node.metrics().apply(name).value() for name in ("numFiles", "numOutputRows"))]
+        if kind == "AdaptiveSparkPlanExec":
+            return scans(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scans(node.plan())
+        children = node.children()
+        return [scan for number in range(children.size()) for scan in scans(children.apply(number))]
+
+    result.toArrow()
+    return scans(result._jdf.queryExecution().executedPlan())

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, lookup
+from tests.support import NAN, assert_same_rows, lookup
 from touchline.functions import skew
 from touchline.functions.poisson import with_market_chances
-from touchline.functions.skew import connected_components, number_rows, salted_join, with_group_totals
+from touchline.functions.skew import connected_components, highest_first, number_rows, salted_join, with_group_totals
 
 
 @pytest.fixture
@@ -22,12 +22,35 @@ def lopsided(spark):
     )
 
 
-def test_number_rows_equals_a_window_when_groups_span_many_slices(lopsided, spread_out):
+@pytest.mark.parametrize(("rows_per_slice", "bits"), [(500, 14), (3, 14), (1, 3)], ids=["usual", "many", "all lanes full"])
+def test_number_rows_equals_a_window_when_groups_span_slices(lopsided, spread_out, monkeypatch, rows_per_slice, bits):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", rows_per_slice)
+    monkeypatch.setattr(skew, "SPLITTER_BITS", bits)
     order = [F.desc_nulls_last("points"), "team"]
     by_window = F.row_number().over(Window.partitionBy("league").orderBy(*order)).cast("long")
     expected = lopsided.withColumns({"mean": F.avg("points").over(Window.partitionBy("league")), "place": by_window})
 
-    assert_same_rows(number_rows(lopsided, ["league"], order, "place", mean=("mean", "points")), expected)
+    numbered = number_rows(lopsided, ["league"], [highest_first("points"), "team"], "place", mean=("mean", "points"))
+    assert_same_rows(numbered, expected)
+    assert numbered.where(F.col("league") == "hot").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_rows_that_tie_in_every_key_still_get_a_number_each(lopsided, spread_out, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
+    by_window = F.row_number().over(Window.partitionBy("league").orderBy("points")).cast("long")
+
+    numbered = number_rows(lopsided, ["league"], ["points"], "place")
+    assert_same_rows(numbered.drop("team"), lopsided.drop("team").withColumn("place", by_window))
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [("long", [2**63 - 1, 2**63 - 2, 0, 1 - 2**63, -(2**63), None]), ("double", [NAN, math.inf, 1e-300, -math.inf, None])],
+)
+def test_highest_first_orders_extreme_numbers(spark, kind, values):
+    rows = spark.createDataFrame(list(enumerate(values))[::-1], f"place int, value {kind}")
+
+    assert [row.place for row in rows.orderBy(highest_first("value")).collect()] == list(range(len(values)))
 
 
 def test_number_rows_of_nothing_is_nothing(lopsided):
@@ -45,6 +68,17 @@ def test_group_totals_equal_window_aggregates(lopsided, spread_out):
     totals = with_group_totals(lopsided, ["league"], "team", **{name: (name, "points") for name in by_window})
 
     assert_same_rows(totals, lopsided.withColumns(by_window))
+    placed = totals.withColumn("task", F.spark_partition_id()).checkpoint()
+    tasks = lookup(placed.groupBy("league").agg(F.count_distinct("task").alias("tasks")), "league", "tasks")
+    assert tasks.pop("hot") == 8 and set(tasks.values()) == {1}
+
+
+def test_the_sketch_finds_the_hot_keys_among_very_many_rare_ones(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, -1).when(number % 500 == 1, -2).otherwise(number)
+
+    found = skew.hot_keys(spark.range(600_000, numPartitions=6).select(key.alias("key")), ["key"])
+    assert_same_rows(found, spark.range(-2, 0).select(F.xxhash64("id").alias("_hot_hash")))
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(102, True), (101, False)])

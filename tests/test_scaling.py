@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import team_row, write_tables
+from tests.support import scans_of, team_row, write_tables
 from touchline.operators import betting, fixtures, leagues, standings, teams
+from touchline.plans import publish
 from touchline.sources.folders import ensure_checkpoint_dir
 
 
@@ -59,6 +60,34 @@ def test_top_n_limits_apply_before_the_shuffle(spark, messy_dir, plans_of, job):
     assert any("row_number()" in line and line.endswith("Partial") for line in plans_of(job(spark, messy_dir)))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        standings.standings,
+        leagues.season_teams,
+        leagues.league_overview,
+        teams.fixture_team_profile,
+        betting.goal_threshold_share,
+        betting.weekly_suggestions,
+        publish.build_game_statistics,
+    ],
+)
+def test_building_a_ranking_starts_no_job(spark, messy_dir, job):
+    context = spark.sparkContext
+    context.setJobGroup(job.__name__, "building a plan")
+    job(spark, messy_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    # Spark reports jobs in order, so once a later one is over any earlier one is known.
+    spark.range(1).count()
+    assert context.statusTracker().getJobIdsForGroup(job.__name__) == []
+
+
+@pytest.mark.parametrize("job", [standings.standings, betting.goal_threshold_share, publish.build_probabilities])
+def test_ranks_and_league_means_scan_their_input_once(spark, sample_dir, job):
+    assert len(scans_of(job(spark, sample_dir))) == 1
+
+
 def test_a_single_large_league_is_ranked_by_several_tasks(spark, tmp_path, spread_out):
     data = write_tables(tmp_path, team_games=[team_row(f"team {number}", 1, pts=1) for number in range(4000)])
 

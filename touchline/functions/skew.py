@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.sources.folders import checkpoint_iteration, ensure_checkpoint_dir
@@ -20,73 +20,143 @@ GROUP_SALTS = 1024
 # A table of keys is broadcast only after a count has shown it to be no longer than this.
 MAX_BROADCAST_KEYS = 200_000
 
-# salted_join gives a key one salt for every so many of its rows, and salts so many keys at most.
+# A key is hot if it has more than so many rows, and so many keys at most are treated as hot.
 ROWS_PER_SALT = 200
 MAX_SALTED_KEYS = 10_000
 
-# An aggregate ("sum", "min", "max" or "mean") and what it is taken of.
+# How many frequent-items sketches share the keys, and how many counters each has.
+SKETCHES = 64
+SKETCH_COUNTERS = 700
+
+# number_rows cuts a group after every so many rows on average, and makes under 2 ** SPLITTER_BITS cuts in all.
+ROWS_PER_SLICE = 500
+SPLITTER_BITS = 14
+
+AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max, "mean": F.avg}
+
+# The name of one of those, and what it is taken of.
 Total = tuple[str, Column | str]
 
 
+def computed_once(rows: DataFrame, *partitioned_by: str) -> DataFrame:
+    """Let several branches of one plan share the scans and shuffles behind ``rows``, without storing them.
+
+    Spark reuses a shuffle only if two branches ask exactly the same of it, which ends as soon as each
+    has pushed its own columns and filters down. Nothing is pushed through this step. Columns named
+    in ``partitioned_by`` bypass it, so that Spark still knows how the rows are spread.
+    """
+    return rows.select(*partitioned_by, F.inline(F.array(F.struct(*rows.drop(*partitioned_by).columns))))
+
+
+def highest_first(number: Column | str) -> Column:
+    """A sort key for ``number_rows`` that orders numbers as ``desc_nulls_last`` does."""
+    negated = F.try_subtract(F.lit(0), number)
+    kind = F.when(F.isnull(number), 3).when(negated.isNull(), 2).when(F.isnan(number), 0).otherwise(1)
+    return F.struct(kind, negated)
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, **totals: Total
 ) -> DataFrame:
-    """Add ``row_number()`` over ``group`` and ``order`` as the bigint column ``name``.
+    """Add ``row_number()`` over ``group`` and the ascending sort keys ``order`` as the bigint column ``name``.
 
-    A global sort cuts the rows into slices of equal size, so a large group spans many tasks.
-    Every row notes its position in its slice, and a table with one row per group and slice
-    says how far to shift those positions. The sort picks its slice borders by sampling, so it
-    is checkpointed: both of its readers, and any retried task, must see the same slices.
+    A hash picks some rows' keys as splitters, so a group gets them in proportion to its size and
+    most groups get none. They cut a large group into slices, which are numbered in separate tasks
+    and shifted by the count of rows in the slices before. Only splitters and those counts are
+    broadcast, and ``SPLITTER_BITS`` bounds both. Nothing is left to chance, so nothing has to be
+    stored, and no job runs until the result is used.
 
-    Keywords add group totals, as in ``with_group_totals``, at no extra cost. ``group`` columns
-    must not be null. The sort runs when this function is called.
+    Keywords add group totals, as in ``with_group_totals``, at no extra cost. ``group`` columns must
+    not be null. Rows that tie in every key stay in one slice, in no fixed order.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
-    sliced = (
-        rows.orderBy(*group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-        .checkpoint()
+    key, draw = F.col("_key"), F.xxhash64(*group, "_key")
+    keyed = computed_once(rows).withColumn("_key", F.struct(*order))
+    splitters = (
+        keyed.where(draw % ROWS_PER_SLICE == 0)
+        .groupBy(F.pmod(draw, F.lit(2**SPLITTER_BITS - 1)).alias("_lane"))
+        .agg(F.min_by(F.struct(*group, key), draw).alias("_drawn"))
+        .groupBy(*(F.col("_drawn")[column].alias(column) for column in group))
+        .agg(F.min("_lane").alias("_split_group"), F.sort_array(F.collect_list("_drawn._key")).alias("_splitters"))
     )
-    per_piece, per_group = _in_two_steps(totals, group)
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
+
+    # A search among the group's splitters that settles two bits a step. The steps are spelled out to run
+    # in generated code, and exploded so that the planner can't inline each into the next several times.
+    sliced = keyed.join(F.broadcast(splitters), list(group), "left").withColumn("_slice", F.lit(0))
+    for step in (2**bit for bit in reversed(range(0, SPLITTER_BITS, 2))):
+        cases = (f"WHEN get(_splitters, _slice + {n * step - 1}) < _key THEN {n * step}" for n in (3, 2, 1))
+        sliced = sliced.withColumn("_slice", F.expr(f"explode(array(_slice + CASE {' '.join(cases)} ELSE 0 END))"))
+    sliced = computed_once(sliced.drop("_splitters", "_key").repartition(*group, "_slice"), *group, "_slice")
+
+    slices = Window.partitionBy("_split_group")
+    per_slice, per_group = [], []
+    for total, (aggregate, value) in totals.items():
+        merge = F.sum if aggregate == "mean" else AGGREGATES[aggregate]
+        per_slice += [merge(value).alias(total), F.count(value).alias(f"{total}_count")]
+        merged = merge(total).over(slices)
+        merged = F.try_divide(merged, F.sum(f"{total}_count").over(slices)) if aggregate == "mean" else merged
+        per_group.append(merged.alias(f"_{total}"))
+    rows_before = F.sum("_rows").over(slices.orderBy("_slice")) - F.col("_rows")
     shifts = (
-        sliced.groupBy(*group, "_slice")
-        .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last_position"), *per_piece)
-        .select(*group, "_slice", (rows_so_far - F.col("_last_position")).alias("_shift"), *per_group)
+        sliced.where(F.col("_split_group").isNotNull())
+        .groupBy(*group, "_slice", "_split_group")
+        .agg(F.count("*").alias("_rows"), *per_slice)
+        .select("_split_group", "_slice", rows_before.alias("_shift"), *per_group)
+    )
+
+    one_slice = Window.partitionBy(*group, "_slice")
+    number = F.zeroifnull("_shift") + F.row_number().over(one_slice.orderBy(*order))
+    return sliced.join(F.broadcast(shifts), ["_split_group", "_slice"], "left").select(
+        *rows.columns, *_finish_totals(totals, F.col("_shift").isNotNull(), one_slice), number.alias(name)
+    )
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The hashes, as ``_hot_hash``, of at most ``MAX_SALTED_KEYS`` values of ``key`` that have many rows.
+
+    Tasks keep frequent-items sketches of a fixed size, so nothing is shuffled for the many rare keys.
+    Every key with over a hundredth of its sketch's rows is found, which is about 1 in 6,000 of all rows.
+    """
+    frequent = F.expr(f"approx_top_k(_hot_hash, {MAX_SALTED_KEYS // SKETCHES}, {SKETCH_COUNTERS})")
+    return (
+        rows.select(F.xxhash64(*key).alias("_hot_hash"))
+        .groupBy(F.pmod("_hot_hash", F.lit(SKETCHES)))
+        .agg(frequent.alias("frequent"))
+        .select(F.inline("frequent"))
+        .where(F.col("count") > ROWS_PER_SALT)
+        .select(F.col("item").alias("_hot_hash"))
     )
-    number = F.col("_position") + F.col("_shift")
-    return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, *totals, number.alias(name))
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], salt_by: str, **totals: Total) -> DataFrame:
     """Repeat aggregates of each whole group on its rows, as an unordered window would.
 
-    Each keyword names a new column, as in ``league_mean=("mean", "goals")``. A hash of
-    ``salt_by`` cuts each group into at most ``GROUP_SALTS`` pieces. Only the pieces' partial
-    results meet in one task, and the totals are joined back piece by piece.
+    Each keyword names a new column, as in ``league_mean=("mean", "goals")``. Ordinary groups do go
+    through a window. The totals of the ``hot_keys`` are aggregated in parts and broadcast, and a hash
+    of ``salt_by`` spreads their rows over tasks.
 
     ``group`` columns must not be null.
     """
-    per_piece, per_group = _in_two_steps(totals, group)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(GROUP_SALTS)))
-    pieces = salted.groupBy(*group, "_salt").agg(*per_piece).select(*group, "_salt", *per_group)
-    return salted.join(pieces, [*group, "_salt"]).select(*rows.columns, *totals)
-
-
-def _in_two_steps(totals: dict[str, Total], group: Sequence[str]) -> tuple[list[Column], list[Column]]:
-    """Split totals into aggregates over a piece of a group and windows that merge the pieces."""
-    pieces = Window.partitionBy(*group)
-    self_merging = {"sum": F.sum, "min": F.min, "max": F.max}
-    per_piece, per_group = [], []
-    for name, (aggregate, value) in totals.items():
-        if aggregate == "mean":
-            per_piece += [F.sum(value).alias(name), F.count(value).alias(f"{name}_count")]
-            total = F.try_divide(F.sum(name).over(pieces), F.sum(f"{name}_count").over(pieces))
-        else:
-            per_piece.append(self_merging[aggregate](value).alias(name))
-            total = self_merging[aggregate](name).over(pieces)
-        per_group.append(total.alias(name))
-    return per_piece, per_group
+    shared = computed_once(rows)
+    hot_totals = (
+        shared.join(F.broadcast(hot_keys(shared, group)), F.xxhash64(*group) == F.col("_hot_hash"), "left_semi")
+        .groupBy(*group)
+        .agg(*(AGGREGATES[aggregate](value).alias(f"_{total}") for total, (aggregate, value) in totals.items()))
+        .withColumn("_is_hot", F.lit(True))
+    )
+    salt = F.when(F.col("_is_hot"), F.pmod(F.xxhash64(salt_by), F.lit(GROUP_SALTS)))
+    return (
+        shared.join(F.broadcast(hot_totals), list(group), "left")
+        .withColumn("_salt", salt)
+        .select(*rows.columns, *_finish_totals(totals, F.col("_is_hot"), Window.partitionBy(*group, "_salt")))
+    )
+
+
+def _finish_totals(totals: dict[str, Total], is_spread: Column, piece: WindowSpec) -> list[Column]:
+    """Each total as it was joined on if the group is spread over tasks, or else over its only piece."""
+    return [
+        F.when(is_spread, F.col(f"_{total}")).otherwise(AGGREGATES[aggregate](value).over(piece)).alias(total)
+        for total, (aggregate, value) in totals.items()
+    ]
 
 
 def salted_join(

@@ -16,7 +16,7 @@ from touchline.functions.football import (
     has_result,
     team_sides,
 )
-from touchline.functions.skew import number_rows, salted_join
+from touchline.functions.skew import highest_first, number_rows, salted_join
 from touchline.sources.schemas import GAME_STATISTICS, TEAM_GAMES, VENUE_AVERAGES
 
 # 2 ** 14 buckets per sketch give distinct counts a standard error below 1%.
@@ -127,8 +127,8 @@ def goals_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = listed_team_averages(team_games).unpivot(
         TEAM_SEASON, ["scored_per_game", "conceded_per_game"], "metric", "metric_value"
     )
-    highest_first = [F.desc_nulls_last("metric_value"), "team"]
-    return number_rows(bars, [*LEAGUE_SEASON, "metric"], highest_first, "place", league_mean=("mean", "metric_value"))
+    order = [highest_first("metric_value"), "team"]
+    return number_rows(bars, [*LEAGUE_SEASON, "metric"], order, "place", league_mean=("mean", "metric_value"))
 
 
 def venue_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +143,8 @@ def venue_average(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(latest_venue_averages(games), TEAM_SEASON, "left")
         .unpivot(TEAM_SEASON, VENUE_AVERAGES, "metric", "metric_value")
     )
-    highest_first = [F.desc_nulls_last("metric_value"), "team"]
-    return number_rows(bars, [*LEAGUE_SEASON, "metric"], highest_first, "place", league_mean=("mean", "metric_value"))
+    order = [highest_first("metric_value"), "team"]
+    return number_rows(bars, [*LEAGUE_SEASON, "metric"], order, "place", league_mean=("mean", "metric_value"))
 
 
 def venue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def venue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(latest_venue_averages(games), TEAM_SEASON, "left")
         .select(*TEAM_SEASON, F.inline(F.array(*bar_pairs)))
     )
-    return number_rows(bars, [*LEAGUE_SEASON, "metric"], [F.desc_nulls_last("home"), "team"], "place").select(
+    return number_rows(bars, [*LEAGUE_SEASON, "metric"], [highest_first("home"), "team"], "place").select(
         *TEAM_SEASON,
         "metric",
         F.bround("home", 2).alias("home_value"),
@@ -214,8 +214,8 @@ def league_page(team_games: DataFrame, games: DataFrame) -> DataFrame:
     charts = ["scored_per_game", "conceded_per_game", "scored_home", "conceded_home"]
     carried = [*TEAM_SEASON, "scored_away", "conceded_away"]
     bars = teams.unpivot(carried, charts, "chart", "value")
-    highest_first = [F.desc_nulls_last("value"), "team"]
-    bars = number_rows(bars, [*LEAGUE_SEASON, "chart"], highest_first, "place", league_mean=("mean", "value"))
+    order = [highest_first("value"), "team"]
+    bars = number_rows(bars, [*LEAGUE_SEASON, "chart"], order, "place", league_mean=("mean", "value"))
 
     in_chart = {chart: F.col("chart") == chart for chart in charts}
     page = bars.groupBy(*carried).agg(

@@ -24,7 +24,7 @@ from touchline.functions.football import (
     points_for,
     team_sides,
 )
-from touchline.functions.skew import number_rows, salted_join, with_group_totals
+from touchline.functions.skew import highest_first, number_rows, salted_join, with_group_totals
 from touchline.sources.folders import ensure_checkpoint_dir
 from touchline.sources.schemas import FIXTURES, GAME_STATISTICS, PROBABILITIES, TEAM_GAMES
 
@@ -59,7 +59,7 @@ def standings(
         F.max("gc").alias("max_gc"),
     )
     figures = ["max_pts", "max_gd", "max_gs", "max_gc"]
-    table = number_rows(maxima, LEAGUE_SEASON, [*map(F.desc_nulls_last, figures), "team"], "ranking")
+    table = number_rows(maxima, LEAGUE_SEASON, [*map(highest_first, figures), "team"], "ranking")
     return table.select(*TEAM_SEASON, "ranking", *figures)
 
 
@@ -81,7 +81,7 @@ def standings_latest(
         F.max_by("gccum", "match_day").alias("conceded"),
         F.nanvl(F.max_by("form", "match_day"), F.lit(None)).alias("form"),
     )
-    order = [*map(F.desc_nulls_last, ["points", "difference", "scored"]), "team"]
+    order = [*map(highest_first, ["points", "difference", "scored"]), "team"]
     return number_rows(latest, LEAGUE_SEASON, order, "ranking").select(
         *TEAM_SEASON, "ranking", "match_day", "points", "difference", "scored", "conceded", "form"
     )
@@ -118,7 +118,7 @@ def standings_by_match_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     # Some team has a row of its own at every step, so the step's match day is the greatest in it.
-    order = [*map(F.desc_nulls_last, figures), "team"]
+    order = [*map(highest_first, figures), "team"]
     return number_rows(carried, [*LEAGUE_SEASON, "step"], order, "ranking", table_day=("max", "match_day")).select(
         *LEAGUE_SEASON,
         F.col("table_day").alias("match_day"),
@@ -147,7 +147,7 @@ def home_away_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("points").alias("points"),
         )
     )
-    order = [F.desc("points"), F.desc(F.col("scored") - F.col("conceded")), F.desc("scored"), "team"]
+    order = [*map(highest_first, ["points", F.col("scored") - F.col("conceded"), "scored"]), "team"]
     figures = ["games", "wins", "draws", "losses", "scored", "conceded", "points"]
     tables = number_rows(records, [*LEAGUE_SEASON, "venue"], order, "ranking")
     return tables.select(*LEAGUE_SEASON, "venue", "team", "ranking", *figures)
@@ -181,7 +181,7 @@ def standings_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     tie_breaks = ["mutual_points", "mutual_difference", "difference", "scored"]
-    table = number_rows(records, LEAGUE_SEASON, [*map(F.desc, ["points", *tie_breaks]), "team"], "ranking")
+    table = number_rows(records, LEAGUE_SEASON, [*map(highest_first, ["points", *tie_breaks]), "team"], "ranking")
     table = with_group_totals(table, [*LEAGUE_SEASON, "points"], "team", level_teams=("sum", F.lit(1)))
     return table.select(*TEAM_SEASON, "ranking", "points", "level_teams", *tie_breaks)
 
@@ -195,7 +195,7 @@ def all_time_table(spark: SparkSession, data_dir: str, current_season: str = CUR
     results = games.where(has_result()).select(*RESULT_COLUMNS).distinct()
 
     sums = [F.sum(figure).alias(figure) for figure in ("points", "scored", "conceded")]
-    order = [F.desc("points"), F.desc(F.col("scored") - F.col("conceded")), F.desc("scored"), "team"]
+    order = [*map(highest_first, ["points", F.col("scored") - F.col("conceded"), "scored"]), "team"]
     seasons = team_sides(results).groupBy(*TEAM_SEASON).agg(F.count("*").alias("games"), *sums)
     seasons = number_rows(seasons, LEAGUE_SEASON, order, "finish")
 
@@ -242,7 +242,7 @@ def remaining_schedule(spark: SparkSession, data_dir: str, current_season: str =
             (F.sum("points") / F.sum("games")).alias("opponent_points_per_game"),
         )
     )
-    return number_rows(run_ins, ["league"], [F.desc_nulls_last("opponent_points_per_game"), "team"], "place")
+    return number_rows(run_ins, ["league"], [highest_first("opponent_points_per_game"), "team"], "place")
 
 
 def title_race(spark: SparkSession, data_dir: str, current_season: str = CURRENT_SEASON) -> DataFrame:
@@ -355,7 +355,7 @@ def season_projection(spark: SparkSession, data_dir: str, current_season: str =
         )
     )
     # Ranking at six decimals keeps the order in which doubles were added from deciding a tie.
-    order = [F.round("projected_points", 6).desc(), "team"]
+    order = [highest_first(F.round("projected_points", 6)), "team"]
     return number_rows(projected, ["league"], order, "projected_ranking")
 
 

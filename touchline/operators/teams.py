@@ -19,7 +19,7 @@ from touchline.functions.football import (
     market_outcomes,
     team_sides,
 )
-from touchline.functions.skew import counted_keys, number_rows, salted_join, with_group_totals
+from touchline.functions.skew import counted_keys, highest_first, number_rows, salted_join, with_group_totals
 from touchline.operators.leagues import latest_venue_averages, listed_team_averages
 from touchline.sources.folders import ensure_checkpoint_dir
 from touchline.sources.schemas import (
@@ -90,7 +90,7 @@ def summarise_seasons(team_games: DataFrame) -> DataFrame:
         *[F.max(figure).alias(f"max_{figure}") for figure in ("pts", "gd", "gs", "gc")],
     )
     maxima = ["max_pts", "max_gd", "max_gs", "max_gc"]
-    order = [*map(F.desc_nulls_last, maxima), "team"]
+    order = [*map(highest_first, maxima), "team"]
     return number_rows(summaries, LEAGUE_SEASON, order, "ranking").drop(*maxima)
 
 

@@ -18,7 +18,7 @@ from touchline.functions.football import (
     team_sides,
 )
 from touchline.functions.poisson import with_market_chances
-from touchline.functions.skew import number_rows, salted_join
+from touchline.functions.skew import computed_once, number_rows, salted_join
 from touchline.operators.ratings import STARTING_FORM, replay_form
 from touchline.sources.folders import ensure_checkpoint_dir, mark_complete, next_version, scratch_folder
 from touchline.sources.schemas import (
@@ -171,7 +171,7 @@ def build_probabilities(
     reports = spark.read.schema(REPORTS).parquet(f"{data_dir}/match_reports.parquet")
 
     standing = standing_reports(reports.select("report_id", "played", *GAME_COLUMNS))
-    standing = standing.where(F.col("season") == current_season)
+    standing = computed_once(standing.where(F.col("season") == current_season))
     pairings = standing.where(F.col("verdict") == "open").select(*PAIRING).distinct()
     return forecast_pairings(pairings, standing.where(F.col("verdict") == "accepted"))
 

@@ -11,15 +11,20 @@ Paths go through Hadoop's file system API, so they can be on any storage Spark c
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_DIGITS = 8
 VERSION_PATTERN = "v" + "[0-9]" * VERSION_DIGITS + "*"
 
+# How many jobs or calls to the storage the driver has under way at a time.
+DRIVER_THREADS = 32
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` usable and return the folder it writes to.
@@ -128,24 +133,33 @@ def next_version(spark: SparkSession, table_dir: str) -> str:
     return f"{table_dir}/v{last_number + 1:0{VERSION_DIGITS}d}"
 
 
+def input_fingerprint(spark: SparkSession, inputs: list[str], *settings: object) -> str:
+    """A short name for some settings and for the names, sizes and times of the files at or below ``inputs``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inputs)
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return hashlib.sha256(repr((digest, settings)).encode()).hexdigest()[:12]
+
+
 def open_release(spark: SparkSession, output_dir: str, inputs: list[str], *settings: object) -> str:
     """Name the release folder of a restartable run.
 
-    The name ends in a fingerprint of the settings and of the input files' names, sizes and
-    times. If the newest release has the same fingerprint, this run repeats or resumes that one
-    and gets the same folder. Changed inputs get a new folder, so a release never mixes tables
-    from before and after a delivery.
+    The name ends in the ``input_fingerprint``. If the newest release has the same one, this run
+    repeats or resumes it and gets the same folder. Changed inputs get a new folder, so a release
+    never mixes tables from before and after a delivery.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inputs)
-    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    fingerprint = hashlib.sha256(repr((digest, settings)).encode()).hexdigest()[:12]
-
+    fingerprint = input_fingerprint(spark, inputs, *settings)
     releases = find_paths(spark, f"{output_dir}/{VERSION_PATTERN}")
     if releases and releases[-1].endswith(fingerprint):
         return releases[-1]
     return f"{next_version(spark, output_dir)}-{fingerprint}"
 
 
+def side_by_side(spark: SparkSession, step: Callable, items: Iterable) -> list:
+    """Apply a step that mostly waits, for Spark or for the storage, to several items at once."""
+    with ThreadPoolExecutor(DRIVER_THREADS, initializer=inheritable_thread_target(spark)(lambda: None)) as threads:
+        return list(threads.map(step, items))
+
+
 def promote(spark: SparkSession, draft: str, folder: str) -> None:
     """Give a fully written draft, a folder or a file, its final name in one rename."""
     file_system, source = _locate(spark, draft)

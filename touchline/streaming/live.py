@@ -35,7 +35,7 @@ from touchline.functions.football import (
     points_for,
     standing_reports,
 )
-from touchline.functions.skew import counted_keys, number_rows
+from touchline.functions.skew import counted_keys, highest_first, number_rows
 from touchline.operators.leagues import league_figures
 from touchline.sources.folders import (
     complete_versions,
@@ -488,7 +488,7 @@ def stream_standings(
         "points": F.sum(points_for(scored, conceded)),
     }
     # A team whose games were all taken back has null points, which ranks it behind the others.
-    order = [F.desc_nulls_last("points"), F.desc(scored - conceded), F.desc(scored), "team"]
+    order = [*map(highest_first, ["points", scored - conceded, scored]), "team"]
     figures = [StructField(name, LongType()) for name in ["ranking", *record]]
     ledger = LiveTable(spark, f"{output_dir}/ledger", [*TEAM_SEASON, "game_id"], lines.schema, split_by="season")
     table_schema = StructType([*lines.select(*TEAM_SEASON).schema, *figures])
