@@ -1,15 +1,19 @@
 """Language identification and toxicity scores. The sentences and insults here are made up for the tests."""
 
+import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents_of, prose
 from tests.support import assert_same_rows, lookup
 from touchline.llm import language, toxicity
+from touchline.llm.corpus import scramble
 
 SENTENCES = {
     "en": "the children were playing in the garden while their mother was reading the newspaper",
@@ -66,6 +70,114 @@ def test_a_profile_is_the_weighted_sum_of_its_trigrams_however_it_is_cut(monkeyp
     assert abs(vector("abc") @ vector("cba")) < 0.1 * language.DIMENSIONS
 
 
+def test_scores_are_the_cosines_of_profiles_built_letter_by_letter(spark):
+    def letter_vector(letter):
+        numbers = ord(letter) * 32 + np.arange(32, dtype=np.uint64)
+        return np.where(np.unpackbits(scramble(numbers).view(np.uint8)), -1, 1)
+
+    def unit_profile(texts):
+        padded = "".join(letter if letter.isalpha() else " " for letter in f" {' '.join(texts).lower()} ")
+        counts = Counter(padded[at - 1 : at + 2] for at in range(len(padded)) if padded[at] != " ")
+        profile = 0
+        for trigram, count in counts.items():
+            first, second, third = map(letter_vector, trigram)
+            profile += round(4 * count**0.5) / 4 * np.roll(first, 128) * np.roll(second, 64) * third
+        return profile / np.linalg.norm(profile)
+
+    examples = [(text, name) for name, text in SENTENCES.items()] + 2 * [("der Garten, 3x", "de")]
+    # A second name for the very same texts makes a tie.
+    examples.append((SENTENCES["en"], "eng"))
+    expected = {}
+    for text in ["Mutter im Garten", "the newspaper", "газету kinder", *SENTENCES.values()]:
+        cosines = {
+            name: unit_profile([text]) @ unit_profile([example for example, label in examples if label == name])
+            for name in ("de", "en", "eng", "ru")
+        }
+        expected[text] = max(cosines, key=cosines.get), pytest.approx(max(cosines.values()))
+
+    prototypes = language.learn_prototypes(spark.createDataFrame(examples, "text string, lang string"))
+    predictions = language.predict_language(documents_of(spark, enumerate(expected)), prototypes)
+    assert lookup(predictions, "text", "lang_pred", "score") == expected
+
+
+def test_random_letters_and_unknown_scripts_go_and_real_texts_stay(spark, sample_dir):
+    rng = random.Random(0)
+    real = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text", "lang", F.lit("real"))
+    alphabets = {"latin": string.ascii_lowercase, "cyrillic": "абвгдежзиклмнопрстуфх", "greek": "αβγδεζηθικλμνξοπρστυ"}
+    # Made-up noise, some of it even labelled as a language.
+    noise = [
+        (-number, " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(n_words)), label, name)
+        for name, letters in alphabets.items()
+        for number in range(100)
+        for n_words, label in [(rng.choice([3, 10, 50, 400]), rng.choice([None, None, None, "en"]))]
+    ]
+    documents = spark.createDataFrame(noise, "doc_id long, text string, lang string, kind string").union(real)
+
+    kept = Counter(row.kind for row in language.keep_identified(documents).select("kind").collect())
+    assert kept["real"] >= 0.99 * real.count() and all(kept[name] <= 5 for name in alphabets)
+
+
+def test_no_documents_give_no_languages(spark, tmp_path):
+    documents_of(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+
+    assert language.identify_languages(spark, str(tmp_path)).collect() == []
+
+
+def test_a_score_is_the_softmax_of_the_averaged_vectors(spark):
+    def buckets_of(word):
+        marked = f"<{word.lower().strip(string.punctuation)}>"
+        for ngram in (marked[at : at + size] for size in range(3, 7) for at in range(len(marked) - size + 1)):
+            value = 0
+            for character in ngram:
+                value = (value ^ value >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+            yield value >> 10
+
+    rng = np.random.default_rng(0)
+    rows = [(1, "You, Blockhead! a\tblockhead"), (2, "(...) x"), *ODD_ROWS]
+    words = {text: [word.decode() for word in (text or "").encode().split()] for _, text in rows}
+    known = sorted({bucket for listed in words.values() for word in listed for bucket in buckets_of(word)})[::2]
+    model = toxicity.SubwordModel(np.array(known), *(rng.normal(size=size) for size in [(len(known), 8), (8, 2), 2]))
+    vectors = dict(zip(known, model.vectors))
+
+    for row in toxicity.predict_toxicity(documents_of(spark, rows), model).collect():
+        total = sum((vectors.get(bucket, 0) for word in words[row.text] for bucket in buckets_of(word)), np.zeros(8))
+        odds = np.exp(total / (len(words[row.text]) + toxicity.PADDING_WORDS) @ model.weights + model.bias)
+        assert row.score == pytest.approx(odds[1] / odds.sum(), rel=1e-5)
+
+
+def test_training_ends_where_no_parameter_can_lower_the_loss(monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 3000)
+    rng = np.random.default_rng(0)
+    shares = rng.random((60, 5))
+    toxic = rng.random(60) < shares[:, 0]
+    bags = pa.table({"toxic": toxic, "columns": [list(range(5))] * 60, "shares": list(shares)})
+    model = toxicity._fit(bags, np.arange(5), np.ones(5))
+
+    def loss():
+        logits = shares @ model.vectors @ model.weights + model.bias
+        misfit = sum(math.log(np.exp(row).sum()) - row[int(label)] for row, label in zip(logits, toxic))
+        return misfit + toxicity.WEIGHT_DECAY / 2 * ((model.vectors**2).sum() + (model.weights**2).sum())
+
+    least = loss()
+    for values in (model.vectors, model.weights, model.bias):
+        for place in np.ndindex(values.shape):
+            values[place] += 1e-7
+            assert abs(loss() - least) / 1e-7 < 0.01
+            values[place] -= 1e-7
+
+
+def test_hundreds_of_different_insults_are_all_learned(spark):
+    rng = random.Random(0)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(300)]
+    texts = [prose(rng, 40) + [insult] * toxic for insult in insults * 13 for toxic in (0, 1)]
+    rows = [(number, " ".join(words), number % 2) for number, words in enumerate(texts)]
+    documents = documents_of(spark, rows, ", toxic int")
+    model = toxicity.train_model(documents, documents.where(F.col("doc_id") < 7200))
+
+    held_out = toxicity.predict_toxicity(documents.where(F.col("doc_id") >= 7200), model).collect()
+    assert len(model.buckets) > 5000 and all((row.score >= 0.3) == row.toxic for row in held_out)
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = toxicity.score_toxicity(spark, data_dir).where(F.col("held_out"))
@@ -88,7 +200,7 @@ def test_unseen_misspellings_score_like_the_words_they_resemble(spark):
     labels = [(number, int(number < 60)) for number, _ in rows]
     labels += [(0, 1), (1, 0), (2, None), (None, 1), (9001, 0), (9005, 0)]
     labels = spark.createDataFrame(labels, "doc_id long, toxic int")
-    model = toxicity.train_model(documents_of(spark, rows + ODD_ROWS), labels, max_ngrams=200)
+    model = toxicity.train_model(documents_of(spark, rows + ODD_ROWS), labels)
 
     unseen = [(1, text("bl0ckhead", "NINCOMPOOOP!")), (2, text(*["dunderpate"] * 12_000, n_words=300_000)), (3, text())]
     scored = toxicity.predict_toxicity(documents_of(spark, unseen + ODD_ROWS), model)

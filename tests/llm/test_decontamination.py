@@ -1,6 +1,7 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 import regex
@@ -22,43 +23,62 @@ def simhash(words):
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
-def every_window(rows, items, width, min_similarity, radius):
-    """Hold every window of every document against every item."""
+def shingles(words, width):
+    return set(zip(*(words[step:] for step in range(width))))
 
-    def shingles(words):
-        return set(zip(*(words[step:] for step in range(width))))
 
-    items = {item_id: words_of(text) for item_id, text in items if len(words_of(text)) >= width}
-    n_items = Counter(shingle for words in items.values() for shingle in shingles(words))
+def every_window(rows, items, full_width=5, min_similarity=0.8, radius=64, min_line_share=0.15):
+    """Hold every window of every document against every item, and against those of its lines that count."""
+    wordings = {tuple(words_of(text)) for _, text in items}
+    widths = range(1, full_width + 1)
+    n_items = Counter(shingle for words in wordings for width in widths for shingle in shingles(words, width))
 
     def mass(some):
-        return sum(1 / max(n_items[shingle], 1) for shingle in some)
-
-    best = {}
-    for doc_id, text in rows:
-        words = words_of(text)
-        for item_id, item in items.items():
-            wanted = shingles(item)
-            for start in range(max(len(words) - len(item), 0) + 1):
-                window = words[start : start + len(item)]
-                if common := mass(shingles(window) & wanted):
-                    similarity = round(common / math.sqrt(mass(shingles(window)) * mass(wanted)), 12)
-                    if similarity >= min_similarity and similarity > best.get((doc_id, item_id), [0])[0]:
-                        if (distance := (simhash(window) ^ simhash(item)).bit_count()) <= radius:
-                            best[doc_id, item_id] = similarity, distance, start, len(window)
-    return best
+        return sum(Fraction(1, max(n_items[shingle], 1)) for shingle in some)
+
+    sought = []
+    for item_id, text in items:
+        if item := words_of(text):
+            allowed = 1 - Fraction(str(min_similarity))
+            tolerant = [width for width in widths if width <= 2 or width <= allowed * (len(item) - width + 1)]
+            sought.append((item_id, item, min(max(tolerant), len(item))))
+            for line in map(words_of, text.split("\n")):
+                n_own = sum(n_items[shingle] == 1 for shingle in shingles(line, full_width))
+                if line != item and n_own and n_own / mass(shingles(item, full_width)) >= Fraction(str(min_line_share)):
+                    sought.append((item_id, line, full_width))
+
+    matches = defaultdict(list)
+    sought = [(item_id, passage, width, shingles(passage, width)) for item_id, passage, width in sought]
+    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
+        for item_id, passage, width, wanted in sought:
+            if wanted.isdisjoint(shingles(words, width)):
+                continue
+            for start in range(max(len(words) - len(passage), 0) + 1):
+                window = words[start : start + len(passage)]
+                present = shingles(window, width)
+                similarity = round(mass(present & wanted) / math.sqrt(mass(present) * mass(wanted)), 12)
+                if similarity >= min_similarity:
+                    if (distance := (simhash(window) ^ simhash(passage)).bit_count()) <= radius:
+                        matches[doc_id, item_id].append((similarity, distance, start, len(window)))
+    return {pair: min(found, key=lambda one: (-one[0], -one[3], one[2], one[1])) for pair, found in matches.items()}
+
+
+def found_pairs(spark, rows, items):
+    passages = decontamination.contaminated_passages(documents_of(spark, rows), spark.createDataFrame(items, BENCHMARK))
+    return set(lookup(passages, ["doc_id", "item_id"], "similarity"))
 
 
 @pytest.mark.parametrize(("width", "min_similarity", "radius", "broadcast"), [(5, 0.8, 14, 10**6), (2, 0.5, 7, 0)])
 def test_matches_are_those_of_trying_every_window(spark, monkeypatch, width, min_similarity, radius, broadcast):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", broadcast)
     rng = random.Random(width)
-    prompt = prose(rng, 9)
+    prompt, lines = prose(rng, 9), [prose(rng, n_words) for n_words in (3, 6, 9, 14, 25)]
     passages = [prompt * (number % 2) + prose(rng, rng.choice([5, 12, 12, 30, 50])) for number in range(10)]
     items = [*enumerate(map(" ".join, passages)), (0, " ".join(passages[0])), (20, None), (21, "w1"), (None, "la " * 8)]
-    leaks = [edited(rng, rng.choice(passages), rng.randrange(4)) for _ in range(120)]
+    items += [(22, "\n".join(map(" ".join, [prompt, *lines]))), (23, " ".join(passages[2]).upper()), (24, "same row")]
+    leaks = [edited(rng, rng.choice(passages + lines), rng.randrange(4)) for _ in range(160)]
     texts = [prose(rng, rng.choice([0, 1, 20])) + leak + prose(rng, rng.choice([0, 9])) for leak in leaks]
-    texts += [prompt + prose(rng, 12), passages[1] + passages[2] + passages[1], ["La!"] * 20]
+    texts += [prompt + prose(rng, 12), passages[1] + passages[2] + passages[1], ["La!"] * 20, ["w1"]]
     rows = [*enumerate(rng.choice([" ", ",\n"]).join(words) for words in texts), *ODD_ROWS]
     rows += [rows[0], (None, " ".join(passages[3]).upper())]
 
@@ -66,9 +86,41 @@ def test_matches_are_those_of_trying_every_window(spark, monkeypatch, width, min
     found = decontamination.contaminated_passages(documents_of(spark, rows), benchmark, width, min_similarity, radius)
     expected = every_window(rows, items, width, min_similarity, radius)
     assert sum(match[0] < 1 for match in expected.values()) > 10
+    assert {item_id for _, item_id in expected} >= {21, 22, 23, 24}
     assert lookup(found, ["doc_id", "item_id"], "similarity", "distance", "start_word", "n_words") == expected
 
 
+def test_the_default_radius_keeps_leaks_that_only_just_pass(spark):
+    rng = random.Random(0)
+    items = [prose(rng, rng.choice([44, 104]), vocabulary=10**6) for _ in range(300)]
+    # Replacing an item's end changes the most words for the shingles that it costs.
+    leaks = [item[: len(item) - len(item) // 5] + prose(rng, len(item) // 5) for item in items]
+    rows, items = ([*enumerate(map(" ".join, texts))] for texts in (leaks, items))
+
+    by_cosine_alone = every_window(rows, items)
+    assert [match[0] for match in by_cosine_alone.values()] == [0.8] * 300
+    found = found_pairs(spark, rows, items)
+    assert found <= by_cosine_alone.keys() and len(found) >= 0.94 * 300
+
+
+@pytest.mark.parametrize("n_items", [2, 50])
+def test_a_shared_instruction_is_no_leak_but_a_question_or_a_short_or_edited_item_is(spark, n_items):
+    rng = random.Random(0)
+    instruction, *questions = (" ".join(prose(rng, 15)) for _ in range(n_items + 1))
+    twenty = prose(rng, 20)
+    items = [(number, f"{instruction}\n{question}") for number, question in enumerate(questions)]
+    items += [(100, "name four little words"), (101, " ".join(twenty))]
+    rows = [(number, f"{instruction}\n{' '.join(prose(rng, number))}") for number in range(20)]
+    rows += [(30, f"see {questions[1]}"), (31, "Name four little words."), (32, " ".join([*twenty[:9], "x", *twenty[10:]]))]
+
+    assert found_pairs(spark, rows, items) == {(30, 1), (31, 100), (32, 101)}
+
+
+@pytest.mark.parametrize(("rows", "items"), [([], [(1, "the very same row")]), (ODD_ROWS, [])])
+def test_an_empty_table_on_either_side_gives_no_match(spark, rows, items):
+    assert found_pairs(spark, rows, items) == set()
+
+
 def test_the_index_finds_every_fingerprint_within_the_radius(spark):
     rng = random.Random(0)
     item = rng.getrandbits(64)
@@ -78,15 +130,16 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark):
         rows = [(number, 5, value - (value >> 63 << 64)) for number, value in enumerate(fingerprints)]
         return spark.createDataFrame(rows, f"{name} long, n_words int, fingerprint long")
 
-    near = decontamination._within_radius(table("window", [item ^ flip for flip in flips]), table("item", [item]), 14)
+    windows = table("window", [item ^ flip for flip in flips])
+    near = decontamination._within_radius(windows, table("passage", [item]), 14)
     assert lookup(near, "window", "distance") == {
         number: flip.bit_count() for number, flip in enumerate(flips) if flip.bit_count() <= 14
     }
 
 
-def test_a_leak_drops_a_text_even_at_its_very_end_or_as_one_long_line(spark):
+def test_a_leak_drops_a_text_even_at_its_very_end_or_as_one_weighty_line(spark):
     rng = random.Random(0)
-    start, item, long_line, short_line = (" ".join(prose(rng, n_words)) for n_words in (200_000, 15, 10, 9))
+    start, item, long_line, short_line = (" ".join(prose(rng, n_words)) for n_words in (200_000, 15, 40, 9))
     clean = [(2, start), (3, f"only {short_line}"), *ODD_ROWS]
     documents = documents_of(spark, [(1, f"{start} {item}"), (4, f"only {long_line}"), *clean])
 

@@ -4,10 +4,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents_of, prose
+from tests.support import lookup
 from touchline.llm import exact
 from touchline.sources.folders import complete_versions
 
@@ -37,8 +39,31 @@ def test_batches_give_the_groups_of_the_whole(spark, tmp_path, digest_bits):
     expected = grouped_directly(rows)
     assert Counter(map(tuple, exact.deduplicate_batches(spark, [], str(tmp_path)).collect())) == expected
 
-    stored = [spark.read.parquet(f"{folder}/texts").count() for folder in complete_versions(spark, str(tmp_path))]
-    assert sum(stored) == len({row[-1] for row in expected})
+    stored = [spark.read.parquet(f"{folder}/texts") for folder in complete_versions(spark, str(tmp_path))]
+    assert sum(texts.dropna(subset="content").count() for texts in stored) == len({row[-1] for row in expected})
+
+
+def test_a_redelivered_batch_changes_nothing(spark, tmp_path):
+    first, second = [(1, "a b"), (2, "ab"), *ODD_ROWS], [(3, "a  b"), (4, "c")]
+    batches = [documents_of(spark, rows) for rows in (first, second, first[::-1])]
+
+    groups = exact.deduplicate_batches(spark, batches, str(tmp_path))
+    assert Counter(map(tuple, groups.collect())) == grouped_directly(first + second)
+
+
+def test_buckets_are_sized_by_bytes_and_only_those_of_positives_are_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact, "BUCKET_BYTES", 10_000)
+    rows = [(number, f"{number:04d}" * 225) for number in range(1000)]
+    exact.add_snapshot(documents_of(spark, rows), str(tmp_path))
+    files = list(tmp_path.glob("v*/texts/bucket=*/*.parquet"))
+    assert len(files) == 100
+
+    # Every bucket but the one that is needed is deliberately damaged, so that reading it would fail.
+    for file in files:
+        if rows[7][1] not in pq.read_table(file)["content"].to_pylist():
+            file.write_bytes(bytes(file.stat().st_size))
+    groups = exact.deduplicate_batches(spark, [documents_of(spark, [(2000, rows[7][1]), (2001, "new")])], str(tmp_path))
+    assert lookup(groups.where(F.col("doc_id") >= 2000), "doc_id", "keep_id") == {2000: 7, 2001: 2001}
 
 
 def test_filters_let_known_digests_through_and_stop_new_ones(spark, tmp_path):

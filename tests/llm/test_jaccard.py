@@ -4,7 +4,6 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, documents_of, edited, prose, run_corpus_sql, sql_of
@@ -100,13 +99,24 @@ def test_one_common_frequent_shingle_makes_no_candidates():
     assert one and other and not one & other
 
 
-def test_equal_words_and_no_others_get_equal_hashes():
-    texts = ["abcdefgh abcdefghi abcdefgh\0 a", "", " \v", "abcdefghi é\ta \0a abcdefghijklmnopq abcdefgh"]
-    hashes, lengths = corpus.hash_words(pa.array(texts))
+@pytest.mark.parametrize("texts", [[], ["x" * 2_000_000, "X" * 2_000_000, "x" * 1_999_999 + "y"]], ids=["none", "blobs"])
+def test_an_empty_table_and_very_long_words(spark, texts):
+    groups = jaccard.near_duplicate_groups(documents_of(spark, enumerate(texts)))
 
-    words = [word for text in texts for word in re.findall(corpus.WORD, text)]
-    assert lengths.tolist() == [4, 0, 0, 5]
-    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+    assert [row.component_id for row in groups.orderBy("doc_id").collect()] == [0, 0, 2][: len(texts)]
+
+
+def test_of_what_is_left_of_near_copies_the_first_stays(spark):
+    rng = random.Random(0)
+    body, other = (" ".join(prose(rng, 200)) for _ in range(2))
+    originals = [(number, f"{body}\nending {number}") for number in range(1, 6)] + [(6, other), *ODD_ROWS]
+    # The first copy is gone already, and id 5 now has a text that never was part of its original.
+    stays = [(2, "ending 2"), (5, "something else"), (6, other), (7, "new"), *ODD_ROWS]
+    documents = documents_of(spark, [(3, "ending 3"), (3, "ending 3"), originals[3], *stays])
+
+    kept = jaccard.drop_remnants(documents, documents_of(spark, originals))
+    assert kept.columns == documents.columns
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(stays)
 
 
 def test_the_job_agrees_with_its_sql(spark, data_root):

@@ -23,15 +23,16 @@ def one_by_one(rows, max_edits, min_words):
         kept, n_exact, n_near = [], 0, 0
         for line in [] if text is None else text.split("\n"):
             words = line.encode().split()
-            partners = [other for other in seen.values() if min(len(words), len(other)) >= min_words]
-            partners = [other for other in partners if len(set(words) ^ set(other)) <= 2 * max_edits]
+            units = words if len(words) >= min_words else b" ".join(words).decode()
+            partners = [other for other in seen.values() if units and other and type(other) is type(units)]
+            partners = [other for other in partners if len(set(units) ^ set(other)) <= 2 * max_edits]
             if words and line in seen:
                 n_exact += 1
-            elif any(edit_distance(words, other) <= max_edits for other in partners):
+            elif any(edit_distance(units, other) <= max_edits for other in partners):
                 n_near += 1
             else:
                 kept.append(line)
-            seen[line] = words
+            seen[line] = units
         results[doc_id, text] = (doc_id, text and "\n".join(kept), len(kept) + n_exact + n_near, n_exact, n_near)
     return Counter(results[row] for row in rows)
 
@@ -65,6 +66,18 @@ def test_very_long_and_very_repetitive_lines_are_compared_whole(spark):
     assert dict(cleaned.select("doc_id", "text").collect()) == dict(rows) | {2: "kept", 5: "", 6: ""}
 
 
+def test_short_lines_match_by_their_characters_however_many(spark):
+    blob = random.Random(0).randbytes(500_000).hex()
+    rows = [(1, "© 2023 Example Ltd\nSign in"), (2, "©  2024 Example Ltd\nSign out"), (3, blob), (4, f"{blob[:-1]}!")]
+
+    cleaned = lines.drop_repeated_lines(documents_of(spark, rows))
+    assert dict(cleaned.select("doc_id", "text").collect()) == dict(rows) | {2: "Sign out", 4: ""}
+
+
+def test_an_empty_table_gives_an_empty_one(spark):
+    assert lines.drop_repeated_lines(documents_of(spark, [])).collect() == []
+
+
 def test_bounded_edit_check_agrees_with_the_full_distance():
     rng = random.Random(0)
     for _ in range(2000):

@@ -1,6 +1,8 @@
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +33,47 @@ def test_a_shortage_goes_to_the_nearest_branch_that_can_bear_it(spark, settings,
     assert lookup(mixing.allocate_budgets(leaves, recipe), "source", "budget") == budgets
 
 
+def poured(budget, capacities, weights):
+    """Share a budget by weight in exact fractions, filling up one branch after another, then in whole tokens."""
+    shares, waiting = {}, sorted(name for name in capacities if capacities[name])
+    while waiting:
+        rate = Fraction(budget - sum(shares.values())) / sum(Fraction(weights[name]) for name in waiting)
+        full = [name for name in waiting if capacities[name] <= rate * Fraction(weights[name])]
+        shares |= {name: min(capacities[name], rate * Fraction(weights[name])) for name in full or waiting}
+        waiting = [name for name in waiting if name not in shares]
+    lucky = sorted(shares, key=lambda name: (-(shares[name] % 1), name))[: budget - sum(map(int, shares.values()))]
+    return {name: int(shares.get(name, 0)) + (name in lucky) for name in capacities}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_budgets_of_random_trees_are_those_of_pouring_level_by_level(spark, seed):
+    rng = random.Random(seed)
+    weights = [{name: rng.uniform(0.1, 9) for name in names} for names in ("ABC", "defg", "hijkl")]
+    weights[seed % 3][min(weights[seed % 3])] = 0.0
+    tokens = {leaf: int(10 ** rng.uniform(0, 5)) for leaf in product(*weights) if rng.random() < 0.6}
+    capacity = {leaf: 2 * tokens[leaf] * all(map(dict.get, weights, leaf)) for leaf in tokens}
+    total = int(sum(capacity.values()) * [0.01, 0.3, 0.7, 0.98][seed])
+
+    budgets = {(): total}
+    for depth, level_weights in enumerate(weights):
+        children = defaultdict(Counter)
+        for leaf in tokens:
+            children[leaf[:depth]][leaf[depth]] += capacity[leaf]
+        budgets = {
+            (*parent, name): share
+            for parent, capacities in children.items()
+            for name, share in poured(budgets[parent], capacities, level_weights).items()
+        }
+
+    leaves = spark.createDataFrame([(*leaf, count) for leaf, count in tokens.items()], [*mixing.LEAF, "leaf_tokens"])
+    recipe = mixing.Recipe({}, *weights, total_tokens=total, max_epochs=2)
+    assert lookup(mixing.allocate_budgets(leaves, recipe), mixing.LEAF, "budget") == budgets
+
+
+def test_an_empty_table_gives_an_empty_mixture(spark):
+    assert mixing.mix_documents(documents_of(spark, [], ", lang string, source string")).collect() == []
+
+
 def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark):
     rng = random.Random(0)
     rows = [

@@ -1,19 +1,26 @@
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import ODD_ROWS, documents_of
+from tests.llm.support import ODD_ROWS, documents_of, prose
 from tests.support import assert_same_rows
 from touchline.llm.corpus import DOCUMENTS
 from touchline.sources.folders import current_version
 
 
-def write_corpus(spark, folder, rows, items):
-    documents = documents_of(spark, rows).withColumns(
-        {"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+def corpus_of(spark, rows):
+    """Documents in a made-up language, but for the odd rows, which are in English."""
+    lang = F.when(F.col("doc_id") < 9000, "xx").otherwise("en")
+    return documents_of(spark, rows).withColumns(
+        {"lang": lang, "source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
     )
-    documents.write.parquet(f"{folder}/documents.parquet")
+
+
+def write_corpus(spark, folder, rows, items):
+    corpus_of(spark, rows).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -33,6 +40,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monk
         (4, f"{body}\n{footer} too"),
         (5, f"two more {original}"),
         (6, f"{line(40)} {item} {line(40)}"),
+        (7, f"{original}\n{line(9)}"),
+        (8, "ξζψ φχω"),
         *ODD_ROWS[:6],
     ]
     data, out = write_corpus(spark, tmp_path, rows, [(1, item)]), f"{tmp_path}/out"
@@ -41,17 +50,38 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monk
     stages = [spark.read.parquet(current_version(spark, f"{out}/{name}")) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.schema == DOCUMENTS for stage in stages)
     assert [[row.doc_id for row in stage.orderBy("doc_id").collect()] for stage in stages] == [
-        [None, 1, 3, 4, 5, 6, 9004, 9004],
-        [None, 1, 4, 5, 6, 9004, 9004],
+        [None, 1, 3, 4, 5, 6, 7, 9004, 9004],
+        [None, 1, 4, 5, 6, 7, 9004, 9004],
         [None, 1, 4, 6, 9004],
         [None, 1, 4, 9004],
     ]
     assert stages[-1].where(F.col("doc_id") == 4).select("text", "n_chars").collect() == [(body, len(body))]
-    assert {row.doc_id: row.tokens_used for row in mixture.collect()} == {None: 5, 1: 212, 4: 30, 9004: 5}
+    # English is scarce and read twice, at the cost of the last ten tokens of the other language.
+    reads = Counter((row.doc_id, row.n_tokens, row.tokens_used) for row in mixture.collect())
+    assert reads == {(None, 5, 5): 2, (9004, 5, 5): 2, (4, 30, 30): 1, (1, 212, 202): 1}
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert_same_rows(corpus_pipeline.run(spark, data, out), mixture)
 
 
-def test_an_empty_corpus_and_benchmark_pass_through_every_stage(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+def test_an_empty_corpus_passes_through_and_its_stages_do_not_answer_for_a_later_one(spark, tmp_path):
+    data, out = write_corpus(spark, tmp_path, [], []), f"{tmp_path}/out"
+    assert corpus_pipeline.run(spark, data, out).collect() == []
+
+    corpus_of(spark, [(1, "one late document")]).write.mode("append").parquet(f"{data}/documents.parquet")
+    assert [row.text for row in corpus_pipeline.run(spark, data, out).collect()] == ["one late document"]
+
+
+@pytest.mark.parametrize(
+    ("name", "n_rows"),
+    [("language_id", 6), ("line_dedup", 9), ("jaccard_join", 8), ("decontamination", 9), ("mixing", 11)],
+)
+def test_a_stage_takes_odd_rows_clashing_columns_and_a_very_long_text(spark, tmp_path, name, n_rows):
+    long_text = " ".join(prose(random.Random(0), 100_000)) + " " + "x" * 1_000_000
+    rows = [(1, long_text), *ODD_ROWS]
+    data = write_corpus(spark, tmp_path, rows, [(1, "an item that leaked nowhere")])
+
+    kept = dict(corpus_pipeline.STAGES)[name](spark, corpus_of(spark, rows), data)
+    assert name == "mixing" or kept.columns == DOCUMENTS.names
+    texts = [row.text for row in kept.collect()]
+    assert len(texts) == n_rows and long_text in texts

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tests.llm.support import run_corpus_sql, sql_of, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, lookup
 from touchline.llm import warc
 
 PAGES = "page_id long, url string, html string"
@@ -56,8 +56,7 @@ def test_every_record_is_a_gzip_member_even_beyond_16_mib(spark, tmp_path):
     assert {len(row.payload) for row in records.where(records.record_type == "response").collect()} == {5, 18_000_000}
 
 
-def test_captures_are_assembled_across_files_and_in_any_direction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warc, "RECORDS_PER_ROW", 10)
+def test_captures_are_assembled_across_files_and_in_any_direction(spark, tmp_path):
     binary = bytes(range(256))
     files = {
         "one": [record("note", "metadata", "ask"), record("got", "response", "ask", block=binary)],
@@ -69,21 +68,35 @@ def test_captures_are_assembled_across_files_and_in_any_direction(spark, tmp_pat
         (tmp_path / f"{name}.warc.gz").write_bytes(gzip.compress(b"".join(records)))
 
     rows = warc.assemble_captures(warc.read_records(spark, str(tmp_path))).collect()
-    captures = {row.capture_id: row for row in rows if row.part == 0}
+    captures = {row.capture_id: row for row in rows}
+    assert len(rows) == 4 and len(captures["<hub>"].metadata) == 25
     assert set(captures) == {"<got>", "<info>", "<stray>", "<hub>"}
     got = captures["<got>"]
     assert got.main.payload == binary
     assert [nested.record_id for nested in got.requests + got.metadata + got.others] == ["<ask>", "<note>"]
     assert captures["<stray>"].main is None and len(captures["<stray>"].requests) == len(captures["<info>"].others) == 1
+
+    rows = warc.assemble_captures(warc.read_records(spark, str(tmp_path)), records_per_row=10).collect()
     parts = [len(row.metadata) for row in rows if row.capture_id == "<hub>"]
     assert len(parts) == 3 and sum(parts) == 25
 
 
-def test_a_file_that_is_cut_short_fails_by_name(spark, tmp_path):
+def test_plain_files_are_read_beside_compressed_ones(spark, tmp_path):
+    # Large enough for Spark to split the file, in the middle of a payload that looks like records.
+    nested = record("inner", "resource") * 150_000
+    (tmp_path / "plain.warc").write_bytes(record("outer", "resource", block=nested) + record("next", "resource"))
+    (tmp_path / "zipped.warc.gz").write_bytes(gzip.compress(record("other", "resource", block=b"x")))
+
+    payloads = lookup(warc.read_records(spark, str(tmp_path)), "record_id", "payload")
+    assert payloads == {"<outer>": nested, "<next>": b"", "<other>": b"x"}
+
+
+@pytest.mark.parametrize(("name", "pack"), [("short.warc.gz", gzip.compress), ("short.warc", bytes)])
+def test_a_file_that_is_cut_short_fails_by_name(spark, tmp_path, name, pack):
     # Deliberately damaged.
-    (tmp_path / "short.warc.gz").write_bytes(gzip.compress(record("a", "resource", block=b"x" * 50)[:-20]))
+    (tmp_path / name).write_bytes(pack(record("a", "resource", block=b"x" * 50)[:-20]))
 
-    with pytest.raises(Exception, match="short.warc.gz is not a whole WARC file"):
+    with pytest.raises(Exception, match=f"{name} is not a whole WARC file"):
         warc.read_records(spark, str(tmp_path)).collect()
 
 

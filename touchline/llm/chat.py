@@ -63,6 +63,7 @@ def format_conversations(turns: DataFrame, template: Template = Template(), loss
     Every row is a turn, repeated ones too. A null role or text is empty, a null ``turn`` comes
     last, ties go by role and text, and rows without a ``conv_id`` form one conversation. A
     conversation is one training example, so it is put together in one task and must fit in a row.
+    An empty table gives an empty one.
     """
     role, text = F.col("role"), F.col("text")
     source = F.array(F.struct(role, text))

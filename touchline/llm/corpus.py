@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from touchline.functions.skew import counted_keys
+
 DOCUMENTS = StructType(
     [
         StructField("doc_id", LongType()),
@@ -34,6 +36,9 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK_BYTES = 4 << 20
 SLICE_BYTES = 128 << 10
 
+# The most tasks that one block of feature counts is divided among.
+FAN_OUT = 1024
+
 # Gives each feature of some texts: the index of its text, and its 64-bit hash.
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -47,6 +52,25 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose ``document_key`` is not a ``key`` of the unwanted."""
+    rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
+    return rows.join(counted_keys(unwanted, ["key"]), "key", "left_anti").select("row.*")
+
+
+def without_local_copies(rows: DataFrame, digest: str) -> DataFrame:
+    """Keep one row per task for every value of a column, so that a very common text is no hot key."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            firsts = {value: row for row, value in enumerate(batch[digest].to_pylist()) if value not in seen}
+            seen.update(firsts)
+            yield batch.take(pa.array(firsts.values(), pa.int32()))
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit numbers one to one onto random-looking ones (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
@@ -89,15 +113,16 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
     lengths = np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
-    # Words are taken in eight bytes at a time; a shift drops the bytes beyond a word's end.
     eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    words, bytes_left = np.arange(len(starts)), ends - starts
-    hashes = scramble(bytes_left.astype(np.uint64))
-    while len(words):
-        surplus_bits = 8 * np.maximum(8 - bytes_left, 0).astype(np.uint64)
-        hashes[words] = scramble(hashes[words] + (eight_bytes_at[starts] << surplus_bits))
-        longer = np.flatnonzero(bytes_left > 8)
-        words, starts, bytes_left = words[longer], starts[longer] + 8, bytes_left[longer] - 8
+
+    def hash_pieces(places: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        """Mix eight bytes with their distance from the word's end. A shift drops those beyond it."""
+        bytes_left = (word_ends - places).astype(np.uint64)
+        return scramble(scramble(bytes_left) + (eight_bytes_at[places] << 64 - 8 * np.minimum(bytes_left, 8)))
+
+    hashes = hash_pieces(starts, ends)
+    words, steps = expand((ends - starts - 1) >> 3)
+    np.add.at(hashes, words, hash_pieces(starts[words] + 8 * (steps + 1), ends[words]))
     return hashes, lengths
 
 
@@ -117,20 +142,20 @@ def map_with_feature_counts(
     A corpus has about as many shingles as words, and a shuffle of one row for each would be many
     times its size. So the texts are dealt into blocks, every block sends its own counts to the
     shards that own the hashes, packed in arrays, and the shards answer only for features that
-    occur more than once. However common a feature is, it reaches its shard once per block.
+    occur more than once. However common a feature is, it leaves a block only once.
+
+    There are as many shards as blocks. If each block wrote to each shard, a large corpus would
+    make ever more and ever smaller messages. So counts travel in hops, each of which sets one digit
+    of the shard's number and adds up what meets there, and answers retrace them. In every hop a
+    task holds about one block's worth of counts and sends at most ``FAN_OUT`` messages.
 
     A shard tells features apart by 32 bits of their hash. So a count can be too high, rarely, but
     it is never too low and it is the same for every occurrence of a feature.
     """
     n_blocks = max(math.ceil(total_bytes / BLOCK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
-    n_shards = math.ceil(n_blocks / 2)
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            rows = {digest: row for row, digest in enumerate(batch["digest"].to_pylist()) if digest not in seen}
-            seen.update(rows)
-            yield batch.take(pa.array(rows.values(), pa.int32()))
+    n_hops = max(math.ceil(math.log(n_blocks, FAN_OUT)), 1)
+    base = math.ceil(n_blocks ** (1 / n_hops))
+    n_blocks = n_shards = base**n_hops
 
     def features_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each feature's row, its hash, and its counter: the shard's number followed by 32 bits."""
@@ -140,58 +165,89 @@ def map_with_feature_counts(
             parts.append((owners + rows.start, hashes, (hashes >> 32) * n_shards >> 32 << 32 | hashes & 0xFFFFFFFF))
         return tuple(np.concatenate(arrays) for arrays in zip(*parts))
 
+    def send(hop: int, sender: pa.Scalar, counters: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Address sorted counters to the tasks whose number is the sender's with this hop's digit of their shard."""
+        unit, origin = base ** (n_hops - 1 - hop), sender.as_py()
+        digits = (counters >> 32).astype(np.int32) // unit % base
+        return _pack(sender, origin + (digits - origin // unit % base) * unit, counters, counts)
+
     def count_block(block: pa.Table) -> pa.Table:
-        counters, counts = np.unique(features_of(block)[2], return_counts=True)
-        return _pack(block["block"][0], counters >> 32, counters, counts)
+        return send(0, block["block"][0], *np.unique(features_of(block)[2], return_counts=True))
+
+    def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+        def pass_on(messages: pa.Table) -> pa.Table:
+            _, counters, counts = _unpack(messages)
+            counters, places = np.unique(counters, return_inverse=True)
+            return send(hop, messages["receiver"][0], counters, np.bincount(places, counts))
+
+        return pass_on
 
     def total_shard(messages: pa.Table) -> pa.Table:
-        senders, cells, counts = _unpack(messages)
-        # Sorting each cell together with its position is several times faster than an argsort.
-        tagged = np.sort(cells.astype(np.int64) << 31 | np.arange(len(cells)))
+        senders, counters, counts = _unpack(messages)
+        # Sorting each counter together with its position is several times faster than an argsort.
+        tagged = np.sort((counters & 0xFFFFFFFF).view(np.int64) << 31 | np.arange(len(counters)))
         order, runs = tagged & 2**31 - 1, np.cumsum(np.diff(tagged >> 31, prepend=0) != 0)
-        totals = np.empty(len(cells))
+        totals = np.empty(len(counters))
         totals[order] = np.bincount(runs, counts[order])[runs]
-        repeated = np.flatnonzero(totals > 1)
-        return _pack(messages["receiver"][0], senders[repeated], cells[repeated], totals[repeated])
+        return _answer(messages["receiver"][0], senders, counters, totals)
+
+    def pass_back(messages: pa.Table, answers: pa.Table) -> pa.Table:
+        senders, counters, _ = _unpack(messages)
+        return _answer(messages["receiver"][0], senders, counters, _totals(counters, answers))
 
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         owners, hashes, counters = features_of(block)
-        shards, cells, totals = _unpack(answers)
-        places = pc.index_in(counters, pa.array(shards.astype(np.uint64) << 32 | cells))
-        counts = np.append(totals, 1)[places.fill_null(len(totals)).to_numpy()]
-        return finish(block.drop_columns("block"), owners, hashes, counts)
+        return finish(block.drop_columns("block"), owners, hashes, _totals(counters, answers))
 
-    # Copies are merged before the shuffle as well as after it, so that a very common text is no hot key.
     blocks = (
-        texts.select("digest", "text")
-        .mapInArrow(first_copies, "digest binary, text string")
+        without_local_copies(texts.select("digest", "text"), "digest")
         .withColumn("block", F.pmod(F.hash("digest"), F.lit(n_blocks)))
         .repartition("block")
         .dropDuplicates(["block", "digest"])
         .groupBy("block")
     )
-    message = "sender int, receiver int, cells array<int>, counts array<int>"
-    answers = blocks.applyInArrow(count_block, message).groupBy("receiver").applyInArrow(total_shard, message)
+    message = "sender int, receiver int, shards binary, cells binary, counts binary"
+    inboxes = [blocks.applyInArrow(count_block, message).groupBy("receiver")]
+    for hop in range(1, n_hops):
+        inboxes.append(inboxes[-1].applyInArrow(relay(hop), message).groupBy("receiver"))
+    answers = inboxes.pop().applyInArrow(total_shard, message)
+    while inboxes:
+        answers = inboxes.pop().cogroup(answers.groupBy("receiver")).applyInArrow(pass_back, message)
     return blocks.cogroup(answers.groupBy("receiver")).applyInArrow(finish_block, schema)
 
 
-def _pack(sender: pa.Scalar, receivers: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """Make one message for each of the sorted ``receivers``, holding its cells and their counts."""
+def _answer(sender: pa.Scalar, askers: np.ndarray, counters: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """Tell each of the sorted askers its totals above 1."""
+    repeated = np.flatnonzero(totals > 1)
+    return _pack(sender, askers[repeated], counters[repeated], totals[repeated])
+
+
+def _totals(counters: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Each counter's total, which is 1 where no answer names it."""
+    _, answered, totals = _unpack(answers)
+    return np.append(totals, 1)[pc.index_in(counters, pa.array(answered)).fill_null(len(totals)).to_numpy()]
+
+
+def _pack(sender: pa.Scalar, receivers: np.ndarray, counters: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Make one message for each of the sorted ``receivers``, holding its counters and their counts.
+
+    A counter's two halves are stored apart, so that the shuffle can compress the few different shards away.
+    """
     runs = pc.run_end_encode(receivers.astype(np.int32))
-    addresses, offsets = runs.values, np.append(0, runs.run_ends).astype(np.int32)
-    return pa.table(
-        {
-            "sender": pa.repeat(sender, len(addresses)),
-            "receiver": addresses,
-            "cells": pa.ListArray.from_arrays(offsets, cells.astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(offsets, np.minimum(counts, 2**31 - 1).astype(np.int32)),
-        }
-    )
+    offsets = pa.py_buffer(4 * np.append(0, runs.run_ends).astype(np.int32))
+    fields = {"shards": counters >> 32, "cells": counters, "counts": np.minimum(counts, 2**31 - 1)}
+    packed = {
+        name: pa.Array.from_buffers(pa.binary(), len(runs.values), [None, offsets, pa.py_buffer(values.astype("<u4"))])
+        for name, values in fields.items()
+    }
+    return pa.table({"sender": pa.repeat(sender, len(runs.values)), "receiver": runs.values, **packed})
 
 
 def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lay messages out as parallel arrays of sender, cell and count, in order of sender."""
+    """Lay messages out as parallel arrays of sender, counter and count, in order of sender."""
     messages = messages.sort_by("sender")
-    senders = np.repeat(messages["sender"].to_numpy(), pc.list_value_length(messages["cells"]).to_numpy())
-    cells = pc.list_flatten(messages["cells"]).to_numpy().astype(np.uint32)
-    return senders, cells, pc.list_flatten(messages["counts"]).to_numpy()
+    senders = np.repeat(messages["sender"].to_numpy(), pc.binary_length(messages["cells"]).to_numpy() // 4)
+    shards, cells, counts = (
+        np.frombuffer(b"".join(messages[name].to_numpy()), "<u4") for name in ("shards", "cells", "counts")
+    )
+    return senders, shards.astype(np.uint64) << 32 | cells, counts

@@ -117,7 +117,7 @@ def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     A secret has a ``kind``, a ``start``, an ``end``, a ``score`` and, if the lexer found it, the
     ``name`` it is assigned to. They are in order of start, then of kind as in ``KINDS``. Pattern
     matches score 1 and are all listed. A literal is added once, under its most sensitive name,
-    unless a pattern has the very same span. A null text has no secrets.
+    unless a pattern has the very same span. A null text has no secrets, and an empty table gives an empty one.
     """
 
     @F.pandas_udf(f"array<struct<{FINDING}>>")

@@ -11,13 +11,14 @@ are not fingerprinted. That changes no result.
 Words are runs of letters, marks and digits, in lower case. No Python runs on the executors.
 """
 
-from itertools import combinations
+import math
+from itertools import accumulate, combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.skew import counted_keys, salted_join, with_group_totals
-from touchline.llm.corpus import DOCUMENTS, document_key
+from touchline.llm.corpus import BENCHMARK, DOCUMENTS, document_key, without_documents
 from touchline.sources.folders import checkpoint_and_free
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -25,6 +26,9 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # How a fingerprint is cut into the blocks that are indexed.
 BLOCK_BITS = (13, 13, 13, 13, 12)
 
+# The share of the pairs that only just match whose fingerprints the default radius takes in.
+BORDERLINE_RECALL = 0.97
+
 # The benchmark's shingle hashes are broadcast only after a count has shown them to be no more.
 MAX_BROADCAST_SHINGLES = 5_000_000
 
@@ -32,15 +36,13 @@ MAX_BROADCAST_SHINGLES = 5_000_000
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each document that repeats a benchmark item, with its closest passage for each such item."""
     documents = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
-    benchmark = spark.read.schema("item_id long, text string").parquet(f"{data_dir}/benchmark.parquet")
+    benchmark = spark.read.schema(BENCHMARK).parquet(f"{data_dir}/benchmark.parquet")
     return contaminated_passages(documents, benchmark).drop("key")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Keep the rows that have no ``contaminated_passages``, unchanged."""
-    contaminated = counted_keys(contaminated_passages(documents, benchmark), ["key"])
-    rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(contaminated, "key", "left_anti").select("row.*")
+    return without_documents(documents, contaminated_passages(documents, benchmark))
 
 
 def contaminated_passages(
@@ -48,44 +50,43 @@ def contaminated_passages(
     benchmark: DataFrame,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
-    radius: int = 14,
-    min_line_words: int = 10,
+    radius: int | None = None,
+    min_line_share: float = 0.15,
 ) -> DataFrame:
     """One row for each document and item that match, describing the most similar window.
 
     The columns are ``doc_id``, the ``document_key`` as ``key``, ``item_id``, ``similarity``, the
     ``distance`` of the fingerprints, and the window's ``start_word`` (from 0) and ``n_words``. Ties
     go to the longest window, then the earliest. A document shorter than an item is one window.
+    Without a ``radius``, it is the ``radius_for`` the similarity.
+
+    A shingle that n differently worded items have weighs 1 / sqrt(n), and one that none has weighs 1,
+    so a prompt that many items share counts for little. An item so short that one changed word would
+    hide it gets shorter shingles, down to two words. One of a single word matches wherever that stands.
 
-    Each line of an item with at least ``min_line_words`` words is also looked for on its own, since
-    earlier cleaning, such as line deduplication, may have taken the item's other lines out.
+    Earlier cleaning may have taken some of a leak's lines out. So a line is also looked for on its
+    own, in full-length shingles, if those that no other item has make up ``min_line_share`` of its
+    item's squared weight. A line that items share never does.
 
-    A shingle that n items have weighs 1 / sqrt(n), and one that none has weighs 1, so a prompt that
-    many items share counts for little. An item shorter than a shingle is no evidence of a leak
-    and matches nothing; nor does a null text. Repeated rows of either table count once.
+    Null texts and texts without words match nothing, repeated rows of either table count once, and
+    if either table is empty so is the result.
     """
-    if shingle_words < 1 or not 0 < min_similarity <= 1 or radius < 0:
-        raise ValueError("shingle_words and min_similarity (up to 1) must be positive, and radius not negative.")
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")
-    whole_and_lines = F.posexplode(F.array_prepend(F.split("text", "\n"), F.col("text"))).alias("line", "text")
-    passages = (
-        benchmark.select("item_id", whole_and_lines)
-        .groupBy("item_id", words)
-        .agg(F.bool_or(F.col("line") == 0).alias("is_whole"))
-        .where((F.size("words") >= shingle_words) & (F.col("is_whole") | (F.size("words") >= min_line_words)))
-    )
-    items = _weigh_items(passages, shingle_words)
-    texts = documents.select(document_key().alias("key"), "text")
-
-    # A match must share min_similarity² of the item's squared weight, which takes so many shingles at least.
-    needed = F.ceil(min_similarity**2 * F.col("mass") / F.array_max(F.map_values("masses")) - 1e-9)
-    screen = checkpoint_and_free(
-        with_group_totals(items, ["n_words"], "item", needed=("min", F.greatest(needed, F.lit(1))))
-        .select("n_words", F.col("needed").cast("int"), F.explode(F.map_keys("masses")).alias("shingle"))
-        .select("n_words", "needed", F.xxhash64(F.split("shingle", " ")).alias("shingle_hash"))
-        .distinct()
+    radius = radius_for(min_similarity) if radius is None else radius
+    if shingle_words < 1 or not 0 < min_similarity <= 1 or radius < 0 or min_line_share <= 0:
+        raise ValueError("radius must not be negative, the other settings positive, and min_similarity at most 1.")
+    items = checkpoint_and_free(
+        benchmark.select("item_id", "text", _words("text").alias("words"))
+        .where(F.size("words") > 0)
+        .withColumn("wording", F.xxhash64("words"))
     )
-    starts = checkpoint_and_free(_promising_starts(texts.select("key", words), screen, shingle_words))
+    shared = checkpoint_and_free(_shared_shingles(items, shingle_words))
+    sought = checkpoint_and_free(_passages_of(items, shared, shingle_words, min_similarity, min_line_share))
+    passages = _with_masses(sought.drop("item_id").distinct(), shared).withColumn("n_words", F.size("words"))
+    passages = checkpoint_and_free(_with_fingerprints(passages))
+
+    texts, words = documents.select(document_key().alias("key"), "text"), _words("text").alias("words")
+    screen = checkpoint_and_free(_screen_for(passages, min_similarity))
+    starts = checkpoint_and_free(_promising_starts(texts.select("key", words), screen))
     windows = (
         texts.join(counted_keys(starts, ["key"]), "key", "left_semi")
         .dropDuplicates(["key"])
@@ -97,57 +98,130 @@ def contaminated_passages(
     )
     windows = checkpoint_and_free(_with_fingerprints(windows))
 
-    candidates = checkpoint_and_free(_within_radius(windows, items, radius)).join(windows, "window")
+    candidates = checkpoint_and_free(_within_radius(windows, passages, radius)).join(windows, "window")
+    matches = _with_similarity(candidates, passages, shared).where(F.col("similarity") >= min_similarity)
     best = F.min_by(
         F.struct("similarity", "distance", "start_word", "n_words"),
         F.struct(-F.col("similarity"), -F.col("n_words"), "start_word", "distance"),
     )
     return (
-        _with_similarity(candidates, items, shingle_words)
-        .where(F.col("similarity") >= min_similarity)
+        salted_join(checkpoint_and_free(matches), sought.select("passage", "item_id"), ["passage"], "key")
         .groupBy("key", "item_id")
         .agg(best.alias("best"))
         .select("key.doc_id", "key", "item_id", "best.*")
     )
 
 
-def _shingles(shingle_words: int) -> Column:
-    """The distinct shingles of ``words``, which must hold one at least."""
-    starts = F.sequence(F.lit(1), F.size("words") - shingle_words + 1)
-    shingles = F.transform(starts, lambda start: F.array_join(F.slice("words", start, shingle_words), " "))
-    return F.array_distinct(shingles)
+def radius_for(similarity: float) -> int:
+    """The least Hamming radius that holds ``BORDERLINE_RECALL`` of the pairs with this cosine.
+
+    Each bit of two SimHashes differs with a chance of the angle between their texts over pi.
+    """
+    n_bits, chance = sum(BLOCK_BITS), math.acos(similarity) / math.pi
+    odds = (math.comb(n_bits, count) * chance**count * (1 - chance) ** (n_bits - count) for count in range(n_bits + 1))
+    return sum(share < BORDERLINE_RECALL for share in accumulate(odds))
 
 
-def _weigh_items(passages: DataFrame, shingle_words: int) -> DataFrame:
-    """Give each item or line a number as ``item``, a fingerprint, its shingles' ``masses`` and their sum.
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
-    A mass is a squared weight.
-    """
-    items = passages.withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words")})
-    uses = items.select("item", "is_whole", F.explode(_shingles(shingle_words)).alias("shingle"))
-    mass = 1 / F.col("n_items")
+
+def _shingles() -> Column:
+    """The distinct shingles of ``width`` words in ``words``."""
+    last_start = F.size("words") - F.col("width") + 1
+    starts = F.when(last_start > 0, F.sequence(F.lit(1), last_start)).otherwise(F.array())
+    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("words", start, "width"), " ")))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _shared_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``shingle``, of any width, that several wordings have, with its squared weight as ``shingle_mass``."""
+    return (
+        items.select("words")
+        .distinct()
+        .withColumn("width", F.explode(F.sequence(F.lit(1), F.lit(shingle_words))))
+        .select(F.explode(_shingles()).alias("shingle"))
+        .groupBy("shingle")
+        .agg((1 / F.count("*")).alias("shingle_mass"))
+        .where(F.col("shingle_mass") < 1)
+    )
+
+
+def _with_masses(passages: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add to distinct rows the squared weights of their shingles as the map ``masses``, and their sum as ``mass``."""
+    uses, mass = passages.withColumn("shingle", F.explode(_shingles())), F.coalesce("shingle_mass", F.lit(1.0))
     masses = (
-        with_group_totals(uses, ["shingle"], "item", n_items=("sum", F.col("is_whole").cast("int")))
-        .groupBy("item")
+        salted_join(uses.select("passage", "shingle"), shared, ["shingle"], "passage", "left")
+        .groupBy("passage")
         .agg(F.map_from_entries(F.collect_list(F.struct("shingle", mass))).alias("masses"), F.sum(mass).alias("mass"))
     )
-    return checkpoint_and_free(_with_fingerprints(items.join(masses, "item")))
+    return passages.join(masses, "passage")
+
+
+def _passages_of(
+    items: DataFrame, shared: DataFrame, shingle_words: int, min_similarity: float, min_line_share: float
+) -> DataFrame:
+    """What to look for under each ``item_id``: some ``words``, a shingle ``width``, and their hash as ``passage``."""
+    passage, n_words = F.xxhash64("words", "width").alias("passage"), F.size("words")
+    whole_and_lines = F.array_prepend(F.transform(F.split("text", "\n"), _words), F.col("words"))
+    pieces = (
+        items.select("item_id", "wording", F.explode(whole_and_lines).alias("words"))
+        .distinct()
+        .withColumns({"width": F.lit(shingle_words), "passage": F.xxhash64("item_id", "wording", "words")})
+    )
+    is_whole = F.xxhash64("words") == F.col("wording")
+    n_own = F.size(F.filter(F.map_values("masses"), lambda mass: mass == 1)).alias("n_own")
+    pieces = checkpoint_and_free(_with_masses(pieces, shared).select(*pieces.columns, "mass", n_own))
+    lines = (
+        pieces.where(~is_whole)
+        .drop("mass")
+        .join(pieces.where(is_whole).groupBy("wording").agg(F.min("mass").alias("mass")), "wording")
+        .where(F.col("n_own") >= min_line_share * F.col("mass") - 1e-9)
+    )
+
+    # A changed word spoils w of an item's n - w + 1 shingles, which must leave min_similarity of them.
+    tolerant = F.floor((1 - min_similarity) * (n_words + 1) / (2 - min_similarity) + 1e-9).cast("int")
+    wholes = items.withColumn("width", F.least(F.greatest(tolerant, F.lit(2)), n_words, F.lit(shingle_words)))
+    wholes, lines = (rows.select("item_id", passage, "words", "width") for rows in (wholes, lines))
+    return wholes.union(lines).distinct()
 
 
-def _promising_starts(documents: DataFrame, screen: DataFrame, shingle_words: int) -> DataFrame:
-    """For each document and item length, the ``starts`` of the windows that hold enough benchmark shingles.
+def _screen_for(passages: DataFrame, min_similarity: float) -> DataFrame:
+    """The hashes of the telling shingles of each length and width, and how many a window has ``needed``.
 
-    ``screen`` lists the shingles of the items of each length, and how many a window has ``needed``.
+    A match must share min_similarity² of the passage's mass. Shingles too light to give half of that
+    between them, such as a common prompt's, are taken for granted.
     """
+    masses, wanted = F.map_values("masses"), min_similarity**2 * F.col("mass")
+    light = wanted / 2 / F.size(masses)
+    granted = _total(F.filter(masses, lambda mass: mass < light))
+    needs = passages.select(
+        "passage",
+        "n_words",
+        "width",
+        F.greatest(F.ceil((wanted - granted) / F.array_max(masses) - 1e-9), F.lit(1)).cast("int").alias("needs"),
+        F.map_keys(F.map_filter("masses", lambda _, mass: mass >= light)).alias("telling"),
+    )
+    return (
+        with_group_totals(needs, ["n_words", "width"], "passage", needed=("min", "needs"))
+        .withColumn("shingle", F.explode("telling"))
+        .select("n_words", "width", "needed", F.xxhash64(F.split("shingle", " ")).alias("shingle_hash"))
+        .distinct()
+    )
+
+
+def _promising_starts(documents: DataFrame, screen: DataFrame) -> DataFrame:
+    """For each document and passage length, the ``starts`` of the windows that hold enough of the screen's shingles."""
+    n_shingles, widths = screen.agg(F.count("*"), F.collect_set("width")).first()
     words, position = F.col("words"), F.col("position")
-    last_position = F.greatest(F.size(words) - shingle_words, F.lit(0))
-    shingles = documents.withColumn("position", F.explode(F.sequence(F.lit(0), last_position))).select(
-        "key",
-        F.size(words).alias("length"),
-        "position",
-        F.xxhash64(*(F.get(words, position + step) for step in range(shingle_words))).alias("shingle_hash"),
-    )
-    if screen.count() <= MAX_BROADCAST_SHINGLES:
+    hashes = [F.xxhash64(*(F.get(words, position + step) for step in range(width))) for width in widths or [1]]
+    shingles = documents.withColumn("position", F.explode(F.sequence(F.lit(0), F.size(words) - 1))).select(
+        "key", F.size(words).alias("length"), "position", F.explode(F.array(*hashes)).alias("shingle_hash")
+    )
+    if n_shingles <= MAX_BROADCAST_SHINGLES:
         hits = shingles.join(F.broadcast(screen), "shingle_hash")
     else:
         hits = salted_join(shingles, screen, ["shingle_hash"], "key")
@@ -159,12 +233,12 @@ def _promising_starts(documents: DataFrame, screen: DataFrame, shingle_words: in
         """The windows whose first hit is this one, and which reach enough of the following ones."""
         last_needed = F.get(positions, index + F.col("needed") - 1)
         after_previous = F.coalesce(F.get(positions, index - 1) + 1, F.lit(0))
-        earliest = F.greatest(last_needed + shingle_words - F.col("n_words"), after_previous)
+        earliest = F.greatest(last_needed + F.col("width") - F.col("n_words"), after_previous)
         latest = F.least(first_hit, last_start)
         return F.when(last_needed.isNotNull() & (earliest <= latest), F.sequence(earliest, latest))
 
     return (
-        hits.groupBy("key", "length", "n_words", "needed")
+        hits.groupBy("key", "length", "n_words", "width", "needed")
         .agg(F.sort_array(F.collect_set("position")).alias("positions"))
         .select("key", "n_words", F.flatten(F.array_compact(F.transform(positions, starts_before))).alias("starts"))
         .where(F.size("starts") > 0)
@@ -183,61 +257,61 @@ def _with_fingerprints(passages: DataFrame) -> DataFrame:
     return passages.withColumn("hashes", hashes).withColumn("fingerprint", fingerprint).drop("hashes")
 
 
-def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Pair each ``window`` with every ``item`` of its length whose fingerprint differs in at most ``radius`` bits.
+def _within_radius(windows: DataFrame, passages: DataFrame, radius: int) -> DataFrame:
+    """Pair each ``window`` with every ``passage`` of its length whose fingerprint differs in at most ``radius`` bits.
 
-    Fingerprints that close differ in at most ``radius // len(BLOCK_BITS)`` bits of some block. So an
-    item is indexed under every such variation of each of its blocks, and a window looks up its own.
+    Fingerprints that close differ in at most ``radius // len(BLOCK_BITS)`` bits of some block. So a
+    passage is indexed under every such variation of each of its blocks, and a window looks up its own.
     """
     masks, variations, shift = [], [], 0
     for width in BLOCK_BITS:
         bits = [1 << shift + bit if shift + bit < 63 else -(1 << 63) for bit in range(width)]
         masks.append(sum(bits))
         flips = (sum(chosen) for count in range(radius // len(BLOCK_BITS) + 1) for chosen in combinations(bits, count))
-        variations.append(F.struct(F.lit(sum(bits)).alias("mask"), F.lit(list(flips)).alias("flips")))
+        flips = F.from_json(F.lit(str(list(flips))), "array<long>")
+        variations.append(F.struct(F.lit(sum(bits)).alias("mask"), flips.alias("flips")))
         shift += width
 
     mask, fingerprint = F.col("mask"), F.col("fingerprint")
     index = (
-        items.select("item", "n_words", "fingerprint")
+        passages.select("passage", "n_words", "fingerprint")
         .select("*", F.inline(F.array(*variations)))
         .withColumn("flip", F.explode("flips"))
         .withColumn("block", fingerprint.bitwiseXOR(F.col("flip")).bitwiseAND(mask))
-        .select("item", "n_words", "mask", "block", fingerprint.alias("item_fingerprint"))
+        .select("passage", "n_words", "mask", "block", fingerprint.alias("sought"))
     )
     probes = windows.withColumn("mask", F.explode(F.lit(masks))).withColumn("block", fingerprint.bitwiseAND(mask))
-    distance = F.bit_count(fingerprint.bitwiseXOR(F.col("item_fingerprint")))
+    distance = F.bit_count(fingerprint.bitwiseXOR(F.col("sought")))
     return (
         salted_join(probes, index, ["n_words", "mask", "block"], "window")
         .where(distance <= radius)
         .groupBy("window")
-        .agg(F.collect_set(F.struct("item", distance.alias("distance"))).alias("near"))
+        .agg(F.collect_set(F.struct("passage", distance.alias("distance"))).alias("near"))
         .select("window", F.inline("near"))
     )
 
 
-def _with_similarity(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """Work out the cosine of each window's and item's weighted shingles, to twelve places.
+def _with_similarity(candidates: DataFrame, passages: DataFrame, shared: DataFrame) -> DataFrame:
+    """Work out the cosine of each window's and passage's weighted shingles, to twelve places.
 
     The shingles that both have are weighed inside the row, and only the window's few others are
     looked up. One item may have leaked into a large share of the corpus, so both joins are salted.
     """
     in_window = F.map_from_arrays("shingles", F.array_repeat(F.lit(1), F.size("shingles")))
     common = F.map_zip_with("masses", in_window, lambda _, mass, one: F.coalesce(mass * one, F.lit(0.0)))
-    candidate = ["key", "item", "item_id", "mass", "common_mass", "distance", "start_word", "n_words"]
+    candidate = ["key", "window", "passage", "mass", "common_mass", "distance", "start_word", "n_words"]
     compared = checkpoint_and_free(
-        salted_join(candidates, items.select("item", "item_id", "masses", "mass"), ["item"], "window")
-        .withColumns({"n_words": F.size("words"), "shingles": _shingles(shingle_words)})
-        .withColumn("common_mass", F.aggregate(F.map_values(common), F.lit(0.0), lambda total, mass: total + mass))
+        salted_join(candidates, passages.select("passage", "width", "masses", "mass"), ["passage"], "window")
+        .withColumns({"n_words": F.size("words"), "shingles": _shingles()})
+        .withColumn("common_mass", _total(F.map_values(common)))
         .select(*candidate, F.array_except("shingles", F.map_keys("masses")).alias("others"))
     )
 
-    others = compared.select(*candidate, F.explode_outer("others").alias("shingle"))
-    vocabulary = items.select(F.explode("masses").alias("shingle", "shingle_mass")).distinct()
+    others = compared.where(F.col("common_mass") > 0).select(*candidate, F.explode_outer("others").alias("shingle"))
     other_mass = F.when(F.col("shingle").isNull(), 0.0).otherwise(F.coalesce("shingle_mass", F.lit(1.0)))
     window_mass = F.col("common_mass") + F.sum(other_mass)
     return (
-        salted_join(others, vocabulary, ["shingle"], "key", "left")
+        salted_join(others, shared, ["shingle"], "key", "left")
         .groupBy(*candidate)
         .agg(F.round(F.col("common_mass") / F.sqrt(F.col("mass") * window_mass), 12).alias("similarity"))
     )

@@ -12,26 +12,37 @@ Texts are equal if they are identical without their ASCII white space. A null te
 
 import math
 from collections.abc import Iterable
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.skew import counted_keys, salted_join, with_group_totals
-from touchline.llm.corpus import DOCUMENTS, document_key, scramble
-from touchline.sources.folders import checkpoint_and_free, complete_versions, mark_complete, next_version
+from touchline.llm.corpus import DOCUMENTS, document_key, scramble, without_local_copies
+from touchline.sources.folders import (
+    checkpoint_and_free,
+    complete_versions,
+    freeing_shuffles,
+    mark_complete,
+    next_version,
+)
 
 WHITE_SPACE = " \t\n\v\f\r"
 
-TEXTS = "snapshot int, digest long, content string"
+TEXTS = "snapshot int, digest long, text_sha256 string, content string, bucket long"
 FILTERS = "snapshot int, n_buckets long, bucket long, seed long, segment_length long, fingerprints binary"
 
-# About how many texts share a bucket and its filter, and how many digests one task screens against it.
-BUCKET_TEXTS = 50_000
+# About how much text shares a bucket and its filter, which is also what one positive causes to be
+# read, and how many digests one task screens against a filter.
+BUCKET_BYTES = 16 << 20
 PROBES_PER_TASK = 1_000_000
 
+# Where a snapshot notes, without their content, the texts that an earlier one has.
+KNOWN_BUCKET = -1
+
 
 def deduplicate_delivery(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Add a delivery's documents to a store, and say which of all documents stored so far stay."""
@@ -44,7 +55,8 @@ def deduplicate_batches(spark: SparkSession, batches: Iterable[DataFrame], store
 
     Of equal texts, the row with the most code points stays, then that with the least id (null
     last), whichever batch it came in. ``keep_id`` is its id. Rows that agree in id and text all
-    count towards ``group_size``, and get the same answer.
+    count towards ``group_size``, and get the same answer. A batch with just the rows of an earlier
+    one is a redelivery and changes nothing. Empty batches give no rows.
     """
     for batch in batches:
         add_snapshot(batch, store_dir)
@@ -65,12 +77,12 @@ def deduplicate_batches(spark: SparkSession, batches: Iterable[DataFrame], store
 def add_snapshot(batch: DataFrame, store_dir: str, digest_bits: int = 64) -> None:
     """Store a batch: its ``members`` with the snapshot that has their text, its new ``texts``, and their ``filters``.
 
-    Readers see the snapshot only once all three are written, so a stopped run can be repeated.
+    Readers see the snapshot only once all three are written, so a stopped run can be repeated. Its
+    name ends in a fingerprint of the batch, by which a redelivery is known. The batch is read twice.
     ``digest_bits`` must be the same for a whole store. Fewer cost more byte checks and nothing else.
     """
     spark = batch.sparkSession
     earlier = complete_versions(spark, store_dir)
-    folder, snapshot = next_version(spark, store_dir), F.lit(len(earlier))
 
     content = text = F.coalesce("text", F.lit(""))
     for character in WHITE_SPACE:
@@ -79,21 +91,33 @@ def add_snapshot(batch: DataFrame, store_dir: str, digest_bits: int = 64) -> Non
     rows = rows.withColumns(
         {"digest": F.shiftrightunsigned(F.xxhash64("content"), 64 - digest_bits), "text_sha256": F.sha2("content", 256)}
     )
-    arrivals = checkpoint_and_free(rows.drop("content"))
-    n_rows = arrivals.count()
-
-    members = arrivals.withColumn("snapshot", snapshot)
-    new_texts = rows.select("text_sha256", "digest", "content").dropDuplicates(["text_sha256"])
-    if earlier:
-        known = _known_texts(rows, _screen(arrivals.select("digest").distinct(), n_rows, earlier), earlier)
-        members = salted_join(arrivals, known, ["text_sha256"], "key", "left").fillna(len(earlier), ["snapshot"])
-        new_texts = new_texts.join(known, "text_sha256", "left_anti")
-    members.select("key", "n_chars", "snapshot", "text_sha256").write.parquet(f"{folder}/members")
+    arrivals = checkpoint_and_free(rows.withColumn("bytes", F.octet_length("content") + 100).drop("content"))
+    checksum = F.md5(F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64("key").cast("decimal(38)"))))
+    n_rows, n_bytes, fingerprint = arrivals.agg(F.count("*"), F.zeroifnull(F.sum("bytes")), checksum).first()
+    if any(folder.endswith(fingerprint) for folder in earlier):
+        return
+    folder = f"{next_version(spark, store_dir)}-{fingerprint}"
+
+    # A bucket is a partition of the shuffle, so each task checks and writes one.
+    n_buckets = max(math.ceil(n_bytes / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+    texts = rows.select("digest", "text_sha256", "content")
+    texts = without_local_copies(texts, "text_sha256").repartition(n_buckets, "digest")
+    is_new = F.col("snapshot").isNull()
+    texts = (
+        texts.join(_stored_positives(arrivals.select("digest").distinct(), n_rows, earlier), "digest", "left")
+        .groupBy("digest", "text_sha256", "content")
+        .agg(F.min(F.when(F.col("stored_content") == F.col("content"), F.col("snapshot"))).alias("snapshot"))
+        .withColumn("content", F.when(is_new, F.col("content")))
+        .withColumn("bucket", F.when(is_new, _bucket(F.lit(n_buckets))).otherwise(KNOWN_BUCKET))
+        .fillna(len(earlier), ["snapshot"])
+    )
+    with freeing_shuffles(spark):
+        texts.write.parquet(f"{folder}/texts", partitionBy="bucket", compression="zstd")
 
-    n_buckets = max(math.ceil(n_rows / BUCKET_TEXTS), 4 * spark.sparkContext.defaultParallelism)
-    bucket = F.pmod("digest", F.lit(n_buckets)).alias("bucket")
-    new_texts = new_texts.select(snapshot.alias("snapshot"), "digest", "content", bucket).repartition("bucket")
-    new_texts.write.parquet(f"{folder}/texts", partitionBy="bucket", compression="zstd")
+    texts, is_known = spark.read.schema(TEXTS).parquet(f"{folder}/texts"), F.col("bucket") == KNOWN_BUCKET
+    known = texts.where(is_known).select("text_sha256", "snapshot")
+    members = salted_join(arrivals, known, ["text_sha256"], "key", "left").fillna(len(earlier), ["snapshot"])
+    members.select("key", "n_chars", "snapshot", "text_sha256").write.parquet(f"{folder}/members")
 
     def filter_of(digests: pa.Table) -> pa.Table:
         seed, segment_length, fingerprints = build_fuse_filter(np.unique(digests["digest"].to_numpy()))
@@ -108,22 +132,28 @@ def add_snapshot(batch: DataFrame, store_dir: str, digest_bits: int = 64) -> Non
             }
         )
 
-    new_digests = spark.read.schema(TEXTS).parquet(f"{folder}/texts").select("digest", bucket)
+    new_digests = texts.where(~is_known).select("digest", "bucket")
     new_digests.groupBy("bucket").applyInArrow(filter_of, FILTERS).write.parquet(f"{folder}/filters")
     mark_complete(spark, folder)
 
 
-def _known_texts(rows: DataFrame, positives: DataFrame, snapshots: list[str]) -> DataFrame:
-    """Check the positives against the bytes in their buckets: the ``text_sha256`` and ``snapshot`` of the true ones."""
-    positives = checkpoint_and_free(positives)
-    digests = counted_keys(positives, ["digest"])
-    buckets = positives.select("snapshot", "bucket").distinct().collect()
-    folders = [f"{snapshots[snapshot]}/texts/bucket={bucket}" for snapshot, bucket in buckets]
-    stored = rows.sparkSession.read.schema(TEXTS).parquet(*folders).join(digests, "digest", "left_semi")
-    suspects = rows.join(digests, "digest", "left_semi").select("digest", "content").distinct()
-    return checkpoint_and_free(
-        suspects.join(stored, ["digest", "content"]).select(F.sha2("content", 256).alias("text_sha256"), "snapshot")
-    )
+def _bucket(n_buckets: Column) -> Column:
+    return F.pmod(F.hash("digest"), n_buckets).cast("long")
+
+
+def _stored_positives(digests: DataFrame, n_digests: int, snapshots: list[str]) -> DataFrame:
+    """The ``snapshot``, ``digest`` and ``stored_content`` of the stored texts whose filters let a digest through.
+
+    While the positives are few enough to broadcast, Spark prunes the other buckets from the scan.
+    """
+    spark = digests.sparkSession
+    found = [spark.createDataFrame([], TEXTS).limit(0)]
+    if snapshots:
+        positives = counted_keys(_screen(digests, n_digests, snapshots), ["snapshot", "bucket", "digest"])
+        for number, folder in enumerate(snapshots):
+            texts = spark.read.schema(TEXTS).parquet(f"{folder}/texts")
+            found.append(texts.join(positives.where(F.col("snapshot") == number), ["bucket", "digest"], "left_semi"))
+    return reduce(DataFrame.unionByName, found).select("snapshot", "digest", F.col("content").alias("stored_content"))
 
 
 def _screen(digests: DataFrame, n_digests: int, snapshots: list[str]) -> DataFrame:
@@ -143,7 +173,7 @@ def _screen(digests: DataFrame, n_digests: int, snapshots: list[str]) -> DataFra
     n_pieces = F.greatest(F.ceil(n_digests / PROBES_PER_TASK / F.col("n_buckets")), F.lit(1))
     probes = (
         digests.select("digest", F.inline(layouts.cast("array<struct<snapshot: int, n_buckets: long>>")))
-        .withColumn("bucket", F.pmod("digest", "n_buckets"))
+        .withColumn("bucket", _bucket(F.col("n_buckets")))
         .withColumn("piece", F.pmod(F.xxhash64("digest"), n_pieces))
     )
     filters = filters.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))

@@ -7,7 +7,8 @@ too many texts, so the prefix is made longer and the signatures are combinations
 shingles. The filter loses no link, and every link is verified on the words themselves.
 
 Words are lower-cased in A-Z only. A text with fewer words than a shingle has its whole sequence
-as its one shingle. A null or blank text has none and is linked with nothing.
+as its one shingle. A null or blank text has none and is linked with nothing. An empty table gives
+an empty result.
 """
 
 from collections import defaultdict
@@ -22,7 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.skew import connected_components, salted_join, with_group_totals
-from touchline.llm.corpus import DOCUMENTS, document_key, expand, hash_words, map_with_feature_counts, scramble
+from touchline.llm.corpus import (
+    DOCUMENTS,
+    document_key,
+    expand,
+    hash_words,
+    map_with_feature_counts,
+    scramble,
+    without_documents,
+)
 from touchline.sources.folders import checkpoint_and_free
 
 # A shingle of at most 32 texts is a signature by itself. Commoner ones are combined in twos, and
@@ -48,12 +57,49 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     return rows.dropDuplicates(["key"]).join(kept, "key").select("row.*")
 
 
+def drop_remnants(documents: DataFrame, originals: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep the first of the documents that were near duplicates before lines were cut out of them.
+
+    Line deduplication leaves of a near copy just the lines that were edited most, which no longer
+    resemble the whole. A document is a remnant of the original that has its id and all its lines.
+    One without such an original stays, and repeated rows share their fate.
+    """
+
+    def hash_lines(rows: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+        return rows.select("doc_id", document_key().alias("key"), hashes.alias(name)).distinct()
+
+    groups = _with_first_of_group(originals, shingle_words, percent).select("key", F.col("first").alias("group"))
+    remnants = checkpoint_and_free(
+        hash_lines(originals, "original_lines")
+        .join(groups.distinct(), "key")
+        .drop("key")
+        .join(hash_lines(documents, "lines"), "doc_id")
+        .where(F.size(F.array_except("lines", "original_lines")) == 0)
+        .select("key", "group")
+    )
+    remnants = with_group_totals(remnants, ["group"], "key", first=("min", "key"))
+    return without_documents(documents, remnants.where(F.col("key") != F.col("first")))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents that a similarity of at least ``percent`` connects.
 
     Every input row gives one row: ``doc_id``, its ``document_key`` as ``key``, ``n_shingles``,
     ``component_id`` (the least id of the group; null only if all its ids are) and whether the
     row is the one ``kept``. Repeated rows get the same answer.
+    """
+    return _with_first_of_group(documents, shingle_words, percent).select(
+        "key.doc_id",
+        "key",
+        F.col("size").alias("n_shingles"),
+        F.col("first.doc_id").alias("component_id"),
+        (F.col("first") == F.col("key")).alias("kept"),
+    )
+
+
+def _with_first_of_group(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Each row's ``key``, its ``size`` in shingles, and the ``first`` key of its group.
 
     A group of n near copies has n² links, but n of them settle it. So each text is first compared
     with a central text of each of its signatures, and after that only with the candidates that
@@ -69,13 +115,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     labelled = texts.join(components, "node", "left").select("digest", "size", component)
     members = checkpoint_and_free(salted_join(members, labelled, ["digest"], "key"))
     first = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("key"))
-    return with_group_totals(members, ["component"], "key", first=("min", "key")).select(
-        "key.doc_id",
-        "key",
-        F.col("size").alias("n_shingles"),
-        first["doc_id"].alias("component_id"),
-        (first == F.col("key")).alias("kept"),
-    )
+    members = with_group_totals(members, ["component"], "key", first=("min", "key"))
+    return members.select("key", "size", first.alias("first"))
 
 
 def similar_pairs(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:

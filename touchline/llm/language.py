@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import DOCUMENTS, scramble
+from touchline.llm.corpus import DOCUMENTS, document_key, scramble, without_documents
+from touchline.sources.folders import checkpoint_and_free
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -53,22 +54,38 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_language(documents, prototypes).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def keep_identified(documents: DataFrame, min_score: float = 0.02) -> DataFrame:
+def keep_identified(documents: DataFrame, min_share: float = 1 / 3) -> DataFrame:
     """Drop the documents that have no letter, or are like none of the languages in ``lang``.
 
-    Unrelated profiles have a cosine of 0, give or take 1 / sqrt(``DIMENSIONS``). The default
-    ``min_score`` is about that, as a real text of one word may score little more. If no document
-    has a label there is nothing to compare with, and only those without a letter go.
+    What is a good cosine depends on the text's length and on the language. One of n distinct
+    trigrams gets about sqrt(n / (n + h)), where h is fitted to each language as the median over its
+    labelled documents. A document stays if it has ``min_share`` of that for its nearest language.
+
+    Rows stay unchanged, and repeated ones share their fate. If no document has a label there is
+    nothing to compare with, and only those without a letter go. An empty table gives an empty one.
     """
     prototypes = learn_prototypes(documents)
     if not prototypes.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    predictions = predict_language(documents.select("text", F.struct("*").alias("row")), prototypes)
-    return predictions.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    scored = documents.select(document_key().alias("key"), "lang", _nearest_language(prototypes).alias("nearest"))
+    scored = checkpoint_and_free(scored.select("key", "lang", "nearest.*"))
+
+    score, n_trigrams = F.col("score"), F.col("n_trigrams")
+    curves = (
+        scored.where((F.col("lang") == F.col("lang_pred")) & (score > 0))
+        .groupBy("lang_pred")
+        .agg(F.percentile_approx(F.round(n_trigrams / score**2 - n_trigrams), 0.5).alias("half_way"))
+    )
+    usual_score = F.zeroifnull(F.sqrt(F.try_divide(n_trigrams, n_trigrams + F.col("half_way"))))
+    rejected = scored.join(F.broadcast(curves), "lang_pred", "left").where(score <= min_share * usual_score)
+    return without_documents(documents, rejected)
 
 
 def learn_prototypes(documents: DataFrame) -> Prototypes:
-    """Bundle a prototype for each ``lang`` from all of its texts. Rows with a null in either are passed over."""
+    """Bundle a prototype for each ``lang`` from all of its texts.
+
+    Rows with a null in either are passed over, a repeated row counts each time, and an empty table gives none.
+    """
 
     def count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,23 +119,31 @@ def predict_language(documents: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     Columns of those names are replaced. A tie goes to the first language by name, and a negative
     cosine is given as 0. A text that is null or has no letter gets ``und`` and 0, as do all texts
-    when there are no prototypes.
+    when there are no prototypes. Every row stays, repeated ones too, and an empty table gives an empty one.
     """
+    nearest = _nearest_language(prototypes)
+    return documents.withColumns({"lang_pred": nearest["lang_pred"], "score": nearest["score"]})
+
+
+def _nearest_language(prototypes: Prototypes) -> Column:
+    """The ``lang_pred`` and ``score`` of ``text``, and how many distinct trigrams it has."""
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, n_trigrams long")
     def nearest(texts: pd.Series) -> pd.DataFrame:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        sizes = np.zeros(len(texts), np.int64)
         for start in range(0, len(texts) if prototypes.languages else 0, BLOCK_TEXTS):
-            profiles = _bundle([_trigram_counts(text or "") for text in texts.iloc[start : start + BLOCK_TEXTS]])
+            bags = [_trigram_counts(text or "") for text in texts.iloc[start : start + BLOCK_TEXTS]]
+            sizes[start : start + BLOCK_TEXTS] = [len(trigrams) for trigrams, _ in bags]
+            profiles = _bundle(bags)
             norms = np.linalg.norm(profiles, axis=1)
             rows = np.flatnonzero(norms)
             cosines = profiles[rows] @ prototypes.vectors.T / norms[rows, None]
             languages[start + rows] = np.take(prototypes.languages, cosines.argmax(axis=1))
             scores[start + rows] = cosines.max(axis=1).clip(0, 1)
-        return pd.DataFrame({"lang_pred": languages, "score": scores})
+        return pd.DataFrame({"lang_pred": languages, "score": scores, "n_trigrams": sizes})
 
-    prediction = nearest("text")
-    return documents.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
+    return nearest("text")
 
 
 def _trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,17 @@
 """Line deduplication: drop every line that repeats an earlier one, exactly or within a few edits.
 
-An edit inserts, deletes or replaces one word. Two lines within k edits of each other become the
-same line when at most k words are deleted from each, so every such variant of every line is
-hashed, and lines with an equal variant are joined and then verified (Bocek et al., 2007).
+An edit inserts, deletes or replaces one unit: a word, or in a line of few words a character. Two
+lines within k edits of each other become the same line when at most k units are deleted from each,
+so every such variant of every line is hashed, and lines with an equal variant are joined and then
+verified (Bocek et al., 2007).
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +31,7 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int
 
     Every row and column stays. ``n_lines``, ``n_exact`` and ``n_near`` are added, in place of any
     columns of those names. A null text stays null and has no lines, and a text that loses all
-    its lines becomes empty.
+    its lines becomes empty. An empty table gives an empty one.
     """
     repeats = checkpoint_and_free(
         repeated_lines(documents, max_edits, min_words)
@@ -56,12 +60,13 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8)
     """List the lines that match an earlier line, of the same document or of one before it.
 
     A row has the ``document_key`` as ``key``, the ``line_number`` from 0, and whether the line
-    ``is_exact``ly an earlier one. Lines match if they are identical, or if both have at least
-    ``min_words`` words and are within ``max_edits`` edits; in shorter lines one word is too much
-    of the meaning. The earlier line counts even if it is itself a repeat. Blank lines never
-    match, and rows with the same id and text are one document.
+    ``is_exact``ly an earlier one. Two lines of at least ``min_words`` words match if they are
+    within ``max_edits`` edits of words. In shorter lines one word is too much of the meaning, so two
+    of those match within as many edits of characters, with one blank between their words. The earlier
+    line counts even if it is itself a repeat. Blank lines never match, and rows with the same id and
+    text are one document.
 
-    A line of n words has about n to the power of ``max_edits`` variants, so keep that small.
+    A line of n units has about n to the power of ``max_edits`` variants, so keep that small.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative.")
@@ -81,8 +86,8 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8)
         .join(neighbours, "digest", "left")
         .where((F.col("copies") > 1) | F.col("text").isNotNull())
     )
-    near_repeats = _near_repeats(firsts.where(F.col("text").isNotNull()), max_edits).withColumn("is_near", F.lit(True))
-    verdicts = firsts.select("digest", "first").join(near_repeats, "digest", "left")
+    near_repeats = _near_repeats(firsts.where(F.col("text").isNotNull()), max_edits, min_words)
+    verdicts = firsts.select("digest", "first").join(near_repeats.withColumn("is_near", F.lit(True)), "digest", "left")
     is_exact = F.col("place") != F.col("first")
     return (
         salted_join(places, verdicts, ["digest"], "place")
@@ -92,24 +97,45 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8)
     )
 
 
+def _hash_units(lines: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lines' words or, for short lines, characters, and how many each line has."""
+    words, n_words = hash_words(lines)
+    is_short = n_words < min_words
+    short = pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lines.filter(is_short))), " ")
+    characters = np.frombuffer("".join(short.to_pylist()).encode("utf-32-le"), np.uint32)
+
+    lengths = n_words.copy()
+    lengths[is_short] = pc.utf8_length(short).to_numpy()
+    units, is_character = np.empty(lengths.sum(), np.uint64), np.repeat(is_short, lengths)
+    units[is_character] = scramble(characters.astype(np.uint64) + 1)
+    units[~is_character] = words[np.repeat(~is_short, n_words)]
+    return units, lengths
+
+
+def _units(line: str, min_words: int) -> list[bytes] | str:
+    """A line's units themselves, for verifying matches without hashes."""
+    words = line.encode().split()
+    return words if len(words) >= min_words else b" ".join(words).decode()
+
+
 def _deletion_variants(lines: pa.Array, max_edits: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash every way of deleting up to ``max_edits`` words from each line that is long enough.
+    """Hash every way of deleting up to ``max_edits`` units from each line.
 
-    Returns each variant's line, its hash and its gaps: where in the variant words are missing,
-    with -1 for deletions not used. A variant's hash is the sum of its words' hashes, each mixed
-    with the word's position in the variant, so running sums give it without spelling it out.
+    Returns each variant's line, its hash and its gaps: where in the variant units are missing,
+    with -1 for deletions not used. A variant's hash is the sum of its units' hashes, each mixed
+    with the unit's position in the variant, so running sums give it without spelling it out.
     """
-    words, lengths = hash_words(lines)
+    units, lengths = _hash_units(lines, min_words)
     _, positions = expand(lengths)
     ends = np.cumsum(lengths)
 
-    # A variant is the hash of its words up to the last deletion, and the word that its tail starts at.
-    owners = np.flatnonzero(lengths >= min_words)
-    heads, tails = np.zeros(len(owners), np.uint64), (ends - lengths)[owners]
+    # A variant is the hash of its units up to the last deletion, and the unit that its tail starts at.
+    owners = np.arange(len(lines))
+    heads, tails = np.zeros(len(owners), np.uint64), ends - lengths
     gaps = np.full((len(owners), max_edits), -1, np.int32)
     variants = []
     for deleted in range(max_edits + 1):
-        terms = scramble(words + (positions - deleted).astype(np.uint64))
+        terms = scramble(units + (positions - deleted).astype(np.uint64))
         sums = np.append(np.uint64(0), np.cumsum(terms))
         variants.append((owners, heads + sums[ends[owners]] - sums[tails], gaps))
         if deleted < max_edits:
@@ -129,7 +155,7 @@ def _lines_with_shared_variants(lines: DataFrame, total_bytes: int, max_edits: i
 
     def distinct_variants(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owners, hashes, _ = _deletion_variants(texts, max_edits, min_words)
-        # Deleting either word of a doubled one gives the same variant, which must not count as shared.
+        # Deleting either unit of a doubled one gives the same variant, which must not count as shared.
         is_new = np.ones(len(hashes), bool)
         is_new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
         return owners[is_new], hashes[is_new]
@@ -148,7 +174,7 @@ def _lines_with_shared_variants(lines: DataFrame, total_bytes: int, max_edits: i
     return checkpoint_and_free(map_with_feature_counts(lines, total_bytes, distinct_variants, keep_shared, schema))
 
 
-def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """The digests of the distinct lines that are within ``max_edits`` of one that comes ``first``.
 
     Two lines with a common variant differ by one edit for each of their gaps, where a gap that both
@@ -159,10 +185,10 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def are_close(texts: pd.Series, others: pd.Series) -> pd.Series:
-        pairs = ((text.encode().split(), other.encode().split()) for text, other in zip(texts, others))
+        pairs = ((_units(text, min_words), _units(other, min_words)) for text, other in zip(texts, others))
         return pd.Series((within_edits(*pair, max_edits) for pair in pairs), dtype=bool)
 
-    # Words missing at the same spot are numbered apart, so that the gaps can be handled as a set.
+    # Units missing at the same spot are numbered apart, so that the gaps can be handled as a set.
     gaps = F.col("gaps")
     numbered = F.transform(gaps, lambda gap, index: gap * max_edits + index + 1 - F.array_position(gaps, gap))
     choices = F.aggregate(
@@ -194,7 +220,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def within_edits(left: list, right: list, edits: int) -> bool:
+def within_edits(left: Sequence, right: Sequence, edits: int) -> bool:
     """Tell whether so many insertions, deletions and replacements turn one sequence into the other."""
     if edits == 0 or abs(len(left) - len(right)) > edits:
         return left == right

@@ -67,7 +67,10 @@ def mix_sources(spark: SparkSession, data_dir: str, recipe: Recipe = PRETRAINING
 
 
 def mix_documents(documents: DataFrame, recipe: Recipe = PRETRAINING_RECIPE) -> DataFrame:
-    """The rows of ``select_mixture``, each with its whole ``text``; readers stop after ``tokens_used``."""
+    """The rows of ``select_mixture``, each with its whole ``text``; readers stop after ``tokens_used``.
+
+    The documents' other columns are left out.
+    """
     texts = documents.select(document_key().alias("key"), "text").distinct()
     selected = checkpoint_and_free(select_mixture(documents, recipe))
     return salted_join(selected, texts, ["key"], "token_offset").drop("key")
@@ -78,7 +81,8 @@ def select_mixture(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``token_offset`` is where the document starts in its leaf's stream of epochs. ``tokens_used`` is
     its ``n_tokens``, or less for the one document at which a leaf's budget ends. Documents without
-    a token are never read. Repeated rows count as so many documents.
+    a token are never read. Repeated rows count as so many documents and follow each other, and
+    other ties in an epoch's order go by id. An empty table gives an empty one.
     """
     domains = {source: domain for domain, sources in recipe.domain_sources.items() for source in sources}
     counted = checkpoint_and_free(
@@ -127,6 +131,7 @@ def allocate_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Add each leaf's ``budget`` in whole tokens, given one row per leaf with its ``leaf_tokens``.
 
     The budgets add up to the recipe's total, or to all that the tree can give if that is less.
+    Siblings with an equal claim to a last token get it in order of name.
     """
     weights = {
         "domain": _look_up(recipe.domain_weights, "domain", 1.0),

@@ -71,16 +71,14 @@ def score_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     )
 
 
-def train_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_ngrams: int = 2_000
-) -> SubwordModel:
+def train_model(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> SubwordModel:
     """Fit a model on at most ``max_examples`` labelled documents, picked by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``. Labels with a null are passed over, a document that is
     labelled both ways is toxic, an id with several texts gives one of them, and copies of a text
-    count once. Spark picks the ``max_ngrams`` most telling n-grams and counts them in each whole
-    text; only these counts are collected, so the two bounds limit memory however long texts are.
-    Without labels, or with one kind only, the model gives every text the same score.
+    count once. Spark finds all telling n-grams and counts them in each whole text, and only these
+    counts are collected. Without documents or labels, or with one kind of label only, the model gives
+    every text the same score.
     """
     sample = (
         labels.select("doc_id", (F.col("toxic") == 1).alias("toxic"))
@@ -106,7 +104,7 @@ def train_model(
         .agg(F.max("text").alias("text"))
         .drop("sketch")
     )
-    buckets, contrasts = _telling_buckets(examples, max_ngrams)
+    buckets, contrasts = _telling_buckets(examples)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,6 +128,7 @@ def predict_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
     """Add the probability that each whole ``text`` is toxic as ``score``, in place of any such column.
 
     A null or empty text has the zero vector, and so the score of a text with nothing of note in it.
+    Every row stays, repeated ones too, and an empty table gives an empty one.
     """
 
     @F.arrow_udf("double")
@@ -194,8 +193,8 @@ def _ngram_shares(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.n
     return rows, buckets, counts.to_numpy() / (lengths[rows] + PADDING_WORDS)
 
 
-def _telling_buckets(examples: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets whose presence in a text depends most on its label, by the G-test, and their contrasts."""
+def _telling_buckets(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted buckets whose presence in a text depends on its label, by the G-test, and their contrasts."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int32)
@@ -219,8 +218,6 @@ def _telling_buckets(examples: DataFrame, max_ngrams: int) -> tuple[np.ndarray,
         .groupBy("bucket")
         .agg((2 * (apart - log_likelihood(n_toxic, n_clean))).alias("evidence"), contrast.alias("contrast"))
         .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("contrast") >= MIN_CONTRAST))
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(max_ngrams)
         .toArrow()
         .sort_by("bucket")
     )

@@ -26,6 +26,7 @@ from touchline.sources.folders import (
     freeing_shuffles,
     promote,
     scratch_folder,
+    side_by_side,
 )
 
 RECORD_START = "WARC/1."
@@ -51,15 +52,13 @@ RECORDS = pa.schema(
 # The record types that hold what was fetched. A capture has one of them.
 MAIN_TYPES = ["response", "revisit", "resource"]
 
-# A capture with more records than this is continued in further rows.
-RECORDS_PER_ROW = 1000
-
 
 def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Archive all pages, read the archives back, and list what they hold for each page.
 
     The page's id comes from its metadata record and its URL from the request. Size and digest are
-    taken of the stored bytes, which for a revisit are those of the response it refers to.
+    taken of the stored bytes, which for a revisit are those of the response it refers to. An empty
+    table gives an empty one.
     """
     pages = spark.read.schema("page_id long, url string, html string").parquet(f"{data_dir}/pages.parquet")
     archive_dir = archive_dir or scratch_folder(spark, "archive_pages")
@@ -178,24 +177,25 @@ def write_archives(pages: DataFrame, archive_dir: str, captured_at: datetime, mi
 
         return records.map(member)
 
-    records = captures.select(F.explode(F.array(request, main, metadata)).alias("record"))
-    with freeing_shuffles(pages.sparkSession):
+    spark, records = pages.sparkSession, captures.select(F.explode(F.array(request, main, metadata)).alias("record"))
+    with freeing_shuffles(spark):
         records.select(compress("record").cast("string")).write.text(archive_dir, compression="none", lineSep="\0")
-    for part in find_paths(pages.sparkSession, f"{archive_dir}/part-*.txt"):
-        promote(pages.sparkSession, part, part.removesuffix(".txt") + ".warc.gz")
+    parts = find_paths(spark, f"{archive_dir}/part-*.txt")
+    side_by_side(spark, lambda part: promote(spark, part, part.removesuffix(".txt") + ".warc.gz"), parts)
 
 
 def read_records(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Read one row per record from every ``.warc.gz`` file below a folder.
+    """Read one row per record from every ``.warc.gz`` and ``.warc`` file below a folder.
 
     An HTTP message is split into ``http_head`` and ``payload``; any other block is all payload.
-    Absent headers are null. Files are streamed, so their size does not matter. A file that is cut
-    short or is no WARC file fails the job with its name.
+    Absent headers are null. Compressed files are streamed, so their size does not matter. A plain
+    one is held in memory, and fails the job with its name if it is over 2 GiB, as does any file that
+    is cut short or is no WARC file.
     """
 
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark cuts each file wherever RECORD_START occurs, and a gzip file's pieces arrive in
-        # order. That can be inside a payload too, so pieces are put together until a record is whole.
+        # Each file is cut wherever RECORD_START occurs, and its pieces arrive in order. That can be
+        # inside a payload too, so pieces are put together until a record is whole.
         archive, pending = None, bytearray()
         for batch in batches:
             records = []
@@ -213,10 +213,20 @@ def read_records(spark: SparkSession, archive_dir: str) -> DataFrame:
         if pending:
             raise ValueError(f"{archive} is not a whole WARC file")
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive, content in zip(*batch.columns):
+                pieces = pa.array(content.as_py().split(RECORD_START.encode()))
+                yield pa.record_batch({"archive": pa.repeat(archive, len(pieces)), "piece": pieces})
+
+    # The text source would deal a plain file out to several tasks, and part a record from its end.
+    zipped = spark.read.text(archive_dir, lineSep=RECORD_START, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    plain = spark.read.load(archive_dir, "binaryFile", pathGlobFilter="*.warc", recursiveFileLookup=True)
+    archive, schema = F.col("_metadata.file_path").alias("archive"), from_arrow_schema(RECORDS)
     return (
-        spark.read.text(archive_dir, lineSep=RECORD_START, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-        .select(F.col("_metadata.file_path").alias("archive"), F.col("value").cast("binary").alias("piece"))
-        .mapInArrow(frame, from_arrow_schema(RECORDS))
+        zipped.select(archive, F.col("value").cast("binary").alias("piece"))
+        .mapInArrow(frame, schema)
+        .union(plain.select(archive, "content").mapInArrow(lambda files: frame(cut(files)), schema))
         .withColumn("date", F.col("date").try_cast("timestamp"))
     )
 
@@ -259,7 +269,7 @@ def _split_record(data: bytearray, archive: str) -> dict | None:
     }
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int | None = None) -> DataFrame:
     """Nest the records of each capture in one row: ``main``, ``requests``, ``metadata`` and ``others``.
 
     ``records`` needs ``record_id``, ``record_type`` and ``concurrent_to``. All its columns are
@@ -268,8 +278,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A link counts in both directions, and a record may reach the main one through others. If it
     reaches several, it goes to the nearest, then to the least id. A record that reaches none is
     a capture of its own without ``main``, and one without an id is given one from its content. Of
-    records with the same id, one is kept. A capture of over ``RECORDS_PER_ROW`` records is split
-    into rows numbered by ``part``, with the main record in part 0.
+    records with the same id, one is kept. No records give no rows.
+
+    ``part`` is 0, unless ``records_per_row`` is given for archives whose captures may be too large for a
+    row. A larger capture is then split into numbered parts of about that size, with its main record in part 0.
     """
     record_id = F.coalesce("record_id", F.sha2(F.to_json(F.struct("*")), 256))
     records = records.select(record_id.alias("record_id"), F.struct("*").alias("record"))
@@ -293,9 +305,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         if n_reached in (0, n_waiting):
             break
 
-    crowded = placed.groupBy("capture_id").agg(F.ceil(F.count("*") / RECORDS_PER_ROW).alias("n_parts"))
-    placed = placed.join(checkpoint_and_free(crowded.where(F.col("n_parts") > 1)), "capture_id", "left")
-    part = F.when(is_main, 0).otherwise(F.zeroifnull(F.pmod(F.xxhash64("record_id"), "n_parts")))
+    part = F.lit(0).cast("long")
+    if records_per_row:
+        crowded = placed.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("n_parts"))
+        placed = placed.join(checkpoint_and_free(crowded.where(F.col("n_parts") > 1)), "capture_id", "left")
+        part = F.when(is_main, 0).otherwise(F.zeroifnull(F.pmod(F.xxhash64("record_id"), "n_parts")))
     record, record_type = F.col("record"), F.col("record.record_type")
     is_other = ~is_main & ~F.coalesce(record_type.isin("request", "metadata"), F.lit(False))
     return (
