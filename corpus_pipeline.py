@@ -1,28 +1,36 @@
 """Turn raw documents into a training mixture, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns of the documents table.
+All but the last return the columns of the documents table, and none passes other columns on.
+Every stage reads whole texts and turns an empty table into an empty one. Where one of several
+documents or lines stays, it is that of the least id, with null last and a hash of the text for ties.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import DOCUMENTS, WORD
+from touchline.llm.corpus import BENCHMARK, DOCUMENTS, WORD
 from touchline.llm.decontamination import drop_contaminated
-from touchline.llm.jaccard import drop_near_duplicates
+from touchline.llm.jaccard import drop_near_duplicates, drop_remnants
 from touchline.llm.language import keep_identified
 from touchline.llm.lines import drop_repeated_lines
 from touchline.llm.mixing import PRETRAINING_RECIPE, mix_documents
-from touchline.sources.folders import current_version, next_version, scratch_folder
+from touchline.sources.folders import current_version, find_paths, input_fingerprint, next_version, scratch_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's languages, null and empty ones among them."""
+    """Drop the documents that are in none of the corpus's languages, null and empty ones among them.
+
+    A document with a null ``lang`` teaches nothing but is judged like the others. Repeated rows stay or go together.
+    """
     return keep_identified(docs.select(*DOCUMENTS.names))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and recount ``n_chars``. A document that loses all its words goes."""
+    """Remove repeated lines and recount ``n_chars``. A document that loses all its words goes.
+
+    A null or blank text loses nothing and stays. Repeated rows are one document, and all stay.
+    """
     cleaned = drop_repeated_lines(docs.select(*DOCUMENTS.names))
     is_changed = F.col("n_exact") + F.col("n_near") > 0
     return (
@@ -33,18 +41,30 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that five-word shingles link at a Jaccard similarity of 0.8."""
-    return drop_near_duplicates(docs.select(*DOCUMENTS.names), shingle_words=5, percent=80)
+    """Keep one document of each group that five-word shingles link at a Jaccard similarity of 0.8.
+
+    Removing lines both hides near copies and makes new ones. So documents are compared as the data
+    folder has them, if it does, and then as they are now. A null or blank text links with nothing and
+    stays, and a repeated row stays once.
+    """
+    docs, originals = docs.select(*DOCUMENTS.names), f"{sf_dir}/documents.parquet"
+    if find_paths(spark, originals):
+        docs = drop_remnants(docs, spark.read.schema(DOCUMENTS).parquet(originals), shingle_words=5, percent=80)
+    return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat an item of the benchmark."""
-    benchmark = spark.read.schema("item_id long, text string").parquet(f"{sf_dir}/benchmark.parquet")
+    """Drop the documents that repeat an item of the benchmark. Null texts stay; repeated rows stay or go together."""
+    benchmark = spark.read.schema(BENCHMARK).parquet(f"{sf_dir}/benchmark.parquet")
     return drop_contaminated(docs.select(*DOCUMENTS.names), benchmark)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mixture: one row, with its text, for each time that a document is read."""
+    """Draw the mixture: one row, with its text, for each time that a document is read.
+
+    A null language or source is a branch of its own, a text without words is never read, and a
+    repeated row counts each time.
+    """
     return mix_documents(docs, PRETRAINING_RECIPE)
 
 
@@ -60,13 +80,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the stages over the documents, writing each one's result as Parquet and reading it back.
 
-    With the ``output_dir`` of a run that stopped, and the same input, finished stages are not repeated.
+    With the ``output_dir`` of an earlier run, the stages that it finished on the same input files are not repeated.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus_pipeline")
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{sf_dir}/documents.parquet")
+    inputs = [f"{sf_dir}/documents.parquet", f"{sf_dir}/benchmark.parquet"]
+    fingerprint = input_fingerprint(spark, inputs, PRETRAINING_RECIPE)
+    docs = spark.read.schema(DOCUMENTS).parquet(inputs[0])
     for name, stage in STAGES:
         stage_dir = f"{output_dir}/{name}"
-        if current_version(spark, stage_dir) is None:
-            stage(spark, docs, sf_dir).write.parquet(next_version(spark, stage_dir))
+        if not (current_version(spark, stage_dir) or "").endswith(fingerprint):
+            stage(spark, docs, sf_dir).write.parquet(f"{next_version(spark, stage_dir)}-{fingerprint}")
         docs = spark.read.parquet(current_version(spark, stage_dir))
     return docs
