@@ -139,6 +139,15 @@ def test_a_feed_of_one_game_writes_only_what_it_touches(spark, tmp_path, job, ta
     assert spark.read.parquet(current_version(spark, f"{tmp_path}/out/{table}")).count() == rows_written
 
 
+def test_a_result_appends_nothing_after_its_annulment_and_stays_if_it_came_first(spark, tmp_path):
+    result, annulment = as_reports([game(8, "A", "B", 1, 0), open_game(8, "A", "B")])
+    feeds = {name: write_tables(tmp_path / name, result_updates=[report]) for name, report in zip("ra", [result, annulment])}
+
+    for order, n_rows in (("ar", 0), ("ra", 2)):
+        appended = [updates.extend_team_games(spark, feeds[name], f"{tmp_path}/{order}") for name in order]
+        assert appended[-1].count() == n_rows
+
+
 def test_later_feeds_carry_on_from_rows_appended_earlier(spark, tmp_path):
     stored = {"team_games": team_rows_of(THREE_TEAMS), "game_statistics": THREE_TEAMS}
     feed = as_reports([game(8, "A", "B", 1, 0), game(9, "B", "A", 2, 2)])
@@ -257,6 +266,7 @@ def test_scheduled_updates_end_where_publishing_from_scratch_does(spark, tmp_pat
         assert {row.league for row in spark.read.parquet(f"{partial}/{name}.parquet").collect()} == {"north"}
 
     put_together = {name: dashboard.read_release(spark, out, name) for name in tables}
+    assert_same_rows(teams.team_overview(spark, dashboard.release_datasets(spark, out)), put_together["team_overview"])
     dashboard.scheduled_update(spark, tuesday, out, whole_every=2)
     updated = current_version(spark, out)
     for name in tables:

@@ -1,3 +1,4 @@
+import math
 import unicodedata
 from collections import Counter
 
@@ -5,6 +6,7 @@ import pytest
 
 from tests.support import THREE_TEAMS, day, game, lookup, open_game, run_sql, team_row, team_rows_of, write_tables
 from touchline.operators import quality
+from touchline.sources.schemas import STRENGTHS
 
 
 def test_consistent_datasets_have_no_findings(spark, tmp_path):
@@ -99,3 +101,40 @@ def test_every_problem_of_a_schedule_is_named(spark, tmp_path):
         (6, "double_booked"),
         (10, "double_booked"),
     ]
+
+
+def test_each_flaw_of_a_forecast_is_named(spark, tmp_path):
+    chances = {"win": 50.0, "draw": 26.5, "loose": 25.0, "both_score": 40.0, "over_2_5": 40.0, "over_3_5": 20.0}
+    sound = {"home_team": "A", "away_team": "B"} | dict.fromkeys(STRENGTHS, 1.0) | chances
+    changes = [
+        {},
+        {},
+        {"win": 50.1, "over_3_5": 41.0},
+        {"away_team": "C", "win": math.inf, "over_2_5": math.nan},
+        {"away_team": "C", "win": math.inf, "over_2_5": None},
+    ]
+    forecasts = [sound | change | {"forecast_id": number} for number, change in enumerate(changes)]
+    schedule = [open_game(1, "A", "B", season="2020"), game(2, "A", "C", 0, 0)]
+
+    found = quality.audit_forecasts(spark, write_tables(tmp_path, poisson_probabilities=forecasts, fixtures=schedule))
+    assert lookup(found, ["forecast_id", "problem"], "suggested") == {
+        (1, "repeated"): 3,
+        **{(2, problem): 4 for problem in ("conflicting", "bad_sum", "bad_order")},
+        **{(3, problem): 1 for problem in ("stale", "incomplete", "out_of_range")},
+        **{(4, problem): 1 for problem in ("stale", "incomplete", "out_of_range", "repeated")},
+    }
+
+
+def test_stored_averages_are_held_against_the_games_before_them(spark, tmp_path):
+    games = [game(number, "A", "B", number, 0, avg_goal_shh=(number + 1) / 2) for number in range(1, 8)]
+    for row, previous_four in zip(games, [None, math.nan, 1.0, None, 2.5000001, math.nan, 4.0]):
+        row["hpkgs"] = previous_four
+    data = write_tables(tmp_path, game_statistics=2 * games, team_games=2 * team_rows_of(games))
+
+    found = quality.audit_game_averages(spark, data)
+    found = found.where(found.checked_column.isin("hpkgs", "avg_goal_shh"))
+    assert lookup(found, "game_id", "problem", "stored_value", "expected_value") == {
+        3: ("unfounded", 1.0, None),
+        6: ("missing", None, 3.5),
+        7: ("differs", 4.0, 4.5),
+    }

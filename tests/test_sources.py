@@ -1,4 +1,3 @@
-import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,36 +45,11 @@ def test_a_store_loads_whole_despite_clutter_and_damage(spark, tmp_path, caplog)
         assert {Path(path).stem for path in dataset.skipped_files} == {"zero", "short", "rotten"}
         for path, error in dataset.skipped_files.items():
             assert f"{path} of {name}: {error}" in caplog.text
-    assert caplog.text.count("unfinished.parquet, which is unfinished") == len(tables)
+    assert caplog.text.count("_temporary, which is unfinished") == len(tables)
     with pytest.raises(DatasetError, match="team_games: 3 unreadable"):
         store.load_datasets(spark, str(tmp_path), skip_unreadable=False)
 
 
-def test_a_file_is_decoded_again_only_when_it_has_changed(spark, tmp_path):
-    file = tmp_path / "store" / "a.parquet"
-    write_part(file, to_table("fixtures", [open_game(1, "A", "B")]))
-
-    def is_sound():
-        (verdict,) = store.inspect_files(spark, f"{tmp_path}/store", f"{tmp_path}/verdicts").collect()
-        return verdict.error is None
-
-    assert is_sound()
-    # Deliberate damage that keeps the size and the time, and so shows whether the file is read.
-    status = file.stat()
-    file.write_bytes(bytes(status.st_size))
-    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
-    assert is_sound()
-    os.utime(file, (status.st_atime, status.st_mtime + 5))
-    assert not is_sound()
-
-
-def test_a_file_that_cannot_be_reached_is_not_taken_for_damaged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "list_files", lambda *_: [(f"file:{tmp_path}/out-of-reach.parquet", 10, 0)])
-
-    with pytest.raises(Exception, match="FileNotFoundError"):
-        store.inspect_files(spark, str(tmp_path)).collect()
-
-
 @pytest.mark.parametrize(
     ("content", "message"),
     [

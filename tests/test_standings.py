@@ -1,4 +1,5 @@
 import math
+import re
 from collections import defaultdict
 from itertools import permutations, product
 
@@ -139,3 +140,15 @@ def test_each_league_has_one_champion(spark, request, tables):
     chances = standings.season_simulation(spark, request.getfixturevalue(tables)).groupBy("league").sum("title_chance")
 
     assert {round(total, 6) for _, total in chances.collect()} == {100}
+
+
+def test_a_league_simulated_in_many_pieces_and_tasks_ends_as_in_one(spark, messy_dir, spread_out, monkeypatch, capsys):
+    whole = standings.season_simulation(spark, messy_dir, simulations=200).toArrow()
+    monkeypatch.setattr(standings, "SIMULATED_TEAMS", 1)
+    monkeypatch.setattr(standings, "COPIES_PER_TASK", 2)
+    in_pieces = standings.season_simulation(spark, messy_dir, simulations=200)
+
+    assert_same_rows(in_pieces, whole)
+    in_pieces.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and re.search(r"hashpartitioning\(league#\d+, total#\d+L, first_piece", plan)

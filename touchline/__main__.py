@@ -1,4 +1,4 @@
-"""Run a job from the command line: ``python -m touchline standings --data-dir DIR --save-to DIR``.
+"""Run a job from the command line: ``python -m touchline standings --data DIR --save-to DIR``.
 
 A job's parameters are its options. Its result is written to ``--save-to`` as Parquet, or else
 its first rows are shown.
@@ -11,13 +11,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import betting, fixtures, forecasts, leagues, models, quality, ratings, standings, teams
-from touchline.plans import dashboard, publish, repair, updates
-from touchline.sources import store
+from touchline.operators import (
+    betting,
+    fixtures,
+    forecasts,
+    leagues,
+    models,
+    neighbours,
+    quality,
+    ratings,
+    standings,
+    teams,
+)
+from touchline.plans import dashboard, history, publish, repair, updates
+from touchline.sources import catalog, store
 from touchline.streaming import live
 
-ANALYSES = [leagues, standings, teams, fixtures, betting, forecasts, ratings, models, quality]
-UPKEEP = [store, publish, updates, repair, dashboard, live]
+ANALYSES = [leagues, standings, teams, fixtures, betting, forecasts, ratings, models, neighbours, quality]
+UPKEEP = [store, catalog, publish, updates, history, repair, dashboard, live]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -35,7 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.set_defaults(job=job)
             for parameter in list(signature.parameters.values())[1:]:
                 flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-                if default is inspect.Parameter.empty or default is None:
+                if parameter.name == "data":
+                    command.add_argument("--data", "--data-dir", required=True, help="a folder, or catalog:DATABASE")
+                elif default is inspect.Parameter.empty or default is None:
                     command.add_argument(flag, required=default is not None)
                 elif default is False:
                     command.add_argument(flag, action="store_true")

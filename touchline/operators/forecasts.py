@@ -23,7 +23,8 @@ from touchline.functions.football import (
 from touchline.functions.poisson import MAX_GOALS, goal_weights, with_market_chances
 from touchline.functions.skew import salted_join
 from touchline.sources.folders import ensure_checkpoint_dir
-from touchline.sources.schemas import FIXTURES, FORECAST_MARKETS, GAME_STATISTICS, PROBABILITIES, STRENGTHS
+from touchline.sources.schemas import FORECAST_MARKETS, STRENGTHS
+from touchline.sources.tables import Source, read_table
 
 RESULT_COLUMNS = ["game_id", "league", "season", "game_date", "home_team", "away_team", "fthg", "ftag"]
 
@@ -39,13 +40,13 @@ LOW_SCORE_RHOS = (0.0, -0.05, -0.12)
 MAX_HALF_LIVES = 900
 
 
-def scoreline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoreline_fit(spark: SparkSession, data: Source) -> DataFrame:
     """Observed scorelines against those that independent Poisson goals would give.
 
     Each league-season gets the full grid from 0-0 to 5-5, where 5 means five or more. Both
     ``observed`` and ``expected`` add up to its number of games.
     """
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
     results = games.where(has_result()).select("game_id", *LEAGUE_SEASON, "fthg", "ftag").distinct()
 
     cell = F.array(F.least("fthg", F.lit(GOAL_CAP)), F.least("ftag", F.lit(GOAL_CAP)))
@@ -77,15 +78,15 @@ def scoreline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correct_score_forecast(
-    spark: SparkSession, data_dir: str, current_season: str = CURRENT_SEASON, score_count: int = 3
+    spark: SparkSession, data: Source, current_season: str = CURRENT_SEASON, score_count: int = 3
 ) -> DataFrame:
     """The likeliest exact scores of every forecast pairing, in percent, with fair decimal odds.
 
     Expected goals come from the pairing's first stored strengths and the league's goal means
     this season. Pairings for which any of these isn't a positive number are left out.
     """
-    probabilities = spark.read.schema(PROBABILITIES).parquet(f"{data_dir}/poisson_probabilities.parquet")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    probabilities = read_table(spark, data, "poisson_probabilities")
+    games = read_table(spark, data, "game_statistics")
 
     league_means = (
         games.where(has_result() & (F.col("season") == current_season))
@@ -170,9 +171,9 @@ def replay_forecasts(results: DataFrame, period: Column) -> DataFrame:
     return with_market_chances(expected.where(F.col("home_mean").isNotNull()))
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data: Source) -> DataFrame:
     """Forecast every past game from the days before it, and give the forecast its Brier score."""
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
     results = games.where(has_result()).select(*RESULT_COLUMNS).distinct()
 
     came_true = market_outcomes("fthg", "ftag")
@@ -190,14 +191,14 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggestion_backtest(
-    spark: SparkSession, data_dir: str, suggestion_count: int = SUGGESTIONS_SHOWN
+    spark: SparkSession, data: Source, suggestion_count: int = SUGGESTIONS_SHOWN
 ) -> DataFrame:
     """How often each week's top suggestions would have won, per league, season and market.
 
     Weeks start on Monday and are forecast from the weeks before. ``expected_hits`` is what the
     forecasts promised, to hold against ``hits``.
     """
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
     results = games.where(has_result()).select(*RESULT_COLUMNS).distinct()
 
     came_true = market_outcomes("fthg", "ftag")
@@ -224,7 +225,7 @@ def suggestion_backtest(
 
 def forecast_model_tuning(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     current_season: str = CURRENT_SEASON,
     half_lives: Sequence[int] = HALF_LIVES_IN_DAYS,
     shrinkages: Sequence[float] = SHRINKAGES_IN_GAMES,
@@ -242,8 +243,8 @@ def forecast_model_tuning(
     beside that of the default settings, the expected goals, and a percentage per market. A
     half-life so short that a game lies over ``MAX_HALF_LIVES`` from this season is an error.
     """
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
-    fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet")
+    games = read_table(spark, data, "game_statistics")
+    fixtures = read_table(spark, data, "fixtures")
     ensure_checkpoint_dir(spark)
 
     # Open fixtures are dated after every game, so the pass that replays history also refits.

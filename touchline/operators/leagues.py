@@ -17,7 +17,8 @@ from touchline.functions.football import (
     team_sides,
 )
 from touchline.functions.skew import highest_first, number_rows, salted_join
-from touchline.sources.schemas import GAME_STATISTICS, TEAM_GAMES, VENUE_AVERAGES
+from touchline.sources.schemas import VENUE_AVERAGES
+from touchline.sources.tables import Selection, Source, read_table
 
 # 2 ** 14 buckets per sketch give distinct counts a standard error below 1%.
 SKETCH_BITS = 14
@@ -28,7 +29,7 @@ NEGLIGIBLE = 1e-9
 
 def season_list(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     first_season: str = FIRST_SEASON,
     current_season: str = CURRENT_SEASON,
     full_season: int = FULL_SEASON_MATCH_DAYS,
@@ -38,7 +39,7 @@ def season_list(
     Every season of the range is listed, with or without games. The current match day is the
     one after the last played, unless the season has exactly its full length.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
     seasons = [str(year) for year in range(int(first_season), int(current_season) + 1)]
 
     last_days = (
@@ -57,13 +58,13 @@ def season_list(
     )
 
 
-def season_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_teams(spark: SparkSession, data: Source) -> DataFrame:
     """The team selector of every league and season, in name order.
 
     The league page lists only the teams with an opening-day row, so those are numbered a
     second time among themselves.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
 
     teams = team_games.groupBy(*TEAM_SEASON).agg(F.bool_or(F.col("match_day") == 1).alias("opening_day"))
     selectors = F.when(F.col("opening_day"), F.lit(["all", "opening"])).otherwise(F.lit(["all"]))
@@ -83,12 +84,16 @@ def latest_venue_averages(games: DataFrame) -> DataFrame:
 
     One row per team and season. A null or NaN in the latest game gives null, not an older value.
     """
+    return latest_side_averages(team_sides(games))
+
+
+def latest_side_averages(sides: DataFrame) -> DataFrame:
+    """``latest_venue_averages`` from a row per game and team, such as ``game_sides`` has."""
     recency = F.struct("game_number", "game_id")
     home_recency = F.when(F.col("venue") == "home", recency)
     away_recency = F.when(F.col("venue") == "away", recency)
     return (
-        team_sides(games)
-        .groupBy(*TEAM_SEASON)
+        sides.groupBy(*TEAM_SEASON)
         .agg(
             F.max_by(F.struct("avg_goal_shh", "avg_goal_chh"), home_recency).alias("home"),
             F.max_by(F.struct("avg_goal_saa", "avg_goal_caa"), away_recency).alias("away"),
@@ -120,9 +125,9 @@ def listed_team_averages(team_games: DataFrame) -> DataFrame:
     )
 
 
-def goals_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
+def goals_per_game(spark: SparkSession, data: Source) -> DataFrame:
     """Every listed team's goals scored and conceded per game, beside the league mean, highest first."""
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
 
     bars = listed_team_averages(team_games).unpivot(
         TEAM_SEASON, ["scored_per_game", "conceded_per_game"], "metric", "metric_value"
@@ -131,10 +136,10 @@ def goals_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(bars, [*LEAGUE_SEASON, "metric"], order, "place", league_mean=("mean", "metric_value"))
 
 
-def venue_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_average(spark: SparkSession, data: Source) -> DataFrame:
     """Every listed team's home and away goal averages, beside the league mean, highest first."""
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    team_games = read_table(spark, data, "team_games")
+    games = read_table(spark, data, "game_statistics")
 
     bars = (
         team_games.where(F.col("match_day") == 1)
@@ -147,13 +152,13 @@ def venue_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(bars, [*LEAGUE_SEASON, "metric"], order, "place", league_mean=("mean", "metric_value"))
 
 
-def venue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_comparison(spark: SparkSession, data: Source) -> DataFrame:
     """Every listed team's home average beside its away average, for goals scored and conceded.
 
     ``place`` orders the teams by the home average, highest first.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    team_games = read_table(spark, data, "team_games")
+    games = read_table(spark, data, "game_statistics")
 
     metrics = {"scored": ("avg_goal_shh", "avg_goal_saa"), "conceded": ("avg_goal_chh", "avg_goal_caa")}
     bar_pairs = [
@@ -177,22 +182,15 @@ def venue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_overview(
-    spark: SparkSession, data_dir: str, league: str | None = None, season_label: str | None = None
+    spark: SparkSession, data: Source, league: str | None = None, season_label: str | None = None
 ) -> DataFrame:
     """The league page: goals per game against the league mean, and home against away averages.
 
     Covers every league and season unless a ``league`` or a ``season_label`` such as
     "2023/2024" is chosen.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
-
-    chosen = F.lit(True)
-    if league is not None:
-        chosen &= F.col("league") == league
-    if season_label is not None:
-        chosen &= F.col("season") == season_label.split("/")[-1]
-    return league_page(team_games.where(chosen), games.where(chosen))
+    chosen = Selection(data, league, season_label)
+    return league_page(read_table(spark, chosen, "team_games"), read_table(spark, chosen, "game_statistics"))
 
 
 def league_page(team_games: DataFrame, games: DataFrame) -> DataFrame:
@@ -236,9 +234,9 @@ def league_page(team_games: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def league_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_summary(spark: SparkSession, data: Source) -> DataFrame:
     """Outcome shares and goals per game for every league and season."""
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
     return league_figures(games)
 
 
@@ -263,12 +261,12 @@ def league_figures(games: DataFrame) -> DataFrame:
     )
 
 
-def league_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_summary_rollup(spark: SparkSession, data: Source) -> DataFrame:
     """Home advantage and scoring by league, by season, by both and overall.
 
     Covers games with a result, once each. A league or season that is summed over shows as "*".
     """
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
     results = (
         games.where(has_result())
         .select("game_id", *LEAGUE_SEASON, "home_team", "away_team", "fthg", "ftag")
@@ -310,13 +308,13 @@ def league_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_over_season(spark: SparkSession, data: Source) -> DataFrame:
     """Which teams joined, stayed in or left each league, and how their points and goals changed.
 
     A season is compared with the league's previous one in the data, even across a gap. Repeated
     rows count once.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
 
     records = (
         team_games.select(*TEAM_SEASON, "match_day", "res", "gs")
@@ -353,13 +351,13 @@ def season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shot_and_corner_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def shot_and_corner_effect(spark: SparkSession, data: Source) -> DataFrame:
     """How shots on target and corners relate to goals in every league and season.
 
     ``slope`` is the least-squares goals per extra shot or corner. It and the correlation are
     null where a figure never varies. Repeated rows count once.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
 
     observations = (
         team_games.where(F.col("gs") >= 0)
@@ -387,13 +385,13 @@ def shot_and_corner_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_coverage_counts(spark: SparkSession, data: Source) -> DataFrame:
     """Approximate numbers of distinct games, teams and pairings, per season and so far.
 
     One pass builds HyperLogLog sketches per season, and only the sketches are shuffled. They
     merge without loss, which gives the running counts without a second pass.
     """
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
 
     pairing = F.xxhash64("league", F.least("home_team", "away_team"), F.greatest("home_team", "away_team"))
     sketches = games.groupBy("season").agg(

@@ -32,7 +32,8 @@ from touchline.sources.folders import (
     next_version,
     scratch_folder,
 )
-from touchline.sources.schemas import FIXTURES, GAME_STATISTICS, PREVIOUS_FOUR_COLUMNS, REPORTS, TEAM_GAMES
+from touchline.sources.schemas import PREVIOUS_FOUR_COLUMNS
+from touchline.sources.tables import Source, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -72,7 +73,7 @@ def games_with_features(games: DataFrame) -> DataFrame:
 
 def outcome_model(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     output_dir: str | None = None,
     current_season: str = CURRENT_SEASON,
     retrain: bool = False,
@@ -83,7 +84,7 @@ def outcome_model(
     from there are no predictions.
     """
     output_dir = output_dir or scratch_folder(spark, "outcome_model")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
 
     # Declaring the classes keeps all three in the model even if training never sees one of them.
     label = F.when(F.col("fthg") > F.col("ftag"), 0).when(F.col("fthg") == F.col("ftag"), 1).otherwise(2)
@@ -126,7 +127,7 @@ def outcome_model(
 
 def goal_market_model(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     output_dir: str | None = None,
     current_season: str = CURRENT_SEASON,
     retrain: bool = False,
@@ -137,7 +138,7 @@ def goal_market_model(
     from there are no predictions.
     """
     output_dir = output_dir or scratch_folder(spark, "goal_market_model")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
     featured = games_with_features(games)
     came_true = market_outcomes("fthg", "ftag")
 
@@ -187,7 +188,7 @@ def goal_market_model(
 
 def expected_goals_model(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     output_dir: str | None = None,
     current_season: str = CURRENT_SEASON,
     retrain: bool = False,
@@ -200,9 +201,9 @@ def expected_goals_model(
     league typical. Results that have come in since are shown and scored, never learned from.
     """
     output_dir = output_dir or scratch_folder(spark, "expected_goals_model")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
-    fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet")
-    updates = spark.read.schema(REPORTS).parquet(f"{data_dir}/result_updates.parquet")
+    games = read_table(spark, data, "game_statistics")
+    fixtures = read_table(spark, data, "fixtures")
+    updates = read_table(spark, data, "result_updates")
 
     version = None if retrain else current_version(spark, f"{output_dir}/model")
     if version is None:
@@ -293,14 +294,14 @@ def _learn_goal_rates(games: DataFrame, current_season: str) -> tuple[DataFrame,
     return leagues, teams
 
 
-def team_style_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def team_style_clusters(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Group team-seasons into playing styles by their mean goals, shots on target and corners.
 
     The four means are standardised and clustered by k-means, keeping the best of a few starts.
     Each style's centre, in the original units, and its size go to ``<output_dir>/styles``.
     """
     output_dir = output_dir or scratch_folder(spark, "team_style_clusters")
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
     ensure_checkpoint_dir(spark)
 
     means = {"avg_scored": "gs", "avg_conceded": "gc", "avg_shots": "st", "avg_corners": "c"}

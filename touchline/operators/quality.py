@@ -1,5 +1,7 @@
 """Data-quality reports: where the published datasets contradict themselves or leave a page short."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,22 +9,29 @@ from touchline.functions.football import (
     CURRENT_SEASON,
     LEAGUE_SEASON,
     PAIRING,
+    RECENT_GAMES,
     TEAM_SEASON,
     points_for,
     team_sides,
 )
 from touchline.functions.skew import salted_join
-from touchline.sources.schemas import FIXTURES, GAME_STATISTICS, PROBABILITIES, TEAM_GAMES
+from touchline.operators.betting import likeliest_pairings
+from touchline.sources.schemas import FORECAST_MARKETS, PREVIOUS_FOUR, STRENGTHS
+from touchline.sources.tables import Source, read_table
+
+# How far three outcomes in whole percents may miss 100, and a stored mean its expected value.
+SUM_TOLERANCE = 1.5
+MEAN_TOLERANCE = 1e-6
 
 
-def audit_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_running_totals(spark: SparkSession, data: Source) -> DataFrame:
     """Find the team_games values that don't follow from the row's goals and the row before it.
 
     One row per wrong value; a consistent table gives none. Each total is checked against the
     previous *stored* total, so an error is reported once and not on every later row. Totals
     aren't checked across a lost match day, and nothing is checked against a null.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
 
     in_order = Window.partitionBy(*TEAM_SEASON).orderBy("match_day")
     next_day = F.lag("match_day", default=0).over(in_order) + 1
@@ -52,14 +61,14 @@ def audit_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_game_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_game_tables(spark: SparkSession, data: Source) -> DataFrame:
     """Find where the per-game and the per-team dataset disagree about a team's game.
 
     The rows of both are stacked and grouped rather than joined, so a key that is ambiguous on
     both sides doesn't multiply.
     """
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    games = read_table(spark, data, "game_statistics")
+    team_games = read_table(spark, data, "team_games")
     key = [*LEAGUE_SEASON, "game_number", "team"]
 
     games = games.select("game_id", *LEAGUE_SEASON, "game_number", "home_team", "away_team", "fthg", "ftag")
@@ -86,14 +95,14 @@ def reconcile_game_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_name_variants(spark: SparkSession, data: Source) -> DataFrame:
     """Find team names that are probably misspellings of another in their league.
 
     Every job matches names exactly, so a slip in case, outer blanks or Unicode form shows up in
     the tables as one more team. One row per such ``variant``, with the spelling that team_games
     uses most and the rows of both. Names that differ in an accent are taken for different teams.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
 
     commonest_first = Window.partitionBy("league", F.collate(F.trim("variant"), "UNICODE_CI")).orderBy(
         F.desc("variant_rows"), "variant"
@@ -107,16 +116,16 @@ def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fixture_readiness(spark: SparkSession, data_dir: str, current_season: str = CURRENT_SEASON) -> DataFrame:
+def fixture_readiness(spark: SparkSession, data: Source, current_season: str = CURRENT_SEASON) -> DataFrame:
     """Show which unplayed fixtures lack the data that the fixture page needs.
 
     The page needs both teams listed this season (an opening-day row), a home and an away game
     of each, and a forecast. An earlier meeting is reported but not required.
     """
-    fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet")
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
-    probabilities = spark.read.schema(PROBABILITIES).parquet(f"{data_dir}/poisson_probabilities.parquet")
+    fixtures = read_table(spark, data, "fixtures")
+    team_games = read_table(spark, data, "team_games")
+    games = read_table(spark, data, "game_statistics")
+    probabilities = read_table(spark, data, "poisson_probabilities")
     this_season = F.col("season") == current_season
 
     opening_rows = team_games.where(this_season & (F.col("match_day") == 1))
@@ -160,15 +169,15 @@ def fixture_readiness(spark: SparkSession, data_dir: str, current_season: str =
     )
 
 
-def audit_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_schedule(spark: SparkSession, data: Source) -> DataFrame:
     """Find the fixtures that would mislead the next-fixtures page, one row per game and problem.
 
     A fixture is "overdue" if it is still open although its league has since played a later game,
     and "double_booked" if one of its teams has another fixture on the same day. The other
     problems are disagreements with the played games, or missing values.
     """
-    fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet").distinct()
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    fixtures = read_table(spark, data, "fixtures").distinct()
+    games = read_table(spark, data, "game_statistics")
     details = F.struct(*LEAGUE_SEASON, "game_date", "home_team", "away_team")
 
     last_dates = games.groupBy("league").agg(F.max("game_date").alias("last_date"))
@@ -201,3 +210,96 @@ def audit_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("game_id", F.explode(found).alias("problem"), "named.league", "named.season")
         .unionByName(double_booked)
     )
+
+
+def audit_forecasts(spark: SparkSession, data: Source) -> DataFrame:
+    """Find the stored forecasts that would mislead the betting page, one row per forecast and problem.
+
+    A forecast is "stale" if its pairing has no open fixture, and "repeated" or "conflicting" if it
+    isn't the pairing's first. The other problems are missing or impossible values; NaN is missing.
+    ``suggested`` is the number of markets in which the forecast is among the weekly suggestions.
+    """
+    probabilities = read_table(spark, data, "poisson_probabilities")
+    fixtures = read_table(spark, data, "fixtures")
+
+    figures = STRENGTHS + FORECAST_MARKETS
+    forecasts = probabilities.replace(math.nan, None, figures).withColumn("values", F.array(*figures))
+    firsts = forecasts.groupBy(*PAIRING).agg(F.min(F.struct("forecast_id", "values")).alias("first"))
+    open_pairings = fixtures.where(~F.col("played")).select(*PAIRING, F.lit(True).alias("is_open")).distinct()
+    suggestions = likeliest_pairings(probabilities).groupBy("forecast_id").agg(F.count("*").alias("suggested"))
+
+    values, is_later = F.col("values"), F.col("forecast_id") != F.col("first.forecast_id")
+    is_too_high = (F.greatest(*FORECAST_MARKETS) > 100) | (F.greatest(*STRENGTHS) == math.inf)
+    has_outcomes = F.forall(F.array("win", "draw", "loose"), lambda percent: F.abs(percent) < math.inf)
+    problems = {
+        "stale": F.col("is_open").isNull(),
+        "repeated": is_later & (values == F.col("first.values")),
+        "conflicting": is_later & (values != F.col("first.values")),
+        "incomplete": F.exists(values, F.isnull),
+        "out_of_range": (F.array_min(values) < 0) | is_too_high,
+        "bad_sum": has_outcomes & (F.abs(F.col("win") + F.col("draw") + F.col("loose") - 100) > SUM_TOLERANCE),
+        "bad_order": F.col("over_3_5") > F.col("over_2_5"),
+    }
+    found = F.array_compact(F.array(*[F.when(applies, problem) for problem, applies in problems.items()]))
+    return (
+        salted_join(forecasts, firsts.join(open_pairings, PAIRING, "left"), PAIRING, "forecast_id")
+        .select("forecast_id", F.explode(found).alias("problem"), "league")
+        .join(suggestions, "forecast_id", "left")
+        .fillna(0, ["suggested"])
+    )
+
+
+def audit_game_averages(spark: SparkSession, data: Source) -> DataFrame:
+    """Find the stored venue averages and previous-four means that don't follow from the games behind them.
+
+    One row per game and wrong column. A value is "missing" if it could have been worked out, "unfounded"
+    if it couldn't, or else it "differs". Venue averages follow from the games up to this one, and
+    previous-four means from the team's four latest team_games rows of a lower game number.
+
+    Both datasets' rows are sorted into one sequence per team and season, where each game takes over
+    the means of the team row before it. So neither is joined to the other.
+    """
+    games = read_table(spark, data, "game_statistics").where(F.col("home_team") != F.col("away_team"))
+    team_games = read_table(spark, data, "team_games")
+
+    counts = dict(zip(PREVIOUS_FOUR, ["gs", "gc", "st", "c"]))
+    team = Window.partitionBy(*TEAM_SEASON)
+    last_four = team.orderBy("game_number", "match_day").rowsBetween(1 - RECENT_GAMES, 0)
+    means = [
+        F.when(F.count(count).over(last_four) == RECENT_GAMES, F.avg(count).over(last_four)).alias(figure)
+        for figure, count in counts.items()
+    ]
+    team_rows = team_games.select(*TEAM_SEASON, "game_number", "match_day", *counts.values()).distinct()
+    team_rows = team_rows.select(*TEAM_SEASON, "game_number", "match_day", F.struct(*means).alias("means"))
+
+    # A game has no match day, so it sorts before the team rows of its own number.
+    so_far = team.orderBy("game_number", "match_day", "game_id").rowsBetween(Window.unboundedPreceding, 0)
+    at_home = F.col("venue") == "home"
+    expected = {columns: F.last("means", True).over(so_far)[figure] for figure, columns in PREVIOUS_FOUR.items()}
+    for goals, columns in (("scored", ("avg_goal_shh", "avg_goal_saa")), ("conceded", ("avg_goal_chh", "avg_goal_caa"))):
+        home_mean, away_mean = (F.avg(F.when(venue, F.col(goals))).over(so_far) for venue in (at_home, ~at_home))
+        expected[columns] = F.when(at_home, home_mean).otherwise(away_mean)
+    checks = [
+        F.struct(
+            F.when(at_home, home).otherwise(away).alias("checked_column"),
+            F.nanvl(f"stored_{home}", F.lit(None)).alias("stored_value"),
+            value.alias("expected_value"),
+        )
+        for (home, away), value in expected.items()
+    ]
+
+    stored_value, expected_value = F.col("stored_value"), F.col("expected_value")
+    problem = (
+        F.when(stored_value.isNull() & expected_value.isNotNull(), "missing")
+        .when(stored_value.isNotNull() & expected_value.isNull(), "unfounded")
+        .when(F.abs(stored_value - expected_value) > MEAN_TOLERANCE, "differs")
+    )
+    return (
+        team_sides(games.distinct(), **{f"stored_{home}": (home, away) for home, away in expected})
+        .unionByName(team_rows, allowMissingColumns=True)
+        .withColumn("checks", F.array(*checks))
+        .where(F.col("game_id").isNotNull())
+        .select("game_id", *LEAGUE_SEASON, F.inline("checks"))
+        .select("game_id", "checked_column", *LEAGUE_SEASON, problem.alias("problem"), stored_value, expected_value)
+        .where(F.col("problem").isNotNull())
+    )

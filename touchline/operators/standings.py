@@ -26,7 +26,7 @@ from touchline.functions.football import (
 )
 from touchline.functions.skew import highest_first, number_rows, salted_join, with_group_totals
 from touchline.sources.folders import ensure_checkpoint_dir
-from touchline.sources.schemas import FIXTURES, GAME_STATISTICS, PROBABILITIES, TEAM_GAMES
+from touchline.sources.tables import Selection, Source, read_table
 
 RESULT_COLUMNS = ["game_id", "league", "season", "home_team", "away_team", "fthg", "ftag"]
 
@@ -35,9 +35,12 @@ RESULT_COLUMNS = ["game_id", "league", "season", "home_team", "away_team", "fthg
 SIMULATIONS = 10_000
 SIMULATED_TEAMS = 250
 
+# For how many of a league's pieces one task copies a tally.
+COPIES_PER_TASK = 256
+
 
 def standings(
-    spark: SparkSession, data_dir: str, league: str | None = None, season_label: str | None = None
+    spark: SparkSession, data: Source, league: str | None = None, season_label: str | None = None
 ) -> DataFrame:
     """League tables as the dashboard ranks them, by each team's season maxima.
 
@@ -46,11 +49,7 @@ def standings(
     the conventional table. Choosing a ``league`` or a ``season_label`` such as "2023/2024" reads
     only its rows.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    if league is not None:
-        team_games = team_games.where(F.col("league") == league)
-    if season_label is not None:
-        team_games = team_games.where(F.col("season") == season_label.split("/")[-1])
+    team_games = read_table(spark, Selection(data, league, season_label), "team_games")
 
     maxima = team_games.groupBy(*TEAM_SEASON).agg(
         F.max("pts").alias("max_pts"),
@@ -64,14 +63,10 @@ def standings(
 
 
 def standings_latest(
-    spark: SparkSession, data_dir: str, league: str | None = None, season_label: str | None = None
+    spark: SparkSession, data: Source, league: str | None = None, season_label: str | None = None
 ) -> DataFrame:
     """Conventional league tables, from the running totals of each team's latest match day."""
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    if league is not None:
-        team_games = team_games.where(F.col("league") == league)
-    if season_label is not None:
-        team_games = team_games.where(F.col("season") == season_label.split("/")[-1])
+    team_games = read_table(spark, Selection(data, league, season_label), "team_games")
 
     latest = team_games.groupBy(*TEAM_SEASON).agg(
         F.max("match_day").alias("match_day"),
@@ -87,12 +82,12 @@ def standings_latest(
     )
 
 
-def standings_by_match_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_by_match_day(spark: SparkSession, data: Source) -> DataFrame:
     """The league table after every match day, with the places each team gained since the last.
 
     A team without a row for one of its league's match days keeps its previous totals.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
 
     # A league's match days may have gaps. Numbered as steps, the days between two rows are a range.
     league_days = Window.partitionBy(*LEAGUE_SEASON)
@@ -129,9 +124,9 @@ def standings_by_match_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def home_away_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_away_tables(spark: SparkSession, data: Source) -> DataFrame:
     """Separate league tables for home games and for away games."""
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
     results = games.where(has_result()).select(*RESULT_COLUMNS).distinct()
 
     records = (
@@ -153,13 +148,13 @@ def home_away_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.select(*LEAGUE_SEASON, "venue", "team", "ranking", *figures)
 
 
-def standings_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_head_to_head(spark: SparkSession, data: Source) -> DataFrame:
     """League tables in which teams level on points are separated by their games against each other.
 
     The mutual figures are taken once, among all teams on the same points; teams still level
     after that go by overall goal difference and goals scored.
     """
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
     results = games.where(has_result()).select(*RESULT_COLUMNS).distinct()
 
     # Every game learns both teams' season totals, so level teams never have to be paired up.
@@ -186,12 +181,12 @@ def standings_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*TEAM_SEASON, "ranking", "points", "level_teams", *tie_breaks)
 
 
-def all_time_table(spark: SparkSession, data_dir: str, current_season: str = CURRENT_SEASON) -> DataFrame:
+def all_time_table(spark: SparkSession, data: Source, current_season: str = CURRENT_SEASON) -> DataFrame:
     """Every league's table over all its seasons, with titles and best finishes.
 
     The current season adds to the totals but, being unfinished, gives no title or finish.
     """
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
     results = games.where(has_result()).select(*RESULT_COLUMNS).distinct()
 
     sums = [F.sum(figure).alias(figure) for figure in ("points", "scored", "conceded")]
@@ -211,14 +206,14 @@ def all_time_table(spark: SparkSession, data_dir: str, current_season: str = CUR
     return number_rows(records, ["league"], order, "ranking").select("league", "team", "ranking", *figures)
 
 
-def remaining_schedule(spark: SparkSession, data_dir: str, current_season: str = CURRENT_SEASON) -> DataFrame:
+def remaining_schedule(spark: SparkSession, data: Source, current_season: str = CURRENT_SEASON) -> DataFrame:
     """How many games each team has left this season and how strong those opponents are.
 
     Strength is the opponents' pooled points per game so far, an opponent counting once per open
     game. ``place`` 1 is the hardest run-in of the league.
     """
-    fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet")
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    fixtures = read_table(spark, data, "fixtures")
+    team_games = read_table(spark, data, "team_games")
     this_season = F.col("season") == current_season
 
     open_games = (
@@ -245,14 +240,14 @@ def remaining_schedule(spark: SparkSession, data_dir: str, current_season: str =
     return number_rows(run_ins, ["league"], [highest_first("opponent_points_per_game"), "team"], "place")
 
 
-def title_race(spark: SparkSession, data_dir: str, current_season: str = CURRENT_SEASON) -> DataFrame:
+def title_race(spark: SparkSession, data: Source, current_season: str = CURRENT_SEASON) -> DataFrame:
     """Bounds on where each team can still finish, and who has won or lost the title on points.
 
     Each team is taken to win or lose all its remaining games independently of the others, so
     the bounds are safe but not always reachable.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet")
+    team_games = read_table(spark, data, "team_games")
+    fixtures = read_table(spark, data, "fixtures")
     this_season = F.col("season") == current_season
 
     open_games = (
@@ -301,15 +296,15 @@ def title_race(spark: SparkSession, data_dir: str, current_season: str = CURRENT
     )
 
 
-def season_projection(spark: SparkSession, data_dir: str, current_season: str = CURRENT_SEASON) -> DataFrame:
+def season_projection(spark: SparkSession, data: Source, current_season: str = CURRENT_SEASON) -> DataFrame:
     """The expected final table of the current season, from points so far and the stored forecasts.
 
     An open game with a usable forecast adds its expected points; any other adds the team's
     mean points per game this season.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet")
-    probabilities = spark.read.schema(PROBABILITIES).parquet(f"{data_dir}/poisson_probabilities.parquet")
+    team_games = read_table(spark, data, "team_games")
+    fixtures = read_table(spark, data, "fixtures")
+    probabilities = read_table(spark, data, "poisson_probabilities")
     this_season = F.col("season") == current_season
 
     forecasts = (
@@ -360,7 +355,7 @@ def season_projection(spark: SparkSession, data_dir: str, current_season: str =
 
 
 def season_simulation(
-    spark: SparkSession, data_dir: str, current_season: str = CURRENT_SEASON, simulations: int = SIMULATIONS
+    spark: SparkSession, data: Source, current_season: str = CURRENT_SEASON, simulations: int = SIMULATIONS
 ) -> DataFrame:
     """Every team's chances of the title, the top four and the bottom three, and its mean finish.
 
@@ -372,10 +367,10 @@ def season_simulation(
     being in the same task. A league is simulated in pieces, which exchange only how many of
     their teams ended on each total in each simulation.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
-    fixtures = spark.read.schema(FIXTURES).parquet(f"{data_dir}/fixtures.parquet")
-    probabilities = spark.read.schema(PROBABILITIES).parquet(f"{data_dir}/poisson_probabilities.parquet")
+    team_games = read_table(spark, data, "team_games")
+    games = read_table(spark, data, "game_statistics")
+    fixtures = read_table(spark, data, "fixtures")
+    probabilities = read_table(spark, data, "poisson_probabilities")
     this_season, outcomes = F.col("season") == current_season, ["win", "draw", "loose"]
     ensure_checkpoint_dir(spark)
 
@@ -415,7 +410,8 @@ def season_simulation(
     teams = teams.join(run_ins, ["league", "team"], "left")
     teams = (
         with_group_totals(teams, ["league"], "team", n_teams=("sum", F.lit(1)))
-        .withColumn("piece", F.pmod(F.xxhash64("team"), F.ceil(F.col("n_teams") / SIMULATED_TEAMS)))
+        .withColumn("n_pieces", F.ceil(F.col("n_teams") / SIMULATED_TEAMS))
+        .withColumn("piece", F.pmod(F.xxhash64("team"), "n_pieces"))
         .withColumn("games_left", F.zeroifnull(F.array_size("run_in")).cast("long"))
         .checkpoint()
     )
@@ -436,11 +432,13 @@ def season_simulation(
         totals = np.unique(points)
         cells = np.searchsorted(totals, points) * simulations + np.arange(simulations)
         counts = np.bincount(cells.ravel(), minlength=len(totals) * simulations).reshape(-1, simulations)
-        return pa.table({"league": pa.repeat(piece["league"][0], len(totals)), "total": totals, "teams": list(counts)})
+        league = {name: pa.repeat(piece[name][0], len(totals)) for name in ("league", "n_pieces")}
+        return pa.table({**league, "total": totals, "teams": list(counts.astype(np.int32))})
 
     def add_pieces(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = sum(batch["teams"].flatten().to_numpy().reshape(-1, simulations).sum(axis=0) for batch in batches)
-        yield pa.record_batch({"league": [key[0]], "total": [key[1]], "teams": [counts]})
+        teams = [counts.astype(np.int32)]
+        yield pa.record_batch({"league": [key[0]], "n_pieces": [key[1]], "total": [key[2]], "teams": teams})
 
     def place_teams(piece: pa.Table, league: pa.Table) -> pa.Table:
         league = league.sort_by("total")
@@ -459,12 +457,17 @@ def season_simulation(
             }
         )
 
-    pieces, tally = teams.groupBy("league", "piece"), "league string, total long, teams array<long>"
+    # Every piece needs all its league's tallies. They are copied in two steps with a shuffle between,
+    # so that the copying is spread over tasks as well.
+    pieces, tally = teams.groupBy("league", "piece"), "league string, n_pieces long, total long, teams array<int>"
+    first_piece, n_pieces = F.col("first_piece"), F.col("n_pieces")
     tallies = (
         pieces.applyInArrow(count_totals, tally)
-        .groupBy("league", "total")
+        .groupBy("league", "n_pieces", "total")
         .applyInArrow(add_pieces, tally)
-        .join(teams.select("league", F.col("piece").alias("for_piece")).distinct(), "league")
+        .withColumn("first_piece", F.explode(F.sequence(F.lit(0), n_pieces - 1, F.lit(COPIES_PER_TASK))))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "league", "total", "first_piece")
+        .withColumn("for_piece", F.explode(F.sequence(first_piece, F.least(first_piece + COPIES_PER_TASK, n_pieces) - 1)))
     )
     return pieces.cogroup(tallies.groupBy("league", "for_piece")).applyInArrow(
         place_teams,

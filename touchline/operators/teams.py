@@ -20,16 +20,10 @@ from touchline.functions.football import (
     team_sides,
 )
 from touchline.functions.skew import counted_keys, highest_first, number_rows, salted_join, with_group_totals
-from touchline.operators.leagues import latest_venue_averages, listed_team_averages
+from touchline.operators.leagues import latest_side_averages, latest_venue_averages, listed_team_averages
 from touchline.sources.folders import ensure_checkpoint_dir
-from touchline.sources.schemas import (
-    CHART_REQUESTS,
-    GAME_STATISTICS,
-    PREVIOUS_FOUR,
-    PREVIOUS_FOUR_COLUMNS,
-    TEAM_GAMES,
-    VENUE_AVERAGES,
-)
+from touchline.sources.schemas import CHART_REQUESTS, PREVIOUS_FOUR, PREVIOUS_FOUR_COLUMNS, VENUE_AVERAGES
+from touchline.sources.tables import Selection, Source, read_table
 
 # The selector entry that stands for every team.
 ALL_TEAMS = "All"
@@ -115,9 +109,9 @@ def summarise_recent_games(team_games: DataFrame, recent_games: int = RECENT_GAM
     )
 
 
-def season_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_outcomes(spark: SparkSession, data: Source) -> DataFrame:
     """Wins, draws and losses of every team and season."""
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
     return team_games.groupBy(*TEAM_SEASON).agg(
         F.count_if(F.col("res") == WIN).alias("wins"),
         F.count_if(F.col("res") == DRAW).alias("draws"),
@@ -125,22 +119,22 @@ def season_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_season_summary(spark: SparkSession, data: Source) -> DataFrame:
     """The head of the team page: rank, points, outcomes, goals and form of every team and season."""
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
     figures = ["ranking", "points", "wins", "draws", "losses", "scored", "conceded", "difference"]
     return summarise_seasons(team_games).select(*TEAM_SEASON, *figures, F.bround("form", 3).alias("form"))
 
 
-def recent_form(spark: SparkSession, data_dir: str, recent_games: int = RECENT_GAMES) -> DataFrame:
+def recent_form(spark: SparkSession, data: Source, recent_games: int = RECENT_GAMES) -> DataFrame:
     """Outcomes, goals and form of every team over the last games of each of its seasons."""
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
     return summarise_recent_games(team_games, recent_games)
 
 
 def team_overview(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     league: str | None = None,
     season_label: str | None = None,
     team: str | None = None,
@@ -150,11 +144,7 @@ def team_overview(
     Covers everything unless a ``league``, a ``season_label`` such as "2023/2024" or a ``team``
     is chosen. A chosen team is still ranked among all teams of its league.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    if league is not None:
-        team_games = team_games.where(F.col("league") == league)
-    if season_label is not None:
-        team_games = team_games.where(F.col("season") == season_label.split("/")[-1])
+    team_games = read_table(spark, Selection(data, league, season_label), "team_games")
 
     page = team_page(team_games)
     return page if team is None else page.where(F.col("team") == team)
@@ -181,10 +171,12 @@ def team_page(team_games: DataFrame) -> DataFrame:
     )
 
 
-def fixture_team_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_team_profile(
+    spark: SparkSession, data: Source, league: str | None = None, season_label: str | None = None
+) -> DataFrame:
     """The full profile of every team and season: rank, totals, last four games and venue averages."""
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    chosen = Selection(data, league, season_label)
+    team_games, sides = read_table(spark, chosen, "team_games"), read_table(spark, chosen, "game_sides")
 
     record = ["wins", "draws", "losses", "scored", "conceded"]
     recent = summarise_recent_games(team_games).select(
@@ -193,7 +185,7 @@ def fixture_team_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         summarise_seasons(team_games)
         .join(recent, TEAM_SEASON)
-        .join(latest_venue_averages(games), TEAM_SEASON, "left")
+        .join(latest_side_averages(sides), TEAM_SEASON, "left")
         .select(
             *TEAM_SEASON,
             "ranking",
@@ -209,9 +201,9 @@ def fixture_team_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def team_match_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_match_series(spark: SparkSession, data: Source) -> DataFrame:
     """The team page's six lines in long form: one row per team, match day and metric."""
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
 
     lines = {
         "gscum": "scored",
@@ -232,12 +224,12 @@ def team_match_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_series(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     stats: Sequence[str] = tuple(SERIES_LABELS),
     teams: Sequence[str] = (ALL_TEAMS,),
 ) -> DataFrame:
     """The compare-teams lines: the labelled metrics by match day, for the named teams or for all."""
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
     if ALL_TEAMS not in teams:
         team_games = team_games.where(F.col("team").isin(list(teams)))
 
@@ -252,13 +244,13 @@ def metric_series(
 
 def rolling_venue_series(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     stats: Sequence[str] = tuple(ROLLING_LABELS),
     season_label: str | None = None,
     teams: Sequence[str] = (ALL_TEAMS,),
 ) -> DataFrame:
     """The previous-four averages of the named teams or of all, in one season or in all."""
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
     if season_label is not None:
         games = games.where(F.col("season") == season_label.split("/")[-1])
     if ALL_TEAMS not in teams:
@@ -314,13 +306,13 @@ def previous_four_series(games: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return sides.select(*TEAM_SEASON, F.inline(F.array(*points))).where(F.col("metric_value").isNotNull())
 
 
-def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_streaks(spark: SparkSession, data: Source) -> DataFrame:
     """Every team's longest and current runs of wins, unbeaten games, losses and goal-market hits.
 
     A missing match day, or a null that the condition needs, ends a run. Of equally long runs
     the earliest is reported.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
 
     came_true = market_outcomes("gs", "gc")
     streaks = {
@@ -365,13 +357,13 @@ def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.select(*TEAM_SEASON, F.inline("records"))
 
 
-def approx_metric_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_metric_bands(spark: SparkSession, data: Source) -> DataFrame:
     """Typical ranges of points, goals and form by match day, as a backdrop for comparing teams.
 
     Counts and extremes are exact. The quantiles come from mergeable sketches, so a match day's
     values never have to meet in one task.
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    team_games = read_table(spark, data, "team_games")
 
     bands = []
     for metric in SERIES_LABELS.values():
@@ -415,10 +407,10 @@ def chosen_teams(requests: DataFrame, teams: DataFrame) -> DataFrame:
     return teams.join(names, TEAM_SEASON).unionByName(everyone)
 
 
-def compare_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_teams(spark: SparkSession, data: Source) -> DataFrame:
     """The compare-teams page for all requests: the chosen metric by match day for the chosen teams."""
-    requests = spark.read.schema(CHART_REQUESTS).parquet(f"{data_dir}/chart_requests.parquet")
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
+    requests = read_table(spark, data, "chart_requests")
+    team_games = read_table(spark, data, "team_games")
 
     stat = F.col("stat")
     requests = requests.where(stat.isin(*SERIES_LABELS)).withColumn("season", F.get(F.split("season_label", "/"), 1))
@@ -438,7 +430,7 @@ def compare_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_rolling_averages(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     league: str | None = None,
     season_label: str | None = None,
     teams: Sequence[str] = (ALL_TEAMS,),
@@ -447,11 +439,11 @@ def compare_rolling_averages(
 
     Given a ``league`` and a ``season_label``, it answers that choice of ``teams`` instead, as request 0.
     """
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    games = read_table(spark, data, "game_statistics")
     if (league is None) != (season_label is None):
         raise ValueError("Give both a league and a season_label, or neither.")
     if league is None:
-        requests = spark.read.schema(CHART_REQUESTS).parquet(f"{data_dir}/chart_requests.parquet")
+        requests = read_table(spark, data, "chart_requests")
     else:
         requests = spark.createDataFrame([(0, league, season_label, None, list(teams))], CHART_REQUESTS)
         games = games.where(F.col("league") == league)
@@ -466,10 +458,10 @@ def compare_rolling_averages(
     )
 
 
-def either_side_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def either_side_games(spark: SparkSession, data: Source) -> DataFrame:
     """For every request, the season's games in which a chosen team plays at home or away."""
-    requests = spark.read.schema(CHART_REQUESTS).parquet(f"{data_dir}/chart_requests.parquet")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    requests = read_table(spark, data, "chart_requests")
+    games = read_table(spark, data, "game_statistics")
 
     requests = requests.withColumn("season", F.get(F.split("season_label", "/"), 1))
     games = games.join(counted_keys(requests, LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
@@ -481,14 +473,14 @@ def either_side_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides.groupBy("request_id", *game).agg(chosen_side.alias("chosen_side"))
 
 
-def resolve_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_metric_requests(spark: SparkSession, data: Source) -> DataFrame:
     """Answer the requests for a goal average: each chosen team's value beside the league mean.
 
     The mean is over all teams that the league page lists, chosen or not.
     """
-    requests = spark.read.schema(CHART_REQUESTS).parquet(f"{data_dir}/chart_requests.parquet")
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet")
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    requests = read_table(spark, data, "chart_requests")
+    team_games = read_table(spark, data, "team_games")
+    games = read_table(spark, data, "game_statistics")
 
     ensure_checkpoint_dir(spark)
     teams = listed_team_averages(team_games).join(latest_venue_averages(games), TEAM_SEASON, "left").checkpoint()

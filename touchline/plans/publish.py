@@ -21,18 +21,8 @@ from touchline.functions.poisson import with_market_chances
 from touchline.functions.skew import computed_once, number_rows, salted_join
 from touchline.operators.ratings import STARTING_FORM, replay_form
 from touchline.sources.folders import ensure_checkpoint_dir, mark_complete, next_version, scratch_folder
-from touchline.sources.schemas import (
-    DATASETS,
-    FIXTURES,
-    FORECAST_MARKETS,
-    GAME_STATISTICS,
-    PREVIOUS_FOUR,
-    PROBABILITIES,
-    REPORTS,
-    STRENGTHS,
-    TEAM_GAMES,
-    check_tables,
-)
+from touchline.sources.schemas import DATASETS, FIXTURES, FORECAST_MARKETS, GAME_STATISTICS, PREVIOUS_FOUR, PROBABILITIES, REPORTS, STRENGTHS, TEAM_GAMES
+from touchline.sources.tables import Source, check_source, read_table
 
 FEEDS = ["match_reports", "result_updates"]
 GAME_COLUMNS = ["game_id", "league", "season", "game_date", "home_team", "away_team", "fthg", "ftag"]
@@ -46,7 +36,7 @@ SIDE_AVERAGES = {
 }
 
 
-def validate_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_reports(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Give every report of both raw feeds a verdict and quarantine the unusable ones.
 
     Each report is written once, whole, with its verdict, to one of three tables in a new
@@ -54,12 +44,12 @@ def validate_reports(spark: SparkSession, data_dir: str, output_dir: str | None
     ``destination=quarantine`` for unusable ones, and ``destination=superseded`` for those that
     a later report replaced. Returns the verdicts as read back.
     """
-    check_tables(spark, data_dir, dict.fromkeys(FEEDS, REPORTS))
+    check_source(spark, data, FEEDS)
     version = next_version(spark, output_dir or scratch_folder(spark, "validate_reports"))
 
     judged_feeds = []
     for feed in FEEDS:
-        reports = spark.read.schema(REPORTS).parquet(f"{data_dir}/{feed}.parquet")
+        reports = read_table(spark, data, feed)
         verdicts = standing_reports(reports.select("report_id", "played", *GAME_COLUMNS))
         judged_feeds.append(
             reports.groupBy(F.lit(feed).alias("feed"), *REPORTS.names)
@@ -86,15 +76,15 @@ def validate_reports(spark: SparkSession, data_dir: str, output_dir: str | None
     return written.select("feed", "report_id", "game_id", "copies", "verdict", "bad_counts")
 
 
-def build_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_fixtures(spark: SparkSession, data: Source) -> DataFrame:
     """The schedule: every reported game with the date and played flag of its standing report."""
-    reports = spark.read.schema(REPORTS).parquet(f"{data_dir}/match_reports.parquet")
+    reports = read_table(spark, data, "match_reports")
     return standing_reports(reports.select("report_id", "played", *GAME_COLUMNS)).select(*FIXTURES.names)
 
 
-def build_team_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_team_games(spark: SparkSession, data: Source) -> DataFrame:
     """The per-team dataset: two rows per reported game, with match days and running totals."""
-    reports = spark.read.schema(REPORTS).parquet(f"{data_dir}/match_reports.parquet")
+    reports = read_table(spark, data, "match_reports")
 
     games = standing_reports(reports.drop("reported_at", "note")).where(F.col("verdict") == "accepted")
     games = games.select(*GAME_COLUMNS, *COUNT_COLUMNS)
@@ -122,9 +112,9 @@ def team_game_rows(games: DataFrame) -> DataFrame:
     )
 
 
-def build_game_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_game_statistics(spark: SparkSession, data: Source) -> DataFrame:
     """The per-game dataset: every reported game with its running venue and previous-four averages."""
-    reports = spark.read.schema(REPORTS).parquet(f"{data_dir}/match_reports.parquet")
+    reports = read_table(spark, data, "match_reports")
 
     games = standing_reports(reports.drop("reported_at", "note")).where(F.col("verdict") == "accepted")
     games = games.select(*GAME_COLUMNS, *COUNT_COLUMNS)
@@ -165,10 +155,10 @@ def with_running_averages(sides: DataFrame) -> DataFrame:
 
 
 def build_probabilities(
-    spark: SparkSession, data_dir: str, current_season: str = CURRENT_SEASON
+    spark: SparkSession, data: Source, current_season: str = CURRENT_SEASON
 ) -> DataFrame:
     """Strengths and Poisson percentages for every open pairing of the current season."""
-    reports = spark.read.schema(REPORTS).parquet(f"{data_dir}/match_reports.parquet")
+    reports = read_table(spark, data, "match_reports")
 
     standing = standing_reports(reports.select("report_id", "played", *GAME_COLUMNS))
     standing = computed_once(standing.where(F.col("season") == current_season))
@@ -210,7 +200,7 @@ def forecast_pairings(pairings: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def publish_datasets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, current_season: str = CURRENT_SEASON
+    spark: SparkSession, data: Source, output_dir: str | None = None, current_season: str = CURRENT_SEASON
 ) -> DataFrame:
     """Turn the raw reports of new leagues into the four dashboard datasets.
 
@@ -221,8 +211,8 @@ def publish_datasets(
 
     Returns totals per league and season, read back from the release.
     """
-    check_tables(spark, data_dir, {"match_reports": REPORTS})
-    reports = spark.read.schema(REPORTS).parquet(f"{data_dir}/match_reports.parquet")
+    check_source(spark, data, ["match_reports"])
+    reports = read_table(spark, data, "match_reports")
     release = next_version(spark, output_dir or scratch_folder(spark, "publish_datasets"))
 
     ensure_checkpoint_dir(spark)
@@ -234,7 +224,7 @@ def publish_datasets(
     standing.select(*FIXTURES.names).write.parquet(f"{release}/fixtures.parquet")
 
     games = standing.where(accepted).select(*GAME_COLUMNS, *COUNT_COLUMNS)
-    numbered = number_rows(games, LEAGUE_SEASON, ["game_date", "game_id"], "game_number")
+    numbered = number_rows(games, LEAGUE_SEASON, ["game_date", "game_id"], "game_number").checkpoint()
     game_statistic_rows(numbered).write.parquet(f"{release}/game_statistics.parquet")
 
     forms = replay_form(games.withColumns(dict.fromkeys(["home_form", "away_form"], F.lit(STARTING_FORM))))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.football import LEAGUE_SEASON, TEAM_SEASON, has_result, team_sides
 from touchline.sources.folders import ensure_checkpoint_dir, mark_complete, next_version, scratch_folder
-from touchline.sources.schemas import DATASETS, GAME_STATISTICS, TEAM_GAMES, check_tables
+from touchline.sources.schemas import DATASETS, TEAM_GAMES
+from touchline.sources.tables import Source, check_source, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ TEAM_COLUMNS = ["team", "home_team", "away_team"]
 TOTALS = {"pts": "res", "gscum": "gs", "gccum": "gc"}
 
 
-def merge_team_name_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_team_name_variants(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Rewrite the four datasets with every team under its league's usual spelling of its name.
 
     Names are variants if they differ only in case, in Unicode composition, or in blanks at their
@@ -34,7 +35,7 @@ def merge_team_name_variants(spark: SparkSession, data_dir: str, output_dir: str
     Returns each team's ``mentions`` per dataset as read back, how many of them were ``renamed``,
     and how many ``spellings`` they had.
     """
-    check_tables(spark, data_dir, DATASETS)
+    check_source(spark, data, list(DATASETS))
     ensure_checkpoint_dir(spark)
     release = next_version(spark, output_dir or scratch_folder(spark, "merge_team_name_variants"))
 
@@ -43,17 +44,16 @@ def merge_team_name_variants(spark: SparkSession, data_dir: str, output_dir: str
         composed = names.map(lambda name: unicodedata.normalize("NFC", name))
         return composed.str.lower().str.strip(" ").str.replace(" +", " ", regex=True)
 
-    def count_mentions(folder: str) -> DataFrame:
+    def count_mentions(datasets: Source) -> DataFrame:
         parts = [
-            spark.read.schema(schema)
-            .parquet(f"{folder}/{name}.parquet")
+            read_table(spark, datasets, name)
             .withColumn("team", F.explode(F.array(*[column for column in TEAM_COLUMNS if column in schema.names])))
             .select(F.lit(name).alias("dataset"), "league", "team")
             for name, schema in DATASETS.items()
         ]
         return reduce(DataFrame.union, parts).groupBy("dataset", "league", "team").agg(F.count("*").alias("mentions"))
 
-    before = count_mentions(data_dir).checkpoint()
+    before = count_mentions(data).checkpoint()
     commonest_first = Window.partitionBy("league", "folded").orderBy(F.desc("mentions"), "team")
     misspelled = (
         before.groupBy("league", "team")
@@ -65,7 +65,7 @@ def merge_team_name_variants(spark: SparkSession, data_dir: str, output_dir: str
     )
 
     for name, schema in DATASETS.items():
-        rows = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+        rows = read_table(spark, data, name)
         for column in TEAM_COLUMNS:
             if column in schema.names:
                 rows = rows.join(misspelled.withColumnRenamed("team", column), ["league", column], "left")
@@ -81,7 +81,7 @@ def merge_team_name_variants(spark: SparkSession, data_dir: str, output_dir: str
     return count_mentions(release).join(renamings, ["dataset", "league", "team"])
 
 
-def repair_team_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def repair_team_games(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Restore lost match days of team_games from game_statistics, and fill in missing running totals.
 
     A gap is filled only if the team has exactly as many results between the neighbouring rows'
@@ -91,8 +91,8 @@ def repair_team_games(spark: SparkSession, data_dir: str, output_dir: str | None
     The release holds the repaired ``team_games`` and the ``unfilled_gaps``. Returns all rows as
     read back; ``repair`` says whether each was "restored", "filled" or "kept".
     """
-    team_games = spark.read.schema(TEAM_GAMES).parquet(f"{data_dir}/team_games.parquet").distinct()
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
+    team_games = read_table(spark, data, "team_games").distinct()
+    games = read_table(spark, data, "game_statistics")
     ensure_checkpoint_dir(spark)
     release = next_version(spark, output_dir or scratch_folder(spark, "repair_team_games"))
 

@@ -41,6 +41,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for a while, and then put them back."""
+    before = {setting: spark.conf.get(setting, None) for setting in settings}
+    try:
+        for setting, value in settings.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each query that is made and run inside, as soon as it ends.
@@ -91,16 +107,16 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def list_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, int]]:
-    """The path, size and modification time of every file at or below a glob pattern, hidden ones too."""
+def count_paths(spark: SparkSession, pattern: str) -> int:
+    """Count the files and folders that match a glob pattern, without fetching their names."""
     file_system, path = _locate(spark, pattern)
-    waiting = list(file_system.globStatus(path) or [])
-    while waiting:
-        status = waiting.pop()
-        if status.isDirectory():
-            waiting += file_system.listStatus(status.getPath())
-        else:
-            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+    return len(file_system.globStatus(path) or [])
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

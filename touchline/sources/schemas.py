@@ -116,6 +116,22 @@ DATASETS = {
     "poisson_probabilities": PROBABILITIES,
 }
 
+# The venue averages of game_statistics, once for each of a game's teams. venue is "home" or "away".
+GAME_SIDES = StructType(
+    [
+        *[StructField(name, StringType()) for name in ("league", "season", "team", "venue")],
+        *[StructField(name, LongType()) for name in ("game_number", "game_id")],
+        *[StructField(name, DoubleType()) for name in VENUE_AVERAGES],
+    ]
+)
+
+TABLES = DATASETS | {
+    "game_sides": GAME_SIDES,
+    "match_reports": REPORTS,
+    "result_updates": REPORTS,
+    "chart_requests": CHART_REQUESTS,
+}
+
 
 class DatasetError(ValueError):
     """A table is missing, unreadable or not of its declared schema. The message names it."""
@@ -135,10 +151,15 @@ def check_tables(spark: SparkSession, data_dir: str, schemas: dict[str, StructTy
         if found.get("season") != "string" and find_paths(spark, f"{data_dir}/{name}.parquet/season=*"):
             # Spark guesses a number from the folder names; the declared schema reads them as text.
             found["season"] = "string"
-        problems = [
-            f"{field.name} is {found.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
-            for field in declared
-            if found.get(field.name) != field.dataType.simpleString()
-        ]
-        if problems:
-            raise DatasetError(f"{name}: {'; '.join(problems)}")
+        check_columns(name, found, declared)
+
+
+def check_columns(name: str, found: dict[str, str], declared: StructType) -> None:
+    """Fail unless the types ``found`` for a table's columns include the declared ones."""
+    problems = [
+        f"{field.name} is {found.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
+        for field in declared
+        if found.get(field.name) != field.dataType.simpleString()
+    ]
+    if problems:
+        raise DatasetError(f"{name}: {'; '.join(problems)}")

@@ -1,24 +1,16 @@
 """Load, import, export and compact the datasets of a store of many Parquet files.
 
 A store collects files from many deliveries. Some are damaged and they don't all share one layout,
-so executors inspect every file first. The files of each layout are then read by Spark's own
-Parquet scan and brought to the declared schema.
+so every file is first examined and entered in a manifest (see ``touchline.sources.manifest``). The
+sound files of each layout are then read in one scan and brought to the declared schema.
 """
 
-import hashlib
 import logging
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
-import pandas as pd
-import pyarrow
-import pyarrow.fs
-import pyarrow.parquet
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -36,18 +28,21 @@ from pyspark.sql.types import (
 from touchline.functions.football import CURRENT_SEASON, LEAGUE_SEASON, PAIRING
 from touchline.functions.skew import salted_join
 from touchline.sources.folders import (
-    complete_versions,
     copy_file,
+    count_paths,
     current_version,
     ensure_checkpoint_dir,
     find_paths,
-    list_files,
     mark_complete,
     next_version,
     promote,
     scratch_folder,
+    session_settings,
+    side_by_side,
 )
-from touchline.sources.schemas import DATASETS, DatasetError, check_tables
+from touchline.sources.manifest import DECODE_EAGERLY, find_files, layouts_of, update_manifest
+from touchline.sources.schemas import DATASETS, DatasetError
+from touchline.sources.tables import LoadedDataset, Source, check_source, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -82,10 +77,9 @@ DASHBOARD_NAMES = {
     "over_3_5": ">3.5",
 }
 
-# The folders in which Spark and this library keep output that isn't finished.
-UNFINISHED = re.compile("/(_temporary|_draft-[^/]*|[.]spark-staging-[^/]*)/")
-
-FILE_VERDICTS = "path string, size long, modified long, layout string, error string"
+# A folder that names its files' season, and what Spark writes there for an empty one.
+SEASON_FOLDER = "/season=([^/]*)/"
+EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Which stored types may be converted to which declared types.
 CONVERSIONS = [
@@ -103,39 +97,47 @@ SORT_ORDERS = {
 }
 
 
-@dataclass
-class LoadedDataset:
-    """A dataset's rows, the error of each file left out, and the declared columns that no file has."""
-
-    rows: DataFrame
-    skipped_files: dict[str, str]
-    absent_columns: list[str]
-
-
 def load_datasets(
-    spark: SparkSession, root: str, skip_unreadable: bool = True, verdicts_dir: str | None = None
+    spark: SparkSession,
+    root: str,
+    skip_unreadable: bool = True,
+    manifest_dir: str | None = None,
+    hidden_too: bool = True,
 ) -> dict[str, LoadedDataset]:
-    """Load the four dashboard datasets from the store at ``root``.
+    """Load the four dashboard datasets from the store at ``root``. Any job takes the result as its ``data``.
 
     A dataset is every file ending in ".parquet" whose path below the root starts with its name.
     Repeated rows stay. Unreadable files are logged and skipped, or with ``skip_unreadable`` off
     fail the load. A dataset with no readable file, or without one of its columns, always fails.
     If ``root`` holds releases, as ``publish_datasets`` writes them, the current one is loaded.
-    A store that is loaded again and again should be given a ``verdicts_dir``; see ``inspect_files``.
+
+    A store that is loaded again and again should be given a ``manifest_dir``, so that only new files
+    are examined. For ``hidden_too``, see ``find_files``.
     """
     root = current_version(spark, root) or root
-    datasets = {}
-    for name in DATASETS:
-        dataset = load_files(spark, f"{root}/{name}*", name, verdicts_dir)
+    datasets = _load_each(spark, {name: f"{root}/{name}*" for name in DATASETS}, manifest_dir, hidden_too=hidden_too)
+    for name, dataset in datasets.items():
         if dataset.skipped_files and not skip_unreadable:
             raise DatasetError(f"{name}: {len(dataset.skipped_files)} unreadable files")
         if dataset.absent_columns:
             raise DatasetError(f"{name}: no file has {', '.join(dataset.absent_columns)}")
-        datasets[name] = dataset
     return datasets
 
 
-def dataset_inventory(spark: SparkSession, root: str, verdicts_dir: str | None = None) -> DataFrame:
+def _load_each(
+    spark: SparkSession, patterns: dict[str, str], manifest_dir: str | None, **options: bool
+) -> dict[str, LoadedDataset]:
+    """Load several datasets side by side. The threads share the session, so its settings are changed once for all."""
+    ensure_checkpoint_dir(spark)
+
+    def load(name: str) -> LoadedDataset:
+        return load_files(spark, patterns[name], name, manifest_dir, **options)
+
+    with session_settings(spark, DECODE_EAGERLY):
+        return dict(zip(patterns, side_by_side(spark, load, patterns)))
+
+
+def dataset_inventory(spark: SparkSession, root: str, manifest_dir: str | None = None) -> DataFrame:
     """Load a store and count, per dataset and league, its rows, distinct rows and skipped files."""
     counts = [
         dataset.rows.groupBy(*DATASETS[name].names)
@@ -143,20 +145,20 @@ def dataset_inventory(spark: SparkSession, root: str, verdicts_dir: str | None =
         .groupBy(F.lit(name).alias("dataset"), "league")
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .withColumn("skipped_files", F.lit(len(dataset.skipped_files)).cast("long"))
-        for name, dataset in load_datasets(spark, root, verdicts_dir=verdicts_dir).items()
+        for name, dataset in load_datasets(spark, root, manifest_dir=manifest_dir).items()
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
 def load_mixed_layouts(
-    spark: SparkSession, folder: str, dataset: str = "game_statistics", verdicts_dir: str | None = None
+    spark: SparkSession, folder: str, dataset: str = "game_statistics", manifest_dir: str | None = None
 ) -> DataFrame:
     """Read a folder whose files differ in column names, column sets and types into one table.
 
     The declared columns come first, then any that only some files add. A column that a file
     lacks is null for its rows, and NaN becomes null.
     """
-    return load_files(spark, folder, dataset, verdicts_dir).rows.replace(float("nan"), None)
+    return load_files(spark, folder, dataset, manifest_dir).rows.replace(float("nan"), None)
 
 
 def import_league_folders(
@@ -164,7 +166,7 @@ def import_league_folders(
     root: str,
     output_dir: str | None = None,
     current_season: str = CURRENT_SEASON,
-    verdicts_dir: str | None = None,
+    manifest_dir: str | None = None,
 ) -> DataFrame:
     """Turn a store with a folder per league, as a single-league dashboard keeps it, into a data folder.
 
@@ -187,13 +189,11 @@ def import_league_folders(
     # A file's path is a URI, and a league's name is escaped once more in that of its folder.
     full_root = min(find_paths(spark, root), default=root)
     root_depth = len(re.split("/+", full_root.rstrip("/")))
-    folder = F.url_decode(F.regexp_replace(F.split("file_path", "/+")[root_depth], r"\+", "%2B"))
-    escaped_value = F.regexp_replace(F.regexp_replace(folder, "^league=", ""), r"\+", "%2B")
-    league = F.when(folder == "%", "").otherwise(F.coalesce(F.try_url_decode(escaped_value), folder))
+    folder = _unescape(F.split("file_path", "/+")[root_depth])
+    league = F.when(folder == "%", "").otherwise(_unescape(F.regexp_replace(folder, "^league=", "")))
 
-    datasets = {}
-    for name in DATASETS:
-        loaded = load_files(spark, f"{root}/*/{{{name},dataset={name}}}*", name, verdicts_dir, with_position=True)
+    datasets, patterns = {}, {name: f"{root}/*/{{{name},dataset={name}}}*" for name in DATASETS}
+    for name, loaded in _load_each(spark, patterns, manifest_dir, with_position=True).items():
         optional = ["league", "game_id", "forecast_id", *(["season"] if name == "fixtures" else [])]
         absent = [column for column in loaded.absent_columns if column not in optional]
         if absent:
@@ -267,7 +267,7 @@ def _identify_games(games: DataFrame, fixtures: DataFrame, current_season: str)
     return games, fixtures.withColumn("season", F.coalesce("season", nearest, F.lit(current_season)))
 
 
-def export_league_folders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def export_league_folders(spark: SparkSession, data: Source, root: str | None = None) -> DataFrame:
     """Deliver the datasets as a single-league dashboard reads them, in ``<root>/<league>/<dataset>``.
 
     Columns get the dashboard's names. It relies on the stored order, so in order of file name
@@ -281,9 +281,9 @@ def export_league_folders(spark: SparkSession, data_dir: str, root: str | None =
     Returns, as read back, each folder's rows and sorted column names, and as ``first_id`` the
     first open fixture or the first forecast that the dashboard will see.
     """
-    check_tables(spark, data_dir, DATASETS)
+    check_source(spark, data, list(DATASETS))
     root, run = root or scratch_folder(spark, "export_league_folders"), uuid.uuid4().hex
-    datasets = {name: spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet") for name in DATASETS}
+    datasets = {name: read_table(spark, data, name) for name in DATASETS}
     orders = {
         "fixtures": [F.asc_nulls_last("game_date"), "home_team", "away_team", "game_id"],
         "poisson_probabilities": ["forecast_id"],
@@ -294,32 +294,36 @@ def export_league_folders(spark: SparkSession, data_dir: str, root: str | None =
     leagues = leagues.withColumn("key", F.md5("league")).toPandas()
     leagues["folder"] = [re.sub(r"[%/:\x00-\x1f]|^[._]|^$", _percent_encode, league) for league in leagues["league"]]
 
-    for name, rows in datasets.items():
-        draft = f"{root}/_draft-{run}/{name}"
+    def write_draft(name: str) -> None:
+        rows, draft = datasets[name], f"{root}/_draft-{run}/{name}"
         columns = rows.drop("league").columns
         stored = [F.col(column).alias(DASHBOARD_NAMES.get(column, column.upper())) for column in columns]
         in_order = rows.withColumn("key", F.md5("league")).orderBy("key", *orders.get(name, SORT_ORDERS[name]))
         in_order.select("key", *stored).write.parquet(draft, partitionBy="key")
         rows.select(*stored).limit(0).write.parquet(f"{draft}/empty")
         (empty_file,) = find_paths(spark, f"{draft}/empty/*.parquet")
-        for key in set(leagues["key"]) - {path.rpartition("=")[2] for path in find_paths(spark, f"{draft}/key=*")}:
-            copy_file(spark, empty_file, f"{draft}/key={key}/part-00000.parquet")
+        absent = set(leagues["key"]) - {key for (key,) in rows.select(F.md5("league")).distinct().collect()}
+        side_by_side(spark, lambda key: copy_file(spark, empty_file, f"{draft}/key={key}/part-00000.parquet"), absent)
+
+    side_by_side(spark, write_draft, DATASETS)
 
     summaries, folders = [], spark.createDataFrame(leagues[["league", "folder"]], "league string, folder string")
     shown_ids = {"fixtures": F.when(~F.col("played"), F.col("game_id")), "poisson_probabilities": F.col("forecast_id")}
     keys = dict(zip(leagues["folder"], leagues["key"]))
     for name in DATASETS:
         earlier = {path.split("/")[-2] for path in find_paths(spark, f"{root}/[^_]*/{name}")}
-        for folder in sorted(earlier | keys.keys()):
+
+        def replace_folder(folder: str) -> None:
             if folder in earlier:
                 promote(spark, f"{root}/{folder}/{name}", f"{root}/_replaced/{run}/{folder}/{name}")
             if folder in keys:
                 promote(spark, f"{root}/_draft-{run}/{name}/key={keys[folder]}", f"{root}/{folder}/{name}")
 
+        side_by_side(spark, replace_folder, earlier | keys.keys())
         written = spark.read.parquet(f"{root}/[^_]*/{name}" if keys else f"{root}/_draft-{run}/{name}/empty")
         shown_id = shown_ids.get(name, F.lit(None).cast("long"))
         position = F.when(shown_id.isNotNull(), F.struct("file_name", "row_index"))
-        folder = F.url_decode(F.regexp_replace(F.element_at(F.split("file_path", "/"), -3), r"\+", "%2B"))
+        folder = _unescape(F.element_at(F.split("file_path", "/"), -3))
         counts = (
             written.select("*", "_metadata.file_path", "_metadata.file_name", "_metadata.row_index")
             .groupBy(folder.alias("folder"))
@@ -342,93 +346,55 @@ def _percent_encode(match: re.Match) -> str:
     return f"%{match[0].encode().hex().upper()}"
 
 
-def inspect_files(spark: SparkSession, pattern: str, verdicts_dir: str | None = None) -> DataFrame:
-    """Give each Parquet file at or below a glob pattern the hash of its ``layout``, or else its ``error``.
-
-    Executors decode every page, which finds damage behind a sound footer, so that a file loads
-    whole or not at all. With a ``verdicts_dir`` the findings are kept, and a file is decoded again
-    only if its size or time has changed. Unfinished output is logged and left out.
-    """
-    files = []
-    for path, size, modified in list_files(spark, pattern):
-        if path.endswith(".parquet") and UNFINISHED.search(path):
-            logger.warning("Leaving out %s, which is unfinished output", path)
-        elif path.endswith(".parquet"):
-            files.append((path, size, modified))
-    files = pd.DataFrame(files, columns=["path", "size", "modified"])
-    files = spark.createDataFrame(files, "path string, size long, modified long")
-
-    def decode(path: str) -> tuple[str | None, str | None]:
-        file_system, name = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(path, safe="/:@")))
-        for _ in range(2):
-            try:
-                with pyarrow.parquet.ParquetFile(name, filesystem=file_system) as file:
-                    for _ in file.iter_batches(use_threads=False):
-                        pass
-                    return hashlib.sha256(str(file.schema_arrow.remove_metadata()).encode()).hexdigest()[:16], None
-            except (pyarrow.ArrowException, OSError) as error:
-                # Damage and trouble with the storage raise the same errors. It is damage only if the
-                # bytes can be read and decoding fails again; otherwise the task fails and is retried.
-                message = f"{type(error).__name__}: {error}"
-                with file_system.open_input_stream(name, compression=None) as stream:
-                    while stream.read(1 << 20):
-                        pass
-        return None, message
-
-    def decode_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.join(pd.DataFrame(map(decode, batch["path"]), batch.index, ["layout", "error"]))
-
-    if verdicts_dir is None:
-        return files.mapInPandas(decode_all, FILE_VERDICTS)
-    known = spark.read.schema(FILE_VERDICTS).parquet(*complete_versions(spark, verdicts_dir))
-    unseen = files.join(known, files.columns, "left_anti").repartition(spark.sparkContext.defaultParallelism, "path")
-    if not unseen.isEmpty():
-        unseen.mapInPandas(decode_all, FILE_VERDICTS).write.parquet(next_version(spark, verdicts_dir))
-    known = spark.read.schema(FILE_VERDICTS).parquet(*complete_versions(spark, verdicts_dir))
-    return known.join(files, files.columns, "left_semi").dropDuplicates(["path"])
-
-
 def load_files(
-    spark: SparkSession, pattern: str, dataset: str, verdicts_dir: str | None = None, with_position: bool = False
+    spark: SparkSession,
+    pattern: str,
+    dataset: str,
+    manifest_dir: str | None = None,
+    with_position: bool = False,
+    hidden_too: bool = True,
 ) -> LoadedDataset:
     """Read the Parquet files at or below a glob pattern as rows of the named dataset.
 
+    Its manifest is kept in ``<manifest_dir>/<dataset>``. Files without a season take it from a
+    ``season=`` folder, and then a filter on the season opens only that folder's files.
     ``with_position`` adds each row's ``file_path``, as a URI, and ``row_index``.
     """
     declared = DATASETS[dataset]
-    if not find_paths(spark, pattern):
+    if not count_paths(spark, pattern):
         raise DatasetError(f"{dataset}: nothing at {pattern}")
-
-    # One short row per file comes back, which is no more than Spark's own file listing holds.
-    verdicts = inspect_files(spark, pattern, verdicts_dir).select("path", "layout", "error")
-    skipped_files, paths_by_layout = {}, defaultdict(list)
-    for path, layout, error in sorted(verdicts.collect()):
-        if error:
-            logger.error("Skipping %s of %s: %s", path, dataset, error)
-            skipped_files[path] = error
-            continue
-        season_folder = re.search("/season=([^/]*)/", path)
-        season, hidden_path = season_folder and unquote(season_folder[1]), None
-        if path.rpartition("/")[2].startswith(("_", ".")):
-            # Spark passes over a file of such a name even when asked for it, so it reads a copy.
-            hidden_path, path = path, f"{scratch_folder(spark, 'hidden')}/copy.parquet"
-            copy_file(spark, hidden_path, path)
-        paths_by_layout[layout, season, hidden_path].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
-    if not paths_by_layout:
+    tree = find_files(spark, pattern, hidden_too)
+    manifest = update_manifest(tree, f"{manifest_dir or scratch_folder(spark, 'manifest')}/{dataset}")
+
+    damaged = manifest.where(F.col("error").isNotNull()).select(tree.original(F.col("path")), "error")
+    skipped_files = {unquote(path): error for path, error in sorted(damaged.collect())}
+    for path, error in skipped_files.items():
+        logger.error("Skipping %s of %s: %s", path, dataset, error)
+
+    file_path = tree.original(F.col("_metadata.file_path"))
+    folder_season = _unescape(_unescape(F.regexp_extract(file_path, SEASON_FOLDER, 1)))
+    folder_season = F.when(file_path.rlike(SEASON_FOLDER), F.replace(folder_season, F.lit(EMPTY_FOLDER_VALUE)))
+    parts = []
+    for schema, files in layouts_of(manifest):
+        added = [file_path.alias("file_path"), "_metadata.row_index"] if with_position else []
+        lacks_season = "season" in declared.names and "season" not in map(str.lower, schema.names)
+        if lacks_season and not files.where(tree.original(F.col("path")).rlike(SEASON_FOLDER)).isEmpty():
+            added.append(folder_season.alias("season"))
+        rows = tree.scan("parquet", files, schema, ignoreCorruptFiles=False)
+        parts.append(conform(rows.select("*", *added), dataset, declared))
+    if not parts:
         raise DatasetError(f"{dataset}: no readable Parquet file at {pattern}")
 
-    rows, columns_seen = spark.createDataFrame([], declared).limit(0), set()
-    for (_, season, hidden_path), paths in paths_by_layout.items():
-        position = ["_metadata.file_path", "_metadata.row_index"] if with_position else []
-        part = conform(spark.read.parquet(*paths).select("*", *position), dataset, declared)
-        if season is not None and "season" not in part.columns:
-            part = part.withColumn("season", F.lit(season))
-        if hidden_path and with_position:
-            part = part.withColumn("file_path", F.lit(quote(hidden_path, safe="/:@=")))
-        columns_seen.update(part.columns)
+    rows = spark.createDataFrame([], declared).limit(0)
+    for part in parts:
         rows = rows.unionByName(part, allowMissingColumns=True)
-    return LoadedDataset(rows, skipped_files, [name for name in declared.names if name not in columns_seen])
+    absent_columns = [name for name in declared.names if not any(name in part.columns for part in parts)]
+    return LoadedDataset(rows, skipped_files, absent_columns, manifest)
+
+
+def _unescape(name: Column) -> Column:
+    """Undo percent-encoding, if that is what a name is in."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 def conform(rows: DataFrame, dataset: str, declared: StructType) -> DataFrame:
@@ -454,21 +420,25 @@ def conform(rows: DataFrame, dataset: str, declared: StructType) -> DataFrame:
     return rows.select(*columns)
 
 
-def compact_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compact_datasets(
+    spark: SparkSession, data: Source, output_dir: str | None = None, season_folders: bool = False
+) -> DataFrame:
     """Rewrite the four datasets without repeated rows, in sorted files that each hold one season.
 
     The schemas stay as they are. A filter on ``season`` skips the other seasons' files by their
-    statistics, and a file's name starts with its season, as in ``season-2024-part-...``.
+    statistics, and a file's name starts with its season, as in ``season-2024-part-...``. With
+    ``season_folders`` the season is a partition column instead: no file is renamed and other seasons'
+    files aren't even opened, but readers need the declared schema to get it as text, as all jobs here do.
+
     Of a pairing's forecasts only the first is kept. The result is a new release in
     ``output_dir``, which any job can take as its data folder; the input and earlier releases
     stay as they are. Returns the rows before and after, per dataset and league.
     """
-    check_tables(spark, data_dir, DATASETS)
+    check_source(spark, data, list(DATASETS))
     release = next_version(spark, output_dir or scratch_folder(spark, "compact_datasets"))
 
-    tallies = []
-    for name, schema in DATASETS.items():
-        rows = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    def compact(name: str) -> DataFrame:
+        rows, schema = read_table(spark, data, name), DATASETS[name]
         if name == "poisson_probabilities":
             values = [column for column in schema.names if column not in PAIRING]
             kept = rows.groupBy(*PAIRING).agg(*[F.min_by(value, "forecast_id").alias(value) for value in values])
@@ -476,24 +446,28 @@ def compact_datasets(spark: SparkSession, data_dir: str, output_dir: str | None
             kept = rows.distinct()
 
         kept, folder = kept.select(*schema.names), f"{release}/{name}.parquet"
-        if "season" in schema.names:
+        if "season" in schema.names and season_folders:
+            kept.orderBy(*SORT_ORDERS[name]).write.parquet(folder, partitionBy="season")
+        elif "season" in schema.names:
             # Spark splits files by folder, and a reader would see such folders as one more column.
             draft = f"{release}/_draft-{name}"
             by_season = kept.withColumn("prefix", F.concat(F.lit("season-"), F.url_encode("season")))
             by_season.orderBy("prefix", *SORT_ORDERS[name]).write.parquet(draft, partitionBy="prefix")
             kept.limit(0).write.parquet(folder)
-            for file in find_paths(spark, f"{draft}/prefix=*/*.parquet"):
-                promote(spark, file, f"{folder}/{file.rpartition('/prefix=')[2].replace('/', '-')}")
+            files = find_paths(spark, f"{draft}/prefix=*/*.parquet")
+            targets = {file: f"{folder}/{file.rpartition('/prefix=')[2].replace('/', '-')}" for file in files}
+            side_by_side(spark, lambda file: promote(spark, file, targets[file]), files)
         else:
             kept.orderBy(*SORT_ORDERS[name]).write.parquet(folder)
 
-        compacted = spark.read.parquet(folder)
-        tallies += [
+        before, after = (
             table.select(F.lit(name).alias("dataset"), "league", F.lit(stage).alias("stage"))
-            for stage, table in (("before", rows), ("after", compacted))
-        ]
-    mark_complete(spark, release)
+            for stage, table in (("before", rows), ("after", read_table(spark, release, name)))
+        )
+        return before.union(after)
 
+    tallies = side_by_side(spark, compact, DATASETS)
+    mark_complete(spark, release)
     return (
         reduce(DataFrame.unionByName, tallies)
         .groupBy("dataset", "league")

@@ -11,14 +11,15 @@ in RocksDB.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from touchline.functions.football import (
     DRAW,
@@ -42,15 +43,19 @@ from touchline.sources.folders import (
     current_version,
     ensure_checkpoint_dir,
     find_paths,
+    folder_bytes,
     next_version,
+    session_settings,
 )
-from touchline.sources.schemas import GAME_STATISTICS, PROBABILITIES, REPORTS, TEAM_GAMES
+from touchline.sources.schemas import GAME_STATISTICS, REPORTS, TEAM_GAMES
+from touchline.sources.tables import Source, read_table
 
 BATCH_FILES = 1000
 CHANGES_PER_SNAPSHOT = 16
 TABLE_PARTS = 64
 PERIOD_WEEKS = 4
 
+# A query takes a copy of the settings when it starts.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,25 +66,6 @@ STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the queries started inside a RocksDB state store, and then put the session's settings back.
-
-    A query takes a copy of the settings when it starts.
-    """
-    before = {setting: spark.conf.get(setting, None) for setting in STATE_ON_DISK}
-    try:
-        for setting, value in STATE_ON_DISK.items():
-            spark.conf.set(setting, value)
-        yield
-    finally:
-        for setting, value in before.items():
-            if value is None:
-                spark.conf.unset(setting)
-            else:
-                spark.conf.set(setting, value)
-
-
 @dataclass
 class LiveTable:
     """A keyed Parquet table that takes upserts without being rewritten for each of them.
@@ -90,7 +76,8 @@ class LiveTable:
 
     A hash of the key column ``split_by`` deals the rows into parts. A lookup reads only the parts
     that its keys fall in, so a batch of this season's games doesn't scan earlier seasons, and a
-    part that has piled up changes is compacted into a snapshot on its own.
+    part that has piled up changes is compacted on its own. While they are small beside its last
+    snapshot they are only merged with each other, so small batches never rewrite a large table.
 
     A consumer needs no ``schema``: ``LiveTable(spark, folder, key).read()`` takes it from the files.
     """
@@ -116,10 +103,14 @@ class LiveTable:
         version = f"{next_version(self.spark, self.folder)}-changes"
         changes.select(*stored).hint("rebalance", "part").write.parquet(version, partitionBy="part")
 
-        crowded = [folder for part in self._folders().values() if len(part) > CHANGES_PER_SNAPSHOT for folder in part]
-        if crowded:
-            snapshot = self._latest(self._scan(crowded)).select(*stored).hint("rebalance", "part")
-            snapshot.write.parquet(f"{next_version(self.spark, self.folder)}-snapshot", partitionBy="part")
+        crowded = defaultdict(list)
+        for base, *later in self._folders().values():
+            if len(later) >= CHANGES_PER_SNAPSHOT:
+                is_large = 2 * sum(folder_bytes(self.spark, folder) for folder in later) >= folder_bytes(self.spark, base)
+                crowded["snapshot" if is_large else "merged"] += [base, *later] if is_large else later
+        for kind, folders in crowded.items():
+            compacted = self._latest(self._scan(folders)).select(*stored).hint("rebalance", "part")
+            compacted.write.parquet(f"{next_version(self.spark, self.folder)}-{kind}", partitionBy="part")
         return self._scan(find_paths(self.spark, f"{version}/part=*")).drop("batch_id")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -136,12 +127,13 @@ class LiveTable:
         return part.alias("part")
 
     def _folders(self) -> dict[int, list[str]]:
-        """Each part's finished folders, from its last snapshot on."""
+        """Each part's finished folders, from its last snapshot on, without those that were merged since."""
         finished, parts = set(complete_versions(self.spark, self.folder)), defaultdict(list)
         for folder in find_paths(self.spark, f"{self.folder}/v*/part=*"):
             version, _, part = folder.rpartition("/part=")
             if version in finished:
-                parts[int(part)] = [folder] if version.endswith("-snapshot") else [*parts[int(part)], folder]
+                still_needed = {"snapshot": 0, "merged": 1}.get(version.rpartition("-")[2])
+                parts[int(part)] = [*parts[int(part)][:still_needed], folder]
         return parts
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -154,18 +146,74 @@ class LiveTable:
         return latest.select(*self.schema.names)
 
 
-def first_arrivals(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Pass on each row of a stream once, where rows that agree on ``key`` are exact copies.
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Cut each Arrow batch to its distinct rows.
 
-    On a stream, ``dropDuplicates`` shuffles every row, so a row that is delivered over and over
-    would flood one task. Each Arrow batch is therefore cut to its distinct rows first.
+    A stateful step shuffles every row of its stream, so a row that is delivered over and over would
+    otherwise flood one task.
     """
 
     def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct_per_batch, rows.schema).dropDuplicates(key)
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
+
+
+def first_arrivals(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Pass on each row of a stream once, where rows that agree on ``key`` are exact copies."""
+    return thin_copies(rows).dropDuplicates(key)
+
+
+def latest_arrivals(rows: DataFrame, key: list[str], order: list[Column], count: int) -> DataFrame:
+    """Follow each key's ``count`` distinct rows of greatest ``order``, which is a list of whole numbers.
+
+    Those rows are the key's whole state, so a batch touches nothing but the state of its own keys.
+    Whenever they change, the key is emitted with them as the array ``latest``, greatest first.
+    """
+
+    def merge(group: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = latest = list(state.get[0]) if state.exists else []
+        for batch in batches:
+            latest = sorted({*latest, *batch["entry"].to_numpy()}, reverse=True)[:count]
+        if latest != before:
+            state.update((latest,))
+            details = ",".join(entry[entry.index("{") :] for entry in latest)
+            yield pd.DataFrame({"change": [f'{{"key":{group[0]},"latest":[{details}]}}']})
+
+    # Each key costs a pandas frame in and out, column by column. So a row travels as one string: its
+    # order in digits that sort as text, and then its values in JSON.
+    details = rows.drop(*key).schema
+    digits = [F.lpad(F.hex(number.cast("long").bitwiseXOR(F.lit(-(2**63)))), 16, "0") for number in order]
+    entries = rows.select(F.to_json(F.struct(*key)), F.concat(*digits, F.to_json(F.struct(*details.names))))
+    change = StructType().add("key", rows.select(*key).schema).add("latest", ArrayType(details))
+    return (
+        thin_copies(entries.toDF("key", "entry"))
+        .groupBy("key")
+        .applyInPandasWithState(merge, "change string", "latest array<string>", "update", GroupStateTimeout.NoTimeout)
+        .select(F.inline(F.array(F.from_json("change", change))))
+        .select("key.*", "latest")
+    )
+
+
+def _sum_over_latest(figure: Callable[[Column], Column]) -> Column:
+    """Add up a figure of each row in ``latest``. True counts as 1 and null as 0."""
+    return F.aggregate("latest", F.lit(0).cast("long"), lambda total, row: total + F.zeroifnull(figure(row).cast("long")))
+
+
+def _keep_table(changes: DataFrame, output_dir: str, key: list[str], split_by: str | None = None) -> DataFrame:
+    """Upsert a stream of changed rows into the job's table until it has caught up, and read that back."""
+    table = LiveTable(changes.sparkSession, f"{output_dir}/table", key, changes.schema, split_by)
+    with session_settings(changes.sparkSession, STATE_ON_DISK):
+        query = (
+            changes.writeStream.outputMode("update")
+            .foreachBatch(table.upsert)
+            .option("checkpointLocation", f"{output_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    query.awaitTermination()
+    return table.read()
 
 
 def stream_dataset_ingest(
@@ -175,7 +223,7 @@ def stream_dataset_ingest(
     team_games = spark.readStream.schema(TEAM_GAMES).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
     new_rows = first_arrivals(team_games.replace(float("nan"), None, ["form"]), [*TEAM_SEASON, "match_day"])
-    with state_on_disk(spark):
+    with session_settings(spark, STATE_ON_DISK):
         query = (
             new_rows.writeStream.format("parquet")
             .option("checkpointLocation", f"{output_dir}/checkpoint")
@@ -193,17 +241,7 @@ def stream_results_upsert(
     reports = spark.readStream.schema(REPORTS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
 
     standing = standing_reports(reports).drop("verdict")
-    table = LiveTable(spark, f"{output_dir}/table", ["game_id"], standing.schema)
-    with state_on_disk(spark):
-        query = (
-            standing.writeStream.outputMode("update")
-            .foreachBatch(table.upsert)
-            .option("checkpointLocation", f"{output_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-    query.awaitTermination()
-    return table.read()
+    return _keep_table(standing, output_dir, ["game_id"])
 
 
 def stream_league_summary(
@@ -214,17 +252,7 @@ def stream_league_summary(
 
     new_games = first_arrivals(games.select("game_id", *LEAGUE_SEASON, "fthg", "ftag"), ["game_id"])
     figures = league_figures(new_games).drop("home_goals_per_game", "away_goals_per_game")
-    table = LiveTable(spark, f"{output_dir}/table", LEAGUE_SEASON, figures.schema)
-    with state_on_disk(spark):
-        query = (
-            figures.writeStream.outputMode("update")
-            .foreachBatch(table.upsert)
-            .option("checkpointLocation", f"{output_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-    query.awaitTermination()
-    return table.read()
+    return _keep_table(figures, output_dir, LEAGUE_SEASON)
 
 
 def stream_weekly_goal_shares(
@@ -251,17 +279,7 @@ def stream_weekly_goal_shares(
             *[(100 * F.count_if(came_true[market]) / F.count("*")).alias(market) for market in GOAL_MARKETS],
         )
     )
-    table = LiveTable(spark, f"{output_dir}/table", ["league", "period_start"], shares.schema)
-    with state_on_disk(spark):
-        query = (
-            shares.writeStream.outputMode("update")
-            .foreachBatch(table.upsert)
-            .option("checkpointLocation", f"{output_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-    query.awaitTermination()
-    return table.read()
+    return _keep_table(shares, output_dir, ["league", "period_start"])
 
 
 def stream_recent_form(
@@ -269,57 +287,27 @@ def stream_recent_form(
 ) -> DataFrame:
     """Keep every team's record over its last four match days.
 
-    The table stores those games beside their summary and is the job's only state. A batch is
-    merged with the stored games of the teams it names, so a late row displaces only an older one.
+    Those games are the team's state, so a late row displaces only an older one.
     """
     team_games = spark.readStream.schema(TEAM_GAMES).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
-    game = ["match_day", "res", "gs", "gc"]
 
-    res = F.col("res")
-    latest_games = F.sort_array(F.collect_list(F.struct(*game)), asc=False)
+    games = team_games.select(*TEAM_SEASON, "match_day", "res", "gs", "gc")
     letters = F.transform(
-        latest_games["res"],
+        "latest.res",
         lambda code: F.when(code == WIN, "W").when(code == DRAW, "D").when(code == LOSS, "L").otherwise("?"),
     )
-    record = [
-        F.max("match_day").alias("last_match_day"),
-        F.count("*").alias("games"),
-        F.count_if(res == WIN).alias("wins"),
-        F.count_if(res == DRAW).alias("draws"),
-        F.count_if(res == LOSS).alias("losses"),
-        F.zeroifnull(F.sum("gs")).alias("scored"),
-        F.zeroifnull(F.sum("gc")).alias("conceded"),
+    records = latest_arrivals(games, TEAM_SEASON, [F.col("match_day")], RECENT_GAMES).select(
+        *TEAM_SEASON,
+        F.col("latest")[0]["match_day"].alias("last_match_day"),
+        F.size("latest").cast("long").alias("games"),
+        _sum_over_latest(lambda game: game["res"] == WIN).alias("wins"),
+        _sum_over_latest(lambda game: game["res"] == DRAW).alias("draws"),
+        _sum_over_latest(lambda game: game["res"] == LOSS).alias("losses"),
+        _sum_over_latest(lambda game: game["gs"]).alias("scored"),
+        _sum_over_latest(lambda game: game["gc"]).alias("conceded"),
         F.array_join(letters, "").alias("run_text"),
-        latest_games.alias("latest_games"),
-    ]
-    schema = team_games.groupBy(*TEAM_SEASON).agg(*record).schema
-    table = LiveTable(spark, f"{output_dir}/table", TEAM_SEASON, schema, split_by="season")
-    newest_first = Window.partitionBy(*TEAM_SEASON).orderBy(F.desc("match_day"))
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(only=batch.select(*TEAM_SEASON)).select(*TEAM_SEASON, F.inline("latest_games"))
-        changed = (
-            stored.withColumn("known", F.lit(True))
-            .unionByName(batch.withColumn("known", F.lit(False)))
-            .groupBy(*batch.columns)
-            .agg(F.bool_or("known").alias("known"))
-            .withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") <= RECENT_GAMES)
-            .groupBy(*TEAM_SEASON)
-            .agg(*record, F.every("known").alias("unchanged"))
-            .where(~F.col("unchanged"))
-        )
-        table.upsert(changed, batch_id)
-
-    query = (
-        team_games.select(*TEAM_SEASON, *game)
-        .writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return table.read().drop("latest_games")
+    return _keep_table(records, output_dir, TEAM_SEASON, split_by="season")
 
 
 def stream_head_to_head(
@@ -327,7 +315,7 @@ def stream_head_to_head(
 ) -> DataFrame:
     """Keep every pair's record over its last six meetings; ``team_a`` is the first by code point.
 
-    As in ``stream_recent_form``, the table stores those meetings and is the job's only state.
+    Those meetings are the pair's state, so a batch reads neither earlier games nor the table.
     """
     games = spark.readStream.schema(GAME_STATISTICS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
     pair = ["league", "team_a", "team_b"]
@@ -342,45 +330,18 @@ def stream_head_to_head(
         F.when(a_is_home, F.col("fthg")).otherwise(F.col("ftag")).alias("a_goals"),
         F.when(a_is_home, F.col("ftag")).otherwise(F.col("fthg")).alias("b_goals"),
     )
-    a_goals, b_goals = F.col("a_goals"), F.col("b_goals")
-    record = [
-        F.count("*").alias("meetings"),
-        F.count_if(a_goals > b_goals).alias("a_wins"),
-        F.count_if(a_goals == b_goals).alias("draws"),
-        F.count_if(a_goals < b_goals).alias("b_wins"),
-        F.sum(a_goals).alias("a_goals"),
-        F.sum(b_goals).alias("b_goals"),
-        F.max_by("game_id", F.struct("game_date", "game_id")).alias("last_game_id"),
-        F.max("game_date").alias("last_date"),
-        F.collect_list(F.struct("game_date", "game_id", a_goals, b_goals)).alias("latest_games"),
-    ]
-    schema = meetings.groupBy(*pair).agg(*record).schema
-    table = LiveTable(spark, f"{output_dir}/table", pair, schema, split_by="league")
-    newest_first = Window.partitionBy(*pair).orderBy(F.desc("game_date"), F.desc("game_id"))
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(only=batch.select(*pair)).select(*pair, F.inline("latest_games"))
-        changed = (
-            stored.withColumn("known", F.lit(True))
-            .unionByName(batch.withColumn("known", F.lit(False)))
-            .groupBy(*batch.columns)
-            .agg(F.bool_or("known").alias("known"))
-            .withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") <= MEETINGS_SHOWN)
-            .groupBy(*pair)
-            .agg(*record, F.every("known").alias("unchanged"))
-            .where(~F.col("unchanged"))
-        )
-        table.upsert(changed, batch_id)
-
-    query = (
-        meetings.writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    records = latest_arrivals(meetings, pair, [F.unix_date("game_date"), F.col("game_id")], MEETINGS_SHOWN).select(
+        *pair,
+        F.size("latest").cast("long").alias("meetings"),
+        _sum_over_latest(lambda game: game["a_goals"] > game["b_goals"]).alias("a_wins"),
+        _sum_over_latest(lambda game: game["a_goals"] == game["b_goals"]).alias("draws"),
+        _sum_over_latest(lambda game: game["a_goals"] < game["b_goals"]).alias("b_wins"),
+        _sum_over_latest(lambda game: game["a_goals"]).alias("a_goals"),
+        _sum_over_latest(lambda game: game["b_goals"]).alias("b_goals"),
+        F.col("latest")[0]["game_id"].alias("last_game_id"),
+        F.col("latest")[0]["game_date"].alias("last_date"),
     )
-    query.awaitTermination()
-    return table.read().drop("latest_games")
+    return _keep_table(records, output_dir, pair)
 
 
 def stream_game_details(
@@ -503,7 +464,7 @@ def stream_standings(
         )
         table.upsert(number_rows(teams, LEAGUE_SEASON, order, "ranking"), batch_id)
 
-    with state_on_disk(spark):
+    with session_settings(spark, STATE_ON_DISK):
         query = (
             lines.writeStream.outputMode("update")
             .foreachBatch(update_tables)
@@ -518,19 +479,19 @@ def stream_standings(
 def stream_forecast_scores(
     spark: SparkSession,
     source_dir: str,
-    data_dir: str,
+    data: Source,
     output_dir: str,
     batch_files: int = BATCH_FILES,
 ) -> DataFrame:
-    """Keep each league's mean Brier score of the forecasts in ``data_dir`` as results come in.
+    """Keep each league's mean Brier score of the forecasts in ``data`` as results come in.
 
     Only games that weren't published yet count. As in ``stream_standings``, a ledger holds each
     game's line under every league it was ever reported for, so a correction or an annulment
     takes the earlier score back.
     """
     updates = spark.readStream.schema(REPORTS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
-    games = spark.read.schema(GAME_STATISTICS).parquet(f"{data_dir}/game_statistics.parquet")
-    probabilities = spark.read.schema(PROBABILITIES).parquet(f"{data_dir}/poisson_probabilities.parquet")
+    games = read_table(spark, data, "game_statistics")
+    probabilities = read_table(spark, data, "poisson_probabilities")
 
     is_game = F.col("played") & F.col("game_date").isNotNull() & has_result()
     result = F.when(is_game, F.struct(*PAIRING, "fthg", "ftag"))
@@ -581,7 +542,7 @@ def stream_forecast_scores(
         )
         table.upsert(leagues, batch_id)
 
-    with state_on_disk(spark):
+    with session_settings(spark, STATE_ON_DISK):
         query = (
             results.writeStream.outputMode("update")
             .foreachBatch(update_scores)
