@@ -111,7 +111,8 @@ def test_a_shared_instruction_is_no_leak_but_a_question_or_a_short_or_edited_ite
     items = [(number, f"{instruction}\n{question}") for number, question in enumerate(questions)]
     items += [(100, "name four little words"), (101, " ".join(twenty))]
     rows = [(number, f"{instruction}\n{' '.join(prose(rng, number))}") for number in range(20)]
-    rows += [(30, f"see {questions[1]}"), (31, "Name four little words."), (32, " ".join([*twenty[:9], "x", *twenty[10:]]))]
+    rows += [(30, f"see {questions[1]}"), (31, "Name four little words.")]
+    rows.append((32, " ".join([*twenty[:9], "changed", *twenty[10:]])))
 
     assert found_pairs(spark, rows, items) == {(30, 1), (31, 100), (32, 101)}
 

@@ -99,7 +99,7 @@ def test_one_common_frequent_shingle_makes_no_candidates():
     assert one and other and not one & other
 
 
-@pytest.mark.parametrize("texts", [[], ["x" * 2_000_000, "X" * 2_000_000, "x" * 1_999_999 + "y"]], ids=["none", "blobs"])
+@pytest.mark.parametrize("texts", [[], ["x" * 2_000_000, "X" * 2_000_000, "x" * 1_999_999 + "y"]])
 def test_an_empty_table_and_very_long_words(spark, texts):
     groups = jaccard.near_duplicate_groups(documents_of(spark, enumerate(texts)))
 

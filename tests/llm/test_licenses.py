@@ -24,7 +24,8 @@ def tried_at_every_word(rows, templates, slack, min_score):
         def stands(phrase, place, play):
             return any(words[at : at + len(phrase)] == phrase for at in range(max(place - play, 0), place + play + 1))
 
-        phrases = [(words_of(key[1]), len(words_of(notice[: key.start()]))) for key in re.finditer(r"\[(.*?)\]", notice)]
+        keys = re.finditer(r"\[(.*?)\]", notice)
+        phrases = [(words_of(key[1]), len(words_of(notice[: key.start()]))) for key in keys]
         origin = start - phrases[0][1]
         if not stands(phrases[0][0], start, 0) or not all(stands(key, origin + at, slack) for key, at in phrases):
             return 0
@@ -72,7 +73,8 @@ def test_the_index_finds_what_trying_every_word_finds(spark, slack):
 
 
 def test_standard_notices_are_told_apart_and_mentions_are_not_notices(spark, tmp_path):
-    gnu = " * under the terms of the GNU {} License as published by\n * the Free Software Foundation, Inc; either version {}"
+    gnu = " * under the terms of the GNU {} License as published by\n"
+    gnu += " * the Free Software Foundation, Inc; either version {}"
     grant = "# Permission is hereby granted, free of charge, to anyone obtaining a copy of Example Tool and\n"
     grant += "# associated documentation files (the 'Software'), to deal in the Software {} restriction"
     texts = {
@@ -81,7 +83,7 @@ def test_standard_notices_are_told_apart_and_mentions_are_not_notices(spark, tmp
         gnu.format("Lesser General Public", 3): "lgpl",
         grant.format("without"): "mit",
         grant.format("with one"): "",
-        "// SPDX-License-Identifier: Apache-2.0\n// (c) Example Ltd. ALL RIGHTS RESERVED": "all-rights-reserved,apache-2",
+        "// SPDX-License-Identifier: Apache-2.0\n// (c) Example. ALL RIGHTS RESERVED": "all-rights-reserved,apache-2",
         "The MIT license is shorter than the Apache license. Version two of it": "",
         "It ends under the MIT": "",
         "license and then begins the next": "",
@@ -93,7 +95,8 @@ def test_standard_notices_are_told_apart_and_mentions_are_not_notices(spark, tmp
 
 def test_the_report_covers_whole_texts_and_odd_rows(spark, tmp_path):
     long_text = "CC BY-NC " + "word " * 300_000 + "all rights reserved; cc_by_nc or under THE mit\nLicense"
-    documents_of(spark, [(1, long_text), (2, "x" * 2_000_000), *ODD_ROWS]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = [(1, long_text), (2, "x" * 2_000_000), *ODD_ROWS]
+    documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
 
     expected = [(doc_id, len(words_of(text)), 0, None, None, "", "", 0.0) for doc_id, text in [(2, "x"), *ODD_ROWS]]
     expected.append((1, 300_014, 3, 0, 300_010, "cc-by-nc,mit", "all-rights-reserved,cc-by-nc,mit", 1.0))

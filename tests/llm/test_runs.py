@@ -80,7 +80,9 @@ def test_very_long_texts_are_scanned_whole(spark):
     assert [row.collapsed for row in found] == ["la", f"intro {unit} end", rows[2][1]]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "x " + "a b " * 4 + "c " * 8 + "d e f " * 2), (2, "a b c " * 4 + "a"), *ODD_ROWS]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, "x " + "a b " * 4 + "c " * 8 + "d e f " * 2), (2, "a b c " * 4 + "a"), *ODD_ROWS]]
+)
 def test_the_report_gives_the_earliest_of_the_longest_runs(spark, tmp_path, rows):
     documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
 

@@ -140,7 +140,7 @@ class Grammar:
         return roots[~ends_pair]
 
     def _add_parents(self, roots: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, rules: np.ndarray) -> None:
-        """Put a new node above each range of roots, in place of its first. Its symbol follows from that and the rule."""
+        """Put a new node above each range of roots, in place of the first. That and the rule give its symbol."""
         first, last = roots[firsts], roots[lasts]
         numbers, distinct = pd.factorize(self.symbol[first].astype(np.int64) << 32 | rules)
         starts, ends = self._start[first], self._start[last] + self.length[last]

@@ -190,7 +190,8 @@ def _tile_queries(queries: np.ndarray, terms: np.ndarray, width: int) -> Iterato
         term_tiles = []
         for start in range(0, len(vocabulary), width):
             inside = columns // width == start // width
-            term_tiles.append((vocabulary[start : start + width], queries[own][inside] - first, columns[inside] - start))
+            rows = queries[own][inside] - first
+            term_tiles.append((vocabulary[start : start + width], rows, columns[inside] - start))
         yield np.arange(first, queries[own][-1] + 1, dtype=np.int64), term_tiles
 
 

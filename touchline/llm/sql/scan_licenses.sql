@@ -10,7 +10,9 @@ WITH texts AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts
 ), phrases AS (
     SELECT doc_id, place,
-           concat_ws(' ', word, lead(word) OVER onwards, lead(word, 2) OVER onwards, lead(word, 3) OVER onwards, '') AS phrase
+           concat_ws(
+               ' ', word, lead(word) OVER onwards, lead(word, 2) OVER onwards, lead(word, 3) OVER onwards, ''
+           ) AS phrase
     FROM words
     WINDOW onwards AS (PARTITION BY doc_id ORDER BY place)
 ), matches AS (
