@@ -22,7 +22,7 @@ def lopsided(spark):
     )
 
 
-@pytest.mark.parametrize(("rows_per_slice", "bits"), [(500, 14), (3, 14), (1, 3)], ids=["usual", "many", "all lanes full"])
+@pytest.mark.parametrize(("rows_per_slice", "bits"), [(500, 14), (3, 14), (1, 3)], ids=["usual", "many", "bounded"])
 def test_number_rows_equals_a_window_when_groups_span_slices(lopsided, spread_out, monkeypatch, rows_per_slice, bits):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", rows_per_slice)
     monkeypatch.setattr(skew, "SPLITTER_BITS", bits)
@@ -45,7 +45,10 @@ def test_rows_that_tie_in_every_key_still_get_a_number_each(lopsided, spread_out
 
 @pytest.mark.parametrize(
     ("kind", "values"),
-    [("long", [2**63 - 1, 2**63 - 2, 0, 1 - 2**63, -(2**63), None]), ("double", [NAN, math.inf, 1e-300, -math.inf, None])],
+    [
+        ("long", [2**63 - 1, 2**63 - 2, 0, 1 - 2**63, -(2**63), None]),
+        ("double", [NAN, math.inf, 1e-300, -math.inf, None]),
+    ],
 )
 def test_highest_first_orders_extreme_numbers(spark, kind, values):
     rows = spark.createDataFrame(list(enumerate(values))[::-1], f"place int, value {kind}")

@@ -36,7 +36,7 @@ def test_thousands_of_files_cost_the_driver_no_more_calls_or_rows_than_a_few(spa
     calls, fetched = [], []
     send, frame_class = ClientServerConnection.send_command, type(spark.range(0))
     collect = frame_class.collect
-    monkeypatch.setattr(ClientServerConnection, "send_command", lambda *given: calls.append(given[1][0]) or send(*given))
+    monkeypatch.setattr(ClientServerConnection, "send_command", lambda *call: calls.append(call[1][0]) or send(*call))
     monkeypatch.setattr(frame_class, "collect", lambda rows: fetched.append(collect(rows)) or fetched[-1])
 
     def cost_of_loading(n_files):
@@ -122,7 +122,8 @@ def test_a_file_that_cannot_be_reached_is_not_taken_for_damaged(spark, tmp_path,
 
 
 def test_a_chosen_season_opens_only_its_folder_and_later_files_stay_out(spark, tmp_path):
-    fixtures = [open_game(number, "A", "B", season=season) for number, season in enumerate(["02024", "2024", "23/24", ""])]
+    seasons = ["02024", "2024", "23/24", ""]
+    fixtures = [open_game(number, "A", "B", season=season) for number, season in enumerate(seasons)]
     spark.createDataFrame(to_table("fixtures", fixtures)).write.parquet(f"{tmp_path}/store", partitionBy="season")
     rows = store.load_files(spark, f"{tmp_path}/store", "fixtures", hidden_too=False).rows
     write_fixtures(tmp_path / "store" / "season=2024" / "late.parquet", [9])

@@ -26,10 +26,12 @@ def test_neighbours_are_those_of_comparing_with_every_game(spark, tmp_path, monk
 
     expected = {}
     for game_id, target in targets.items():
-        squares = [(sum((a - b) ** 2 for a, b in zip(target, points[other])), other) for other in points.keys() - {game_id}]
+        others = points.keys() - {game_id}
+        squares = [(sum((a - b) ** 2 for a, b in zip(target, points[other])), other) for other in others]
         for place, (square, other) in enumerate(sorted(squares)[:10], 1):
             expected[game_id, place] = other, math.sqrt(square)
-    assert lookup(neighbours.similar_games(spark, data), ["game_id", "place"], "similar_game_id", "distance") == expected
+    found = neighbours.similar_games(spark, data)
+    assert lookup(found, ["game_id", "place"], "similar_game_id", "distance") == expected
 
 
 def test_a_fixture_visits_only_cells_that_are_near(spark, monkeypatch):

@@ -141,7 +141,8 @@ def test_a_feed_of_one_game_writes_only_what_it_touches(spark, tmp_path, job, ta
 
 def test_a_result_appends_nothing_after_its_annulment_and_stays_if_it_came_first(spark, tmp_path):
     result, annulment = as_reports([game(8, "A", "B", 1, 0), open_game(8, "A", "B")])
-    feeds = {name: write_tables(tmp_path / name, result_updates=[report]) for name, report in zip("ra", [result, annulment])}
+    reports = {"r": result, "a": annulment}
+    feeds = {name: write_tables(tmp_path / name, result_updates=[report]) for name, report in reports.items()}
 
     for order, n_rows in (("ar", 0), ("ra", 2)):
         appended = [updates.extend_team_games(spark, feeds[name], f"{tmp_path}/{order}") for name in order]

@@ -6,7 +6,7 @@ from itertools import permutations, product
 import numpy as np
 import pytest
 
-from tests.support import THREE_TEAMS, game, lookup, open_game, team_row, team_rows_of, write_tables
+from tests.support import THREE_TEAMS, assert_same_rows, game, lookup, open_game, team_row, team_rows_of, write_tables
 from touchline.operators import standings
 
 

@@ -67,7 +67,8 @@ def number_rows(
     stored, and no job runs until the result is used.
 
     Keywords add group totals, as in ``with_group_totals``, at no extra cost. ``group`` columns must
-    not be null. Rows that tie in every key stay in one slice, in no fixed order.
+    not be null, and the keys must come out the same whenever they are computed. Rows that tie in
+    every key stay in one slice, in no fixed order.
     """
     key, draw = F.col("_key"), F.xxhash64(*group, "_key")
     keyed = computed_once(rows).withColumn("_key", F.struct(*order))

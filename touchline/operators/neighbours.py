@@ -127,7 +127,7 @@ def _nearest(fixture_blocks: DataFrame, game_blocks: DataFrame, game_count: int)
         for batch in batches:
             for fixtures, games in zip(batch["block"], batch["games"]):
                 fixtures, games = (pa.RecordBatch.from_struct_array(block.values) for block in (fixtures, games))
-                points = (block["point"].flatten().to_numpy().reshape(-1, len(FIGURES)).T for block in (fixtures, games))
+                points = (block["point"].flatten().to_numpy().reshape(len(block), -1).T for block in (fixtures, games))
                 distances = np.sqrt(sum((ours[:, None] - theirs) ** 2 for ours, theirs in zip(*points)))
                 # One more than is wanted, as the fixture itself may be among the games. Ties all stay in.
                 last = min(game_count, len(games) - 1)

@@ -14,7 +14,7 @@ from touchline.functions.football import (
     points_for,
     team_sides,
 )
-from touchline.functions.skew import salted_join
+from touchline.functions.skew import computed_once, salted_join
 from touchline.operators.betting import likeliest_pairings
 from touchline.sources.schemas import FORECAST_MARKETS, PREVIOUS_FOUR, STRENGTHS
 from touchline.sources.tables import Source, read_table
@@ -176,7 +176,7 @@ def audit_schedule(spark: SparkSession, data: Source) -> DataFrame:
     and "double_booked" if one of its teams has another fixture on the same day. The other
     problems are disagreements with the played games, or missing values.
     """
-    fixtures = read_table(spark, data, "fixtures").distinct()
+    fixtures = computed_once(read_table(spark, data, "fixtures").distinct())
     games = read_table(spark, data, "game_statistics")
     details = F.struct(*LEAGUE_SEASON, "game_date", "home_team", "away_team")
 
@@ -276,7 +276,8 @@ def audit_game_averages(spark: SparkSession, data: Source) -> DataFrame:
     so_far = team.orderBy("game_number", "match_day", "game_id").rowsBetween(Window.unboundedPreceding, 0)
     at_home = F.col("venue") == "home"
     expected = {columns: F.last("means", True).over(so_far)[figure] for figure, columns in PREVIOUS_FOUR.items()}
-    for goals, columns in (("scored", ("avg_goal_shh", "avg_goal_saa")), ("conceded", ("avg_goal_chh", "avg_goal_caa"))):
+    venue_averages = {"scored": ("avg_goal_shh", "avg_goal_saa"), "conceded": ("avg_goal_chh", "avg_goal_caa")}
+    for goals, columns in venue_averages.items():
         home_mean, away_mean = (F.avg(F.when(venue, F.col(goals))).over(so_far) for venue in (at_home, ~at_home))
         expected[columns] = F.when(at_home, home_mean).otherwise(away_mean)
     checks = [

@@ -27,7 +27,8 @@ WITH games AS (
     WINDOW so_far AS (PARTITION BY league, season, team, venue ORDER BY game_number, game_id)
 ), checks AS (
     SELECT game_id, unnest(names) AS checked_column, league, season,
-           unnest([nullif(value, 'NaN'::DOUBLE) FOR value IN stored]) AS stored_value, unnest(expected) AS expected_value
+           unnest([nullif(value, 'NaN'::DOUBLE) FOR value IN stored]) AS stored_value,
+           unnest(expected) AS expected_value
     FROM expectations
 )
 SELECT game_id, checked_column, league, season,

@@ -461,13 +461,14 @@ def season_simulation(
     # so that the copying is spread over tasks as well.
     pieces, tally = teams.groupBy("league", "piece"), "league string, n_pieces long, total long, teams array<int>"
     first_piece, n_pieces = F.col("first_piece"), F.col("n_pieces")
+    last_piece = F.least(first_piece + COPIES_PER_TASK, n_pieces) - 1
     tallies = (
         pieces.applyInArrow(count_totals, tally)
         .groupBy("league", "n_pieces", "total")
         .applyInArrow(add_pieces, tally)
         .withColumn("first_piece", F.explode(F.sequence(F.lit(0), n_pieces - 1, F.lit(COPIES_PER_TASK))))
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "league", "total", "first_piece")
-        .withColumn("for_piece", F.explode(F.sequence(first_piece, F.least(first_piece + COPIES_PER_TASK, n_pieces) - 1)))
+        .withColumn("for_piece", F.explode(F.sequence(first_piece, last_piece)))
     )
     return pieces.cogroup(tallies.groupBy("league", "for_piece")).applyInArrow(
         place_teams,

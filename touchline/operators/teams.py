@@ -19,7 +19,7 @@ from touchline.functions.football import (
     market_outcomes,
     team_sides,
 )
-from touchline.functions.skew import counted_keys, highest_first, number_rows, salted_join, with_group_totals
+from touchline.functions.skew import computed_once, highest_first, number_rows, salted_join, with_group_totals
 from touchline.operators.leagues import latest_side_averages, latest_venue_averages, listed_team_averages
 from touchline.sources.folders import ensure_checkpoint_dir
 from touchline.sources.schemas import CHART_REQUESTS, PREVIOUS_FOUR, PREVIOUS_FOUR_COLUMNS, VENUE_AVERAGES
@@ -399,7 +399,7 @@ def chosen_teams(requests: DataFrame, teams: DataFrame) -> DataFrame:
     Named teams are matched on the name. An "All" request has only its league and season to match
     on, which would send a large league to one task, so that join is salted.
     """
-    request = ["request_id", "stat", *LEAGUE_SEASON]
+    request, teams = ["request_id", "stat", *LEAGUE_SEASON], computed_once(teams)
     wants_all = F.array_contains("teams", ALL_TEAMS).eqNullSafe(True)
 
     names = requests.where(~wants_all).select(*request, F.explode(F.array_distinct("teams")).alias("team"))
@@ -414,8 +414,8 @@ def compare_teams(spark: SparkSession, data: Source) -> DataFrame:
 
     stat = F.col("stat")
     requests = requests.where(stat.isin(*SERIES_LABELS)).withColumn("season", F.get(F.split("season_label", "/"), 1))
-    team_games = team_games.join(counted_keys(requests, LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
-    chosen = chosen_teams(requests, team_games.select(*TEAM_SEASON).distinct().checkpoint())
+    team_games = team_games.join(requests.select(*LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
+    chosen = chosen_teams(requests, team_games.select(*TEAM_SEASON).distinct())
     match_days = team_games.select(*TEAM_SEASON, "match_day", *SERIES_LABELS.values()).distinct()
     value = F.coalesce(*[F.when(stat == label, F.col(column)) for label, column in SERIES_LABELS.items()])
     return match_days.join(chosen, TEAM_SEASON).select(
@@ -449,8 +449,8 @@ def compare_rolling_averages(
         games = games.where(F.col("league") == league)
 
     requests = requests.withColumn("season", F.get(F.split("season_label", "/"), 1))
-    games = games.join(counted_keys(requests, LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
-    chosen = chosen_teams(requests, team_sides(games).select(*TEAM_SEASON).distinct().checkpoint())
+    games = games.join(requests.select(*LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
+    chosen = chosen_teams(requests, team_sides(games).select(*TEAM_SEASON).distinct())
     return (
         previous_four_series(games, list(PREVIOUS_FOUR))
         .join(chosen, TEAM_SEASON)
@@ -464,9 +464,9 @@ def either_side_games(spark: SparkSession, data: Source) -> DataFrame:
     games = read_table(spark, data, "game_statistics")
 
     requests = requests.withColumn("season", F.get(F.split("season_label", "/"), 1))
-    games = games.join(counted_keys(requests, LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
+    games = games.join(requests.select(*LEAGUE_SEASON), LEAGUE_SEASON, "left_semi")
     game = ["game_id", "game_number", "game_date", "home_team", "away_team", "fthg", "ftag"]
-    chosen = chosen_teams(requests, team_sides(games).select(*TEAM_SEASON).distinct().checkpoint())
+    chosen = chosen_teams(requests, team_sides(games).select(*TEAM_SEASON).distinct())
     sides = team_sides(games.select(*LEAGUE_SEASON, *game).distinct()).join(chosen, TEAM_SEASON)
     at_home = F.col("venue") == "home"
     chosen_side = F.when(F.every(at_home), "home").when(F.every(~at_home), "away").otherwise("both")
@@ -483,9 +483,9 @@ def resolve_metric_requests(spark: SparkSession, data: Source) -> DataFrame:
     games = read_table(spark, data, "game_statistics")
 
     ensure_checkpoint_dir(spark)
-    teams = listed_team_averages(team_games).join(latest_venue_averages(games), TEAM_SEASON, "left").checkpoint()
+    teams = listed_team_averages(team_games).join(latest_venue_averages(games), TEAM_SEASON, "left")
     means = {f"league_{column}": ("mean", column) for column in AVERAGE_LABELS.values()}
-    teams = with_group_totals(teams, LEAGUE_SEASON, "team", **means)
+    teams = with_group_totals(teams, LEAGUE_SEASON, "team", **means).checkpoint()
 
     asks_for = [(F.col("stat") == label, column) for label, column in AVERAGE_LABELS.items()]
     value = F.coalesce(*[F.when(asked, F.col(column)) for asked, column in asks_for])

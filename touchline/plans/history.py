@@ -51,7 +51,8 @@ def add_reports(reports: DataFrame, history_dir: str) -> None:
     reports = reports.select(*report, F.lit(True).alias("is_new"))
     if current_version(reports.sparkSession, history_dir):
         stored = read_updated(reports.sparkSession, history_dir, GAME, only=counted_keys(reports, GAME))
-        reports = reports.unionByName(stored.select(*GAME, F.inline("report_times"), *STATE, F.lit(False).alias("is_new")))
+        known = stored.select(*GAME, F.inline("report_times"), *STATE, F.lit(False).alias("is_new"))
+        reports = reports.unionByName(known)
 
     game = Window.partitionBy(*GAME)
     in_order, by_version = game.orderBy("report_id"), game.orderBy("version")
@@ -79,5 +80,5 @@ def add_reports(reports: DataFrame, history_dir: str) -> None:
         )
         .withColumns({"valid_to": F.lead("valid_from").over(by_version), "change_kind": change_kind})
     )
-    columns = [*GAME, "version", "report_id", *STATE, "reports", "valid_from", "valid_to", "change_kind", "report_times"]
-    versions.select(*columns).write.parquet(next_version(reports.sparkSession, history_dir))
+    columns = [*GAME, "version", "report_id", *STATE, "reports", "valid_from", "valid_to", "change_kind"]
+    versions.select(*columns, "report_times").write.parquet(next_version(reports.sparkSession, history_dir))

@@ -21,7 +21,17 @@ from touchline.functions.poisson import with_market_chances
 from touchline.functions.skew import computed_once, number_rows, salted_join
 from touchline.operators.ratings import STARTING_FORM, replay_form
 from touchline.sources.folders import ensure_checkpoint_dir, mark_complete, next_version, scratch_folder
-from touchline.sources.schemas import DATASETS, FIXTURES, FORECAST_MARKETS, GAME_STATISTICS, PREVIOUS_FOUR, PROBABILITIES, REPORTS, STRENGTHS, TEAM_GAMES
+from touchline.sources.schemas import (
+    DATASETS,
+    FIXTURES,
+    FORECAST_MARKETS,
+    GAME_STATISTICS,
+    PREVIOUS_FOUR,
+    PROBABILITIES,
+    REPORTS,
+    STRENGTHS,
+    TEAM_GAMES,
+)
 from touchline.sources.tables import Source, check_source, read_table
 
 FEEDS = ["match_reports", "result_updates"]

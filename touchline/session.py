@@ -1,0 +1,20 @@
+"""The settings that Touchline's jobs run best with. None of them changes a result."""
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Plans that spread hot keys have many small stages. After each, Spark describes the whole plan
+    # anew and compiles code for the next, which takes longer than the stage unless it is kept cheap.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A session builder with the ``SETTINGS``, to which callers add their own."""
+    return SparkSession.builder.config(map=SETTINGS)

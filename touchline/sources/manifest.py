@@ -64,7 +64,9 @@ class FileTree:
     roots: list[str]
     copies: dict[str, str]
 
-    def scan(self, source: str, only: DataFrame | None = None, schema: StructType | None = None, **options) -> DataFrame:
+    def scan(
+        self, source: str, only: DataFrame | None = None, schema: StructType | None = None, **options: str | bool
+    ) -> DataFrame:
         """Read all files with one of Spark's sources, or ``only`` those whose ``path`` is in a table."""
         options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet", "ignoreMissingFiles": False} | options
         rows = self.spark.read.load(self.roots, source, schema, **options)

@@ -106,7 +106,8 @@ class LiveTable:
         crowded = defaultdict(list)
         for base, *later in self._folders().values():
             if len(later) >= CHANGES_PER_SNAPSHOT:
-                is_large = 2 * sum(folder_bytes(self.spark, folder) for folder in later) >= folder_bytes(self.spark, base)
+                changed_bytes = sum(folder_bytes(self.spark, folder) for folder in later)
+                is_large = 2 * changed_bytes >= folder_bytes(self.spark, base)
                 crowded["snapshot" if is_large else "merged"] += [base, *later] if is_large else later
         for kind, folders in crowded.items():
             compacted = self._latest(self._scan(folders)).select(*stored).hint("rebalance", "part")
@@ -198,7 +199,8 @@ def latest_arrivals(rows: DataFrame, key: list[str], order: list[Column], count:
 
 def _sum_over_latest(figure: Callable[[Column], Column]) -> Column:
     """Add up a figure of each row in ``latest``. True counts as 1 and null as 0."""
-    return F.aggregate("latest", F.lit(0).cast("long"), lambda total, row: total + F.zeroifnull(figure(row).cast("long")))
+    figures = F.array_compact(F.transform("latest", figure).cast("array<long>"))
+    return F.aggregate(figures, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
 def _keep_table(changes: DataFrame, output_dir: str, key: list[str], split_by: str | None = None) -> DataFrame:
