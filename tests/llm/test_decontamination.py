@@ -27,7 +27,7 @@ def shingles(words, width):
     return set(zip(*(words[step:] for step in range(width))))
 
 
-def every_window(rows, items, full_width=5, min_similarity=0.8, radius=64, min_line_share=0.15):
+def every_window(rows, items, full_width=5, min_similarity=0.8, radius=64, min_line_share=0.1):
     """Hold every window of every document against every item, and against those of its lines that count."""
     wordings = {tuple(words_of(text)) for _, text in items}
     widths = range(1, full_width + 1)
@@ -140,7 +140,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark):
 
 def test_a_leak_drops_a_text_even_at_its_very_end_or_as_one_weighty_line(spark):
     rng = random.Random(0)
-    start, item, long_line, short_line = (" ".join(prose(rng, n_words)) for n_words in (200_000, 15, 40, 9))
+    start, item, long_line, short_line = (" ".join(prose(rng, n_words)) for n_words in (200_000, 15, 60, 9))
     clean = [(2, start), (3, f"only {short_line}"), *ODD_ROWS]
     documents = documents_of(spark, [(1, f"{start} {item}"), (4, f"only {long_line}"), *clean])
 

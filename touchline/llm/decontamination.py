@@ -51,7 +51,7 @@ def contaminated_passages(
     shingle_words: int = 5,
     min_similarity: float = 0.8,
     radius: int | None = None,
-    min_line_share: float = 0.15,
+    min_line_share: float = 0.1,
 ) -> DataFrame:
     """One row for each document and item that match, describing the most similar window.
 
