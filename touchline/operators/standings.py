@@ -192,7 +192,9 @@ def all_time_table(spark: SparkSession, data: Source, current_season: str = CURR
     sums = [F.sum(figure).alias(figure) for figure in ("points", "scored", "conceded")]
     order = [*map(highest_first, ["points", F.col("scored") - F.col("conceded"), "scored"]), "team"]
     seasons = team_sides(results).groupBy(*TEAM_SEASON).agg(F.count("*").alias("games"), *sums)
-    seasons = number_rows(seasons, LEAGUE_SEASON, order, "finish")
+    # A ranking's plan holds its input's four times, so one ranking is stored before the next builds on it.
+    ensure_checkpoint_dir(spark)
+    seasons = number_rows(seasons, LEAGUE_SEASON, order, "finish").checkpoint()
 
     final_place = F.when(F.col("season") != current_season, F.col("finish"))
     records = seasons.groupBy("league", "team").agg(

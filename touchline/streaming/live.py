@@ -170,30 +170,35 @@ def latest_arrivals(rows: DataFrame, key: list[str], order: list[Column], count:
     """Follow each key's ``count`` distinct rows of greatest ``order``, which is a list of whole numbers.
 
     Those rows are the key's whole state, so a batch touches nothing but the state of its own keys.
-    Whenever they change, the key is emitted with them as the array ``latest``, greatest first.
+    Whenever they change, the key is emitted with them as the array ``latest``, greatest first, and with
+    what they were ``before``.
     """
 
     def merge(group: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        def as_json(entries: list[str]) -> str:
+            return f"[{','.join(entry[entry.index('{') :] for entry in entries)}]"
+
         before = latest = list(state.get[0]) if state.exists else []
         for batch in batches:
             latest = sorted({*latest, *batch["entry"].to_numpy()}, reverse=True)[:count]
         if latest != before:
             state.update((latest,))
-            details = ",".join(entry[entry.index("{") :] for entry in latest)
-            yield pd.DataFrame({"change": [f'{{"key":{group[0]},"latest":[{details}]}}']})
+            change = f'{{"key":{group[0]},"latest":{as_json(latest)},"before":{as_json(before)}}}'
+            yield pd.DataFrame({"change": [change]})
 
     # Each key costs a pandas frame in and out, column by column. So a row travels as one string: its
     # order in digits that sort as text, and then its values in JSON.
     details = rows.drop(*key).schema
     digits = [F.lpad(F.hex(number.cast("long").bitwiseXOR(F.lit(-(2**63)))), 16, "0") for number in order]
     entries = rows.select(F.to_json(F.struct(*key)), F.concat(*digits, F.to_json(F.struct(*details.names))))
-    change = StructType().add("key", rows.select(*key).schema).add("latest", ArrayType(details))
+    change = StructType().add("key", rows.select(*key).schema)
+    change = change.add("latest", ArrayType(details)).add("before", ArrayType(details))
     return (
         thin_copies(entries.toDF("key", "entry"))
         .groupBy("key")
         .applyInPandasWithState(merge, "change string", "latest array<string>", "update", GroupStateTimeout.NoTimeout)
         .select(F.inline(F.array(F.from_json("change", change))))
-        .select("key.*", "latest")
+        .select("key.*", "latest", "before")
     )
 
 
@@ -487,9 +492,9 @@ def stream_forecast_scores(
 ) -> DataFrame:
     """Keep each league's mean Brier score of the forecasts in ``data`` as results come in.
 
-    Only games that weren't published yet count. As in ``stream_standings``, a ledger holds each
-    game's line under every league it was ever reported for, so a correction or an annulment
-    takes the earlier score back.
+    Only games that weren't published yet count. A game's state is its standing report. When that
+    changes, its league's totals lose the score of the report before and gain that of the new one, so
+    no batch reads earlier results. Scores are summed as decimals, which makes taking one back exact.
     """
     updates = spark.readStream.schema(REPORTS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
     games = read_table(spark, data, "game_statistics")
@@ -497,24 +502,27 @@ def stream_forecast_scores(
 
     is_game = F.col("played") & F.col("game_date").isNotNull() & has_result()
     result = F.when(is_game, F.struct(*PAIRING, "fthg", "ftag"))
-    standing = F.when(F.col("league") == F.col("result.league"), F.col("result"))
+    reports = updates.select("game_id", "report_id", result.alias("result"))
+    signed = F.create_map(F.lit(1), F.get("latest.result", 0), F.lit(-1), F.get("before.result", 0))
     results = (
-        updates.groupBy("game_id")
-        .agg(F.max_by(result, "report_id").alias("result"), F.collect_set(result["league"]).alias("leagues"))
-        .withColumn("league", F.explode("leagues"))
-        .select(
-            "league",
-            "game_id",
-            *[standing[name].alias(name) for name in ("home_team", "away_team", "fthg", "ftag")],
-        )
+        latest_arrivals(reports, ["game_id"], [F.col("report_id")], 1)
+        .select("game_id", F.explode(signed).alias("sign", "result"))
+        .where(F.col("result").isNotNull())
+        .select("game_id", "sign", "result.*")
     )
 
     outcomes, came_true = ["win", "draw", "loose"], market_outcomes("fthg", "ftag")
-    brier = sum((F.col(outcome) / 100 - came_true[outcome].cast("int")) ** 2 for outcome in outcomes)
-    ledger_schema = StructType.fromDDL("league string, game_id long, has_result boolean, brier double")
-    table_schema = StructType.fromDDL("league string, new_results long, scored_results long, mean_brier double")
-    ledger = LiveTable(spark, f"{output_dir}/ledger", ["league", "game_id"], ledger_schema, split_by="league")
-    table = LiveTable(spark, f"{output_dir}/table", ["league"], table_schema)
+    brier = F.col("sign") * sum((F.col(outcome) / 100 - came_true[outcome].cast("int")) ** 2 for outcome in outcomes)
+    totals = {
+        "new_results": F.col("sign"),
+        "scored_results": F.nvl2(brier, "sign", F.lit(0)),
+        "brier_sum": F.zeroifnull(brier).cast("decimal(38, 24)"),
+    }
+    schema = StructType.fromDDL(
+        "league string, new_results long, scored_results long, mean_brier double, "
+        "brier_sum decimal(38, 24), last_batch long"
+    )
+    table = LiveTable(spark, f"{output_dir}/table", ["league"], schema)
 
     def update_scores(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -525,24 +533,20 @@ def stream_forecast_scores(
             .agg(*[F.min_by(outcome, "forecast_id").alias(outcome) for outcome in outcomes])
             .where(F.col("win").between(0, 100) & F.col("draw").between(0, 100) & F.col("loose").between(0, 100))
         )
-        lines = (
+        # A batch that is replayed after a crash leaves alone the leagues that it has already changed.
+        leagues = (
             batch.join(published.distinct(), "game_id", "left_anti")
             .join(forecasts, PAIRING, "left")
-            .withColumns({"has_result": F.col("fthg").isNotNull(), "brier": brier})
-        )
-        written = ledger.upsert(lines, batch_id)
-        batch.unpersist()
-
-        leagues = (
-            ledger.read(only=written.select("league"))
+            .select("league", *[change.alias(name) for name, change in totals.items()])
+            .unionByName(table.read(only=batch.select("league")), allowMissingColumns=True)
             .groupBy("league")
-            .agg(
-                F.count_if("has_result").alias("new_results"),
-                F.count("brier").alias("scored_results"),
-                F.avg("brier").alias("mean_brier"),
-            )
+            .agg(*[F.sum(name).alias(name) for name in totals], F.max("last_batch").alias("last_batch"))
+            .where(~F.col("last_batch").eqNullSafe(batch_id))
+            .withColumn("mean_brier", F.try_divide(F.col("brier_sum").cast("double"), "scored_results"))
+            .withColumn("last_batch", F.lit(batch_id).cast("long"))
         )
         table.upsert(leagues, batch_id)
+        batch.unpersist()
 
     with session_settings(spark, STATE_ON_DISK):
         query = (
@@ -553,4 +557,4 @@ def stream_forecast_scores(
             .start()
         )
     query.awaitTermination()
-    return table.read().where(F.col("new_results") > 0)
+    return table.read().where(F.col("new_results") > 0).drop("brier_sum", "last_batch")
