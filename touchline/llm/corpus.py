@@ -73,15 +73,18 @@ def without_local_copies(rows: DataFrame, digest: str) -> DataFrame:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit numbers one to one onto random-looking ones (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the items of consecutive runs: each item's run, and its position in that run."""
     runs = np.repeat(np.arange(len(counts)), counts)
-    return runs, np.arange(len(runs)) - (np.cumsum(counts) - counts)[runs]
+    return runs, np.arange(len(runs)) - (np.cumsum(counts) - counts).take(runs)
 
 
 def slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
@@ -117,11 +120,14 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     def hash_pieces(places: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
         """Mix eight bytes with their distance from the word's end. A shift drops those beyond it."""
-        bytes_left = (word_ends - places).astype(np.uint64)
-        return scramble(scramble(bytes_left) + (eight_bytes_at[places] << 64 - 8 * np.minimum(bytes_left, 8)))
+        bytes_left = (word_ends - places).view(np.uint64)
+        pieces = eight_bytes_at[places] << 64 - (np.minimum(bytes_left, 8) << 3)
+        return scramble(pieces + bytes_left * 0x9E3779B97F4A7C15)
 
     hashes = hash_pieces(starts, ends)
-    words, steps = expand((ends - starts - 1) >> 3)
+    longer = np.flatnonzero(ends - starts > 8)
+    words, steps = expand((ends[longer] - starts[longer] - 1) >> 3)
+    words = longer[words]
     np.add.at(hashes, words, hash_pieces(starts[words] + 8 * (steps + 1), ends[words]))
     return hashes, lengths
 
@@ -157,6 +163,10 @@ def map_with_feature_counts(
     base = math.ceil(n_blocks ** (1 / n_hops))
     n_blocks = n_shards = base**n_hops
 
+    def distinct(block: pa.Table) -> pa.Table:
+        digests = block["digest"].combine_chunks()
+        return block.take(pc.index_in(digests.unique(), digests))
+
     def features_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each feature's row, its hash, and its counter: the shard's number followed by 32 bits."""
         column, parts = block["text"].combine_chunks(), []
@@ -172,7 +182,7 @@ def map_with_feature_counts(
         return _pack(sender, origin + (digits - origin // unit % base) * unit, counters, counts)
 
     def count_block(block: pa.Table) -> pa.Table:
-        return send(0, block["block"][0], *np.unique(features_of(block)[2], return_counts=True))
+        return send(0, block["block"][0], *np.unique(features_of(distinct(block))[2], return_counts=True))
 
     def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
         def pass_on(messages: pa.Table) -> pa.Table:
@@ -196,14 +206,13 @@ def map_with_feature_counts(
         return _answer(messages["receiver"][0], senders, counters, _totals(counters, answers))
 
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block = distinct(block)
         owners, hashes, counters = features_of(block)
         return finish(block.drop_columns("block"), owners, hashes, _totals(counters, answers))
 
     blocks = (
         without_local_copies(texts.select("digest", "text"), "digest")
         .withColumn("block", F.pmod(F.hash("digest"), F.lit(n_blocks)))
-        .repartition("block")
-        .dropDuplicates(["block", "digest"])
         .groupBy("block")
     )
     message = "sender int, receiver int, shards binary, cells binary, counts binary"

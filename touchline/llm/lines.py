@@ -137,13 +137,13 @@ def _deletion_variants(lines: pa.Array, max_edits: int, min_words: int) -> tuple
     for deleted in range(max_edits + 1):
         terms = scramble(units + (positions - deleted).astype(np.uint64))
         sums = np.append(np.uint64(0), np.cumsum(terms))
-        variants.append((owners, heads + sums[ends[owners]] - sums[tails], gaps))
+        variants.append((owners, heads + sums[ends].take(owners) - sums.take(tails), gaps))
         if deleted < max_edits:
             parents, skipped = expand(ends[owners] - tails)
             cuts = tails[parents] + skipped
-            heads = (heads - sums[tails])[parents] + sums[cuts]
-            owners, tails, gaps = owners[parents], cuts + 1, gaps[parents]
-            gaps[:, deleted] = positions[cuts] - deleted
+            heads = (heads - sums[tails]).take(parents) + sums.take(cuts)
+            owners, tails, gaps = owners.take(parents), cuts + 1, gaps.take(parents, axis=0)
+            gaps[:, deleted] = positions.take(cuts) - deleted
     return tuple(np.concatenate(parts) for parts in zip(*variants))
 
 
