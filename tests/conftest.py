@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from tests.messy import messy_tables
 from tests.support import write_tables
+from touchline.functions.skew import LAZY_RANKS
+from touchline.sources.folders import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +48,19 @@ def spread_out(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def lazy_ranks(spark):
+    """Rank without checkpoints, so that a result's plan reaches down to its scans."""
+    with session_settings(spark, {LAZY_RANKS: "true"}):
+        yield
+
+
+@pytest.fixture(params=["false", "true"], ids=["stored", "lazy"])
+def either_ranks(spark, request):
+    with session_settings(spark, {LAZY_RANKS: request.param}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

@@ -22,20 +22,27 @@ def lopsided(spark):
     )
 
 
-@pytest.mark.parametrize(("rows_per_slice", "bits"), [(500, 14), (3, 14), (1, 3)], ids=["usual", "many", "bounded"])
-def test_number_rows_equals_a_window_when_groups_span_slices(lopsided, spread_out, monkeypatch, rows_per_slice, bits):
-    monkeypatch.setattr(skew, "ROWS_PER_SLICE", rows_per_slice)
-    monkeypatch.setattr(skew, "SPLITTER_BITS", bits)
+def test_number_rows_equals_a_window_when_groups_span_many_slices(lopsided, spread_out, either_ranks):
     order = [F.desc_nulls_last("points"), "team"]
     by_window = F.row_number().over(Window.partitionBy("league").orderBy(*order)).cast("long")
     expected = lopsided.withColumns({"mean": F.avg("points").over(Window.partitionBy("league")), "place": by_window})
 
     numbered = number_rows(lopsided, ["league"], [highest_first("points"), "team"], "place", mean=("mean", "points"))
     assert_same_rows(numbered, expected)
+
+
+@pytest.mark.parametrize(("rows_per_slice", "bits"), [(3, 14), (1, 3)], ids=["many", "bounded"])
+def test_any_splitters_give_the_same_numbers(lopsided, spread_out, lazy_ranks, monkeypatch, rows_per_slice, bits):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", rows_per_slice)
+    monkeypatch.setattr(skew, "SPLITTER_BITS", bits)
+    by_window = F.row_number().over(Window.partitionBy("league").orderBy("points", "team")).cast("long")
+
+    numbered = number_rows(lopsided, ["league"], ["points", "team"], "place")
+    assert_same_rows(numbered, lopsided.withColumn("place", by_window))
     assert numbered.where(F.col("league") == "hot").select(F.spark_partition_id()).distinct().count() > 1
 
 
-def test_rows_that_tie_in_every_key_still_get_a_number_each(lopsided, spread_out, monkeypatch):
+def test_rows_that_tie_in_every_key_still_get_a_number_each(lopsided, spread_out, either_ranks, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
     by_window = F.row_number().over(Window.partitionBy("league").orderBy("points")).cast("long")
 
@@ -56,7 +63,7 @@ def test_highest_first_orders_extreme_numbers(spark, kind, values):
     assert [row.place for row in rows.orderBy(highest_first("value")).collect()] == list(range(len(values)))
 
 
-def test_number_rows_of_nothing_is_nothing(lopsided):
+def test_number_rows_of_nothing_is_nothing(lopsided, either_ranks):
     assert number_rows(lopsided.where(F.col("team") < 0), ["league"], ["team"], "place").collect() == []
 
 

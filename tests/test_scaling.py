@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import scans_of, team_row, write_tables
+from tests.support import assert_same_rows, scans_of, team_row, write_tables
+from touchline.functions.skew import LAZY_RANKS
 from touchline.operators import betting, fixtures, leagues, standings, teams
 from touchline.plans import publish
-from touchline.sources.folders import ensure_checkpoint_dir
+from touchline.sources.folders import ensure_checkpoint_dir, session_settings
 
 
 @pytest.fixture
@@ -72,23 +73,23 @@ def test_top_n_limits_apply_before_the_shuffle(spark, messy_dir, plans_of, job):
         publish.build_game_statistics,
     ],
 )
-def test_building_a_ranking_starts_no_job(spark, messy_dir, job):
+def test_a_lazy_ranking_starts_no_job_and_equals_the_stored_one(spark, messy_dir, job):
     context = spark.sparkContext
     context.setJobGroup(job.__name__, "building a plan")
-    job(spark, messy_dir)
+    with session_settings(spark, {LAZY_RANKS: "true"}):
+        lazy = job(spark, messy_dir)
     context.setLocalProperty("spark.jobGroup.id", None)
 
-    # Spark reports jobs in order, so once a later one is over any earlier one is known.
-    spark.range(1).count()
+    assert_same_rows(lazy, job(spark, messy_dir))
     assert context.statusTracker().getJobIdsForGroup(job.__name__) == []
 
 
 @pytest.mark.parametrize("job", [standings.standings, betting.goal_threshold_share, publish.build_probabilities])
-def test_ranks_and_league_means_scan_their_input_once(spark, sample_dir, job):
+def test_ranks_and_league_means_scan_their_input_once(spark, sample_dir, lazy_ranks, job):
     assert len(scans_of(job(spark, sample_dir))) == 1
 
 
-def test_a_single_large_league_is_ranked_by_several_tasks(spark, tmp_path, spread_out):
+def test_a_single_large_league_is_ranked_by_several_tasks(spark, tmp_path, spread_out, either_ranks):
     data = write_tables(tmp_path, team_games=[team_row(f"team {number}", 1, pts=1) for number in range(4000)])
 
     rows_per_task = standings.standings(spark, data).groupBy(F.spark_partition_id()).agg(F.count("ranking"))

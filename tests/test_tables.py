@@ -76,7 +76,7 @@ def test_a_chosen_pairing_reaches_the_scan(spark, messy_dir, capsys, job):
 
 
 @pytest.mark.parametrize("layout", ["season folders", "catalog"])
-def test_a_season_stays_text_and_prunes_the_other_partitions(spark, tmp_path, capsys, layout):
+def test_a_season_stays_text_and_prunes_the_other_partitions(spark, tmp_path, capsys, lazy_ranks, layout):
     data = write_tables(tmp_path, team_games=ODD_SEASONS)
     if layout == "catalog":
         save_to_catalog(spark, write_tables(tmp_path / "earlier", team_games=[team_row("B", 1)]), "seasons")

@@ -9,7 +9,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import (
     betting,
@@ -24,7 +24,6 @@ from touchline.operators import (
     teams,
 )
 from touchline.plans import dashboard, history, publish, repair, updates
-from touchline.session import session_builder
 from touchline.sources import catalog, store
 from touchline.streaming import live
 
@@ -67,8 +66,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
 
-    builder = session_builder().appName(f"touchline {job.__name__}")
-    spark = builder.config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"touchline {job.__name__}")
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .getOrCreate()
+    )
     result = job(spark, **options)
     if save_to:
         result.write.parquet(save_to)

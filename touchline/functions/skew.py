@@ -28,7 +28,9 @@ MAX_SALTED_KEYS = 10_000
 SKETCHES = 64
 SKETCH_COUNTERS = 700
 
-# number_rows cuts a group after every so many rows on average, and makes under 2 ** SPLITTER_BITS cuts in all.
+# With this session setting, number_rows cuts a group after every so many rows on average, and makes
+# under 2 ** SPLITTER_BITS cuts in all.
+LAZY_RANKS = "spark.touchline.lazyRanks"
 ROWS_PER_SLICE = 500
 SPLITTER_BITS = 14
 
@@ -60,15 +62,50 @@ def number_rows(
 ) -> DataFrame:
     """Add ``row_number()`` over ``group`` and the ascending sort keys ``order`` as the bigint column ``name``.
 
-    A hash picks some rows' keys as splitters, so a group gets them in proportion to its size and
-    most groups get none. They cut a large group into slices, which are numbered in separate tasks
-    and shifted by the count of rows in the slices before. Only splitters and those counts are
-    broadcast, and ``SPLITTER_BITS`` bounds both. Nothing is left to chance, so nothing has to be
-    stored, and no job runs until the result is used.
+    The rows are cut into slices, so a large group spans many tasks, and each slice's numbers are
+    shifted by the count of its group's rows in the slices before. By default the slices are sorted and
+    stored when this function is called. With the session setting ``LAZY_RANKS`` nothing is stored and
+    no job runs until the result is used, but the plan is larger and takes about a second longer to start.
 
     Keywords add group totals, as in ``with_group_totals``, at no extra cost. ``group`` columns must
-    not be null, and the keys must come out the same whenever they are computed. Rows that tie in
-    every key stay in one slice, in no fixed order.
+    not be null. Rows that tie in every key are numbered in no fixed order.
+    """
+    is_lazy = rows.sparkSession.conf.get(LAZY_RANKS, "false").lower() == "true"
+    return (_number_between_splitters if is_lazy else _number_sorted_slices)(rows, group, order, name, totals)
+
+
+def _number_sorted_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, totals: dict[str, Total]
+) -> DataFrame:
+    """Number rows by their positions in the slices of a global sort.
+
+    The sort picks its slice borders by sampling, so it is checkpointed: both of its readers, and any
+    retried task, must see the same slices.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    sliced = (
+        rows.orderBy(*group, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+        .checkpoint()
+    )
+    per_slice, per_group = _in_two_steps(totals, group)
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
+    shifts = (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last_position"), *per_slice)
+        .select(*group, "_slice", (rows_so_far - F.col("_last_position")).alias("_shift"), *per_group)
+    )
+    added = [*(F.col(f"_{total}").alias(total) for total in totals), (F.col("_position") + F.col("_shift")).alias(name)]
+    return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, *added)
+
+
+def _number_between_splitters(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, totals: dict[str, Total]
+) -> DataFrame:
+    """Number rows in slices that follow from their keys alone, which must be the same whenever they are computed.
+
+    A hash picks some rows' keys as splitters, so a group gets them in proportion to its size and most
+    get none. Only the splitters and their slices' counts are broadcast, and ``SPLITTER_BITS`` bounds both.
     """
     key, draw = F.col("_key"), F.xxhash64(*group, "_key")
     keyed = computed_once(rows).withColumn("_key", F.struct(*order))
@@ -88,15 +125,8 @@ def number_rows(
         sliced = sliced.withColumn("_slice", F.expr(f"explode(array(_slice + CASE {' '.join(cases)} ELSE 0 END))"))
     sliced = computed_once(sliced.drop("_splitters", "_key").repartition(*group, "_slice"), *group, "_slice")
 
-    slices = Window.partitionBy("_split_group")
-    per_slice, per_group = [], []
-    for total, (aggregate, value) in totals.items():
-        merge = F.sum if aggregate == "mean" else AGGREGATES[aggregate]
-        per_slice += [merge(value).alias(total), F.count(value).alias(f"{total}_count")]
-        merged = merge(total).over(slices)
-        merged = F.try_divide(merged, F.sum(f"{total}_count").over(slices)) if aggregate == "mean" else merged
-        per_group.append(merged.alias(f"_{total}"))
-    rows_before = F.sum("_rows").over(slices.orderBy("_slice")) - F.col("_rows")
+    per_slice, per_group = _in_two_steps(totals, ["_split_group"])
+    rows_before = F.sum("_rows").over(Window.partitionBy("_split_group").orderBy("_slice")) - F.col("_rows")
     shifts = (
         sliced.where(F.col("_split_group").isNotNull())
         .groupBy(*group, "_slice", "_split_group")
@@ -111,6 +141,21 @@ def number_rows(
     )
 
 
+def _in_two_steps(totals: dict[str, Total], group: Sequence[str]) -> tuple[list[Column], list[Column]]:
+    """Split totals into aggregates over a slice of a group and windows that merge the slices."""
+    slices = Window.partitionBy(*group)
+    per_slice, per_group = [], []
+    for name, (aggregate, value) in totals.items():
+        if aggregate == "mean":
+            per_slice += [F.sum(value).alias(name), F.count(value).alias(f"{name}_count")]
+            total = F.try_divide(F.sum(name).over(slices), F.sum(f"{name}_count").over(slices))
+        else:
+            per_slice.append(AGGREGATES[aggregate](value).alias(name))
+            total = AGGREGATES[aggregate](name).over(slices)
+        per_group.append(total.alias(f"_{name}"))
+    return per_slice, per_group
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The hashes, as ``_hot_hash``, of at most ``MAX_SALTED_KEYS`` values of ``key`` that have many rows.
 
