@@ -15,7 +15,17 @@ from touchline.llm.jaccard import drop_near_duplicates, drop_remnants
 from touchline.llm.language import keep_identified
 from touchline.llm.lines import drop_repeated_lines
 from touchline.llm.mixing import PRETRAINING_RECIPE, mix_documents
-from touchline.sources.folders import current_version, find_paths, input_fingerprint, next_version, scratch_folder
+from touchline.sources.folders import (
+    current_version,
+    find_paths,
+    input_fingerprint,
+    next_version,
+    scratch_folder,
+    session_settings,
+)
+
+# Executors and their Python workers hold on to the memory of their largest batch, from stage to stage.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +33,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document with a null ``lang`` teaches nothing but is judged like the others. Repeated rows stay or go together.
     """
-    return keep_identified(docs.select(*DOCUMENTS.names))
+    with session_settings(spark, SMALL_BATCHES):
+        return keep_identified(docs.select(*DOCUMENTS.names))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +42,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null or blank text loses nothing and stays. Repeated rows are one document, and all stay.
     """
-    cleaned = drop_repeated_lines(docs.select(*DOCUMENTS.names))
+    with session_settings(spark, SMALL_BATCHES):
+        cleaned = drop_repeated_lines(docs.select(*DOCUMENTS.names))
     is_changed = F.col("n_exact") + F.col("n_near") > 0
     return (
         cleaned.where(~is_changed | F.col("text").rlike(WORD))
@@ -48,9 +60,10 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     stays, and a repeated row stays once.
     """
     docs, originals = docs.select(*DOCUMENTS.names), f"{sf_dir}/documents.parquet"
-    if find_paths(spark, originals):
-        docs = drop_remnants(docs, spark.read.schema(DOCUMENTS).parquet(originals), shingle_words=5, percent=80)
-    return drop_near_duplicates(docs, shingle_words=5, percent=80)
+    with session_settings(spark, SMALL_BATCHES):
+        if find_paths(spark, originals):
+            docs = drop_remnants(docs, spark.read.schema(DOCUMENTS).parquet(originals), shingle_words=5, percent=80)
+        return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
