@@ -47,6 +47,7 @@ from touchline.sources.folders import (
     next_version,
     session_settings,
 )
+from touchline.sources.lookups import frozen_lookup
 from touchline.sources.schemas import GAME_STATISTICS, REPORTS, TEAM_GAMES
 from touchline.sources.tables import Source, read_table
 
@@ -495,6 +496,10 @@ def stream_forecast_scores(
     Only games that weren't published yet count. A game's state is its standing report. When that
     changes, its league's totals lose the score of the report before and gain that of the new one, so
     no batch reads earlier results. Scores are summed as decimals, which makes taking one back exact.
+
+    The forecasts and the published games are those of the first call, kept as lookups in ``output_dir``.
+    So a batch opens only its own games' buckets, and a score is taken back just as it was given, even
+    if ``data`` has been updated since. To score newer forecasts, start in a new ``output_dir``.
     """
     updates = spark.readStream.schema(REPORTS).option("maxFilesPerTrigger", batch_files).parquet(source_dir)
     games = read_table(spark, data, "game_statistics")
@@ -524,19 +529,20 @@ def stream_forecast_scores(
     )
     table = LiveTable(spark, f"{output_dir}/table", ["league"], schema)
 
+    first_forecasts = (
+        probabilities.groupBy(*PAIRING)
+        .agg(*[F.min_by(outcome, "forecast_id").alias(outcome) for outcome in outcomes])
+        .where(F.col("win").between(0, 100) & F.col("draw").between(0, 100) & F.col("loose").between(0, 100))
+    )
+    forecasts = frozen_lookup(first_forecasts, PAIRING, f"{output_dir}/forecasts")
+    published = frozen_lookup(games.select("game_id").distinct(), ["game_id"], f"{output_dir}/published")
+
     def update_scores(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        published = games.join(counted_keys(batch, ["game_id"]), "game_id", "left_semi").select("game_id")
-        forecasts = (
-            probabilities.join(counted_keys(batch, PAIRING), PAIRING, "left_semi")
-            .groupBy(*PAIRING)
-            .agg(*[F.min_by(outcome, "forecast_id").alias(outcome) for outcome in outcomes])
-            .where(F.col("win").between(0, 100) & F.col("draw").between(0, 100) & F.col("loose").between(0, 100))
-        )
         # A batch that is replayed after a crash leaves alone the leagues that it has already changed.
         leagues = (
-            batch.join(published.distinct(), "game_id", "left_anti")
-            .join(forecasts, PAIRING, "left")
+            batch.join(published.matching(batch), "game_id", "left_anti")
+            .join(forecasts.matching(batch), PAIRING, "left")
             .select("league", *[change.alias(name) for name, change in totals.items()])
             .unionByName(table.read(only=batch.select("league")), allowMissingColumns=True)
             .groupBy("league")
