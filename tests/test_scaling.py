@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, scans_of, team_row, write_tables
 from touchline.functions.skew import LAZY_RANKS
 from touchline.operators import betting, fixtures, leagues, standings, teams
 from touchline.plans import publish
-from touchline.sources.folders import ensure_checkpoint_dir, session_settings
+from touchline.sources.folders import checkpoint_and_free, checkpoint_by_key, ensure_checkpoint_dir, session_settings
 
 
 @pytest.fixture
@@ -96,6 +96,17 @@ def test_a_single_large_league_is_ranked_by_several_tasks(spark, tmp_path, sprea
     assert max(rows for _, rows in rows_per_task.collect()) < 2500
 
 
+def test_a_checkpoint_by_key_is_joined_without_being_shuffled_or_sorted(spark, spread_out, capsys):
+    links = checkpoint_and_free(spark.range(900, numPartitions=3).withColumn("other", F.col("id") % 30))
+    nodes = spark.range(40).select((F.col("id") + 5).alias("other"))
+    joined = checkpoint_by_key(links, "other").join(nodes, "other")
+
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1), plan
+    assert_same_rows(joined, links.join(nodes, "other"))
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

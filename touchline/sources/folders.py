@@ -91,6 +91,17 @@ def checkpoint_iteration(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
 
 
+def checkpoint_by_key(stored: DataFrame, *key: str) -> DataFrame:
+    """Store a checkpoint again, dealt and sorted by ``key``, so that joins on that key move only their other side.
+
+    No value of the key may be hot, since Spark can't split a side that it doesn't shuffle.
+    """
+    # The checkpoint of an adaptive plan forgets how its rows are spread.
+    with session_settings(stored.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        n_partitions = max(stored.rdd.getNumPartitions(), 2)
+        return checkpoint_and_free(stored.repartition(n_partitions, *key).sortWithinPartitions(*key))
+
+
 def scratch_folder(spark: SparkSession, job: str) -> str:
     """Name a new folder on shared storage, for a run that was given no output folder."""
     return f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
