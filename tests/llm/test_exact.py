@@ -51,6 +51,29 @@ def test_a_redelivered_batch_changes_nothing(spark, tmp_path):
     assert Counter(map(tuple, groups.collect())) == grouped_directly(first + second)
 
 
+def test_merged_snapshots_give_the_same_groups_without_those_they_replace(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact, "SNAPSHOTS_PER_MERGE", 2)
+    first, second = [(1, "a b"), (2, "c"), *ODD_ROWS], [(3, "ab"), (4, "d"), (5, None)]
+    third = [(6, "a  b"), (7, " d"), (8, "e"), (9, "")]
+    exact.deduplicate_batches(spark, [documents_of(spark, first), documents_of(spark, second)], str(tmp_path))
+
+    # What the merged snapshot replaces is deliberately damaged, so that reading it would fail.
+    for table in ("texts", "filters"):
+        for file in tmp_path.glob(f"v0000000[12]-*/{table}/**/*.parquet"):
+            file.write_bytes(bytes(file.stat().st_size))
+    (tmp_path / "v00000004-level2" / "texts").mkdir(parents=True)
+    groups = exact.deduplicate_batches(spark, [documents_of(spark, third), documents_of(spark, first)], str(tmp_path))
+    assert Counter(map(tuple, groups.collect())) == grouped_directly(first + second + third)
+
+
+def test_a_merged_snapshot_replaces_the_earlier_ones_of_lower_levels():
+    suffixes = ["0a", "0b", "level1", "0c", "0d", "level1", "level2", "0e", "0f", "level1", "10"]
+    snapshots = [f"/store-level9/v{number:08d}-{suffix}" for number, suffix in enumerate(suffixes, 1)]
+
+    assert list(exact._unmerged(snapshots[:5])) == [2, 3, 4]
+    assert list(exact._unmerged(snapshots)) == [6, 9, 10]
+
+
 def test_buckets_are_sized_by_bytes_and_only_those_of_positives_are_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact, "BUCKET_BYTES", 10_000)
     rows = [(number, f"{number:04d}" * 225) for number in range(1000)]

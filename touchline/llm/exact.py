@@ -7,6 +7,9 @@ them and only the buckets of the positives are read. A positive is then compared
 text byte for byte, so neither a false positive nor equal digests can merge two texts. Duplicates
 within the batch are grouped separately, by the SHA-256 of their text.
 
+A digest is screened once per snapshot, so snapshots are merged in levels as they pile up. Both their
+number and the times that a text is rewritten then grow with the logarithm of the number of batches.
+
 Texts are equal if they are identical without their ASCII white space. A null text is empty.
 """
 
@@ -43,6 +46,9 @@ PROBES_PER_TASK = 1_000_000
 # Where a snapshot notes, without their content, the texts that an earlier one has.
 KNOWN_BUCKET = -1
 
+# So many snapshots of one level are merged into one of the next.
+SNAPSHOTS_PER_MERGE = 8
+
 
 def deduplicate_delivery(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Add a delivery's documents to a store, and say which of all documents stored so far stay."""
@@ -60,7 +66,9 @@ def deduplicate_batches(spark: SparkSession, batches: Iterable[DataFrame], store
     """
     for batch in batches:
         add_snapshot(batch, store_dir)
-    members = spark.read.parquet(*(f"{folder}/members" for folder in complete_versions(spark, store_dir)))
+        merge_snapshots(spark, store_dir)
+    delivered = [folder for folder in complete_versions(spark, store_dir) if _level(folder) == 0]
+    members = spark.read.parquet(*(f"{folder}/members" for folder in delivered))
     preference = F.struct((-F.col("n_chars")).alias("shortness"), "key")
     groups = with_group_totals(
         members, ["snapshot", "text_sha256"], "key", keeper=("min", preference), group_size=("sum", F.lit(1))
@@ -91,7 +99,7 @@ def add_snapshot(batch: DataFrame, store_dir: str, digest_bits: int = 64) -> Non
     rows = rows.withColumns(
         {"digest": F.shiftrightunsigned(F.xxhash64("content"), 64 - digest_bits), "text_sha256": F.sha2("content", 256)}
     )
-    arrivals = checkpoint_and_free(rows.withColumn("bytes", F.octet_length("content") + 100).drop("content"))
+    arrivals = checkpoint_and_free(rows.withColumn("bytes", _stored_bytes()).drop("content"))
     checksum = F.md5(F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64("key").cast("decimal(38)"))))
     n_rows, n_bytes, fingerprint = arrivals.agg(F.count("*"), F.zeroifnull(F.sum("bytes")), checksum).first()
     if any(folder.endswith(fingerprint) for folder in earlier):
@@ -99,7 +107,7 @@ def add_snapshot(batch: DataFrame, store_dir: str, digest_bits: int = 64) -> Non
     folder = f"{next_version(spark, store_dir)}-{fingerprint}"
 
     # A bucket is a partition of the shuffle, so each task checks and writes one.
-    n_buckets = max(math.ceil(n_bytes / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+    n_buckets = _count_buckets(spark, n_bytes)
     texts = rows.select("digest", "text_sha256", "content")
     texts = without_local_copies(texts, "text_sha256").repartition(n_buckets, "digest")
     is_new = F.col("snapshot").isNull()
@@ -114,16 +122,57 @@ def add_snapshot(batch: DataFrame, store_dir: str, digest_bits: int = 64) -> Non
     with freeing_shuffles(spark):
         texts.write.parquet(f"{folder}/texts", partitionBy="bucket", compression="zstd")
 
-    texts, is_known = spark.read.schema(TEXTS).parquet(f"{folder}/texts"), F.col("bucket") == KNOWN_BUCKET
-    known = texts.where(is_known).select("text_sha256", "snapshot")
+    known = _read_texts(spark, folder).where(F.col("bucket") == KNOWN_BUCKET).select("text_sha256", "snapshot")
     members = salted_join(arrivals, known, ["text_sha256"], "key", "left").fillna(len(earlier), ["snapshot"])
     members.select("key", "n_chars", "snapshot", "text_sha256").write.parquet(f"{folder}/members")
+    _seal(spark, folder, len(earlier), n_buckets)
+
+
+def merge_snapshots(spark: SparkSession, store_dir: str) -> None:
+    """While the newest level has ``SNAPSHOTS_PER_MERGE`` snapshots, add one of the next that has all their texts.
+
+    Once it is finished, batches are screened against it alone, and the ``texts`` and ``filters`` of
+    those it replaces are never read again. Their ``members`` are, and a text keeps the number of the
+    snapshot that brought it, so no answer changes.
+    """
+    while versions := complete_versions(spark, store_dir):
+        level = _level(versions[-1])
+        crowd = [folder for folder in _unmerged(versions).values() if _level(folder) == level]
+        if len(crowd) < SNAPSHOTS_PER_MERGE:
+            return
+        texts = reduce(DataFrame.unionByName, (_read_texts(spark, folder) for folder in crowd))
+        texts = texts.where(F.col("bucket") != KNOWN_BUCKET)
+        n_buckets = _count_buckets(spark, texts.agg(F.zeroifnull(F.sum(_stored_bytes()))).first()[0])
+        merged = f"{next_version(spark, store_dir)}-level{level + 1}"
+        with freeing_shuffles(spark):
+            texts = texts.repartition(n_buckets, "digest").withColumn("bucket", _bucket(F.lit(n_buckets)))
+            texts.write.parquet(f"{merged}/texts", partitionBy="bucket", compression="zstd")
+        _seal(spark, merged, len(versions), n_buckets)
+
+
+def _level(folder: str) -> int:
+    """How many merges lie behind a snapshot; a batch's own has 0."""
+    suffix = folder.rpartition("-")[2]
+    return int(suffix.removeprefix("level")) if suffix.startswith("level") else 0
+
+
+def _unmerged(snapshots: list[str]) -> dict[int, str]:
+    """The snapshots, by number, that no later one of a higher level has replaced."""
+    unmerged = {}
+    for number, folder in enumerate(snapshots):
+        unmerged = {kept: older for kept, older in unmerged.items() if _level(older) >= _level(folder)}
+        unmerged[number] = folder
+    return unmerged
+
+
+def _seal(spark: SparkSession, folder: str, number: int, n_buckets: int) -> None:
+    """Write the filters of a snapshot's texts, and show it to readers."""
 
     def filter_of(digests: pa.Table) -> pa.Table:
         seed, segment_length, fingerprints = build_fuse_filter(np.unique(digests["digest"].to_numpy()))
         return pa.table(
             {
-                "snapshot": pa.array([len(earlier)], pa.int32()),
+                "snapshot": pa.array([number], pa.int32()),
                 "n_buckets": [n_buckets],
                 "bucket": digests["bucket"][:1],
                 "seed": [seed],
@@ -132,11 +181,23 @@ def add_snapshot(batch: DataFrame, store_dir: str, digest_bits: int = 64) -> Non
             }
         )
 
-    new_digests = texts.where(~is_known).select("digest", "bucket")
+    new_digests = _read_texts(spark, folder).where(F.col("bucket") != KNOWN_BUCKET).select("digest", "bucket")
     new_digests.groupBy("bucket").applyInArrow(filter_of, FILTERS).write.parquet(f"{folder}/filters")
     mark_complete(spark, folder)
 
 
+def _read_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(TEXTS).parquet(f"{folder}/texts")
+
+
+def _stored_bytes() -> Column:
+    return F.octet_length("content") + 100
+
+
+def _count_buckets(spark: SparkSession, n_bytes: int) -> int:
+    return max(math.ceil(n_bytes / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+
+
 def _bucket(n_buckets: Column) -> Column:
     return F.pmod(F.hash("digest"), n_buckets).cast("long")
 
@@ -148,10 +209,10 @@ def _stored_positives(digests: DataFrame, n_digests: int, snapshots: list[str])
     """
     spark = digests.sparkSession
     found = [spark.createDataFrame([], TEXTS).limit(0)]
-    if snapshots:
-        positives = counted_keys(_screen(digests, n_digests, snapshots), ["snapshot", "bucket", "digest"])
-        for number, folder in enumerate(snapshots):
-            texts = spark.read.schema(TEXTS).parquet(f"{folder}/texts")
+    if unmerged := _unmerged(snapshots):
+        positives = counted_keys(_screen(digests, n_digests, list(unmerged.values())), ["snapshot", "bucket", "digest"])
+        for number, folder in unmerged.items():
+            texts = _read_texts(spark, folder)
             found.append(texts.join(positives.where(F.col("snapshot") == number), ["bucket", "digest"], "left_semi"))
     return reduce(DataFrame.unionByName, found).select("snapshot", "digest", F.col("content").alias("stored_content"))
 
