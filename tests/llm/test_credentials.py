@@ -28,7 +28,7 @@ CASES = {
     "<passphrase>tr0ub4dor</passphrase>": [("literal", "tr0ub4dor", "passphrase")],
     'dsn := "Server=x;Pwd=zz99zz99;"': [("literal", "zz99zz99", "Pwd")],
     "$auth => 'let me in'": [("literal", "let me in", "auth")],
-    'password = "hunter2hunter2"': [("assign", "hunter2hunter2", None)],
+    'password = "hunter2hunter2"': [("assign", 'password = "hunter2hunter2', None)],
     'title = "correct horse"\npassword_file = "/etc/app/pw1"\nkey = "colour"': [],
     'pwd = "changeme"\npass = "********"\nauth = read_auth()\nif pwd == "abc123xyz": pass': [],
     "The secrets: nobody knows them.": [],
@@ -36,7 +36,7 @@ CASES = {
 
 
 def base_spans(text):
-    found = [(match.start(2), 0, match.end(2), "assign") for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
+    found = [(match.start(), 0, match.end(), "assign") for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
     for rank, kind, pattern, length in ((1, "access", "AKIA[A-Z0-9]+", 20), (2, "hex", "[0-9a-f]+", 24)):
         matches = [match for match in re.finditer(pattern, text) if len(match[0]) >= length]
         found += [(match.start(), rank, match.end(), kind) for match in matches]
@@ -69,6 +69,15 @@ def test_pattern_matches_are_counted_and_all_stay_listed(spark, tmp_path):
     assert Counter((*row[:-1], ",".join(base_span.findall(row.spans))) for row in found) == expected
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_towards_the_length(spark, tmp_path):
+    rows = [(1, "𝐁 Token = 'abc123'"), (2, "password=short"), (3, "0" * 23 + "apikey:abcdef")]
+    documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = {row.doc_id: row.base_sha256 for row in credentials.scan_secrets(spark, str(tmp_path)).collect()}
+    expected = {1: "assign:2:17", 2: "", 3: "hex:0:24,assign:23:36"}
+    assert found == {doc_id: hashlib.sha256(spans.encode()).hexdigest() for doc_id, spans in expected.items()}
+
+
 def test_long_chains_and_unclosed_quotes_take_linear_time():
     chain = "".join(f"v{number + 1} = v{number} + v{number} + 'x{number}'\n" for number in range(20_000))
     started = time.process_time()

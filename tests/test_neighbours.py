@@ -44,5 +44,17 @@ def test_a_fixture_visits_only_cells_that_are_near(spark, monkeypatch):
     assert 200 < visits < 200 * 256 / 8
 
 
+def test_games_beyond_the_reach_are_not_passed_on_for_ranking(spark):
+    # Far from the origin, where a matrix product can't tell these distances apart.
+    point = F.array(F.col("id") + 1e9, *[F.lit(1e9)] * 7).alias("point")
+    points = spark.range(50).select(F.col("id").alias("game_id"), point)
+    games = points.withColumns({"fthg": F.lit(1), "ftag": F.lit(0)})
+    fixtures = points.where(F.col("game_id") == 20).withColumn("reach", F.lit(2.0))
+
+    tree = neighbours._fit_tree(games)
+    found = neighbours._nearest(*(neighbours._blocks_by_cell(rows, *tree) for rows in (fixtures, games)), 10)
+    assert lookup(found, "similar_game_id", "distance") == {18: 2.0, 19: 1.0, 21: 1.0, 22: 2.0}
+
+
 def test_no_games_give_no_neighbours(spark, tmp_path):
     assert neighbours.similar_games(spark, write_tables(tmp_path)).collect() == []

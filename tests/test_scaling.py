@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, scans_of, team_row, write_tables
 from touchline.functions.skew import LAZY_RANKS
 from touchline.operators import betting, fixtures, leagues, standings, teams
 from touchline.plans import publish
+from touchline.sources import store
 from touchline.sources.folders import checkpoint_and_free, checkpoint_by_key, ensure_checkpoint_dir, session_settings
 
 
@@ -107,6 +108,38 @@ def test_a_checkpoint_by_key_is_joined_without_being_shuffled_or_sorted(spark, s
     assert_same_rows(joined, links.join(nodes, "other"))
 
 
+def most_tasks_in_a_stage(spark, name, job):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup(name, "counting tasks")
+    job()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for number in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(number).stageIds]
+    return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
+def test_loading_many_folders_starts_no_task_for_each(spark, tmp_path):
+    n_leagues = 40 + 4 * spark.sparkContext.defaultParallelism
+    for number in range(n_leagues):
+        write_tables(tmp_path / f"league {number}", team_games=[team_row("A", 1)])
+
+    def load():
+        assert store.load_files(spark, f"{tmp_path}/*/team_games*", "team_games").rows.count() == n_leagues
+
+    assert most_tasks_in_a_stage(spark, "load", load) < n_leagues
+
+
+def test_an_export_starts_no_task_for_each_league(spark, tmp_path):
+    n_leagues = 40 + 4 * spark.sparkContext.defaultParallelism
+    rows = [team_row("A", 1, league=f"league {number}") for number in range(n_leagues)]
+    data = write_tables(tmp_path / "data", team_games=rows)
+
+    def export():
+        summary = store.export_league_folders(spark, data, f"{tmp_path}/store")
+        assert [row.row_count for row in summary.where("dataset = 'team_games'").collect()] == [1] * n_leagues
+
+    assert most_tasks_in_a_stage(spark, "export", export) < n_leagues
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

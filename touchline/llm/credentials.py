@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.corpus import DOCUMENTS
 
-# The fixed patterns by kind: the expression, whose last group is the secret, and its least length.
+# The fixed patterns by kind: the expression, whose last group is the value, and that value's least length.
 PATTERNS = {
     "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""), 6),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
@@ -116,8 +116,9 @@ def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     A secret has a ``kind``, a ``start``, an ``end``, a ``score`` and, if the lexer found it, the
     ``name`` it is assigned to. They are in order of start, then of kind as in ``KINDS``. Pattern
-    matches score 1 and are all listed. A literal is added once, under its most sensitive name,
-    unless a pattern has the very same span. A null text has no secrets, and an empty table gives an empty one.
+    matches score 1 and are all listed, each with the span of its whole match, so an ``assign`` starts
+    at its keyword. A literal is added once, under its most sensitive name, unless it is the very value
+    of a pattern match. A null text has no secrets, and an empty table gives an empty one.
     """
 
     @F.pandas_udf(f"array<struct<{FINDING}>>")
@@ -150,7 +151,7 @@ def _findings(text: str) -> Iterator[dict]:
             start, end = match.span(pattern.groups)
             if end - start >= min_length:
                 spans.add((start, end))
-                yield {"kind": kind, "start": start, "end": end, "weight": 1.0}
+                yield {"kind": kind, "start": match.start(), "end": end, "weight": 1.0}
 
     # A value only flows into later assignments, so one pass backwards hands every target to its sources.
     assignments = _parse_assignments(text) if has_operator else []

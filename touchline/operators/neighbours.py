@@ -3,7 +3,8 @@
 A game is a point with eight coordinates: both sides' previous-four means. A k-d tree cuts that space
 into cells of about equally many games. Each fixture first searches its own cell, which bounds how
 far its nearest games can be, and then all cells within that distance. Their number levels off as
-the data grows, so fixtures are never compared with all games.
+the data grows, so fixtures are never compared with all games. Only the games within that distance
+leave a task, so a cell that is searched in vain adds nothing to the ranking.
 """
 
 import math
@@ -15,20 +16,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.football import LEAGUE_SEASON, RECENT_GAMES, TEAM_SEASON, has_result
-from touchline.functions.skew import salted_join, with_group_totals
+from touchline.functions.skew import salted_join
 from touchline.sources.folders import checkpoint_and_free
 from touchline.sources.schemas import PREVIOUS_FOUR
 from touchline.sources.tables import Source, read_table
 
 FIGURES = [columns[side] for side in (0, 1) for columns in PREVIOUS_FOUR.values()]
 
-# About how many games make a cell, and how many games or fixtures of one cell are compared at a time.
-CELL_GAMES = 1000
+# About how many games make a cell, and how many games or fixtures of one cell are packed into a block.
+# A fixture is copied to every cell within its reach, and larger cells make those fewer.
+CELL_GAMES = 8000
+
+# How many fixtures are compared with a block of games at a time.
+FIXTURES_PER_STEP = 32
 
 # The tree is fitted on a sample of so many games a cell. Its depth bounds both, and with more games
 # cells grow instead.
-SAMPLE_PER_CELL = 8
-MAX_DEPTH = 18
+SAMPLE_PER_CELL = 32
+MAX_DEPTH = 16
 
 
 def similar_games(spark: SparkSession, data: Source, game_count: int = 10) -> DataFrame:
@@ -46,11 +51,11 @@ def similar_games(spark: SparkSession, data: Source, game_count: int = 10) -> Da
     games = checkpoint_and_free(games.withColumn("turn", turn).where(F.col("turn") <= game_count + 1).drop("turn"))
     fixtures = checkpoint_and_free(_open_fixture_points(spark, data))
 
-    tree, own_cell_only = _fit_tree(games), F.lit(-1.0)
-    game_blocks = _blocks_by_cell(games.withColumn("reach", own_cell_only), *tree)
-    nearby = _nearest(_blocks_by_cell(fixtures.withColumn("reach", own_cell_only), *tree), game_blocks, game_count)
+    tree = _fit_tree(games)
+    game_blocks = _blocks_by_cell(games, *tree)
+    nearby = _nearest(_blocks_by_cell(fixtures, *tree), game_blocks, game_count)
     reaches = nearby.where(F.col("place") == game_count).select("game_id", F.col("distance").alias("reach"))
-    fixtures = fixtures.join(reaches, "game_id", "left").fillna(math.inf, ["reach"])
+    fixtures = checkpoint_and_free(fixtures.join(reaches, "game_id", "left").fillna(math.inf, ["reach"]))
     return _nearest(_blocks_by_cell(fixtures, *tree), game_blocks, game_count)
 
 
@@ -96,7 +101,7 @@ def _fit_tree(games: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks_by_cell(rows: DataFrame, axes: np.ndarray, borders: np.ndarray) -> DataFrame:
-    """Put each row in its own ``cell`` and in all others within its ``reach``, and pack each cell's into ``block``s."""
+    """Put each row in its own ``cell`` and all within its ``reach``, if any, and pack each cell's into ``block``s."""
 
     @F.arrow_udf("array<long>")
     def cells_of(points: pa.Array, reaches: pa.Array) -> pa.Array:
@@ -112,29 +117,59 @@ def _blocks_by_cell(rows: DataFrame, axes: np.ndarray, borders: np.ndarray) -> D
             gaps = np.concatenate([gaps, gaps_across[crosses]])
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(np.bincount(owners))), nodes[np.argsort(owners)])
 
-    placed = checkpoint_and_free(rows.withColumn("cell", F.explode(cells_of("point", "reach"))))
+    reach = F.col("reach") if "reach" in rows.columns else F.lit(-1.0)
+    # No list of cells is empty. A plain explode would check that, by working each out a second time.
+    placed = rows.withColumn("cell", F.explode_outer(cells_of("point", reach)))
     return checkpoint_and_free(
-        with_group_totals(placed, ["cell"], "game_id", n_rows=("sum", F.lit(1)))
-        .groupBy("cell", F.pmod(F.xxhash64("game_id"), F.ceil(F.col("n_rows") / CELL_GAMES)).alias("part"))
-        .agg(F.collect_list(F.struct(*rows.drop("reach").columns)).alias("block"))
+        placed.join(F.broadcast(placed.groupBy("cell").count()), "cell")
+        .groupBy("cell", F.pmod(F.xxhash64("game_id"), F.ceil(F.col("count") / CELL_GAMES)).alias("part"))
+        .agg(F.collect_list(F.struct(*rows.columns)).alias("block"))
     )
 
 
+def _distances(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum((ours[..., axis] - theirs[..., axis]) ** 2 for axis in range(len(FIGURES))))
+
+
+def _pairs_in_reach(ours: np.ndarray, theirs: np.ndarray, reaches: np.ndarray, wanted: int) -> list[np.ndarray]:
+    """The positions in ``ours`` and in ``theirs``, and the distance, of all pairs within the first's reach.
+
+    An endless reach is first narrowed to one that holds ``wanted`` points. A matrix product then bounds all
+    squared distances from below, with room for its rounding, and only the pairs that it lets through are measured.
+    """
+    our_squares, their_squares = ((1 - 1e-9) * (points**2).sum(axis=1) for points in (ours, theirs))
+    left = np.column_stack([-2 * ours, our_squares, np.ones(len(ours))])
+    right = np.vstack([theirs.T, np.ones(len(theirs)), their_squares])
+
+    found = []
+    for start in range(0, len(ours), FIXTURES_PER_STEP):
+        step = slice(start, start + FIXTURES_PER_STEP)
+        at_least, reach = left[step] @ right, reaches[step]
+        if np.isinf(reach).any() and len(theirs) > wanted:
+            likely = np.argpartition(at_least, wanted)[:, :wanted]
+            reach = np.minimum(reach, _distances(ours[step, None], theirs[likely]).max(axis=1))
+        rows, columns = np.divmod(np.flatnonzero(~(at_least > reach[:, None] ** 2)), len(theirs))
+        distances = _distances(ours[start + rows], theirs[columns])
+        is_near = distances <= reach[rows]
+        found.append((start + rows[is_near], columns[is_near], distances[is_near]))
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
 def _nearest(fixture_blocks: DataFrame, game_blocks: DataFrame, game_count: int) -> DataFrame:
-    """Each fixture's nearest games among those that share a cell with it."""
+    """Each fixture's nearest games among those that share a cell with it and lie within its ``reach``, if any."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for fixtures, games in zip(batch["block"], batch["games"]):
                 fixtures, games = (pa.RecordBatch.from_struct_array(block.values) for block in (fixtures, games))
-                points = (block["point"].flatten().to_numpy().reshape(len(block), -1).T for block in (fixtures, games))
-                distances = np.sqrt(sum((ours[:, None] - theirs) ** 2 for ours, theirs in zip(*points)))
+                points = (block["point"].flatten().to_numpy().reshape(len(block), -1) for block in (fixtures, games))
+                has_reach = "reach" in fixtures.schema.names
+                reaches = fixtures["reach"].to_numpy() if has_reach else np.full(len(fixtures), np.inf)
                 # One more than is wanted, as the fixture itself may be among the games. Ties all stay in.
-                last = min(game_count, len(games) - 1)
-                rows, columns = np.nonzero(distances <= np.partition(distances, last)[:, last, None])
+                rows, columns, distances = _pairs_in_reach(*points, reaches, game_count + 1)
                 found = games.select(["game_id", "fthg", "ftag"]).take(columns).columns
                 names = ["game_id", "distance", "similar_game_id", "fthg", "ftag"]
-                yield pa.record_batch([fixtures["game_id"].take(rows), distances[rows, columns], *found], names)
+                yield pa.record_batch([fixtures["game_id"].take(rows), distances, *found], names)
 
     place = F.row_number().over(Window.partitionBy("game_id").orderBy("distance", "similar_game_id"))
     return (

@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 from touchline.functions.football import CURRENT_SEASON, LEAGUE_SEASON, PAIRING
 from touchline.functions.skew import salted_join
 from touchline.sources.folders import (
+    batched_listing,
     copy_file,
     count_paths,
     current_version,
@@ -133,7 +134,7 @@ def _load_each(
     def load(name: str) -> LoadedDataset:
         return load_files(spark, patterns[name], name, manifest_dir, **options)
 
-    with session_settings(spark, DECODE_EAGERLY):
+    with session_settings(spark, DECODE_EAGERLY | batched_listing(spark)):
         return dict(zip(patterns, side_by_side(spark, load, patterns)))
 
 
@@ -320,7 +321,8 @@ def export_league_folders(spark: SparkSession, data: Source, root: str | None =
                 promote(spark, f"{root}/_draft-{run}/{name}/key={keys[folder]}", f"{root}/{folder}/{name}")
 
         side_by_side(spark, replace_folder, earlier | keys.keys())
-        written = spark.read.parquet(f"{root}/[^_]*/{name}" if keys else f"{root}/_draft-{run}/{name}/empty")
+        with session_settings(spark, batched_listing(spark)):
+            written = spark.read.parquet(f"{root}/[^_]*/{name}" if keys else f"{root}/_draft-{run}/{name}/empty")
         shown_id = shown_ids.get(name, F.lit(None).cast("long"))
         position = F.when(shown_id.isNotNull(), F.struct("file_name", "row_index"))
         folder = _unescape(F.element_at(F.split("file_path", "/"), -3))
