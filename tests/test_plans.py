@@ -74,6 +74,18 @@ def test_publishing_replaces_the_last_release_only_once_it_is_whole(spark, tmp_p
     assert reasons == {4: "same_team", 5: "no_date", 6: "bad_score"}
 
 
+def test_publishing_shuffles_only_the_notes_that_the_quarantine_keeps(spark, tmp_path, monkeypatch):
+    reports = [report | {"note": f"on game {report['game_id']}"} for report in as_reports([*THREE_TEAMS, *UNUSABLE])]
+    shuffled, standing_reports = [], publish.standing_reports
+    monkeypatch.setattr(publish, "standing_reports", lambda rows: shuffled.append(rows) or standing_reports(rows))
+
+    publish.publish_datasets(spark, write_tables(tmp_path / "data", match_reports=reports), f"{tmp_path}/out")
+    quarantine = spark.read.parquet(f"{current_version(spark, f'{tmp_path}/out')}/quarantine.parquet")
+    notes = {game_id: f"on game {game_id}" for game_id in (4, 5, 6)}
+    assert lookup(quarantine, "game_id", "note") == notes
+    assert lookup(shuffled[0].dropna(subset="note"), "game_id", "note") == notes
+
+
 def test_merging_inserts_replaces_deletes_and_rejects(spark, tmp_path):
     feed = [game(1, "A", "B", 5, 1), open_game(2, "B", "O'C"), game(3, "O'C", "A", None, 0), game(9, "B", "A", 0, 0)]
     data = write_tables(tmp_path, game_statistics=THREE_TEAMS, result_updates=as_reports(feed))
