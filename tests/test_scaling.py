@@ -108,6 +108,17 @@ def test_a_checkpoint_by_key_is_joined_without_being_shuffled_or_sorted(spark, s
     assert_same_rows(joined, links.join(nodes, "other"))
 
 
+def test_an_import_stores_no_path_with_each_forecast(spark, tmp_path, messy_dir, monkeypatch):
+    store.export_league_folders(spark, messy_dir, f"{tmp_path}/store")
+    frame_class, stored = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: stored.append(rows.columns) or checkpoint(rows))
+
+    store.import_league_folders(spark, f"{tmp_path}/store")
+
+    assert ["file_path" in columns for columns in stored if "forecast_id" in columns] == [False]
+
+
 def most_tasks_in_a_stage(spark, name, job):
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
     context.setJobGroup(name, "counting tasks")

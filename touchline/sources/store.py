@@ -199,13 +199,22 @@ def import_league_folders(
         absent = [column for column in loaded.absent_columns if column not in optional]
         if absent:
             raise DatasetError(f"{name}: no file has {', '.join(absent)}")
-        datasets[name] = loaded.rows.withColumn("league", league)
+        datasets[name] = loaded.rows
+
+    def with_league(rows: DataFrame) -> DataFrame:
+        # A path is taken apart once per file, and rows carry its place among the paths instead of its text.
+        files = rows.select("file_path").distinct().orderBy("file_path")
+        files = files.withColumns({"league": league, "file_number": F.monotonically_increasing_id()}).checkpoint()
+        return rows.drop("league", "file_number").join(F.broadcast(files), "file_path").drop("file_path")
+
+    datasets = dict(zip(datasets, side_by_side(spark, with_league, datasets.values())))
 
     games, fixtures = (datasets[name].select(*DATASETS[name].names) for name in ("game_statistics", "fixtures"))
     datasets["game_statistics"], datasets["fixtures"] = _identify_games(games, fixtures, current_season)
     forecasts = datasets["poisson_probabilities"]
     new_id = forecasts.agg(F.zeroifnull(F.max("forecast_id"))).first()[0] + 1 + F.monotonically_increasing_id()
-    forecasts = forecasts.orderBy("file_path", "row_index").withColumn("forecast_id", F.coalesce("forecast_id", new_id))
+    forecasts = forecasts.orderBy("file_number", "row_index")
+    forecasts = forecasts.withColumn("forecast_id", F.coalesce("forecast_id", new_id))
     datasets["poisson_probabilities"] = forecasts.checkpoint()
 
     row_counts = []
