@@ -151,6 +151,16 @@ def test_an_export_starts_no_task_for_each_league(spark, tmp_path):
     assert most_tasks_in_a_stage(spark, "export", export) < n_leagues
 
 
+def test_an_export_takes_paths_apart_only_after_counting_by_file(spark, tmp_path, capsys):
+    data = write_tables(tmp_path / "data", team_games=[team_row("A", 1), team_row("A", 2)])
+    summary = store.export_league_folders(spark, data, f"{tmp_path}/store").where("dataset = 'team_games'")
+
+    summary.explain()
+    _, by_file, for_each_row = capsys.readouterr().out.rpartition("keys=[file_path")
+    assert by_file and "split(" not in for_each_row
+    assert [row.row_count for row in summary.collect()] == [2]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

@@ -333,12 +333,17 @@ def export_league_folders(spark: SparkSession, data: Source, root: str | None =
         with session_settings(spark, batched_listing(spark)):
             written = spark.read.parquet(f"{root}/[^_]*/{name}" if keys else f"{root}/_draft-{run}/{name}/empty")
         shown_id = shown_ids.get(name, F.lit(None).cast("long"))
-        position = F.when(shown_id.isNotNull(), F.struct("file_name", "row_index"))
-        folder = _unescape(F.element_at(F.split("file_path", "/"), -3))
+        # Rows are counted by file first, so that a path is taken apart once and not for each of its rows.
+        first_in_file = F.min_by(shown_id, F.when(shown_id.isNotNull(), F.col("row_index")))
+        first_in_folder = F.min_by("first_id", F.when(F.col("first_id").isNotNull(), F.col("file_name")))
+        # If the folder could be null, Spark would push the join's check for that down to every row.
+        folder = F.coalesce(_unescape(F.element_at(F.split("file_path", "/"), -3)), F.lit(""))
         counts = (
             written.select("*", "_metadata.file_path", "_metadata.file_name", "_metadata.row_index")
+            .groupBy("file_path", "file_name")
+            .agg(F.count("*").alias("row_count"), first_in_file.alias("first_id"))
             .groupBy(folder.alias("folder"))
-            .agg(F.count("*").alias("row_count"), F.min_by(shown_id, position).alias("first_id"))
+            .agg(F.sum("row_count").alias("row_count"), first_in_folder.alias("first_id"))
         )
         summaries.append(
             folders.join(counts, "folder", "left").select(
