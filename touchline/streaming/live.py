@@ -189,14 +189,32 @@ def first_arrivals(rows: DataFrame, key: list[str]) -> DataFrame:
     return thin_copies(rows).dropDuplicates(key)
 
 
-def latest_arrivals(rows: DataFrame, key: list[str], order: list[Column], count: int) -> DataFrame:
+def _greatest_entries(entries: DataFrame, count: int) -> DataFrame:
+    """Cut each Arrow batch to one row per ``key``, with its ``count`` greatest distinct entries as lines of a text.
+
+    The others can't be among the key's latest, so they are neither shuffled nor handed to its state.
+    """
+
+    def greatest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch).group_by("key", use_threads=False).aggregate([("entry", "list")])
+            lines = ["\n".join(sorted(set(found))[-count:]) for found in keys["entry_list"].to_numpy()]
+            yield from pa.table({"key": keys["key"], "entries": pa.array(lines, batch["entry"].type)}).to_batches()
+
+    return entries.mapInArrow(greatest_per_batch, "key string, entries string")
+
+
+def latest_arrivals(
+    rows: DataFrame, key: list[str], order: list[Column], count: int, with_before: bool = True
+) -> DataFrame:
     """Follow each key's ``count`` distinct rows of greatest ``order``, which is a list of whole numbers.
 
     Whenever they change, the key is emitted with them as the array ``latest``, greatest first, and with
-    what they were ``before``. Spark spends about a millisecond on handing a group and its state to Python,
-    far more than a key's few rows take. So keys share their state in ``STATE_BUCKETS`` groups, and a batch
-    touches only the buckets of its own keys.
+    what they were ``before``, unless ``with_before`` is off. Spark spends about a millisecond on handing a group
+    and its state to Python, far more than a key's few rows take. So keys share their state in ``STATE_BUCKETS``
+    groups, and a batch touches only the buckets of its own keys.
     """
+    emitted = ["latest", "before"] if with_before else ["latest"]
 
     def merge(_: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         def as_json(entries: list[str]) -> str:
@@ -204,29 +222,31 @@ def latest_arrivals(rows: DataFrame, key: list[str], order: list[Column], count:
 
         latest, before = json.loads(zlib.decompress(state.get[0])) if state.exists else {}, {}
         for batch in batches:
-            for name, entry in zip(batch["key"].tolist(), batch["entry"].tolist()):
+            for name, lines in zip(batch["key"].tolist(), batch["entries"].tolist()):
                 kept = latest.get(name, [])
-                if (len(kept) < count or entry > kept[-1]) and entry not in kept:
+                merged = sorted({*kept, *lines.split("\n")}, reverse=True)[:count]
+                if merged != kept:
                     before.setdefault(name, kept)
-                    latest[name] = sorted([*kept, entry], reverse=True)[:count]
+                    latest[name] = merged
         if before:
             state.update((zlib.compress(json.dumps(latest).encode(), 1),))
-            changes = [(name, as_json(latest[name]), as_json(kept)) for name, kept in before.items()]
-            yield pd.DataFrame(changes, columns=["key", "latest", "before"], dtype=object)
+            versions = zip(emitted, (latest, before))
+            changes = {column: [as_json(version[name]) for name in before] for column, version in versions}
+            yield pd.DataFrame({"key": list(before), **changes}, dtype=object)
 
     # A row travels as one string: its order in digits that sort as text, and then its values in JSON.
     details = rows.drop(*key).schema
     digits = [F.lpad(F.hex(number.cast("long").bitwiseXOR(F.lit(-(2**63)))), 16, "0") for number in order]
     entries = rows.select(F.to_json(F.struct(*key)), F.concat(*digits, F.to_json(F.struct(*details.names))))
-    types = {"key": rows.select(*key).schema, "latest": ArrayType(details), "before": ArrayType(details)}
-    change = "key string, latest string, before string"
+    types = {"key": rows.select(*key).schema} | dict.fromkeys(emitted, ArrayType(details))
+    change = ", ".join(f"{name} string" for name in types)
     return (
-        thin_copies(entries.toDF("key", "entry"))
+        _greatest_entries(entries.toDF("key", "entry"), count)
         .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(STATE_BUCKETS)))
         .groupBy("bucket")
         .applyInPandasWithState(merge, change, "latest binary", "update", GroupStateTimeout.NoTimeout)
         .select(*[F.from_json(name, data_type).alias(name) for name, data_type in types.items()])
-        .select("key.*", "latest", "before")
+        .select("key.*", *emitted)
     )
 
 
@@ -331,7 +351,7 @@ def stream_recent_form(
         "latest.res",
         lambda code: F.when(code == WIN, "W").when(code == DRAW, "D").when(code == LOSS, "L").otherwise("?"),
     )
-    records = latest_arrivals(games, TEAM_SEASON, [F.col("match_day")], RECENT_GAMES).select(
+    records = latest_arrivals(games, TEAM_SEASON, [F.col("match_day")], RECENT_GAMES, with_before=False).select(
         *TEAM_SEASON,
         F.col("latest")[0]["match_day"].alias("last_match_day"),
         F.size("latest").cast("long").alias("games"),
@@ -365,7 +385,8 @@ def stream_head_to_head(
         F.when(a_is_home, F.col("fthg")).otherwise(F.col("ftag")).alias("a_goals"),
         F.when(a_is_home, F.col("ftag")).otherwise(F.col("fthg")).alias("b_goals"),
     )
-    records = latest_arrivals(meetings, pair, [F.unix_date("game_date"), F.col("game_id")], MEETINGS_SHOWN).select(
+    recency = [F.unix_date("game_date"), F.col("game_id")]
+    records = latest_arrivals(meetings, pair, recency, MEETINGS_SHOWN, with_before=False).select(
         *pair,
         F.size("latest").cast("long").alias("meetings"),
         _sum_over_latest(lambda game: game["a_goals"] > game["b_goals"]).alias("a_wins"),
