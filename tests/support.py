@@ -137,3 +137,20 @@ def scans_of(result: DataFrame) -> list[tuple[int, int]]:
 
     result.toArrow()
     return scans(result._jdf.queryExecution().executedPlan())
+
+
+def shuffles_of(result: DataFrame) -> list[int]:
+    """Compute a result, and give the number of rows that each of its shuffles has written."""
+
+    def shuffles(node) -> list[int]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return shuffles(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return shuffles(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+        children = node.children()
+        return own + [rows for number in range(children.size()) for rows in shuffles(children.apply(number))]
+
+    result.toArrow()
+    return shuffles(result._jdf.queryExecution().executedPlan())

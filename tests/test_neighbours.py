@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.support import NAN, game, lookup, open_game, team_row, write_tables
+from tests.support import NAN, game, lookup, open_game, shuffles_of, team_row, write_tables
 from touchline.operators import neighbours
 
 COUNTS = ["gs", "gc", "st", "c"]
@@ -56,5 +56,24 @@ def test_games_beyond_the_reach_are_not_passed_on_for_ranking(spark):
     assert lookup(found, "similar_game_id", "distance") == {18: 2.0, 19: 1.0, 21: 1.0, 22: 2.0}
 
 
+def test_only_the_latest_match_days_of_a_team_are_shuffled(spark, tmp_path):
+    rows = [team_row(team, day, gs=day, gc=0, st=1, c=2) for team in "AB" for day in range(1, 101)]
+    data = write_tables(tmp_path, team_games=[*rows, rows[-1]], fixtures=[open_game(1, "A", "B")])
+
+    points = neighbours._open_fixture_points(spark, data)
+    # Four rows a team, the copy, and for each team the row at which Spark finds its limit passed.
+    assert max(shuffles_of(points)) == 11
+    assert lookup(points, "game_id", "point") == {1: 2 * [98.5, 0, 1, 2]}
+
+
+def test_the_blocks_of_games_are_not_broadcast(spark, capsys):
+    points = spark.range(50).select(F.col("id").alias("game_id"), F.array(*[F.col("id") / 2] * 8).alias("point"))
+    games = points.withColumns({"fthg": F.lit(1), "ftag": F.lit(0)})
+
+    tree = neighbours._fit_tree(games)
+    neighbours._nearest(*(neighbours._blocks_by_cell(rows, *tree) for rows in (points, games)), 10).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_no_games_give_no_neighbours(spark, tmp_path):
     assert neighbours.similar_games(spark, write_tables(tmp_path)).collect() == []

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.copies import distinct_in_order
 from touchline.functions.football import LEAGUE_SEASON, RECENT_GAMES, TEAM_SEASON, has_result
 from touchline.functions.skew import salted_join
 from touchline.sources.folders import checkpoint_and_free
@@ -45,10 +46,10 @@ def similar_games(spark: SparkSession, data: Source, game_count: int = 10) -> Da
     """
     is_finite = F.forall("point", lambda value: F.abs(value) < math.inf)
     games = read_table(spark, data, "game_statistics").where(has_result())
-    games = games.select("game_id", F.array(*FIGURES).alias("point"), "fthg", "ftag").where(is_finite).distinct()
-    # Of games at the very same point, only the first few can be among anyone's nearest.
-    turn = F.row_number().over(Window.partitionBy("point").orderBy("game_id"))
-    games = checkpoint_and_free(games.withColumn("turn", turn).where(F.col("turn") <= game_count + 1).drop("turn"))
+    games = games.select("game_id", F.array(*FIGURES).alias("point"), "fthg", "ftag").where(is_finite)
+    # Of games at the very same point, only the first few can be among anyone's nearest. The hash speeds up the sort.
+    by_id = Window.partitionBy(F.hash("point"), "point").orderBy("game_id", "fthg", "ftag")
+    games = checkpoint_and_free(distinct_in_order(games, by_id, game_count + 1))
     fixtures = checkpoint_and_free(_open_fixture_points(spark, data))
 
     tree = _fit_tree(games)
@@ -62,12 +63,10 @@ def similar_games(spark: SparkSession, data: Source, game_count: int = 10) -> Da
 def _open_fixture_points(spark: SparkSession, data: Source) -> DataFrame:
     """The ``game_id`` and ``point`` of each open fixture, from its teams' latest match days of that season."""
     counts = ["gs", "gc", "st", "c"]
+    team_games = read_table(spark, data, "team_games").select(*TEAM_SEASON, "match_day", *counts)
+    latest_first = Window.partitionBy(*TEAM_SEASON).orderBy(F.desc("match_day"), *counts)
     means = (
-        read_table(spark, data, "team_games")
-        .select(*TEAM_SEASON, "match_day", *counts)
-        .distinct()
-        .withColumn("age", F.row_number().over(Window.partitionBy(*TEAM_SEASON).orderBy(F.desc("match_day"))))
-        .where(F.col("age") <= RECENT_GAMES)
+        distinct_in_order(team_games, latest_first, RECENT_GAMES)
         .dropna(subset=counts)
         .groupBy(*TEAM_SEASON)
         .agg(F.count("*").alias("games"), F.array(*map(F.avg, counts)).alias("means"))
@@ -172,8 +171,10 @@ def _nearest(fixture_blocks: DataFrame, game_blocks: DataFrame, game_count: int)
                 yield pa.record_batch([fixtures["game_id"].take(rows), distances, *found], names)
 
     place = F.row_number().over(Window.partitionBy("game_id").orderBy("distance", "similar_game_id"))
+    # The planner takes a block for a single game, so left alone it would broadcast them all.
+    game_blocks = game_blocks.select("cell", F.col("block").alias("games"))
     return (
-        salted_join(fixture_blocks, game_blocks.select("cell", F.col("block").alias("games")), ["cell"], "part")
+        salted_join(fixture_blocks, game_blocks, ["cell"], "part", strategy="merge")
         .mapInArrow(compare, "game_id long, distance double, similar_game_id long, fthg int, ftag int")
         .where(F.col("game_id") != F.col("similar_game_id"))
         .withColumn("place", place)
