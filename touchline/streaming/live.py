@@ -65,6 +65,9 @@ STATE_BUCKETS = 2048
 # About how many arrived rows one task joins, so that it sorts them in memory.
 ARRIVALS_PER_TASK = 400_000
 
+# So many consecutive game numbers of a season go to the same task, where their repeated names compress well.
+GAMES_PER_STRETCH = 512
+
 # A checkpoint keeps how its rows are spread, and joins on that key and further columns leave them in place.
 JOIN_IN_PLACE = {"spark.sql.adaptive.enabled": "false", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
@@ -106,15 +109,18 @@ class LiveTable:
             first_version = complete_versions(self.spark, self.folder)[0]
             self.schema = self.spark.read.parquet(first_version).schema
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Insert or replace rows, at most one per key, and return them as written."""
+    def upsert(self, changes: DataFrame, batch_id: int, gather: bool = True) -> DataFrame:
+        """Insert or replace rows, at most one per key, and return them as written.
+
+        Without ``gather`` the rows aren't shuffled, and each task writes a file for every part that it has rows of.
+        """
         if current_version(self.spark, self.folder) is None:
             self.spark.createDataFrame([], self.schema).limit(0).write.parquet(
                 f"{next_version(self.spark, self.folder)}-schema"
             )
         stored = [*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"), self._part()]
         version = f"{next_version(self.spark, self.folder)}-changes"
-        self._write(changes.select(*stored), version)
+        self._write(changes.select(*stored), version, gather)
 
         crowded = defaultdict(list)
         for base, *later in self._folders().values():
@@ -141,9 +147,9 @@ class LiveTable:
         parts, touched = self._folders(), touched_by.select(self._part()).distinct().collect()
         return self._scan([folder for (part,) in touched for folder in parts[part]]).drop("batch_id")
 
-    def _write(self, rows: DataFrame, version: str) -> None:
+    def _write(self, rows: DataFrame, version: str, gather: bool = True) -> None:
         # A stateful stream runs without adaptive execution, so gathering a table's only part would leave one task.
-        gathered = rows.hint("rebalance", "part") if self.split_by else rows
+        gathered = rows.hint("rebalance", "part") if gather and self.split_by else rows
         gathered.write.parquet(version, partitionBy="part")
 
     def _part(self) -> Column:
@@ -415,8 +421,8 @@ def stream_game_details(
     record belongs to the batch that brought the last of its three rows. The table has a version
     per batch and is the union of them.
 
-    A batch and the rows that waited for it are shuffled once, by game number. Copies are dropped and
-    both sides are joined where the rows then lie.
+    A batch and the rows that waited for it are shuffled once, by stretches of game numbers. Copies are
+    dropped, both sides are joined and a large batch's new rows are stored where the rows then lie.
     """
     games = spark.readStream.schema(GAME_STATISTICS).option("maxFilesPerTrigger", batch_files).parquet(games_dir)
     team_games = spark.readStream.schema(TEAM_GAMES).option("maxFilesPerTrigger", batch_files).parquet(team_games_dir)
@@ -433,6 +439,7 @@ def stream_game_details(
     arrivals_schema = StructType([*incoming.schema, StructField("arrived", LongType())])
     arrivals_key = [*game_key, "game_id", "team", "match_day"]
     arrivals = LiveTable(spark, f"{output_dir}/arrivals", arrivals_key, arrivals_schema, split_by="season")
+    stretch = F.hash(*LEAGUE_SEASON, F.floor(F.col("game_number") / GAMES_PER_STRETCH))
     ensure_checkpoint_dir(spark)
 
     def append_records(batch: DataFrame, batch_id: int) -> None:
@@ -442,22 +449,23 @@ def stream_game_details(
         n_rows = batch.count()
         is_small = n_rows <= MAX_BROADCAST_KEYS
         waiting = arrivals.read(only=batch.select(*game_key)) if is_small else arrivals.read_parts(batch)
-        n_rows += 0 if is_small else waiting.count()
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // ARRIVALS_PER_TASK)
+        n_waiting, n_cores = 0 if is_small else waiting.count(), spark.sparkContext.defaultParallelism
+        n_writers, n_tasks = (max(n_cores, size // ARRIVALS_PER_TASK) for size in (n_rows, n_rows + n_waiting))
         with session_settings(spark, JOIN_IN_PLACE):
             rows = checkpoint_and_free(
                 waiting.unionByName(thin_copies(batch).withColumn("arrived", F.lit(batch_id)))
-                .repartition(n_tasks, *game_key)
-                .groupBy(*batch.columns)
+                .withColumn("stretch", stretch)
+                .repartition(n_tasks, "stretch")
+                .groupBy("stretch", *batch.columns)
                 .agg(F.min("arrived").alias("arrived"))
             )
-        arrivals.upsert(rows.where(F.col("arrived") == batch_id), batch_id)
+        arrivals.upsert(rows.where(F.col("arrived") == batch_id).coalesce(n_writers), batch_id, gather=is_small)
 
         records = rows.where(F.col("game_id").isNotNull()).drop(*figures)
-        team_rows = rows.where(F.col("game_id").isNull()).select(*game_key, *figures, "arrived")
+        team_rows = rows.where(F.col("game_id").isNull()).select("stretch", *game_key, *figures, "arrived")
         for side in ("home", "away"):
             side_rows = team_rows.withColumnsRenamed({name: f"{side}_{name}" for name in [*figures, "arrived"]})
-            records = records.join(side_rows.hint("merge"), [*game_key, f"{side}_team"])
+            records = records.join(side_rows.hint("merge"), ["stretch", "game_number", f"{side}_team", *LEAGUE_SEASON])
         completed = records.where(F.greatest("arrived", "home_arrived", "away_arrived") == batch_id)
         with session_settings(spark, JOIN_IN_PLACE):
             completed.select(*schema.names).write.parquet(f"{next_version(spark, table_dir)}-batch{batch_id}")
