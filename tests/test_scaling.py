@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, scans_of, team_row, write_tables
+from tests.support import assert_same_rows, game, lookup, scans_of, shuffles_of, team_row, team_rows_of, write_tables
 from touchline.functions.skew import LAZY_RANKS
 from touchline.operators import betting, fixtures, leagues, standings, teams
-from touchline.plans import publish
+from touchline.plans import dashboard, publish, updates
 from touchline.sources import store
 from touchline.sources.folders import checkpoint_and_free, checkpoint_by_key, ensure_checkpoint_dir, session_settings
 
@@ -108,6 +108,40 @@ def test_a_checkpoint_by_key_is_joined_without_being_shuffled_or_sorted(spark, s
     assert_same_rows(joined, links.join(nodes, "other"))
 
 
+@pytest.fixture
+def corrected_season(spark, tmp_path, spread_out):
+    """Thirty games and their team rows, all stored twice, and a correction of the first game from 1-0 to 1-4."""
+    played = [game(number, "A", "B", 1, 0) for number in range(1, 31)]
+    rows = [row | {"st": row["match_day"]} for row in team_rows_of(played)]
+    data = write_tables(tmp_path, game_statistics=2 * played, team_games=2 * rows)
+    games, team_games = (spark.read.parquet(f"{data}/{name}.parquet") for name in ("game_statistics", "team_games"))
+    report = {"action": "corrected", "ftag": 4} | dict.fromkeys(["hst", "ast", "hc", "ac"], -1)
+    correction = games.where("game_id = 1").distinct().withColumns({name: F.lit(report[name]) for name in report})
+    return SimpleNamespace(games=games, team_games=team_games, correction=correction)
+
+
+def test_the_team_page_shuffles_its_match_days_once(corrected_season):
+    page = teams.team_page(corrected_season.team_games)
+
+    assert [rows for rows in shuffles_of(page) if rows >= 60] == [120]
+    assert len(lookup(page, ["team", "match_day"], "scored")) == 60
+
+
+def test_restating_shuffles_the_team_rows_once(corrected_season):
+    restated = updates.restated_seasons(corrected_season.team_games, corrected_season.correction)
+
+    assert [rows for rows in shuffles_of(restated) if rows >= 60] == [120]
+    assert lookup(restated.where("match_day = 30"), "team", "pts", "gd") == {"A": (87, 26), "B": (3, -26)}
+
+
+def test_sides_and_their_counts_share_one_shuffle_by_team(corrected_season):
+    season = corrected_season
+    games = dashboard.updated_game_statistics(season.games, season.team_games, season.correction)
+
+    assert [rows for rows in shuffles_of(games) if rows > 60] == [180]
+    assert lookup(games.where("game_id IN (5, 6)"), "game_id", "hpkgc", "apkst") == {5: (1, 2.5), 6: (0, 3.5)}
+
+
 def test_an_import_stores_no_path_with_each_forecast(spark, tmp_path, messy_dir, monkeypatch):
     store.export_league_folders(spark, messy_dir, f"{tmp_path}/store")
     frame_class, stored = type(spark.range(0)), []
