@@ -2,10 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.messy import messy_tables
-from tests.support import write_tables
+from tests.support import shuffles_of, write_tables
 from touchline.functions.skew import LAZY_RANKS
 from touchline.sources.folders import session_settings
 
@@ -48,6 +48,25 @@ def spread_out(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch, spread_out):
+    """A list that gets the number of rows of every shuffle behind a checkpoint or a written table."""
+    frame_class, counts = type(spark.range(0)), []
+    checkpoint, write = frame_class.checkpoint, DataFrameWriter.parquet
+
+    def count_and_checkpoint(rows):
+        counts.extend(shuffles_of(rows.select("*")))
+        return checkpoint(rows)
+
+    def count_and_write(writer, *arguments, **options):
+        counts.extend(shuffles_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(frame_class, "checkpoint", count_and_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    return counts
+
+
 @pytest.fixture
 def lazy_ranks(spark):
     """Rank without checkpoints, so that a result's plan reaches down to its scans."""

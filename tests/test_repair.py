@@ -2,7 +2,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import assert_same_rows, game, lookup, open_game, run_sql, team_row, team_rows_of, write_tables
+from tests.support import NAN, assert_same_rows, game, lookup, open_game, run_sql, team_row, team_rows_of, write_tables
 from touchline.plans import repair
 from touchline.sources.folders import current_version
 from touchline.sources.schemas import DATASETS
@@ -46,6 +46,44 @@ def test_a_gap_is_filled_only_by_exactly_as_many_games(spark, tmp_path):
     assert_same_rows(repair.repair_team_games(spark, again).drop("repair"), repaired.drop("repair"))
 
 
+def test_copies_cost_no_shuffle_of_their_own(spark, tmp_path, shuffled_rows):
+    games = [game(number, "A", "B", 1, 0) for number in range(1, 31)]
+    rows = team_rows_of(games)[1:]
+    data = write_tables(tmp_path, team_games=2 * rows, game_statistics=2 * games)
+
+    repaired = repair.repair_team_games(spark, data)
+    # Match days and sides meet to find the gaps, and then whole rows move once, with the restored one.
+    assert shuffled_rows == [2 * len(rows), 4 * len(games), 2 * len(rows) + 1]
+    assert lookup(repaired.groupBy("repair").count(), "repair", "count") == {"kept": 59, "restored": 1}
+
+
+def test_a_row_that_comes_over_and_over_is_merged_before_any_shuffle(spark, tmp_path, shuffled_rows):
+    games = [game(number, "A", "B", 1, 0) for number in range(1, 4)]
+    first, _, third = team_rows_of(games)[::2]
+    data = write_tables(tmp_path, team_games=[first, *5000 * [third]], game_statistics=games + 5000 * [games[1]])
+
+    repaired = repair.repair_team_games(spark, data)
+    assert max(shuffled_rows) < 10
+    assert lookup(repaired, "match_day", "pts", "repair") == {1: (3, "kept"), 2: (6, "restored"), 3: (9, "kept")}
+
+
+def test_only_equal_rows_are_copies_and_a_null_name_matches_no_game(spark, tmp_path):
+    rows = [team_row(team, 2, form=NAN) for team in ("A", "B", "C", None)] + [team_row("D", 1, st=st) for st in (1, 2)]
+    # A's games share an id but not the opponent, and B's not the venue.
+    games = [game(1, "A", "X", 1, 1), game(1, "A", "Y", 1, 1), game(1, "B", "X", 1, 1), game(1, "X", "B", 1, 1)]
+    games += [game(1, "C", "X", 1, 1), game(1, None, "X", 1, 1)]
+    data = write_tables(tmp_path, team_games=2 * rows, game_statistics=2 * games)
+
+    repaired = repair.repair_team_games(spark, data, f"{tmp_path}/out")
+    assert lookup(repaired.groupBy("team").count(), "team", "count") == {"A": 1, "B": 1, "C": 2, "D": 2, None: 1}
+    gaps = spark.read.parquet(f"{current_version(spark, f'{tmp_path}/out')}/unfilled_gaps.parquet")
+    assert lookup(gaps, "team", "candidates") == {"A": 2, "B": 2, None: 0}
+
+
+def test_empty_tables_leave_nothing_to_repair(spark, tmp_path):
+    assert repair.repair_team_games(spark, write_tables(tmp_path)).isEmpty()
+
+
 def repair_one_season(rows, sides):
     days, before = {}, {"match_day": 0, "game_number": float("-inf")}
     for row in rows:

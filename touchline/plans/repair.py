repair_team_games: drop copies inside the shuffles by team

Symptom: Repairing 0.07 GB of tables shuffled 750 MB, eleven times the input.
Evidence: Three distinct() steps had shuffles of their own (163, 163 and 66 MB), and each result was then shuffled again by team (84, 182 and 91 MB).
Fix: Find gaps from match days and game numbers alone, and drop copies once the rows are together by team. Rows repeated very often are found by a scan of the keys and still merged before any shuffle. Runs are numbered in one pass, which saves two sorts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1236 -> 826 s, shuffle 9.19 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.98 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 1174 -> 1476 MB; at 6 GB of input CPU 5026 -> 3190 s, shuffle 56.56 -> 15.77 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 5.94 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 1476 -> 973 MB; with hot keys, at 1 GB of input CPU 1170 -> 879 s, shuffle 9.15 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.00 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 1174 -> 1476 MB.

@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.football import LEAGUE_SEASON, TEAM_SEASON, has_result, team_sides
+from touchline.functions.copies import distinct_in_order, merge_hot_copies
+from touchline.functions.football import LEAGUE_SEASON, TEAM_SEASON, has_result, points_for, team_sides
 from touchline.sources.folders import ensure_checkpoint_dir, mark_complete, next_version, scratch_folder
 from touchline.sources.schemas import DATASETS, TEAM_GAMES
 from touchline.sources.tables import Source, check_source, read_table
@@ -91,32 +92,38 @@ def repair_team_games(spark: SparkSession, data: Source, output_dir: str | None
     The release holds the repaired ``team_games`` and the ``unfilled_gaps``. Returns all rows as
     read back; ``repair`` says whether each was "restored", "filled" or "kept".
     """
-    team_games = read_table(spark, data, "team_games").distinct()
+    team_games = read_table(spark, data, "team_games")
     games = read_table(spark, data, "game_statistics")
     ensure_checkpoint_dir(spark)
     release = next_version(spark, output_dir or scratch_folder(spark, "repair_team_games"))
 
+    # Copies open no gap. They are dropped below, once the rows are together by team anyway.
+    team_games = merge_hot_copies(team_games, [*TEAM_SEASON, "match_day"])
     match_day, number = F.col("match_day"), F.col("game_number")
     in_order = Window.partitionBy(*TEAM_SEASON).orderBy(match_day)
-    gaps = team_games.select(
-        *TEAM_SEASON,
-        (F.lag(match_day, default=0).over(in_order) + 1).alias("first_missing"),
-        (match_day - 1).alias("last_missing"),
-        F.lag(number).over(in_order).alias("number_before"),
-        number.alias("number_after"),
-    ).where(F.col("first_missing") <= F.col("last_missing"))
-    results = (
-        games.where(has_result())
-        .select("game_id", *LEAGUE_SEASON, "game_number", "home_team", "away_team", "fthg", "ftag")
-        .distinct()
+    gaps = (
+        team_games.withColumn("first_missing", F.lag(match_day, default=0).over(in_order) + 1)
+        .withColumn("number_before", F.lag(number).over(in_order))
+        .withColumns({"last_missing": match_day - 1, "number_after": number})
+        .select(*TEAM_SEASON, "first_missing", "last_missing", "number_before", "number_after")
+        .where(F.col("first_missing") <= F.col("last_missing"))
+    )
+    results = games.where(has_result()).select(
+        "game_id", *LEAGUE_SEASON, "game_number", "home_team", "away_team", "fthg", "ftag"
     )
     fits = F.coalesce(number > F.col("number_before"), F.lit(True)) & (number < F.col("number_after"))
-    candidate = F.struct(number, "game_id", "res", "gs", "gc")
-    sides = team_sides(results).withColumnsRenamed({"points": "res", "scored": "gs", "conceded": "gc"})
+    res = points_for(F.col("gs"), F.col("gc")).alias("res")
+    # With its opponent and venue a candidate says all that its game does, so equal ones are copies.
+    candidate = F.struct(number, "game_id", res, "gs", "gc", "opponent", "at_home")
+    sides = (
+        team_sides(merge_hot_copies(results, ["game_id"]))
+        .withColumnsRenamed({"scored": "gs", "conceded": "gc"})
+        .withColumn("at_home", F.col("venue") == "home")
+    )
     gaps = (
         gaps.join(sides, TEAM_SEASON, "left")
         .groupBy(*TEAM_SEASON, "first_missing", "last_missing")
-        .agg(F.sort_array(F.collect_list(F.when(fits, candidate))).alias("candidates"))
+        .agg(F.sort_array(F.collect_set(F.when(fits, candidate))).alias("candidates"))
         .checkpoint()
     )
     is_fillable = F.size("candidates") == F.col("last_missing") - F.col("first_missing") + 1
@@ -124,18 +131,23 @@ def repair_team_games(spark: SparkSession, data: Source, output_dir: str | None
         gaps.where(is_fillable)
         .select(*TEAM_SEASON, "first_missing", F.posexplode("candidates").alias("index", "game"))
         .select(*TEAM_SEASON, (F.col("first_missing") + F.col("index")).alias("match_day"), "game.*")
+        .drop("opponent", "at_home")
     )
 
     totals = F.struct(*TOTALS, "gd")
-    rows = team_games.unionByName(restored, allowMissingColumns=True).withColumns(
+    rows = team_games.unionByName(restored, allowMissingColumns=True)
+    copies_together = in_order.orderBy(match_day, *rows.drop(*TEAM_SEASON, "match_day").columns)
+    rows = distinct_in_order(rows, copies_together).withColumns(
         {"stored_totals": totals, "follows": F.lag(match_day).over(in_order).eqNullSafe(match_day - 1)}
     )
     # A run starts at each row whose total doesn't depend on the row before, and is summed from there.
-    along_run = Window.partitionBy(*TEAM_SEASON, "run").orderBy(match_day)
-    for total, figure in TOTALS.items():
+    # All runs are numbered first, while the rows are still sorted by match day.
+    for total in TOTALS:
         starts_run = F.col(total).isNotNull() | ~F.col("follows") | (match_day == 1)
+        rows = rows.withColumn(f"{total}_run", F.count_if(starts_run).over(in_order))
+    for total, figure in TOTALS.items():
+        along_run = Window.partitionBy(*TEAM_SEASON, f"{total}_run").orderBy(match_day)
         term = F.coalesce(total, F.when(F.col("follows") | (match_day == 1), F.col(figure)))
-        rows = rows.withColumn("run", F.count_if(starts_run).over(in_order))
         rows = rows.withColumn(total, F.when(F.every(term.isNotNull()).over(along_run), F.sum(term).over(along_run)))
     repair = (
         F.when(F.col("game_id").isNotNull(), "restored")
