@@ -193,6 +193,38 @@ def test_compaction_keeps_values_splits_seasons_and_has_nothing_left_to_remove(s
     assert len(folders.complete_versions(spark, str(tmp_path))) == 2
 
 
+@pytest.mark.parametrize("season_folders", [False, True])
+def test_compaction_shuffles_rows_once_and_sorts_its_files(spark, tmp_path, shuffled_rows, season_folders):
+    rows = [team_row(team, match_day) for match_day in range(20, 0, -1) for team in "BCA"]
+    data = write_tables(tmp_path, team_games=2 * rows)
+
+    store.compact_datasets(spark, data, f"{tmp_path}/out", season_folders)
+    assert [count for count in shuffled_rows if count] == [2 * len(rows)]
+    files = [pq.read_table(file) for file in tmp_path.glob("out/*/team_games.parquet/**/*.parquet")]
+    keys = sorted(list(zip(file["team"].to_pylist(), file["match_day"].to_pylist())) for file in files)
+    assert sum(keys, []) == sorted((row["team"], row["match_day"]) for row in rows)
+
+
+def test_compaction_merges_a_row_that_comes_over_and_over_before_any_shuffle(spark, tmp_path, shuffled_rows):
+    games = [game(1, "A", "B", 1, 0), game(1, "A", "B", 2, 0), *5000 * [game(1, "A", "B", 3, 0)]]
+    data = write_tables(tmp_path, game_statistics=games + 2 * [game(2, "B", "A", 0, 0)])
+
+    counts = store.compact_datasets(spark, data)
+    assert max(shuffled_rows) < 10
+    assert lookup(counts, "dataset", "rows_before", "rows_after") == {"game_statistics": (5004, 4)}
+
+
+def test_compaction_drops_only_rows_that_are_equal_in_every_column(spark, tmp_path):
+    rows = [team_row("A", 1, form=form) for form in (None, NAN, 1.0)]
+    rows += [team_row("A", 1) | {column: None} for column in ("league", "team", "match_day", "res")]
+    data = write_tables(tmp_path, team_games=2 * rows)
+
+    counts = store.compact_datasets(spark, data, f"{tmp_path}/out")
+    assert lookup(counts, "league", "rows_before", "rows_after") == {"north": (12, 6), None: (2, 1)}
+    release = folders.current_version(spark, f"{tmp_path}/out")
+    assert_same_rows(spark.read.parquet(f"{release}/team_games.parquet"), to_table("team_games", rows))
+
+
 def test_tables_are_checked_against_their_schemas(spark, tmp_path):
     data = write_tables(tmp_path)
     check_tables(spark, data, DATASETS)

compact_datasets: drop copies in the sort that orders the files

Symptom: Compacting 0.08 GB wrote 700 MB of shuffle data and read 1,047 MB.
Evidence: Each dataset with seasons was shuffled once for distinct() and once more for its sort (team_games: 163 MB each time), and the first shuffle was read twice because the sort needs range bounds.
Fix: Shuffle each of them once, by ranges of its sort order, and drop copies where the sort puts them side by side. Rows repeated very often are found by a scan of the keys and still merged before that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 622 -> 394 s, shuffle 8.28 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.78 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 2790 -> 1566 s, shuffle 49.78 -> 17.78 GB, spill 3.46 -> 0.00 GB, read 5.03 -> 10.64 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 557 -> 427 s, shuffle 8.26 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.80 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -25,6 +25,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from touchline.functions.copies import distinct_in_order, merge_hot_copies
 from touchline.functions.football import CURRENT_SEASON, LEAGUE_SEASON, PAIRING
 from touchline.functions.skew import salted_join
 from touchline.sources.folders import (
@@ -455,26 +456,24 @@ def compact_datasets(
 
     def compact(name: str) -> DataFrame:
         rows, schema = read_table(spark, data, name), DATASETS[name]
+        order, folder = SORT_ORDERS[name], f"{release}/{name}.parquet"
         if name == "poisson_probabilities":
             values = [column for column in schema.names if column not in PAIRING]
             kept = rows.groupBy(*PAIRING).agg(*[F.min_by(value, "forecast_id").alias(value) for value in values])
+            kept.select(*schema.names).orderBy(*order).write.parquet(folder)
         else:
-            kept = rows.distinct()
-
-        kept, folder = kept.select(*schema.names), f"{release}/{name}.parquet"
-        if "season" in schema.names and season_folders:
-            kept.orderBy(*SORT_ORDERS[name]).write.parquet(folder, partitionBy="season")
-        elif "season" in schema.names:
-            # Spark splits files by folder, and a reader would see such folders as one more column.
-            draft = f"{release}/_draft-{name}"
-            by_season = kept.withColumn("prefix", F.concat(F.lit("season-"), F.url_encode("season")))
-            by_season.orderBy("prefix", *SORT_ORDERS[name]).write.parquet(draft, partitionBy="prefix")
-            kept.limit(0).write.parquet(folder)
-            files = find_paths(spark, f"{draft}/prefix=*/*.parquet")
-            targets = {file: f"{folder}/{file.rpartition('/prefix=')[2].replace('/', '-')}" for file in files}
-            side_by_side(spark, lambda file: promote(spark, file, targets[file]), files)
-        else:
-            kept.orderBy(*SORT_ORDERS[name]).write.parquet(folder)
+            in_ranges = merge_hot_copies(rows, order).repartitionByRange(*order)
+            if season_folders:
+                _sorted_distinct(in_ranges, order).write.parquet(folder, partitionBy="season")
+            else:
+                # Spark splits files by folder, and a reader would see such folders as one more column.
+                draft = f"{release}/_draft-{name}"
+                by_season = in_ranges.withColumn("prefix", F.concat(F.lit("season-"), F.url_encode("season")))
+                _sorted_distinct(by_season, ["prefix", *order]).write.parquet(draft, partitionBy="prefix")
+                rows.limit(0).write.parquet(folder)
+                files = find_paths(spark, f"{draft}/prefix=*/*.parquet")
+                targets = {file: f"{folder}/{file.rpartition('/prefix=')[2].replace('/', '-')}" for file in files}
+                side_by_side(spark, lambda file: promote(spark, file, targets[file]), files)
 
         before, after = (
             table.select(F.lit(name).alias("dataset"), "league", F.lit(stage).alias("stage"))
@@ -493,3 +492,9 @@ def compact_datasets(
         )
         .withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
     )
+
+
+def _sorted_distinct(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Sort rows that already lie in ranges of ``order``. That puts copies side by side, where they are dropped."""
+    copies_together = Window.partitionBy(*order).orderBy(*rows.drop(*order).columns)
+    return distinct_in_order(rows, copies_together).sortWithinPartitions(*order)
