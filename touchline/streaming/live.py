@@ -265,10 +265,16 @@ def _sum_over_latest(figure: Callable[[Column], Column]) -> Column:
 def _keep_table(changes: DataFrame, output_dir: str, key: list[str], split_by: str | None = None) -> DataFrame:
     """Upsert a stream of changed rows into the job's table until it has caught up, and read that back."""
     table = LiveTable(changes.sparkSession, f"{output_dir}/table", key, changes.schema, split_by)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off, and without it Spark doesn't gather a part's rows.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            table.upsert(batch, batch_id)
+
     with session_settings(changes.sparkSession, STATE_ON_DISK):
         query = (
             changes.writeStream.outputMode("update")
-            .foreachBatch(table.upsert)
+            .foreachBatch(upsert)
             .option("checkpointLocation", f"{output_dir}/checkpoint")
             .trigger(availableNow=True)
             .start()
